@@ -76,8 +76,9 @@ def approx_heavy_urls(requests: DataFrame, share: float = 0.005, error: float =
         requests.select("url", (F.spark_partition_id() % MERGE_GROUPS).alias("group"))
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(url, {counters}) as sketch"), F.count("*").alias("requests"))
+        # Spark cannot combine zero sketches; with a grouping key it is never asked to.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) as sketch"), F.expr("sum(requests) as total_requests"))
-        .where("total_requests > 0")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) as (url, hits)", "total_requests")
         .where(F.col("hits") >= (share - error / 2) * F.col("total_requests"))
     )

@@ -35,11 +35,11 @@ def dropped_lines(lines: DataFrame) -> DataFrame:
 def misrouted_files(lines: DataFrame) -> DataFrame:
     """Log files in which most lines are of another type than the file's name says."""
     parsed = access_format.parse(lines.where(keys.is_selected()))
-    parsed = app_format.parse(parsed, F.when(app_format.opens_object(), F.col("line")))
+    parsed = app_format.parse(parsed, F.when(F.col("line").rlike(r"^\s*\{"), F.col("line")))
     counts = parsed.groupBy("source_file").agg(
         F.count("*").alias("lines"),
-        F.count_if(records.is_counted(access_format)).alias("access_lines"),
-        F.count_if(records.is_counted(app_format)).alias("app_lines"),
+        F.count_if(access_format.problem().isNull()).alias("access_lines"),
+        F.count_if(app_format.problem().isNull()).alias("app_lines"),
     )
     content_type = F.when(F.expr("2 * access_lines > lines"), keys.ACCESS).when(F.expr("2 * app_lines > lines"), keys.APP)
     types = [keys.log_type().alias("log_type"), content_type.alias("content_type")]

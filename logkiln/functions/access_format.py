@@ -50,15 +50,11 @@ def _group(name: str) -> Column:
 
 
 @cache
-def is_readable() -> Column:
-    """Whether the line has the access form. Lines that do not are dropped."""
-    return F.array_size(_CAPTURES) == len(GROUPS)
-
-
-@cache
-def fatal_reason() -> Column:
-    """Why a readable line fails its file, or null: its response time has no digit or several dots."""
-    return F.when(~_group("response_time").rlike(r"^(\d+(\.\d*)?|\.\d+)\z"), FATAL_REASONS[0])
+def problem() -> Column:
+    """Null for a request. A line of another form is dropped; one whose response time is no number is fatal."""
+    has_form = F.array_size(_CAPTURES).eqNullSafe(len(GROUPS))
+    is_number = _group("response_time").rlike(r"^(\d+(\.\d*)?|\.\d+)\z")
+    return F.when(~has_form, DROP_REASON).when(~is_number, FATAL_REASONS[0])
 
 
 @cache

@@ -1,7 +1,10 @@
 """The application log format: one JSON object per line.
 
-``parse`` adds one working column; the other functions are expressions over it and over ``line``. They are
-cached because building an expression takes many calls into the JVM.
+Every line is read against ``SCHEMA``. That is fast, but it cannot tell an absent member from a null one, or a
+broken line from a mistyped member. The few lines where this matters are also parsed as a variant, which can.
+
+``parse`` adds these two working columns; the other functions are expressions over them. They are cached because
+building an expression takes many calls into the JVM.
 """
 
 from __future__ import annotations
@@ -11,11 +14,16 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.functions.columns import ColumnOrName
-from logkiln.functions.json_values import json_type, member, member_text, with_strict_json
+from logkiln.functions.columns import ColumnOrName, as_column, once
+from logkiln.functions.json_values import fits_schema, json_type, member, typed_object, with_strict_json
 from logkiln.functions.numbers import EXACT
 from logkiln.functions.urls import route_of
 
+SCHEMA = (
+    "timestamp string, level string, action string, user_id string, session_id string, message string,"
+    " duration_ms double, metadata struct<ip: string, endpoint: string>, error struct<type: string, message: string>"
+)
+
 # What an event without a level or an action is counted as, and the level that marks a failure.
 DEFAULT_LEVEL, DEFAULT_ACTION, ERROR_LEVEL = "UNKNOWN", "unknown", "ERROR"
 
@@ -26,78 +34,78 @@ UTC_OFFSET = "+09:00"
 DROP_REASON = "invalid_json"
 FATAL_REASONS = ("not_an_object", "bad_group_key", "bad_duration", "bad_error_object")
 
-JSON = "_json"
+_TYPED, _VARIANT = "_typed", "_variant"
 
 
 def parse(lines: DataFrame, text: ColumnOrName = "line") -> DataFrame:
-    """Parse each line once; members are looked up only if a query uses them."""
-    return with_strict_json(lines, JSON, text)
+    """``text`` is the column ``line``, or null for rows that are not to be parsed."""
+    typed = lines.withColumn(_TYPED, once(typed_object(text, SCHEMA)))
+    return with_strict_json(typed, _VARIANT, F.when(_is_ordinary(), None).otherwise(as_column(text)))
 
 
-def opens_object(line: ColumnOrName = "line") -> Column:
-    """Whether the line starts like a JSON object."""
-    return F.regexp_like(line, F.lit(r"^[ \t\r\n]*\{"))
-
-
-@cache
-def is_readable() -> Column:
-    """Whether the line is exactly one JSON value. Lines that are not are dropped."""
-    return F.isnotnull(JSON)
+def _typed(path: str) -> Column:
+    return F.col(f"{_TYPED}.{path}")
 
 
 def _type_of(name: str) -> Column:
-    return json_type(member(JSON, name))
-
-
-def _text(path: str) -> Column:
-    return member_text(JSON, "line", path)
+    return json_type(member(_VARIANT, name))
 
 
-def _label(name: str, default: str) -> Column:
-    """The member as something to count by: the word ``null`` if it is null, the default if it is absent."""
-    without_text = F.when(member(JSON, name).isNull(), default).otherwise("null")
-    return F.coalesce(member(JSON, name, "string"), without_text)
+@cache
+def _is_ordinary() -> Column:
+    """True if the typed members alone show that the line is an event, and that it needs no default."""
+    plain_level, plain_action = (~F.substring(_typed(name), 1, 1).isin("[", "{") for name in ("level", "action"))
+    plain_error = (_typed("level") != ERROR_LEVEL) | _typed("error").isNotNull()
+    return _typed("duration_ms").isNotNull() & fits_schema(_TYPED, "line") & plain_level & plain_action & plain_error
 
 
 def _is_error_record() -> Column:
-    return member(JSON, "error").isNotNull() & member(JSON, "level", "string").eqNullSafe(ERROR_LEVEL)
+    has_error = _typed("error").isNotNull() | member(_VARIANT, "error").isNotNull()
+    return _typed("level").eqNullSafe(ERROR_LEVEL) & has_error
 
 
 @cache
-def fatal_reason() -> Column:
-    """Why a readable line fails its file, or null: the first of ``FATAL_REASONS`` that applies."""
+def problem() -> Column:
+    """Null for an event. A line that is not JSON is dropped; otherwise the first fatal reason that applies."""
     not_an_object, bad_group_key, bad_duration, bad_error_object = FATAL_REASONS
     nested = ("array", "object")
     return (
-        F.when(~opens_object(), not_an_object)
+        F.when(_is_ordinary(), None)
+        .when(F.isnull(_VARIANT), DROP_REASON)
+        .when(json_type(_VARIANT) != "object", not_an_object)
         .when(_type_of("level").isin(*nested) | _type_of("action").isin(*nested), bad_group_key)
         .when(~_type_of("duration_ms").isin("number", "boolean"), bad_duration)
         .when(_is_error_record() & (_type_of("error") != "object"), bad_error_object)
     )
 
 
+def _label(name: str, default: str) -> Column:
+    """The member as something to count by: the word ``null`` if it is null, the default if it is absent."""
+    return F.coalesce(_typed(name), F.when(member(_VARIANT, name).isNull(), default), F.lit("null"))
+
+
 @cache
 def fields() -> dict[str, Column]:
-    """The columns of an event, with defaults for an absent level, action and duration."""
-    local_time = member(JSON, "timestamp", "string")
-    well_formed_time = F.regexp_extract(local_time, TIME_PATTERN, 0)
-    is_error, endpoint = _is_error_record(), _text("metadata.endpoint")
-    has_duration = member(JSON, "duration_ms").isNotNull()
+    """The columns of an event. An absent duration is 0, and true and false are 1 and 0."""
+    time_text, is_error = _typed("timestamp"), _is_error_record()
+    # A mistyped member leaves the typed one at the value of an earlier repeat, so the variant has the last word.
+    duration = F.coalesce(member(_VARIANT, "duration_ms", "double"), _typed("duration_ms"), F.lit(0.0))
+    metadata = F.when(_type_of("metadata") != "object", None).otherwise(_typed("metadata"))
     return {
-        "time_text": _text("timestamp"),
-        "event_time": F.concat(F.nullif(well_formed_time, F.lit("")), F.lit(UTC_OFFSET)).try_cast("timestamp"),
+        "time_text": time_text,
+        "event_time": F.when(time_text.rlike(TIME_PATTERN), F.try_to_timestamp(F.concat(time_text, F.lit(UTC_OFFSET)))),
         "level": _label("level", DEFAULT_LEVEL),
         "action": _label("action", DEFAULT_ACTION),
-        "user_id": _text("user_id"),
-        "session_id": _text("session_id"),
-        "message": _text("message"),
-        "duration_ms": F.coalesce(member(JSON, "duration_ms", "double"), F.lit(0.0)),
-        "exact_latency": F.when(has_duration, member(JSON, "duration_ms", EXACT)).otherwise(0),
-        "ip": _text("metadata.ip"),
-        "endpoint": endpoint,
-        "route": route_of(endpoint),
+        "user_id": _typed("user_id"),
+        "session_id": _typed("session_id"),
+        "message": _typed("message"),
+        "duration_ms": duration,
+        "exact_latency": duration.try_cast(EXACT),
+        "ip": metadata["ip"],
+        "endpoint": metadata["endpoint"],
+        "route": route_of(metadata["endpoint"]),
         "is_error": is_error,
-        "error_type": F.when(is_error, _text("error.type")),
-        "error_message": F.when(is_error, _text("error.message")),
-        "json": F.col(JSON),
+        "error_type": F.when(is_error, _typed("error.type")),
+        "error_message": F.when(is_error, _typed("error.message")),
+        "json": F.try_parse_json("line"),
     }

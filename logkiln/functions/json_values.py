@@ -1,27 +1,53 @@
-"""Strict JSON on top of Spark's variant type, which tells an absent member from a null one."""
+"""Strict JSON (RFC 8259) on top of Spark's parsers.
+
+Both of them stop after the first value and ignore what follows. So the text is "sealed": its own hash is added
+at the very end, where a parser only finds it if nothing but white space came after the value.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.functions.columns import ColumnOrName, once
+from logkiln.functions.columns import ColumnOrName, as_column, once
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_misfit"}
+
+
+def typed_object(text: ColumnOrName, schema: str) -> Column:
+    """The members of a JSON object as a struct. A string field takes any other value as its compact JSON.
+
+    A member of the wrong type is null, and the others are still read; ``fits_schema`` tells if that happened.
+    """
+    text = as_column(text)
+    closing = F.when(text.endswith("}"), 1).when(text.endswith("}\r"), 2)
+    # Cutting bytes spares the two walks along the text that counting its characters would take.
+    opened = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - closing).cast("string")
+    sealed = F.concat(opened, F.lit(',"_seal":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    return F.from_json(F.coalesce(sealed, text), f"{schema}, _seal bigint, _misfit string", _STRICT)
 
-def with_strict_json(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
-    """Add ``text`` as the variant column ``name``; null unless it is exactly one JSON value (RFC 8259).
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first
-    element of an array whose second element is the text's own hash: the hash is only found in that place if
-    nothing but white space came after the value.
+def fits_schema(members: ColumnOrName, text: ColumnOrName) -> Column:
+    """True only if ``typed_object`` found exactly one object in the text, with no member of a wrong type.
+
+    An empty object, or one with spaces after it, is read correctly but is not vouched for.
+    """
+    members = as_column(members)
+    return members["_misfit"].isNull() & members["_seal"].eqNullSafe(F.xxhash64(text))
+
+
+def with_strict_json(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
+    """Add ``text`` as the variant column ``name``; null unless it is exactly one JSON value.
 
     Of repeated members the last wins. Spark offers that only as a session setting, which this turns on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    value = F.when(F.try_variant_get(name, "$[1]", "bigint") == seal, F.variant_get(name, "$[0]", "variant"))
-    return rows.withColumn(name, sealed).withColumn(name, once(value))
+    source = F.col(name)
+    seal = F.xxhash64(source)
+    sealed = F.try_parse_json(F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]")))
+    is_intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
+    value = F.when(is_intact, F.variant_get("_sealed", "$[0]", "variant"))
+    return rows.withColumn(name, as_column(text)).withColumn("_sealed", sealed).withColumn(name, once(value)).drop("_sealed")
 
 
 def member(value: ColumnOrName, path: str, data_type: str = "variant") -> Column:
@@ -44,20 +70,6 @@ def string_member(value: ColumnOrName, path: str) -> Column:
     return F.when(json_type(member(value, path)) == "string", member(value, path, "string"))
 
 
-def member_text(value: ColumnOrName, source: ColumnOrName, path: str) -> Column:
-    """A string member's value, null if it is absent or null, and otherwise its compact JSON.
-
-    A variant sorts the members of objects, so the rare nested value is read again from the ``source`` text,
-    which keeps the order in which it was written.
-    """
-    names = path.split(".")
-    as_written = F.from_json(source, "".join(f"struct<`{name}`:" for name in names) + "string" + ">" * len(names))
-    for name in names:
-        as_written = as_written[name]
-    text = member(value, path, "string")
-    return F.when(text.startswith("{") | text.startswith("["), F.coalesce(as_written, text)).otherwise(text)
-
-
 def compact_json(value: ColumnOrName) -> Column:
     """JSON text without white space that keeps nulls, non-ASCII text and the order of map entries."""
     return F.to_json(value, {"ignoreNullFields": "false"})

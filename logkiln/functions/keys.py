@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,12 +20,18 @@ def is_selected(key: ColumnOrName = "source_file") -> Column:
     return F.startswith(key, F.lit(LOG_PREFIX)) & F.endswith(key, F.lit(LOG_SUFFIX))
 
 
-def log_type(key: ColumnOrName = "source_file") -> Column:
+@cache
+def log_type(key: str = "source_file") -> Column:
     """``access`` or else ``app`` if the key holds that word anywhere, in any case; otherwise ``unknown``."""
-    lowered = F.lower(key)
-    return F.when(lowered.contains(ACCESS), ACCESS).when(lowered.contains(APP), APP).otherwise(UNKNOWN)
+
+    def holds(word: str) -> Column:
+        # This runs for every line, and most keys need no lowering.
+        return F.contains(key, F.lit(word)) | F.lower(key).contains(word)
+
+    return F.when(holds(ACCESS), ACCESS).when(holds(APP), APP).otherwise(UNKNOWN)
 
 
+@cache
 def is_routed(*log_types: str) -> Column:
     """Whether ``source_file`` is selected and has one of the given types (by default, any known type)."""
     return is_selected() & log_type().isin(*(log_types or (ACCESS, APP)))

@@ -2,20 +2,27 @@
 
 Each runs until its result is final, however many steps that takes. Progress is stored in the shared scratch
 folder, so plans stay short and a lost executor costs at most the current step.
+
+Paginated pages form long chains, along which one shuffle per link would be slow. So a task that holds a block of
+links, never more than a few times ``block_links``, follows them for as long as they stay within it. The functions
+that do this are nested, so that they reach executors on which this package is not installed.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logkiln.operators.ordered import with_running
 from logkiln.scratch import materialize, materialize_counted, materialize_measured
 
-LINKS_PER_SHARD = 50_000
-STEPS_PER_CHECKPOINT = 6
-LEVELS_PER_PRUNING = 4
+BLOCK_LINKS = 500_000
+LEVELS_PER_PRUNING = 3
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -61,76 +68,128 @@ def _lowest_within_two_links(links: DataFrame, seed: int) -> DataFrame:
     return lowest(near.join(within_one, "neighbour"), "candidate")
 
 
-def hops_from(links: DataFrame, start: str) -> DataFrame:
-    """Each ``node`` that can be reached from ``start``, its ``depth``, and its smallest ``parent`` one level up."""
+def hops_from(links: DataFrame, start: str, block_links: int = BLOCK_LINKS) -> DataFrame:
+    """Each ``node`` that can be reached from ``start``, its ``depth``, and its smallest ``parent`` one level up.
+
+    The search goes level by level. Most of a site is reached early, so links into known nodes are dropped now
+    and then; once those left fit in one block, the remaining levels need no further shuffles.
+    """
     links = materialize(links.where((F.col("target") != start) & (F.col("source") != F.col("target"))).distinct())
     frontier = links.sparkSession.range(1, numPartitions=1).select(
         F.lit(start).alias("node"), F.lit(0).alias("depth"), F.lit(None).cast("string").alias("parent")
     )
-    settled, recent, depth = [], [frontier], 0
-    while True:
-        reached = reduce(DataFrame.union, recent)
-        open_links = links.join(reached.select(F.col("node").alias("target")), "target", "left_anti")
-        depth += 1
-        if depth % LEVELS_PER_PRUNING == 0:
-            # Most of a site is reached early, so later levels look at few links and few known nodes.
-            links = open_links = materialize(open_links)
-            settled.append(reached)
-            recent = []
-        followed = open_links.join(frontier.select(F.col("node").alias("source")), "source", "left_semi")
-        level = followed.groupBy(F.col("target").alias("node")).agg(F.min("source").alias("parent"))
-        frontier, found = materialize_counted(level.select("node", F.lit(depth).alias("depth"), "parent"))
-        if not found:
-            return reduce(DataFrame.union, settled + recent)
-        recent.append(frontier)
+    levels = [frontier]
 
+    def into_new_nodes(some_links: DataFrame) -> DataFrame:
+        known = reduce(DataFrame.union, levels[-LEVELS_PER_PRUNING:])
+        return some_links.join(known.selectExpr("node as target"), "target", "left_anti")
 
-def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+    for depth in count(1):
+        followed = into_new_nodes(links.join(frontier.selectExpr("node as source"), "source", "left_semi"))
+        level = followed.groupBy("target").agg(F.lit(depth), F.min("source")).toDF("node", "depth", "parent")
+        frontier, found = materialize_counted(level)
+        if not found:
+            break
+        levels.append(frontier)
+        if depth % LEVELS_PER_PRUNING == 0:
+            links, remaining = materialize_counted(into_new_nodes(links))
+            if remaining <= block_links:
+                levels.append(_remaining_levels(links, frontier))
+                break
+    return reduce(DataFrame.union, levels)
+
+
+def _remaining_levels(block: DataFrame, frontier: DataFrame) -> DataFrame:
+    def search(links):
+        targets = {}
+        for source, target in zip(links["source"], links["target"]):
+            targets.setdefault(source, []).append(target)
+        level, depth, found = set(links["source"][links["depth"].notna()]), links["depth"].max(), {}
+        while level:
+            sources, level, depth = sorted(level), set(), int(depth) + 1
+            for source in sources:
+                for target in targets.get(source, ()):
+                    if target not in found:
+                        found[target] = (target, depth, source)
+                        level.add(target)
+        return pd.DataFrame(list(found.values()), columns=["node", "depth", "parent"])
+
+    marked = block.join(frontier.selectExpr("node as source", "depth"), "source", "left")
+    return marked.groupBy().applyInPandas(search, "node string, depth int, parent string")
+
+
+def page_rank(
+    nodes: DataFrame,
+    links: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 0.001,
+    block_links: int = BLOCK_LINKS,
+) -> DataFrame:
     """``score`` for every ``node``: PageRank over links with a ``weight``, each within a relative ``tolerance``.
 
-    A node without outgoing links hands its score evenly to all. Together with the random jump, that gives every
-    node the same base amount, which only scales the solution; so it is renewed at checkpoints and no step has
-    to wait for a global sum. If no score moves by more than a fraction of the base in one step, none is further
-    than that fraction from its exact value, which is the stopping rule.
+    In each step a node is given a base amount and what other blocks sent it in the step before, and every block
+    settles that along its own links. The base stands for the random jump and for what nodes without links hand
+    evenly to all. Once nothing sent between blocks changes by more than some fraction of the base, no score is
+    further than that fraction from its exact value.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    links = links.withColumnRenamed("source", "node")
-    outgoing = links.groupBy("node").agg(
-        F.sum("weight").alias("total_weight"), F.ceil(F.count("*") / LINKS_PER_SHARD).alias("shards")
+    flows = materialize(_flows_in_blocks(links, damping, block_links))
+    progress = F.expr("struct(count(*) as nodes, max(change) as change, sum(sent) as sent, sum(score) as total)")
+    scores, base, sent = nodes.selectExpr("node", "0d as sent"), 1.0, 0.0
+    while True:
+        given = scores.select("node", (base + F.col("sent")).alias("score"), F.col("sent").alias("sent_before"))
+        gathered = given.unionByName(_settle_blocks(flows, given), allowMissingColumns=True).groupBy("node").agg(
+            F.expr("sum(score) as score"),
+            F.expr("zeroifnull(sum(sent)) as sent"),
+            F.expr("abs(zeroifnull(sum(sent)) - sum(sent_before)) as change"),
+        )
+        scores, state = materialize_measured(gathered, progress)
+        # Scaling the scores to sum to 1 can double an error. The second bound is the noise of floating point.
+        if not state.nodes or state.change <= max(tolerance / 2.1 * base, 1e-14 * state.total):
+            return scores.select("node", (F.col("score") / state.total).alias("score"))
+        base, sent = base + (sent - state.sent) / state.nodes, state.sent
+
+
+def _flows_in_blocks(links: DataFrame, damping: float, block_links: int) -> DataFrame:
+    """Each link's ``block``, the ``share`` of its source's score that it carries, and whether it ``leaves`` the block.
+
+    Blocks are filled in order of the source's name, which keeps related pages together. A hub with more links
+    than a block holds is dealt over several.
+    """
+    sources = links.groupBy("source").agg(F.sum("weight").alias("total_weight"), F.count("*").alias("degree"))
+    sources = materialize(
+        with_running(sources, [], ["source"], {"end": (F.sum, "degree")}).selectExpr(
+            "source", "total_weight", f"(end - degree) div {block_links} as home", f"ceil(degree / {block_links}) as span"
+        )
     )
-    nodes, node_count = materialize_counted(nodes.select("node").join(outgoing, "node", "left").fillna(0))
-    scores = nodes.select("node", "shards", F.lit(1.0).alias("score"))
-    if node_count == 0:
-        return scores.drop("shards")
-
-    # A hub's links are dealt into shards, so no task follows them all. An empty link from each node to itself
-    # keeps the node in the result and carries its own columns through a step.
-    flows = links.join(nodes, "node").select(
-        "node",
-        F.pmod(F.xxhash64("target"), F.greatest("shards", F.lit(1))).alias("shard"),
+    targets = sources.selectExpr("source as target", "if(span = 1, home, -1) as target_block")
+    placed = links.join(sources, "source").withColumn("block", F.expr("home + pmod(xxhash64(target), span)"))
+    return placed.join(targets, "target", "left").select(
+        "block",
+        "source",
         "target",
-        (damping * F.try_divide("weight", "total_weight")).alias("share"),
+        (damping * F.col("weight") / F.col("total_weight")).alias("share"),
+        F.expr("coalesce(target_block != block, false) as leaves"),
     )
-    loops = nodes.selectExpr("node", "0 as shard", "node as target", "0d as share", "shards as own_shards")
-    flows = materialize(flows.unionByName(loops, allowMissingColumns=True))
 
-    progress = F.expr(
-        "struct(max(abs(score - previous)) as change, max(score) as highest, sum(score) as total,"
-        " sum(if(shards = 0, score, 0)) as stranded)"
-    )
-    base = 1 - damping
-    while True:
-        gathered = [
-            (base + F.expr("sum(score * share)")).alias("score"),
-            F.expr("max(own_shards) as shards"),
-            F.expr("max(if(own_shards is null, null, score)) as previous"),
-        ]
-        for _ in range(STEPS_PER_CHECKPOINT):
-            sharded = scores.selectExpr("node", "score", "explode(sequence(0, greatest(shards - 1, 0))) as shard")
-            scores = sharded.join(flows, ["node", "shard"]).groupBy(F.expr("target as node")).agg(*gathered)
-        scores, state = materialize_measured(scores, progress)
-        # Scaling the scores to sum to 1 can double an error. The second bound is the noise of floating point.
-        if state.change <= max(tolerance / 2.1 * base, 1e-14 * state.highest):
-            return scores.select("node", (F.col("score") / state.total).alias("score"))
-        base = ((1 - damping) * state.total + damping * state.stranded) / node_count
+
+def _settle_blocks(flows: DataFrame, given: DataFrame) -> DataFrame:
+    """Per block and node: the ``score`` that it gains within the block, and what is ``sent`` to it from there."""
+
+    def settle(block):
+        numbers, names = pd.factorize(pd.concat([block["source"], block["target"]]))
+        source, target = np.split(numbers, 2)
+        leaving = block["share"].to_numpy() * block["leaves"].to_numpy()
+        staying = block["share"].to_numpy() - leaving
+        start = np.zeros(len(names))
+        start[source] = block["score"]
+        gained, moving = np.zeros(len(names)), start
+        while moving.max() > 1e-9:
+            moving = np.bincount(target, moving[source] * staying, len(names))
+            gained += moving
+        sent = np.bincount(target, (start + gained)[source] * leaving, len(names))
+        return pd.DataFrame({"node": names, "score": gained, "sent": sent})
+
+    loaded = flows.join(given.selectExpr("node as source", "score"), "source")
+    return loaded.groupBy("block").applyInPandas(settle, "node string, score double, sent double")

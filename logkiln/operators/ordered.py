@@ -10,6 +10,7 @@ The results are exactly those of the plain window; the sample decides only how t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -53,16 +54,17 @@ def _rows_per_slice(spark: SparkSession, total: int) -> int:
     return max(int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))), total // slices)
 
 
-def _cut_points(rows: DataFrame, group: Column, place: Column, rows_per_slice: int) -> DataFrame:
-    """Every ``SAMPLES_PER_SLICE``-th row of each group's sample. Small groups have too few to get one."""
-    stride = -(-rows_per_slice // SAMPLES_PER_SLICE)
+def _cut_points(rows: DataFrame, group: Column, place: Column, rows_per_slice: int, samples: int) -> DataFrame:
+    """One in every ``samples`` rows of each group's sample, in order. Small groups have too few to get one."""
+    stride = math.ceil(rows_per_slice / samples)
     sample = rows.select(group.alias("_group"), place.alias("_cut"))
     sample = sample.where(F.pmod(F.xxhash64("_group", "_cut"), F.lit(stride)) == 0)
     numbered = sample.withColumn("number", F.row_number().over(Window.partitionBy("_group").orderBy("_cut")))
-    return numbered.where(F.col("number") % SAMPLES_PER_SLICE == 0).drop("number")
+    return numbered.where(F.col("number") % samples == 0).drop("number")
 
 
-def _slice(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> _Slices:
+def _slice(rows: DataFrame, by: Sequence[str], order: Sequence[str], min_rows: int = 0) -> _Slices:
+    """Every slice but the last of its group holds at least ``min_rows`` rows."""
     if not by:
         rows, by = rows.withColumn("_everything", F.lit(0)), ["_everything"]
     rows, total = materialize_counted(rows)
@@ -73,7 +75,8 @@ def _slice(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> _Slices:
 
     # The limit is twice the most that is expected and bounds the broadcast. Any set of cuts is correct.
     group, place = F.struct(*by), F.struct(*order)
-    cuts, cut_count = materialize_counted(_cut_points(rows, group, place, rows_per_slice).limit(2 * MAX_SLICES))
+    cuts = _cut_points(rows, group, place, rows_per_slice, max(SAMPLES_PER_SLICE, min_rows))
+    cuts, cut_count = materialize_counted(cuts.limit(2 * MAX_SLICES))
     if cut_count == 0:
         return _Slices(rows, list(by), None)
 
@@ -144,12 +147,9 @@ def with_neighbours(
 
     ``columns`` is given the ordered window and returns the new columns, such as ``F.lag(...).over(window)``.
     """
-    if max(before, after) > SAMPLES_PER_SLICE:
-        raise ValueError(f"neighbours can be at most {SAMPLES_PER_SLICE} rows away")
-    slices = _slice(rows, by, order)
+    slices = _slice(rows, by, order, min_rows=max(before, after))
 
-    # The rows at each edge of a slice are copied across it. Every slice but the last holds at least
-    # SAMPLES_PER_SLICE rows, so no row needs neighbours from two slices away.
+    # The rows at each edge of a slice are copied across it. No row needs neighbours from two slices away.
     stand_ins = []
     for reach, direction, step in ((before, F.desc, 1), (after, F.asc, -1)):
         if reach and slices.cut_rows is not None:

@@ -5,7 +5,7 @@ its other columns are passed on. A line of a selected access or application file
 
 * ``counted``: it is a request or an event;
 * ``dropped``: it is not in the file's format, and summaries pass over it;
-* ``fatal``: it is in the format but holds a value that cannot be summarised, so its file fails.
+* ``fatal``: it holds a value that cannot be summarised, or is null because it was not text. Its file fails.
 
 Records of both kinds have ``event_time`` (null if unreadable), ``ip``, ``route``, ``exact_latency`` (the
 response time or duration as a decimal) and ``is_error`` (a 4xx or 5xx request, or an error record: an ERROR
@@ -15,7 +15,6 @@ event with an ``error`` member). Columns that a query does not use are never com
 from __future__ import annotations
 
 from functools import cache
-from types import ModuleType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,67 +42,59 @@ EVENT_COLUMNS = [
 _FORMATS = {keys.ACCESS: access_format, keys.APP: app_format}
 
 
-@cache
-def is_counted(log_format: ModuleType) -> Column:
-    """Whether a line that went through ``log_format.parse`` is a record."""
-    return log_format.is_readable() & log_format.fatal_reason().isNull() & F.is_valid_utf8("line")
+def _records(lines: DataFrame, log_type: str) -> DataFrame:
+    log_format = _FORMATS[log_type]
+    parsed = log_format.parse(lines.where(keys.is_routed(log_type))).where(log_format.problem().isNull())
+    return parsed.select(*lines.columns, *_field_columns(log_type))
 
 
-def _counted(lines: DataFrame, log_type: str) -> DataFrame:
-    log_format = _FORMATS[log_type]
-    parsed = log_format.parse(lines.where(keys.is_routed(log_type))).where(is_counted(log_format))
-    working = [name for name in parsed.columns if name not in lines.columns]
-    return parsed.withColumns(log_format.fields()).drop(*working)
+@cache
+def _field_columns(log_type: str) -> list[Column]:
+    return [field.alias(name) for name, field in _FORMATS[log_type].fields().items()]
 
 
 def requests(lines: DataFrame) -> DataFrame:
     """The counted lines of access files, with the columns of ``access_format.fields``."""
-    return _counted(lines, keys.ACCESS)
+    return _records(lines, keys.ACCESS)
 
 
 def events(lines: DataFrame) -> DataFrame:
     """The counted lines of application files, with the columns of ``app_format.fields``."""
-    return _counted(lines, keys.APP)
-
-
-def _verdict_columns(log_format: ModuleType) -> dict[str, Column]:
-    broken, readable, fatal = ~F.is_valid_utf8("line"), log_format.is_readable(), log_format.fatal_reason()
-    blank = F.regexp_like("line", F.lit(r"^[ \t\r]*\z"))
-    if_readable = F.when(fatal.isNull(), COUNTED).otherwise(FATAL)
-    if_dropped = F.when(blank, "blank").otherwise(log_format.DROP_REASON)
-    return {
-        "verdict": F.when(broken, FATAL).when(readable, if_readable).otherwise(DROPPED),
-        "reason": F.when(broken, INVALID_UTF8).when(readable, fatal).otherwise(if_dropped),
-    }
-
-
-def _by_log_type(access: dict[str, Column], app: dict[str, Column]) -> dict[str, Column]:
-    is_access = F.col("log_type") == keys.ACCESS
-    return {name: F.when(is_access, access.get(name)).otherwise(app.get(name)) for name in access | app}
+    return _records(lines, keys.APP)
 
 
 @cache
-def _classifying_columns() -> tuple[Column, dict[str, Column]]:
-    """The verdict, and the columns that depend on it: a reason for a bad line, fields for a good one."""
-    judged = _by_log_type(_verdict_columns(access_format), _verdict_columns(app_format))
-    good = F.col("verdict") == COUNTED
-    fields = _by_log_type(access_format.fields(), app_format.fields())
-    details = {name: F.when(good, field) for name, field in fields.items()}
-    return judged["verdict"], {"reason": F.when(~good, judged["reason"]), **details}
+def _problem() -> Column:
+    in_format = F.when(is_request(), access_format.problem()).otherwise(app_format.problem())
+    return F.when(F.isnull("line"), INVALID_UTF8).otherwise(in_format)
 
 
-def classify(lines: DataFrame) -> DataFrame:
-    """Every line of both kinds of file, in one scan, with ``log_type``, ``verdict`` and ``reason``.
-
-    Counted lines also have the columns of a request or of an event; the others are null.
+@cache
+def _classified_columns() -> list[Column]:
+    problem = F.col("_problem")
+    verdict = F.when(problem.isNull(), COUNTED).when(problem.isin(*FATAL_REASONS), FATAL).otherwise(DROPPED)
+    reason = F.when(problem.isNotNull() & F.col("line").rlike(r"^[ \t\r]*\z"), "blank").otherwise(problem)
+    access, app = access_format.fields(), app_format.fields()
+    fields = [
+        F.when(problem.isNotNull(), None).when(is_request(), access.get(name)).otherwise(app.get(name)).alias(name)
+        for name in access | app
+    ]
+    return [verdict.alias("verdict"), reason.alias("reason"), *fields]
+
+
+def classify(lines: DataFrame, only: str | None = None) -> DataFrame:
+    """Every line of both kinds of file, or of ``only`` one, with its ``log_type``, ``verdict`` and ``reason``.
+
+    Counted lines also have the columns of a request or of an event; the others are null. It takes one scan.
     """
-    routed = lines.where(keys.is_routed()).withColumn("log_type", keys.log_type())
-    parsed = routed
+    if only:
+        parsed = lines.where(keys.is_routed(only)).withColumn("log_type", F.lit(only))
+    else:
+        parsed = lines.where(keys.is_selected()).withColumn("log_type", once(keys.log_type()))
+        parsed = parsed.where(F.col("log_type") != keys.UNKNOWN)
     for log_type, log_format in _FORMATS.items():
         parsed = log_format.parse(parsed, F.when(F.col("log_type") == log_type, F.col("line")))
-    working = [name for name in parsed.columns if name not in routed.columns]
-    verdict, details = _classifying_columns()
-    return parsed.withColumn("verdict", once(verdict)).withColumns(details).drop(*working)
+    return parsed.withColumn("_problem", once(_problem())).select(*lines.columns, "log_type", *_classified_columns())
 
 
 def counted(lines: DataFrame) -> DataFrame:

@@ -150,8 +150,10 @@ def _summary_aggregates() -> list[Column]:
     ]
 
 
-def summaries(lines: DataFrame, by: Sequence[str] = ("source_file",), top_urls: int = TOP_URLS) -> DataFrame:
-    """The full summary of each file that has a counted or fatal line, from one scan of both kinds of file.
+def summaries(
+    lines: DataFrame, by: Sequence[str] = ("source_file",), top_urls: int = TOP_URLS, only: str | None = None
+) -> DataFrame:
+    """The full summary of each file that has a counted or fatal line, in one scan. ``only`` names one log type.
 
     Beside ``total``, ``errors``, ``mean``, ``fatal_pos`` and ``reason`` as in ``figures``:
 
@@ -160,7 +162,7 @@ def summaries(lines: DataFrame, by: Sequence[str] = ("source_file",), top_urls:
     * ``error_records``: all of them, in line order. This is the one value that grows with its file;
       ``metrics.error_records`` gives the same as one row per record.
     """
-    classified = records.classify(lines).where(F.col("verdict") != records.DROPPED)
+    classified = records.classify(lines, only).where(F.col("verdict") != records.DROPPED)
     tallies = (
         classified.select(*by, "log_type", "pos", F.inline(_tallies()))
         .groupBy(*by, "log_type", "facet", "name", "record")

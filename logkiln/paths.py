@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,10 @@ class Location:
         """The path from the root of its file system, without scheme or host."""
         return self._fs.makeQualified(self._hadoop_path).toUri().getPath()
 
+    def modified_at(self) -> datetime:
+        millis = self._fs.getFileStatus(self._hadoop_path).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, timezone.utc)
+
     def names(self, prefix: str = "") -> list[str]:
         """Sorted names of this folder's entries that start with ``prefix``; none if it does not exist."""
         if not self.exists():

@@ -20,6 +20,7 @@ from logkiln.sinks.documents import SummaryDocuments, with_metadata
 from logkiln.sinks.table import Table
 from logkiln.sources.folder import LogFolder
 from logkiln.sources.notifications import manifest
+from logkiln.sources.store import SCHEMAS
 
 
 class FatalLogError(ValueError):
@@ -85,7 +86,9 @@ def process_notifications(
     return Run(documents, report.merge(add=handled, remove=handled.select("message_id")))
 
 
-def process_changed_files(files: DataFrame, lines: DataFrame, seen: DataFrame, destination: str, clock: datetime) -> Run:
+def process_changed_files(
+    files: DataFrame, lines: DataFrame, destination: str, clock: datetime, seen: DataFrame | None = None
+) -> Run:
     """Summarise only the files that are new or were uploaded again. The report covers this run's files.
 
     ``seen`` starts the job's own record of what it has taken up. A run first stores its list of due files and
@@ -94,7 +97,7 @@ def process_changed_files(files: DataFrame, lines: DataFrame, seen: DataFrame, d
     spark = files.sparkSession
     seen_files, due_files = Table(spark, f"{destination}/seen_files"), Table(spark, f"{destination}/due_files")
     if not seen_files.exists():
-        seen_files.replace(seen)
+        seen_files.replace(spark.createDataFrame([], SCHEMAS["seen_files"]) if seen is None else seen)
     batch = seen_files.last_batch() + 1
     if due_files.last_batch() < batch:
         due_files.replace(outcomes.due_files(files, seen_files.read()), batch)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from logkiln.functions import keys
 from logkiln.functions.json_values import compact_json
 from logkiln.functions.times import instant
 from logkiln.operators.outcomes import file_outcomes, is_processed, upload_outcomes
-from logkiln.operators.summaries import COLLECTION_TYPES, FIGURES, figures, published_fields
+from logkiln.operators.summaries import COLLECTION_TYPES, FIGURES, figures, published_fields, summaries
 from logkiln.plans.tables import report_unreadable_uploads
 from logkiln.queries.inputs import RUN_CLOCK, or_scratch, read_manifest
 from logkiln.sinks.documents import METADATA, with_metadata
@@ -53,8 +54,8 @@ def log_line_scan(spark: SparkSession, store: str, destination: str | None = Non
 
 
 def _flat_summaries(spark: SparkSession, store: str, log_type: str) -> DataFrame:
-    of_type = keys.is_routed(log_type)
-    outcomes = file_outcomes(read_files(spark, store).where(of_type), read_lines(spark, store).where(of_type))
+    files = read_files(spark, store).where(keys.is_routed(log_type))
+    outcomes = file_outcomes(files, read_lines(spark, store), partial(summaries, only=log_type))
     flat = outcomes.where(is_processed()).withColumns({name: compact_json(name) for name in COLLECTION_TYPES})
     return flat.select("source_file", *published_fields(log_type))
 

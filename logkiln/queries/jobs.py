@@ -63,8 +63,8 @@ def reprocess_changed_files(
     spark: SparkSession, store: str, destination: str | None = None, clock: datetime = RUN_CLOCK
 ) -> DataFrame:
     """Summarise only the files that are new or were uploaded again since earlier runs."""
-    sources = read_files(spark, store), read_lines(spark, store), read_table(spark, store, "seen_files")
-    run = summarise.process_changed_files(*sources, or_scratch(spark, destination), clock)
+    files, lines, seen = (read_table(spark, store, name) for name in ("log_files", "log_lines", "seen_files"))
+    run = summarise.process_changed_files(files, lines, or_scratch(spark, destination), clock, seen)
     return run.report.read().drop("reason")
 
 

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logkiln.functions import keys
-from logkiln.functions.columns import ColumnOrName
 from logkiln.operators.grouping import lookup
 from logkiln.paths import Location, literal_path
+from logkiln.scratch import materialize
 from logkiln.session import tune
+from logkiln.sources.store import ANY_AGE
 
 WHOLE_FILE_BYTES = 16 * 2**20
 BYTE_ORDER_MARK = "\ufeff"
@@ -34,36 +36,32 @@ class LogFolder:
         spark: SparkSession,
         root: str,
         whole_file_bytes: int = WHOLE_FILE_BYTES,
-        name_to_key: Callable[[Column], Column] | None = None,
+        name_to_key: Callable[[Column], Column] = lambda name: name,
     ):
         self.spark = tune(spark)
         self._root = Location(spark, root)
         self._whole_file_bytes = whole_file_bytes
         self._name_to_key = name_to_key
-        self._files = self._scan("binaryFile")
-
-    def _scan(self, file_format: str, **options: str) -> DataFrame:
-        reader = self.spark.read.format(file_format).options(recursiveFileLookup="true", **options)
-        scan = reader.load(literal_path(self._root.path))
-        return scan.select("*", "_metadata", self._key("_metadata.file_path").alias("source_file"))
-
-    def _key(self, uri: ColumnOrName) -> Column:
-        encoded = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
-        path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        name = F.substr(path, F.lit(len(self._root.absolute_path().rstrip("/")) + 2))
-        return self._name_to_key(name) if self._name_to_key else name
 
     def keys(self) -> DataFrame:
-        """The key of every file. It comes from the scan's own listing, since empty files yield no rows."""
-        uris = self.spark.createDataFrame(pa.table({"uri": pa.array(self._files.inputFiles(), pa.string())}))
-        return uris.select(self._key("uri").alias("source_file"))
+        """The key of every file, as ``source_file``."""
+        return self._names.select("source_file")
+
+    def listing(self) -> DataFrame:
+        """Every file with its size and time, as in a store's ``log_files``."""
+        sizes = ["length as size_bytes", "modificationTime as modified_at"]
+        filled = materialize(self._files.selectExpr("source_file", *sizes))
+        # Spark's scans skip empty files, so the file system is asked about those.
+        empty = self._names.join(filled, "source_file", "left_anti").toLocalIterator()
+        rows = [(file.source_file, 0, (self._root / file.name).modified_at()) for file in empty]
+        return filled.union(self.spark.createDataFrame(rows, filled.schema))
 
     def lines(self, wanted: Column | None = None) -> DataFrame:
         """``source_file``, ``pos`` and ``line`` of the files whose ``source_file`` meets the condition.
 
         By default these are the log files of a known type; no other file is opened. Only a line feed ends a
-        line, and bytes that are not UTF-8 are passed on for the parsers to report. In a file that is read in
-        one piece, ``pos`` is the line number.
+        line. Bytes that are not UTF-8 give a null line, which fails the file. In a file that is read in one
+        piece, ``pos`` is the line number.
         """
         wanted = keys.is_routed() if wanted is None else wanted
         is_large = F.col("_metadata.file_size") > self._whole_file_bytes
@@ -72,13 +70,49 @@ class LogFolder:
             return lines
         return lines.unionByName(_split_file_lines(self._scan("text", lineSep="\n").where(wanted & is_large)))
 
+    def arrivals(self) -> DataFrame:
+        """The log files as a ``log_uploads`` stream, each once, when it first appears with content.
+
+        Files must be moved in complete. ``plans.summarise.process_changed_files`` covers those that are empty or
+        are written again.
+        """
+        reader = self.spark.readStream.format("binaryFile").options(recursiveFileLookup="true", maxFileAge=ANY_AGE)
+        reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+        files = reader.load(literal_path(self._root.path), pathGlobFilter=f"*{keys.LOG_SUFFIX}")
+        return self._with_key(files, "_metadata.file_path").selectExpr(
+            "xxhash64(source_file, modificationTime) as upload_id",
+            "source_file",
+            "modificationTime as uploaded_at",
+            "content as file_content",
+        )
+
+    @cached_property
+    def _files(self) -> DataFrame:
+        return self._scan("binaryFile")
+
+    @cached_property
+    def _names(self) -> DataFrame:
+        """The scan's own list of files, which unlike its rows includes the empty ones."""
+        uris = pa.table({"uri": pa.array(self._files.inputFiles(), pa.string())})
+        return self._with_key(self.spark.createDataFrame(uris), "uri")
+
+    def _scan(self, file_format: str, **options: str) -> DataFrame:
+        reader = self.spark.read.format(file_format).options(recursiveFileLookup="true", **options)
+        scan = reader.load(literal_path(self._root.path)).select("*", "_metadata")
+        return self._with_key(scan, "_metadata.file_path")
+
+    def _with_key(self, files: DataFrame, uri: str) -> DataFrame:
+        encoded = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
+        path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        name = F.substr(path, F.lit(len(self._root.absolute_path().rstrip("/")) + 2))
+        return files.withColumns({"name": name, "source_file": self._name_to_key(name)})
+
 
 def _whole_file_lines(files: DataFrame) -> DataFrame:
     text = F.col("content").cast("string")
-    # Splitting would repair invalid bytes, so a file that has any is passed on as a single line.
-    pieces = F.when(F.is_valid_utf8(text), F.split(text, "\n")).otherwise(F.array(text))
+    pieces = F.when(F.is_valid_utf8(text), F.split(text, "\n")).otherwise(F.array(F.lit(None)))
     split = files.select("source_file", pieces.alias("pieces"))
-    length = F.size("pieces") - (F.element_at("pieces", -1) == "").cast("int")
+    length = F.size("pieces") - F.element_at("pieces", -1).eqNullSafe("").cast("int")
     numbered = split.select("source_file", F.posexplode(F.slice("pieces", 1, length)).alias("pos", "line"))
     return numbered.withColumn("pos", F.col("pos").cast("bigint") + 1)
 
@@ -97,4 +131,4 @@ def _split_file_lines(scan: DataFrame) -> DataFrame:
     starts = lines.groupBy("source_file").agg(F.min("pos").alias("pos"), unexplained.alias("unexplained"))
     marks = starts.where("unexplained > 0").select("source_file", "pos", F.lit(BYTE_ORDER_MARK).alias("mark"))
     marked = lookup(lines.drop("file_size"), marks, ["source_file", "pos"], "left")
-    return marked.select("source_file", "pos", F.concat_ws("", "mark", "value").alias("line"))
+    return marked.select("source_file", "pos", F.try_validate_utf8(F.concat_ws("", "mark", "value")).alias("line"))

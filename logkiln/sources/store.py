@@ -20,14 +20,17 @@ SCHEMAS = {
     "seen_files": "source_file string, size_bytes bigint, modified_at timestamp, run_at timestamp",
 }
 
+# By default a file stream ignores files that are a week older than the newest one it has seen.
+ANY_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, store: str, table: str) -> DataFrame:
     return tune(spark).read.schema(SCHEMAS[table]).parquet(literal_path(f"{store}/{table}.parquet"))
 
 
 def stream_table(spark: SparkSession, store: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The table as a stream of the Parquet files that appear in it, however old their modification times."""
-    reader = tune(spark).readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
+    """The table as a stream of the Parquet files that appear in it."""
+    reader = tune(spark).readStream.schema(SCHEMAS[table]).option("maxFileAge", ANY_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream's plain path must be a folder; as a pattern it also matches a table that is a single file.

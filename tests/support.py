@@ -5,14 +5,19 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from logkiln.paths import Location, OwnFolder
+from logkiln.queries import with_common_tables
 from logkiln.sources.store import SCHEMAS
 
 # A Monday at midnight. Test lines give their time in seconds from here.
@@ -50,6 +55,40 @@ def app_line(second: float = 0, action: str = "view", level: str = "INFO", **mem
     return json.dumps({"timestamp": local_time, "level": level, "action": action, **members})
 
 
+def notification(*keys) -> str:
+    """The body of a message about the given keys, which are taken as already encoded."""
+    return json.dumps({"Records": [{"s3": {"bucket": {"name": "raw"}, "object": {"key": key}}} for key in keys]})
+
+
+def write_files(root: Path, files: Mapping[str, bytes]) -> str:
+    for key, content in files.items():
+        (root / key).parent.mkdir(parents=True, exist_ok=True)
+        (root / key).write_bytes(content)
+    return str(root)
+
+
+def documents_on_disk(destination: str) -> list[str]:
+    """Every summary at a destination, read without the library; those of access logs come first."""
+    files = sorted(Path(destination).glob("processed/*/*/*.json"))
+    return [line.decode() for file in files for line in file.read_bytes().splitlines()]
+
+
+@contextmanager
+def stopped_at(path_part: str, published: bool = False) -> Iterator[None]:
+    """Stop the job in the block as it publishes a matching folder: just before that, or just after."""
+    rename_to = OwnFolder.rename_to
+
+    def rename_or_stop(folder: OwnFolder, target: Location) -> None:
+        if path_part not in target.path:
+            return rename_to(folder, target)
+        if published:
+            Path(folder.path).rename(target.path)
+        raise RuntimeError("stopped by the test")
+
+    with mock.patch.object(OwnFolder, "rename_to", rename_or_stop), pytest.raises(Exception, match="by the test"):
+        yield
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(list(rows), SCHEMAS[name])
 
@@ -96,3 +135,8 @@ def duckdb_over(store: str) -> duckdb.DuckDBPyConnection:
         path = Path(store, f"{name}.parquet")
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
+
+
+def exact(store: str, sql: str) -> list[tuple]:
+    """The sorted rows of a DuckDB query over the store's parsed logs."""
+    return sorted(duckdb_over(store).sql(with_common_tables(sql)).fetchall())
