@@ -76,15 +76,16 @@ def failure_pairs(requests: DataFrame, errors: DataFrame, max_gap: int = MAX_GAP
     The join key includes a short period, so a busy address meets only the errors of the same few seconds.
     """
     period, reach = periods_within("event_time", max_gap)
+    on = ["ip", "path", "period"]
     left = requests.withColumn("period", period).selectExpr(
-        "ip", "path", "period", "source_file as request_file", "pos as request_pos", "event_time as requested_at", "status"
+        *on, "source_file as request_file", "pos as request_pos", "event_time as requested_at", "status"
     )
     right = errors.withColumn("period", F.explode(reach)).selectExpr(
-        "ip", "path", "period", "source_file as error_file", "pos as error_pos", "event_time", "error_type"
+        *on, "source_file as error_file", "pos as error_pos", "event_time", "error_type"
     )
     gap = micros_between("requested_at", "event_time").alias("gap_micros")
     return (
-        left.join(right, ["ip", "path", "period"])
+        left.join(right, on)
         .select("request_file", "request_pos", "error_file", "error_pos", "status", "error_type", gap)
         .where(F.abs("gap_micros") <= max_gap * MICROS)
     )

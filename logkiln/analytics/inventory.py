@@ -34,6 +34,22 @@ def storage_by_folder(files: DataFrame) -> DataFrame:
     )
 
 
+def storage_held_daily(files: DataFrame, keep_days: int = 30) -> DataFrame:
+    """The files and bytes held at the end of each day if files expire after ``keep_days``, for costing that choice."""
+    uploaded = files.groupBy(utc_day("modified_at").alias("upload_day")).agg(
+        F.count("*").alias("files"), sum_or_zero("size_bytes").alias("bytes")
+    )
+    return (
+        uploaded.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(keep_days - 1), F.lit(1))))
+        .groupBy(F.date_add("upload_day", "age").alias("day"))
+        .agg(
+            sum_where(F.col("age") == 0, "bytes").alias("uploaded_bytes"),
+            F.sum("files").alias("held_files"),
+            sum_or_zero("bytes").alias("held_bytes"),
+        )
+    )
+
+
 def notification_reconciliation(manifest: DataFrame, files: DataFrame) -> DataFrame:
     """Each log file's notices, and its ``state``: no_file, never_notified, stale, repeated or ok."""
     notices = (
@@ -84,13 +100,20 @@ def summary_daily_rollup(summaries: DataFrame, files: DataFrame) -> DataFrame:
 
     # Each file becomes one row per name in its counts, and the first of those carries the file's own figures.
     named = dated.select("*", F.posexplode_outer("counts").alias("index", "name", "hits"))
-    per_file = {"files": "1", "zero_files": "int(total = 0)", "total": "total", "errors": "errors", "weighted": "mean * total"}
+    per_file = {
+        "files": F.lit(1),
+        "zero_files": (F.col("total") == 0).cast("int"),
+        "total": F.col("total"),
+        "errors": F.col("errors"),
+        "weighted": F.col("mean") * F.col("total"),
+    }
     is_first = F.zeroifnull("index") == 0
     per_name = named.groupBy(*by, "name").agg(
-        F.sum("hits").alias("hits"), *[sum_where(is_first, F.expr(value)).alias(name) for name, value in per_file.items()]
+        F.sum("hits").alias("hits"), *[sum_where(is_first, value).alias(name) for name, value in per_file.items()]
     )
     entries = F.sort_array(F.collect_list(F.when(F.isnotnull("name"), F.struct("name", "hits"))))
     daily = per_name.groupBy(*by).agg(
         *[F.sum(name).alias(name) for name in per_file], compact_json(F.map_from_entries(entries)).alias("counts")
     )
-    return daily.selectExpr(*by, "files", "zero_files", "total", "errors", "try_divide(weighted, total) as mean", "counts")
+    mean = F.try_divide("weighted", "total").alias("mean")
+    return daily.select(*by, "files", "zero_files", "total", "errors", mean, "counts")

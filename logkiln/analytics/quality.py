@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logkiln.functions import access_format, app_format, keys
-from logkiln.functions.json_values import json_type
+from logkiln.functions.columns import once
+from logkiln.functions.json_values import json_type, skeleton
 from logkiln.functions.times import HOUR, seconds_between, utc_day
 from logkiln.operators import records
 from logkiln.operators.grouping import lookup
 from logkiln.operators.ordered import with_running
+from logkiln.operators.spells import stretch_of
 from logkiln.scratch import materialize
 
 QUARANTINE_COLUMNS = ["source_file", "pos", "log_type", "reason", "line"]
 
+# Nginx's combined format with everything that the access format insists on made optional. The groups are the
+# client, time, method, URL, status, size and response time.
+LENIENT_ACCESS_PATTERN = (
+    r'^[ \t]*([^ \t]+) [^ ]+ [^ ]+ \[([^\]]+)\] "([A-Za-z]+) ([^ "]+)[^"]*" ([0-9]+) ([0-9]+|-)'
+    r'(?: "[^"]*" "[^"]*" rt=([0-9.]+))?'
+)
+
 
 def fatal_lines(lines: DataFrame) -> DataFrame:
     """Every line that makes its file fail, with the reason."""
@@ -32,16 +41,38 @@ def dropped_lines(lines: DataFrame) -> DataFrame:
     return lookup(dropped, shares, ["source_file"])
 
 
+def recovered_requests(lines: DataFrame) -> DataFrame:
+    """The real requests among dropped access lines, which every total misses.
+
+    These are lines from IPv6 or named clients, from signed-in users, or without a size or a response time.
+    """
+    dropped = records.classify(lines, keys.ACCESS).where(F.col("verdict") == records.DROPPED)
+    client, time_text, method, url, status, size, response_time = (
+        F.regexp_extract("line", LENIENT_ACCESS_PATTERN, group) for group in range(1, 8)
+    )
+    return dropped.withColumn("line", once("line")).where(F.col("line").rlike(LENIENT_ACCESS_PATTERN)).select(
+        *records.LOG_ORDER,
+        client.alias("client"),
+        access_format.event_time(time_text).alias("event_time"),
+        method.alias("method"),
+        url.alias("url"),
+        status.alias("status"),
+        size.try_cast("bigint").alias("size"),
+        response_time.try_cast("double").alias("response_time"),
+    )
+
+
 def misrouted_files(lines: DataFrame) -> DataFrame:
     """Log files in which most lines are of another type than the file's name says."""
     parsed = access_format.parse(lines.where(keys.is_selected()))
-    parsed = app_format.parse(parsed, F.when(F.col("line").rlike(r"^\s*\{"), F.col("line")))
+    parsed = app_format.parse(parsed, only_if=F.col("line").rlike(r"^\s*\{"))
     counts = parsed.groupBy("source_file").agg(
         F.count("*").alias("lines"),
         F.count_if(access_format.problem().isNull()).alias("access_lines"),
         F.count_if(app_format.problem().isNull()).alias("app_lines"),
     )
-    content_type = F.when(F.expr("2 * access_lines > lines"), keys.ACCESS).when(F.expr("2 * app_lines > lines"), keys.APP)
+    half = F.col("lines") / 2
+    content_type = F.when(F.col("access_lines") > half, keys.ACCESS).when(F.col("app_lines") > half, keys.APP)
     types = [keys.log_type().alias("log_type"), content_type.alias("content_type")]
     typed = counts.select("source_file", *types, "lines", "access_lines", "app_lines")
     return typed.where("content_type != log_type")
@@ -74,7 +105,10 @@ def reshipped_file_overlap(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def app_schema_drift(events: DataFrame) -> DataFrame:
-    """The members that events really carry, two levels deep, with their JSON types and when they were seen."""
+    """The members that events really carry, two levels deep, with their JSON types and when they were seen.
+
+    Events are first counted by their skeleton, so that only the few distinct ones are taken apart.
+    """
 
     def members(value: Column) -> Column:
         return F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
@@ -92,15 +126,19 @@ def app_schema_drift(events: DataFrame) -> DataFrame:
     # Names may hold dots, so two inner members of one event can share a field name.
     inner = F.array_distinct(F.flatten(F.array_compact(F.transform("members", children))))
     whole_event = F.array(describe(0, F.lit(""), F.lit("object")))
+    sightings = [
+        F.sum("events").alias("events"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    ]
     fields = materialize(
-        events.select("event_time", members(F.col("json")).alias("members"))
-        .select("event_time", F.inline(F.concat(whole_event, outer, inner)))
+        events.selectExpr("line", "1 as events", "event_time as first_seen", "event_time as last_seen")
+        .groupBy(skeleton("line").alias("skeleton"))
+        .agg(*sightings)
+        .withColumn("members", members(F.try_parse_json("skeleton")))
+        .select("*", F.inline(F.concat(whole_event, outer, inner)))
         .groupBy("depth", "field", "json_type")
-        .agg(
-            F.count("*").alias("events"),
-            F.min("event_time").alias("first_seen"),
-            F.max("event_time").alias("last_seen"),
-        )
+        .agg(*sightings)
     )
     share = F.col("events") / fields.where("depth = 0").select("events").scalar()
     return fields.where("depth > 0").select(
@@ -125,3 +163,21 @@ def delivery_lag_daily(files: DataFrame, lines: DataFrame, late_after: int = HOU
             F.max(disorder).alias("max_disorder_seconds"),
         )
     )
+
+
+def host_log_gaps(lines: DataFrame, max_silence: int = 6 * HOUR) -> DataFrame:
+    """Spans of more than ``max_silence`` seconds between two records of a host: it was down, or logs were lost."""
+    by = ["host", "log_type"]
+    stretches = (
+        records.timed(records.counted(lines))
+        .groupBy("source_file", "log_type", stretch_of("event_time", max_silence).alias("stretch"))
+        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+        .groupBy(keys.host().alias("host"), "log_type", "stretch")
+        .agg(F.min("first").alias("silent_until"), F.max("last").alias("last"))
+    )
+    silent_from = F.lag("last").over(Window.partitionBy(*by).orderBy("stretch")).alias("silent_from")
+    return (
+        stretches.select(*by, silent_from, "silent_until")
+        .withColumn("seconds", seconds_between("silent_from", "silent_until"))
+        .where(F.col("seconds") > max_silence)
+    )

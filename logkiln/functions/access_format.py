@@ -2,19 +2,16 @@
 
     IP - - [TIME] "METHOD URL PROTOCOL" STATUS SIZE "REFERER" "AGENT" rt=SECONDS
 
-``parse`` adds one working column; the other functions are expressions over it. They are cached because
-building an expression takes many calls into the JVM.
+``parse`` adds one working column; the other functions are expressions over it.
 """
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.functions import urls
-from logkiln.functions.columns import ColumnOrName, once
+from logkiln.functions.columns import once, reused
 from logkiln.functions.numbers import EXACT
 
 # How a line starts, and the names of its groups. Any text may follow.
@@ -34,40 +31,44 @@ FATAL_REASONS = ("bad_response_time",)
 _CAPTURES = "_captures"
 
 
-def parse(lines: DataFrame, text: ColumnOrName = "line") -> DataFrame:
-    """Match each line once and keep all groups.
+def parse(lines: DataFrame, only_if: Column | None = None) -> DataFrame:
+    """Match the column ``line`` of every row, or of those that meet a condition, and keep all groups.
 
     ``regexp_extract`` would match again for every group. Here the match is rewritten to its groups with
     line feeds between them, the one character that no line holds, and then split.
     """
     separated = "\n".join(f"${number}" for number in range(1, len(GROUPS) + 1))
-    rewritten = F.regexp_replace(text, f"(?Us)^{LINE_PATTERN}.*", separated)
-    return lines.withColumn(_CAPTURES, once(F.split(rewritten, "\n")))
+    captures = F.split(F.regexp_replace("line", f"(?Us)^{LINE_PATTERN}.*", separated), "\n")
+    return lines.withColumn(_CAPTURES, once(captures if only_if is None else F.when(only_if, captures)))
 
 
 def _group(name: str) -> Column:
     return F.get(_CAPTURES, GROUPS.index(name))
 
 
-@cache
+@reused
 def problem() -> Column:
     """Null for a request. A line of another form is dropped; one whose response time is no number is fatal."""
     has_form = F.array_size(_CAPTURES).eqNullSafe(len(GROUPS))
-    is_number = _group("response_time").rlike(r"^(\d+(\.\d*)?|\.\d+)\z")
+    is_number = _group("response_time").try_cast("double").isNotNull()
     return F.when(~has_form, DROP_REASON).when(~is_number, FATAL_REASONS[0])
 
 
-@cache
+def event_time(time_text: Column) -> Column:
+    """The instant that the time field names; null for any other form or an impossible time."""
+    return F.when(time_text.rlike(TIME_PATTERN), F.try_to_timestamp(time_text, F.lit(TIME_FORMAT)))
+
+
+@reused
 def fields() -> dict[str, Column]:
     """The columns of a request. Only the time, the size and the response time are interpreted."""
     text = {name: _group(name) for name in GROUPS}
-    time_text, status = text["time_text"], text["status"]
     return text | {
-        "event_time": F.when(time_text.rlike(TIME_PATTERN), F.try_to_timestamp(time_text, F.lit(TIME_FORMAT))),
+        "event_time": event_time(text["time_text"]),
         "size": text["size"].try_cast("bigint"),
         "response_time": text["response_time"].try_cast("double"),
         "exact_latency": text["response_time"].try_cast(EXACT),
         "path": urls.path_of(text["url"]),
         "route": urls.route_of(text["url"]),
-        "is_error": urls.is_client_error(status) | urls.is_server_error(status),
+        "is_error": urls.is_error(text["status"]),
     }

@@ -3,19 +3,25 @@
 Every line is read against ``SCHEMA``. That is fast, but it cannot tell an absent member from a null one, or a
 broken line from a mistyped member. The few lines where this matters are also parsed as a variant, which can.
 
-``parse`` adds these two working columns; the other functions are expressions over them. They are cached because
-building an expression takes many calls into the JVM.
+``parse`` adds one working column; the other functions are expressions over it.
 """
 
 from __future__ import annotations
 
-from functools import cache
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.functions.columns import ColumnOrName, as_column, once
-from logkiln.functions.json_values import fits_schema, json_type, member, typed_object, with_strict_json
+from logkiln.functions.columns import let, once, reused
+from logkiln.functions.json_values import (
+    allow_repeated_members,
+    fits_schema,
+    json_type,
+    member,
+    strict_json,
+    typed_object,
+)
 from logkiln.functions.numbers import EXACT
 from logkiln.functions.urls import route_of
 
@@ -34,78 +40,80 @@ UTC_OFFSET = "+09:00"
 DROP_REASON = "invalid_json"
 FATAL_REASONS = ("not_an_object", "bad_group_key", "bad_duration", "bad_error_object")
 
-_TYPED, _VARIANT = "_typed", "_variant"
+_EVENT = "_event"
 
 
-def parse(lines: DataFrame, text: ColumnOrName = "line") -> DataFrame:
-    """``text`` is the column ``line``, or null for rows that are not to be parsed."""
-    typed = lines.withColumn(_TYPED, once(typed_object(text, SCHEMA)))
-    return with_strict_json(typed, _VARIANT, F.when(_is_ordinary(), None).otherwise(as_column(text)))
+def parse(lines: DataFrame, only_if: Column | None = None) -> DataFrame:
+    """Parse the column ``line`` of every row, or of those that meet a condition."""
+    allow_repeated_members(lines.sparkSession)
+    return lines.withColumn(_EVENT, once(_event() if only_if is None else F.when(only_if, _event())))
 
 
-def _typed(path: str) -> Column:
-    return F.col(f"{_TYPED}.{path}")
+@reused
+def _event() -> Column:
+    """A struct of the line's ``problem``, if any, and its ``members`` with defaults filled in."""
 
+    def judged(members: Column) -> Column:
+        as_read = F.struct(F.lit(None).alias("problem"), members.alias("members"))
+        return F.when(_is_ordinary(members), as_read).otherwise(let(strict_json("line"), partial(_unusual, members)))
 
-def _type_of(name: str) -> Column:
-    return json_type(member(_VARIANT, name))
+    return let(typed_object("line", SCHEMA), judged)
 
 
-@cache
-def _is_ordinary() -> Column:
+def _is_ordinary(members: Column) -> Column:
     """True if the typed members alone show that the line is an event, and that it needs no default."""
-    plain_level, plain_action = (~F.substring(_typed(name), 1, 1).isin("[", "{") for name in ("level", "action"))
-    plain_error = (_typed("level") != ERROR_LEVEL) | _typed("error").isNotNull()
-    return _typed("duration_ms").isNotNull() & fits_schema(_TYPED, "line") & plain_level & plain_action & plain_error
+    plain_level, plain_action = (~F.substring(members[name], 1, 1).isin("[", "{") for name in ("level", "action"))
+    plain_error = (members["level"] != ERROR_LEVEL) | members["error"].isNotNull()
+    return members["duration_ms"].isNotNull() & fits_schema(members, "line") & plain_level & plain_action & plain_error
 
 
-def _is_error_record() -> Column:
-    has_error = _typed("error").isNotNull() | member(_VARIANT, "error").isNotNull()
-    return _typed("level").eqNullSafe(ERROR_LEVEL) & has_error
+def _unusual(members: Column, value: Column) -> Column:
+    def type_of(name: str) -> Column:
+        return json_type(member(value, name))
 
+    def label(name: str, default: str) -> Column:
+        return F.coalesce(members[name], F.when(member(value, name).isNull(), default), F.lit("null"))
 
-@cache
-def problem() -> Column:
-    """Null for an event. A line that is not JSON is dropped; otherwise the first fatal reason that applies."""
     not_an_object, bad_group_key, bad_duration, bad_error_object = FATAL_REASONS
-    nested = ("array", "object")
-    return (
-        F.when(_is_ordinary(), None)
-        .when(F.isnull(_VARIANT), DROP_REASON)
-        .when(json_type(_VARIANT) != "object", not_an_object)
-        .when(_type_of("level").isin(*nested) | _type_of("action").isin(*nested), bad_group_key)
-        .when(~_type_of("duration_ms").isin("number", "boolean"), bad_duration)
-        .when(_is_error_record() & (_type_of("error") != "object"), bad_error_object)
+    reason = (
+        F.when(value.isNull(), DROP_REASON)
+        .when(json_type(value) != "object", not_an_object)
+        .when(type_of("level").isin("array", "object") | type_of("action").isin("array", "object"), bad_group_key)
+        .when(~type_of("duration_ms").isin("number", "boolean"), bad_duration)
+        .when((members["level"] == ERROR_LEVEL) & (type_of("error") != "object"), bad_error_object)
+    )
+    # A mistyped member leaves the typed one at the value of an earlier repeat, so the variant has the last word.
+    completed = (
+        members.withField("level", label("level", DEFAULT_LEVEL))
+        .withField("action", label("action", DEFAULT_ACTION))
+        .withField("duration_ms", F.zeroifnull(member(value, "duration_ms", "double")))
+        .withField("metadata", F.when(type_of("metadata") == "object", members["metadata"]))
     )
+    return F.struct(reason.alias("problem"), completed.alias("members"))
 
 
-def _label(name: str, default: str) -> Column:
-    """The member as something to count by: the word ``null`` if it is null, the default if it is absent."""
-    return F.coalesce(_typed(name), F.when(member(_VARIANT, name).isNull(), default), F.lit("null"))
+@reused
+def problem() -> Column:
+    """Null for an event. A line that is not JSON is dropped; otherwise the first fatal reason that applies."""
+    return F.when(F.isnull(_EVENT), DROP_REASON).otherwise(F.col(_EVENT)["problem"])
 
 
-@cache
+@reused
 def fields() -> dict[str, Column]:
-    """The columns of an event. An absent duration is 0, and true and false are 1 and 0."""
-    time_text, is_error = _typed("timestamp"), _is_error_record()
-    # A mistyped member leaves the typed one at the value of an earlier repeat, so the variant has the last word.
-    duration = F.coalesce(member(_VARIANT, "duration_ms", "double"), _typed("duration_ms"), F.lit(0.0))
-    metadata = F.when(_type_of("metadata") != "object", None).otherwise(_typed("metadata"))
+    """The columns of an event. A null level or action is the word ``null``; true and false durations are 1 and 0."""
+    members = F.col(_EVENT)["members"]
+    time_text, metadata = members["timestamp"], members["metadata"]
+    instant = F.try_to_timestamp(F.concat(time_text, F.lit(UTC_OFFSET)))
+    is_error = (members["level"] == ERROR_LEVEL) & members["error"].isNotNull()
     return {
         "time_text": time_text,
-        "event_time": F.when(time_text.rlike(TIME_PATTERN), F.try_to_timestamp(F.concat(time_text, F.lit(UTC_OFFSET)))),
-        "level": _label("level", DEFAULT_LEVEL),
-        "action": _label("action", DEFAULT_ACTION),
-        "user_id": _typed("user_id"),
-        "session_id": _typed("session_id"),
-        "message": _typed("message"),
-        "duration_ms": duration,
-        "exact_latency": duration.try_cast(EXACT),
+        "event_time": F.when(time_text.rlike(TIME_PATTERN), instant),
+        **{name: members[name] for name in ("level", "action", "user_id", "session_id", "message", "duration_ms")},
+        "exact_latency": members["duration_ms"].try_cast(EXACT),
         "ip": metadata["ip"],
         "endpoint": metadata["endpoint"],
         "route": route_of(metadata["endpoint"]),
         "is_error": is_error,
-        "error_type": F.when(is_error, _typed("error.type")),
-        "error_message": F.when(is_error, _typed("error.message")),
-        "json": F.try_parse_json("line"),
+        "error_type": F.when(is_error, members["error"]["type"]),
+        "error_message": F.when(is_error, members["error"]["message"]),
     }

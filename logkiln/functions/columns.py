@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache, wraps
+from typing import TypeVar
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.utils import get_active_spark_context
 
 ColumnOrName = Column | str
+Expression = TypeVar("Expression")
 
 
 def as_column(column: ColumnOrName) -> Column:
@@ -19,3 +25,19 @@ def once(column: ColumnOrName) -> Column:
     each line again for every condition. It does not push filters below a generator.
     """
     return F.explode(F.array(column))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, and only for the rows that reach this part of an expression."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def reused(build: Callable[..., Expression]) -> Callable[..., Expression]:
+    """Decorator: build a large expression once per Spark context, since each of its parts is a call into the JVM."""
+    remembered = cache(lambda _context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def lookup(*arguments) -> Expression:
+        return remembered(get_active_spark_context(), *arguments)
+
+    return lookup

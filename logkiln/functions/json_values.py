@@ -6,10 +6,10 @@ at the very end, where a parser only finds it if nothing but white space came af
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from logkiln.functions.columns import ColumnOrName, as_column, once
+from logkiln.functions.columns import ColumnOrName, as_column, let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_misfit"}
 
@@ -36,18 +36,19 @@ def fits_schema(members: ColumnOrName, text: ColumnOrName) -> Column:
     return members["_misfit"].isNull() & members["_seal"].eqNullSafe(F.xxhash64(text))
 
 
-def with_strict_json(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
-    """Add ``text`` as the variant column ``name``; null unless it is exactly one JSON value.
+def strict_json(text: ColumnOrName) -> Column:
+    """The text as a variant; null unless it is exactly one JSON value. See ``allow_repeated_members``."""
+    seal = F.xxhash64(text)
+
+    def unsealed(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.variant_get(pair, "$[0]", "variant"))
+
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))), unsealed)
 
-    Of repeated members the last wins. Spark offers that only as a session setting, which this turns on.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    source = F.col(name)
-    seal = F.xxhash64(source)
-    sealed = F.try_parse_json(F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    value = F.when(is_intact, F.variant_get("_sealed", "$[0]", "variant"))
-    return rows.withColumn(name, as_column(text)).withColumn("_sealed", sealed).withColumn(name, once(value)).drop("_sealed")
+
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let the last of repeated members win in variants. Spark offers this only as a session setting."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def member(value: ColumnOrName, path: str, data_type: str = "variant") -> Column:
@@ -70,6 +71,12 @@ def string_member(value: ColumnOrName, path: str) -> Column:
     return F.when(json_type(member(value, path)) == "string", member(value, path, "string"))
 
 
+def skeleton(text: ColumnOrName) -> Column:
+    """Valid JSON cut down to its names and types: string values are emptied and numbers keep one digit."""
+    content = r'(?:[^"\\]++|\\.)*+'
+    return F.regexp_replace(text, rf'(")(?:({content}"\s*:)|{content}("))|(\d)[\d.eE+-]*', "$1$2$3$4")
+
+
 def compact_json(value: ColumnOrName) -> Column:
     """JSON text without white space that keeps nulls, non-ASCII text and the order of map entries."""
     return F.to_json(value, {"ignoreNullFields": "false"})

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logkiln.functions.columns import ColumnOrName
+from logkiln.functions.columns import ColumnOrName, reused
 from logkiln.functions.times import iso_text
 
 ACCESS, APP, UNKNOWN = "access", "app", "unknown"
@@ -20,7 +18,7 @@ def is_selected(key: ColumnOrName = "source_file") -> Column:
     return F.startswith(key, F.lit(LOG_PREFIX)) & F.endswith(key, F.lit(LOG_SUFFIX))
 
 
-@cache
+@reused
 def log_type(key: str = "source_file") -> Column:
     """``access`` or else ``app`` if the key holds that word anywhere, in any case; otherwise ``unknown``."""
 
@@ -31,7 +29,7 @@ def log_type(key: str = "source_file") -> Column:
     return F.when(holds(ACCESS), ACCESS).when(holds(APP), APP).otherwise(UNKNOWN)
 
 
-@cache
+@reused
 def is_routed(*log_types: str) -> Column:
     """Whether ``source_file`` is selected and has one of the given types (by default, any known type)."""
     return is_selected() & log_type().isin(*(log_types or (ACCESS, APP)))

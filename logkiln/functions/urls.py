@@ -59,3 +59,7 @@ def is_client_error(status: ColumnOrName = "status") -> Column:
 
 def is_server_error(status: ColumnOrName = "status") -> Column:
     return F.startswith(status, F.lit("5"))
+
+
+def is_error(status: ColumnOrName = "status") -> Column:
+    return is_client_error(status) | is_server_error(status)

@@ -24,6 +24,9 @@ ANY, NO_CAUSE = "*", "(none)"
 # A route's normal error rate is estimated as if it had this many further requests at the site's rate.
 PRIOR_REQUESTS = 50.0
 
+# Among many narrow combinations some fit by chance, so each condition must make the errors e^3 times likelier.
+CONDITION_COST = 3.0
+
 
 def _tallies(requests: DataFrame, errors: DataFrame) -> DataFrame:
     """Requests by ``incident`` (null outside of any) and all dimensions; ``error_type`` is null for a success."""
@@ -79,12 +82,13 @@ def incident_root_causes(records: DataFrame, k: int = 5) -> DataFrame:
     type_share = F.when(F.isnull("error_type"), 1.0).otherwise((F.zeroifnull("usual") + 1) / (normal.failures + 1))
 
     conditions = F.size(F.array_compact(F.array(*DIMENSIONS)))
+    evidence = F.expr("server_errors * (ln(server_errors / expected_errors) - 1) + expected_errors")
     scored = (
         lookup(observed, usual_types, ["error_type"], "left")
         .join(exposed.drop(*PLACES), ["incident", "place"])
         .withColumn("expected_errors", F.col("expected") * type_share)
-        .where("server_errors > expected_errors")
-        .withColumn("score", F.expr("server_errors * (ln(server_errors / expected_errors) - 1) + expected_errors"))
+        .where("server_errors > greatest(expected_errors, 1)")
+        .withColumn("score", evidence - CONDITION_COST * conditions)
     )
     distinct = first_of_each(scored, ["incident", "error_type", "requests", "server_errors"], [conditions, *PLACES])
     best = top_k(distinct, ["incident"], [F.round("score", 6).desc(), conditions, *DIMENSIONS], k, "cause_rank")

@@ -26,6 +26,13 @@ def client_profiles(requests: DataFrame) -> DataFrame:
     )
 
 
+def _spread(coordinate: str) -> Column:
+    """Aggregate: the mean, and the deviation unless the value is constant (when it would be rounding noise)."""
+    value = F.expr(coordinate)
+    deviation = F.when(F.min(value) < F.max(value), F.stddev_pop(value))
+    return F.struct(F.avg(value).alias("mean"), deviation.alias("deviation"))
+
+
 def _best_clusters(points: DataFrame, k: int, good_enough: float) -> KMeansModel:
     """k-means can settle on poor clusters, so it starts afresh until their cost is low enough."""
     attempts = []
@@ -43,9 +50,9 @@ def client_segments(requests: DataFrame, segments: int = 5, max_unexplained: flo
     The aim is to leave at most ``max_unexplained`` of the variance within segments. Most clients make a few
     requests and so share their profile; clustering runs over the distinct ones, weighted.
     """
-    spreads = [f"struct(avg({c}) as mean, if(min({c}) < max({c}), stddev_pop({c}), 0) as deviation)" for c in COORDINATES]
     clients, overall = materialize_measured(
-        client_profiles(requests), F.expr(f"struct(count(*) as clients, array({', '.join(spreads)}) as spreads)")
+        client_profiles(requests),
+        F.struct(F.count("*").alias("clients"), F.array(*map(_spread, COORDINATES)).alias("spreads")),
     )
     scaled = [
         (F.expr(coordinate) - spread.mean) / spread.deviation

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from logkiln.analytics.sessions import session_events
-from logkiln.functions.times import seconds_between
+from logkiln.functions.times import DAY, seconds_between
 from logkiln.operators.grouping import lookup
 from logkiln.operators.ordered import with_neighbours
 from logkiln.operators.records import TIME_ORDER
@@ -22,15 +22,16 @@ def _moves(events: DataFrame) -> DataFrame:
     """Totals per session and move from one action to the next. A session's first move comes from nowhere."""
 
     def from_previous(in_order: WindowSpec) -> dict[str, Column]:
+        # A reset clock makes a pause of years, which would drown every other kind of oddity.
+        pause = seconds_between(F.lag("event_time").over(in_order), "event_time")
         return {
             "previous": F.struct(F.lag("action").over(in_order).alias("action")),
-            "log_pause": F.log1p(seconds_between(F.lag("event_time").over(in_order), "event_time")),
+            "log_pause": F.log1p(F.least(F.zeroifnull(pause), F.lit(DAY))),
         }
 
     steps = session_events(events).select("session_id", *TIME_ORDER, "action", "failed")
     return (
         with_neighbours(steps, ["session_id"], TIME_ORDER, from_previous, before=1)
-        .fillna({"log_pause": 0.0})
         .groupBy("session_id", "previous", "action")
         .agg(
             F.count("*").alias("n"),
@@ -92,7 +93,7 @@ def unusual_sessions(events: DataFrame, min_score: float = 4.0) -> DataFrame:
         for aspect, (mean, variance) in overall.asDict().items()
     }
     score = F.sqrt(sum(F.greatest(value, F.lit(0.0)) ** 2 for value in scores.values()))
-    strongest = F.greatest(*[F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in scores.items()])
+    named = [F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in scores.items()]
     return sessions.select(
         "session_id",
         "started_at",
@@ -100,6 +101,6 @@ def unusual_sessions(events: DataFrame, min_score: float = 4.0) -> DataFrame:
         "error_events",
         *[value.alias(f"{aspect}_score") for aspect, value in scores.items()],
         score.alias("score"),
-        strongest["name"].alias("main_aspect"),
+        F.greatest(*named)["name"].alias("main_aspect"),
         (score >= min_score).alias("is_unusual"),
     )

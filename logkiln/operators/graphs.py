@@ -75,17 +75,16 @@ def hops_from(links: DataFrame, start: str, block_links: int = BLOCK_LINKS) -> D
     and then; once those left fit in one block, the remaining levels need no further shuffles.
     """
     links = materialize(links.where((F.col("target") != start) & (F.col("source") != F.col("target"))).distinct())
-    frontier = links.sparkSession.range(1, numPartitions=1).select(
+    root = links.sparkSession.range(1, numPartitions=1).select(
         F.lit(start).alias("node"), F.lit(0).alias("depth"), F.lit(None).cast("string").alias("parent")
     )
-    levels = [frontier]
+    levels, followed = [root], links.where(F.col("source") == start)
 
     def into_new_nodes(some_links: DataFrame) -> DataFrame:
         known = reduce(DataFrame.union, levels[-LEVELS_PER_PRUNING:])
         return some_links.join(known.selectExpr("node as target"), "target", "left_anti")
 
     for depth in count(1):
-        followed = into_new_nodes(links.join(frontier.selectExpr("node as source"), "source", "left_semi"))
         level = followed.groupBy("target").agg(F.lit(depth), F.min("source")).toDF("node", "depth", "parent")
         frontier, found = materialize_counted(level)
         if not found:
@@ -96,6 +95,7 @@ def hops_from(links: DataFrame, start: str, block_links: int = BLOCK_LINKS) -> D
             if remaining <= block_links:
                 levels.append(_remaining_levels(links, frontier))
                 break
+        followed = into_new_nodes(links.join(frontier.selectExpr("node as source"), "source", "left_semi"))
     return reduce(DataFrame.union, levels)
 
 
@@ -160,7 +160,10 @@ def _flows_in_blocks(links: DataFrame, damping: float, block_links: int) -> Data
     sources = links.groupBy("source").agg(F.sum("weight").alias("total_weight"), F.count("*").alias("degree"))
     sources = materialize(
         with_running(sources, [], ["source"], {"end": (F.sum, "degree")}).selectExpr(
-            "source", "total_weight", f"(end - degree) div {block_links} as home", f"ceil(degree / {block_links}) as span"
+            "source",
+            "total_weight",
+            f"(end - degree) div {block_links} as home",
+            f"ceil(degree / {block_links}) as span",
         )
     )
     targets = sources.selectExpr("source as target", "if(span = 1, home, -1) as target_block")

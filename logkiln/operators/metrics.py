@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.functions.json_values import member
 from logkiln.functions.keys import ACCESS, APP
 from logkiln.functions.numbers import exact_sum, rounded_mean
 from logkiln.operators.grouping import top_k
@@ -71,5 +70,5 @@ def error_records(events: DataFrame) -> DataFrame:
 def applied_defaults(events: DataFrame) -> DataFrame:
     """Each event's level, action and duration, and for each whether it is a default for an absent member."""
     fields = ["level", "action", "duration_ms"]
-    flags = [member("json", field).isNull().alias(f"{field}_defaulted") for field in fields]
-    return events.select("source_file", "pos", *fields, *flags)
+    flags = [(~F.array_contains("names", field)).alias(f"{field}_defaulted") for field in fields]
+    return events.withColumn("names", F.json_object_keys("line")).select("source_file", "pos", *fields, *flags)

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logkiln.functions import keys
+from logkiln.functions.columns import reused
 from logkiln.functions.times import instant
 from logkiln.operators.grouping import lookup
 from logkiln.operators.summaries import COLLECTION_TYPES, FIGURES, figures, summaries
@@ -32,7 +32,7 @@ def is_processed() -> Column:
     return F.col("outcome") == PROCESSED
 
 
-@cache
+@reused
 def _outcome() -> Column:
     return (
         F.when(~keys.is_selected(), IGNORED)
@@ -42,7 +42,7 @@ def _outcome() -> Column:
     )
 
 
-@cache
+@reused
 def _summary_if_processed() -> dict[str, Column]:
     empty = {name: F.lit(0) for name in FIGURES}
     for name, data_type in COLLECTION_TYPES.items():

@@ -14,13 +14,11 @@ event with an ``error`` member). Columns that a query does not use are never com
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.functions import access_format, app_format, keys
-from logkiln.functions.columns import once
+from logkiln.functions.columns import once, reused
 
 COUNTED, DROPPED, FATAL = "counted", "dropped", "fatal"
 
@@ -48,7 +46,7 @@ def _records(lines: DataFrame, log_type: str) -> DataFrame:
     return parsed.select(*lines.columns, *_field_columns(log_type))
 
 
-@cache
+@reused
 def _field_columns(log_type: str) -> list[Column]:
     return [field.alias(name) for name, field in _FORMATS[log_type].fields().items()]
 
@@ -63,13 +61,13 @@ def events(lines: DataFrame) -> DataFrame:
     return _records(lines, keys.APP)
 
 
-@cache
+@reused
 def _problem() -> Column:
     in_format = F.when(is_request(), access_format.problem()).otherwise(app_format.problem())
     return F.when(F.isnull("line"), INVALID_UTF8).otherwise(in_format)
 
 
-@cache
+@reused
 def _classified_columns() -> list[Column]:
     problem = F.col("_problem")
     verdict = F.when(problem.isNull(), COUNTED).when(problem.isin(*FATAL_REASONS), FATAL).otherwise(DROPPED)
@@ -93,7 +91,7 @@ def classify(lines: DataFrame, only: str | None = None) -> DataFrame:
         parsed = lines.where(keys.is_selected()).withColumn("log_type", once(keys.log_type()))
         parsed = parsed.where(F.col("log_type") != keys.UNKNOWN)
     for log_type, log_format in _FORMATS.items():
-        parsed = log_format.parse(parsed, F.when(F.col("log_type") == log_type, F.col("line")))
+        parsed = log_format.parse(parsed, F.col("log_type") == log_type)
     return parsed.withColumn("_problem", once(_problem())).select(*lines.columns, "log_type", *_classified_columns())
 
 

@@ -7,11 +7,11 @@ where they are read, so a file of any size is summarised by many tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logkiln.functions.columns import reused
 from logkiln.functions.keys import ACCESS, APP
 from logkiln.functions.numbers import exact_sum, rounded_mean, sum_where
 from logkiln.operators import records
@@ -64,7 +64,7 @@ def _latency_sums() -> list[Column]:
     return [exact_sum("exact_latency", "latency").alias("exact_latency"), F.sum("latency").alias("latency")]
 
 
-@cache
+@reused
 def _mean() -> Column:
     sums = F.col("exact_latency"), F.col("latency"), F.col("total")
     access_mean, app_mean = (rounded_mean(*sums, MEAN_PLACES[log_type]) for log_type in (ACCESS, APP))
@@ -75,7 +75,7 @@ def _finish(sums: DataFrame) -> DataFrame:
     return sums.withColumn("mean", _mean()).drop("exact_latency", "latency", "log_type")
 
 
-@cache
+@reused
 def _figure_aggregates() -> list[Column]:
     verdict = F.col("verdict")
     fatal_pos = F.when(verdict == records.FATAL, F.col("pos"))
@@ -103,7 +103,7 @@ def figures(lines: DataFrame, by: Sequence[str] = ("source_file",)) -> DataFrame
     return _finish(classified.groupBy(*by, "log_type").agg(*_figure_aggregates()))
 
 
-@cache
+@reused
 def _tallies() -> Column:
     """What a line adds to its file's summary: an entry for each collection that it is counted in.
 
@@ -127,7 +127,7 @@ def _tallies() -> Column:
     )
 
 
-@cache
+@reused
 def _summary_aggregates() -> list[Column]:
     def of(facet: str, value: Column) -> Column:
         return F.when(F.col("facet") == facet, value)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logkiln.analytics import estimates, quality
-from logkiln.functions import keys
+from logkiln.functions import keys, urls
 from logkiln.functions.times import utc_day, utc_week
 from logkiln.operators import records
 from logkiln.operators.grouping import first_of_each
@@ -133,11 +133,10 @@ class CurrentRequests:
 
     def daily_counts(self) -> DataFrame:
         """Requests and errors per day and file, with the upload that they came from."""
-        is_error = F.substring("status", 1, 1).isin("4", "5")
-        return (
-            self.table.read()
-            .groupBy("day", "source_file")
-            .agg(F.count("*").alias("requests"), F.count_if(is_error).alias("errors"), F.max("upload_id").alias("upload_id"))
+        return self.table.read().groupBy("day", "source_file").agg(
+            F.count("*").alias("requests"),
+            F.count_if(urls.is_error()).alias("errors"),
+            F.max("upload_id").alias("upload_id"),
         )
 
     @staticmethod

@@ -33,7 +33,7 @@ def with_common_tables(sql: str) -> str:
     return f"{common}\nSELECT * FROM (\n{sql}\n)"
 
 
-def reference_sql(name: str) -> str | None:
+def duckdb_sql(name: str) -> str | None:
     """DuckDB SQL over a store's tables that gives the same rows as the query; None if SQL cannot state them."""
     file = resources.files(__name__) / "sql" / f"{name}.sql"
     return with_common_tables(file.read_text("utf-8")) if file.is_file() else None

@@ -36,6 +36,11 @@ def storage_by_folder(spark: SparkSession, store: str) -> DataFrame:
     return inventory.storage_by_folder(read_files(spark, store))
 
 
+def storage_held_daily(spark: SparkSession, store: str, **options) -> DataFrame:
+    """How much the store holds on each day if files expire after thirty days."""
+    return inventory.storage_held_daily(read_files(spark, store), **options)
+
+
 def notification_manifest(spark: SparkSession, store: str) -> DataFrame:
     """One row per notified file, with its decoded key."""
     return read_manifest(spark, store)

@@ -22,6 +22,16 @@ def dropped_line_quarantine(spark: SparkSession, store: str, destination: str |
     return tables.quarantine_dropped_lines(read_lines(spark, store), or_scratch(spark, destination)).read()
 
 
+def recovered_requests(spark: SparkSession, store: str) -> DataFrame:
+    """Real requests that are dropped only because the access format is strict."""
+    return quality.recovered_requests(read_lines(spark, store))
+
+
+def host_log_gaps(spark: SparkSession, store: str, **options) -> DataFrame:
+    """Long spans in which a host logged nothing."""
+    return quality.host_log_gaps(read_lines(spark, store), **options)
+
+
 def misrouted_files(spark: SparkSession, store: str) -> DataFrame:
     """Files whose name sends them to the wrong parser, or to none."""
     return quality.misrouted_files(read_lines(spark, store))
@@ -42,6 +52,8 @@ def delivery_lag_daily(spark: SparkSession, store: str, **options) -> DataFrame:
     return quality.delivery_lag_daily(read_files(spark, store), read_lines(spark, store), **options)
 
 
-def log_search_context(spark: SparkSession, store: str, phrases: Sequence[str] = SEARCH_PHRASES, **options) -> DataFrame:
+def log_search_context(
+    spark: SparkSession, store: str, phrases: Sequence[str] = SEARCH_PHRASES, **options
+) -> DataFrame:
     """Raw lines that hold one of the phrases, with the lines around them."""
     return search.log_search_context(read_lines(spark, store), phrases, **options)

@@ -31,6 +31,10 @@ class _Manifest:
     last_batch: int = -1
 
 
+def _version_name(version: int) -> str:
+    return f"version={version:09d}"
+
+
 class Table:
     """The table at ``root``. Writers name its partition columns, and the order of rows within files."""
 
@@ -41,10 +45,11 @@ class Table:
         self.root = Location(spark, root)
         self._partition_by = list(partition_by)
         self._sort_by = list(sort_by)
+        self._known = _Manifest()
         self._own_versions: dict[str, OwnFolder] = {}
 
     def exists(self) -> bool:
-        return bool(self.root.names("version="))
+        return self._manifest().version > 0
 
     def last_batch(self) -> int:
         """The highest batch number that a change was made with; -1 if there is none."""
@@ -109,10 +114,11 @@ class Table:
         return left
 
     def _manifest(self) -> _Manifest:
-        versions = self.root.names("version=")
-        if not versions:
-            return _Manifest()
-        return _Manifest(**json.loads((self.root / f"{versions[-1]}/{MANIFEST}").read_text()))
+        """The latest manifest. Versions are listed only if someone else has added one, since streams make many."""
+        known, following = (self.root / _version_name(self._known.version + step) for step in (0, 1))
+        if (following.exists() or not known.exists()) and (versions := self.root.names("version=")):
+            self._known = _Manifest(**json.loads((self.root / f"{versions[-1]}/{MANIFEST}").read_text()))
+        return self._known
 
     def _scan(self, base: Location, folders: Sequence[str], schema_json: str) -> DataFrame:
         schema = StructType.fromJson(json.loads(schema_json))
@@ -139,9 +145,14 @@ class Table:
         return found
 
     def _commit(
-        self, previous: _Manifest, kept: list[str], rows: DataFrame | None, batch: int | None, check: Check | None = None
+        self,
+        previous: _Manifest,
+        kept: list[str],
+        rows: DataFrame | None,
+        batch: int | None,
+        check: Check | None = None,
     ) -> None:
-        name = f"version={previous.version + 1:09d}"
+        name = _version_name(previous.version + 1)
         schema, partitions = previous.schema, []
         with self.root.publishing(name) as staging:
             if rows is not None:
@@ -153,7 +164,7 @@ class Table:
             last_batch = previous.last_batch if batch is None else batch
             manifest = _Manifest(previous.version + 1, schema, folders, last_batch)
             (staging / MANIFEST).write_text(json.dumps(asdict(manifest)))
-        self._own_versions[name] = staging
+        self._known, self._own_versions[name] = manifest, staging
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
         if self._partition_by:

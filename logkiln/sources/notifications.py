@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.functions.json_values import member, string_member, with_strict_json
+from logkiln.functions.json_values import allow_repeated_members, member, strict_json, string_member
 from logkiln.functions.urls import form_decode
 
 # Where a body keeps its records, and where a record keeps its bucket and its form-encoded key.
@@ -18,8 +18,9 @@ def manifest(notifications: DataFrame) -> DataFrame:
     A message delivered twice counts once, and a broken body has no records. A record whose bucket or key is
     missing or not a string keeps its row, with a null there.
     """
-    messages = with_strict_json(notifications.select("message_id", "sent_at", "body").distinct(), "json", "body")
-    numbered = F.posexplode(member("json", RECORDS, "array<variant>")).alias("index", "record")
+    allow_repeated_members(notifications.sparkSession)
+    messages = notifications.select("message_id", "sent_at", "body").distinct()
+    numbered = F.posexplode(member(strict_json("body"), RECORDS, "array<variant>")).alias("index", "record")
     return messages.select("message_id", "sent_at", numbered).select(
         "message_id",
         (F.col("index") + 1).alias("record_no"),

@@ -104,7 +104,11 @@ class NotifiedKeys(StreamJob):
             known = self.messages.read().where(F.col("message_id") >= lowest_id)
             notices = materialize(notices.join(known, "message_id", "left_anti"))
         changes = notices.selectExpr(
-            "source_file", "1L as notices", "sent_at as first_sent_at", "sent_at as last_sent_at", "message_id as last_message_id"
+            "source_file",
+            "1L as notices",
+            "sent_at as first_sent_at",
+            "sent_at as last_sent_at",
+            "message_id as last_message_id",
         )
         # The ids go last: until they are stored, a replayed batch finds the same messages new.
         fold_into(self.keys, changes, "source_file", self._combine, batch)

@@ -60,7 +60,9 @@ class StreamJob(ABC):
             self.apply_batch(rows, batch)
 
 
-def fold_into(table: Table, changes: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame], batch: int) -> None:
+def fold_into(
+    table: Table, changes: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame], batch: int
+) -> None:
     """Upsert by ``key``: each changed key's row becomes ``combine`` of its changes and its stored row."""
     if not table.exists():
         table.merge(add=combine(changes), batch=batch)

@@ -81,6 +81,7 @@ def tables() -> dict[str, list[tuple]]:
         files.setdefault(key, []).extend(_lines(draw, key, 300))
     files["logs/edge/access.log"] += [access_line(4 * DAY + 7200, "/pay", 403, ip="10.9.9.9")] * 12
     files["logs/edge/access.log"] += [access_line(n, f"/probe-{n}", 404, ip="10.8.8.8") for n in range(10)]
+    files["logs/edge/access.log"] += [access_line(ip="2001:db8::1"), access_line(size="-", rt="-")]
     files["logs/broken-access.log"][100:100] = [access_line(rt="1.2.3"), access_line(rt=".")]
     files["logs/broken-app.log"][50:50] = ['{"duration_ms": "7"}', "42", '{"level": "ERROR", "error": null}']
     files["logs/resent/access.log"] = files["logs/app/access.log"][:40]

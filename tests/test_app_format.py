@@ -117,7 +117,8 @@ def test_random_objects_with_repeats_wrong_types_and_damage_parse_as_in_python(s
         "metadata": '{"ip": "a"}',
         "error": '{"type": "T", "message": 5}',
     }
-    unusual = ["null", "true", "8", '""', '"9"', '"INFO"', '"[x]"', "[]", '[{"ip": 1}]', "{}", '{"ip": [2], "type": null}']
+    unusual = ["null", "true", "8", '""', '"9"', '"INFO"', '"[x]"']
+    unusual += ["[]", '[{"ip": 1}]', "{}", '{"ip": [2], "type": null}']
     draw, lines = random.Random(11), set()
     while len(lines) < 6000:
         names = draw.sample(list(usual), draw.choice([0, 3, 7, 7])) + draw.choices(list(usual), k=draw.randrange(3))

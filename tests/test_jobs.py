@@ -108,7 +108,8 @@ def test_an_incremental_run_resumes_its_own_list_of_files(spark, destination, st
     for due in ([ACCESS_FILE, APP_FILE], [later_key], []):
         run = summarise.process_changed_files(grown, lines, destination, CLOCK)
         assert rows_of(run.report.read(), "source_file", "change") == [(key, "new") for key in due]
-    assert sorted(json.loads(text)["source_file"] for text in documents_on_disk(destination)) == sorted([*TEXTS, later_key])
+    summarised = [json.loads(text)["source_file"] for text in documents_on_disk(destination)]
+    assert sorted(summarised) == sorted([*TEXTS, later_key])
 
 
 def test_parsed_tables_are_split_by_day_and_not_doubled_by_a_rerun(spark, destination):
@@ -171,7 +172,7 @@ def test_an_archive_restores_every_line_and_keeps_files_that_left_the_store(spar
 
 
 def test_a_huge_file_is_archived_in_several_pieces(spark, destination):
-    lines = spark.range(40_000, numPartitions=16).selectExpr("'big' as source_file", "id as pos", "md5(string(id)) line")
+    lines = spark.range(40_000, numPartitions=16).selectExpr("'big' source_file", "id pos", "md5(string(id)) line")
     archive = lifecycle.Archive(spark, destination)
     archive.add(listing_of(spark, ["big"]), lines, target_bytes=400_000)
     [(archived, pieces)] = rows_of(archive.contents(), "lines", "archive_files")

@@ -4,12 +4,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from logkiln.queries import catalog, jobs, reference_sql
+from logkiln.queries import catalog, duckdb_sql, jobs
 from tests import crowded_store
 from tests.support import assert_same_rows, data_folder, duckdb_over
 
 QUERIES = catalog()
-EXACT = [name for name in QUERIES if reference_sql(name)]
+EXACT = [name for name in QUERIES if duckdb_sql(name)]
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +35,7 @@ def results(spark, stores, request):
 @pytest.mark.parametrize("name", EXACT)
 @pytest.mark.parametrize("store", ["shop", "crowded", "empty"])
 def test_query_equals_its_sql(results, stores, store, name):
-    expected = duckdb_over(stores[store]).sql(reference_sql(name)).to_arrow_table()
+    expected = duckdb_over(stores[store]).sql(duckdb_sql(name)).to_arrow_table()
     assert expected.num_rows or store == "empty"
     assert_same_rows(results[store, name].result(), expected)
 
@@ -48,6 +48,6 @@ def test_no_input_gives_no_rows(results, store, name):
 
 def test_archive_holds_what_the_store_holds(spark, crowded):
     contents = jobs.log_archive_compaction(spark, crowded).toArrow()
-    expected = duckdb_over(crowded).sql(reference_sql("archive_contents")).to_arrow_table()
+    expected = duckdb_over(crowded).sql(duckdb_sql("archive_contents")).to_arrow_table()
     assert_same_rows(contents.drop_columns("archive_files"), expected)
     assert set(contents["archive_files"].to_pylist()) == {1}

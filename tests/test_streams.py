@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from logkiln.queries import reference_sql, streams
+from logkiln.queries import duckdb_sql, streams
 from tests import crowded_store
 from tests.support import (
     APP_FILE,
@@ -46,7 +46,7 @@ def test_shuffled_arrivals_and_stops_do_not_change_the_result(spark, crowded, tm
         query(spark, store, destination)
     result = query(spark, store, destination)
 
-    assert_same_rows(result.toArrow(), duckdb_over(crowded).sql(reference_sql(query.__name__)).to_arrow_table())
+    assert_same_rows(result.toArrow(), duckdb_over(crowded).sql(duckdb_sql(query.__name__)).to_arrow_table())
     if query is streams.stream_new_files:
         summarised = sorted((json.loads(text)["upload_id"],) for text in documents_on_disk(destination))
         assert summarised == rows_of(result.where("outcome = 'processed'"), "upload_id")
