@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logkiln.functions.access_format import SERVER_ERROR_TEXT
+from logkiln.functions.app_format import ERROR_LEVEL
 from logkiln.functions.times import MICROS, MINUTE, micros_between, periods_within
 from logkiln.functions.urls import is_server_error
 from logkiln.operators.grouping import lookup
 from logkiln.operators.ordered import with_running
-from logkiln.operators.records import LOG_ORDER, TIME_ORDER, having, is_request, timed
+from logkiln.operators.records import LOG_ORDER, TIME_ORDER, having, is_request, may_mention, timed
 from logkiln.scratch import materialize
 
 MAX_GAP = 10
@@ -17,7 +19,8 @@ MAX_GAP = 10
 
 def failures(records: DataFrame) -> DataFrame:
     """The timed server errors and error records in one narrow table; an event's ``path`` is its endpoint."""
-    failed = records.where(F.when(is_request(), is_server_error()).otherwise(F.col("is_error")))
+    candidates = records.where(may_mention(records, SERVER_ERROR_TEXT, ERROR_LEVEL))
+    failed = candidates.where(F.when(is_request(), is_server_error()).otherwise(F.col("is_error")))
     path = F.coalesce("path", "endpoint").alias("path")
     return timed(failed).select("log_type", *TIME_ORDER, "ip", path, "status", "error_type", "error_message")
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from logkiln.functions.times import micros_between
 from logkiln.operators.ordered import with_running
-from logkiln.operators.records import LOG_ORDER, TIME_ORDER, having, is_error_event
+from logkiln.operators.records import LOG_ORDER, TIME_ORDER, error_records, having, is_error_event
 
 
 def error_signatures(events: DataFrame) -> DataFrame:
     """Error records grouped by type and by their message with each number replaced by ``#``."""
     return (
-        events.where("is_error")
+        error_records(events)
         .fillna("", ["error_type", "error_message"])
         .groupBy("error_type", F.regexp_replace("error_message", "[0-9]+", "#").alias("signature"))
         .agg(

@@ -7,9 +7,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logkiln.functions.access_format import SERVER_ERROR_TEXT
 from logkiln.functions.times import monday_of, utc_day
 from logkiln.functions.urls import is_server_error
-from logkiln.operators.records import LOG_ORDER, timed
+from logkiln.operators.records import LOG_ORDER, may_mention, timed
 
 # HyperLogLog with 2^14 registers: at most 16 KB a sketch, for a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -93,5 +94,5 @@ def request_sample(requests: DataFrame, chance: float = 0.1, seed: int = 0) -> D
         raise ValueError("chance must be above 0 and at most 1")
     is_drawn = F.pmod(F.xxhash64(F.lit(seed), *LOG_ORDER), F.lit(DRAWS)) < round(chance * DRAWS)
     weight = F.when(is_server_error(), 1.0).otherwise(1 / chance).alias("weight")
-    kept = requests.where(is_server_error() | is_drawn)
+    kept = requests.where(is_drawn | may_mention(requests, SERVER_ERROR_TEXT)).where(is_drawn | is_server_error())
     return kept.select(*LOG_ORDER, "event_time", "url", "status", "response_time", weight)

@@ -104,28 +104,29 @@ def reshipped_file_overlap(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def app_schema_drift(events: DataFrame) -> DataFrame:
-    """The members that events really carry, two levels deep, with their JSON types and when they were seen.
+def _field_labels(value: Column) -> Column:
+    """``<depth> <type> <field>`` for an object itself (depth 0), its members, and the members of those."""
 
-    Events are first counted by their skeleton, so that only the few distinct ones are taken apart.
-    """
+    def members(holder: Column) -> Column:
+        return F.map_entries(F.try_variant_get(holder, "$", "map<string,variant>"))
 
-    def members(value: Column) -> Column:
-        return F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
+    def label(*entries: Column) -> Column:
+        field = F.concat_ws(".", *[entry["key"] for entry in entries])
+        return F.concat_ws(" ", F.lit(str(len(entries))), json_type(entries[-1]["value"]), field)
 
-    def describe(depth: int, name: Column, value_type: Column) -> Column:
-        return F.struct(F.lit(depth).alias("depth"), name.alias("field"), value_type.alias("json_type"))
+    def with_children(parent: Column) -> Column:
+        children = F.transform(members(parent["value"]), lambda child: label(parent, child))
+        return F.array_prepend(F.coalesce(children, F.array()), label(parent))
+
+    # Names may hold dots, so two inner members of one event can get the same label.
+    return F.array_prepend(F.array_distinct(F.flatten(F.transform(members(value), with_children))), "0 object ")
 
-    def children(parent: Column) -> Column:
-        return F.transform(
-            members(parent["value"]),
-            lambda child: describe(2, F.concat_ws(".", parent["key"], child["key"]), json_type(child["value"])),
-        )
 
-    outer = F.transform("members", lambda entry: describe(1, entry["key"], json_type(entry["value"])))
-    # Names may hold dots, so two inner members of one event can share a field name.
-    inner = F.array_distinct(F.flatten(F.array_compact(F.transform("members", children))))
-    whole_event = F.array(describe(0, F.lit(""), F.lit("object")))
+def app_schema_drift(events: DataFrame) -> DataFrame:
+    """The members that events really carry, two levels deep, with their JSON types and when they were seen.
+
+    Events are first counted by their skeleton, so that only the few distinct ones are taken apart.
+    """
     sightings = [
         F.sum("events").alias("events"),
         F.min("first_seen").alias("first_seen"),
@@ -135,9 +136,9 @@ def app_schema_drift(events: DataFrame) -> DataFrame:
         events.selectExpr("line", "1 as events", "event_time as first_seen", "event_time as last_seen")
         .groupBy(skeleton("line").alias("skeleton"))
         .agg(*sightings)
-        .withColumn("members", members(F.try_parse_json("skeleton")))
-        .select("*", F.inline(F.concat(whole_event, outer, inner)))
-        .groupBy("depth", "field", "json_type")
+        .withColumn("label", F.explode(_field_labels(F.try_parse_json("skeleton"))))
+        .withColumn("label", F.split("label", " ", 3))
+        .groupBy(*map(F.expr, ["int(label[0]) as depth", "label[2] as field", "label[1] as json_type"]))
         .agg(*sightings)
     )
     share = F.col("events") / fields.where("depth = 0").select("events").scalar()

@@ -10,7 +10,7 @@ from logkiln.functions.numbers import array_median, sum_or_zero
 from logkiln.functions.times import DAY, HOUR, hour_of_day, period_number, period_start, utc_day
 from logkiln.operators.grouping import lookup, top_k
 from logkiln.operators.ordered import with_running
-from logkiln.operators.records import TIME_ORDER, timed
+from logkiln.operators.records import TIME_ORDER, may_mention, timed
 from logkiln.scratch import materialize
 
 # Seconds that stand in for a response time too large to be exact. It is longer than the whole calendar.
@@ -75,7 +75,8 @@ def top_urls_daily(requests: DataFrame, k: int = 5) -> DataFrame:
 
 def top_query_values(requests: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most used values of each URL parameter of each route, such as search terms."""
-    pieces = requests.select("route", "ip", F.explode(F.split(urls.query_of("url"), "&")).alias("piece"))
+    with_query = requests.where(may_mention(requests, "?"))
+    pieces = with_query.select("route", "ip", F.explode(F.split(urls.query_of("url"), "&")).alias("piece"))
     name, value = (F.get(F.split("piece", "=", 2), index) for index in (0, 1))
     uses = (
         pieces.where("piece != ''")

@@ -7,6 +7,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ TIME_PATTERN = (
     r"^\d\d/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/(?!0000)\d{4}:\d\d:\d\d:\d\d [+-]\d{4}\z"
 )
 
+# The end of the request and the start of the status, in the line of every server error.
+SERVER_ERROR_TEXT = '" 5'
+
 DROP_REASON = "no_match"
 FATAL_REASONS = ("bad_response_time",)
 
@@ -63,12 +68,19 @@ def event_time(time_text: Column) -> Column:
 def fields() -> dict[str, Column]:
     """The columns of a request. Only the time, the size and the response time are interpreted."""
     text = {name: _group(name) for name in GROUPS}
-    return text | {
+    typed = text | {
         "event_time": event_time(text["time_text"]),
         "size": text["size"].try_cast("bigint"),
         "response_time": text["response_time"].try_cast("double"),
-        "exact_latency": text["response_time"].try_cast(EXACT),
-        "path": urls.path_of(text["url"]),
-        "route": urls.route_of(text["url"]),
-        "is_error": urls.is_error(text["status"]),
+    }
+    return typed | derived_fields(text)
+
+
+def derived_fields(request: Mapping[str, Column]) -> dict[str, Column]:
+    """The columns that follow from the others, and so are not stored."""
+    return {
+        "exact_latency": request["response_time"].try_cast(EXACT),
+        "path": urls.path_of(request["url"]),
+        "route": urls.route_of(request["url"]),
+        "is_error": urls.is_error(request["status"]),
     }

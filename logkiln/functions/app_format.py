@@ -8,6 +8,7 @@ broken line from a mistyped member. The few lines where this matters are also pa
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -61,32 +62,35 @@ def _event() -> Column:
 
 
 def _is_ordinary(members: Column) -> Column:
-    """True if the typed members alone show that the line is an event, and that it needs no default."""
-    plain_level, plain_action = (~F.substring(members[name], 1, 1).isin("[", "{") for name in ("level", "action"))
-    plain_error = (members["level"] != ERROR_LEVEL) | members["error"].isNotNull()
-    return members["duration_ms"].isNotNull() & fits_schema(members, "line") & plain_level & plain_action & plain_error
+    """True if the typed members alone show that the line is an event, and that those which are null are absent."""
+    level, action = members["level"], members["action"]
+    may_be_nested = F.substring(level, 1, 1).isin("[", "{") | F.substring(action, 1, 1).isin("[", "{")
+    is_complete = level.isNotNull() & action.isNotNull() & members["duration_ms"].isNotNull()
+    is_complete &= (level != ERROR_LEVEL) | members["error"].isNotNull()
+    has_no_nulls = ~F.col("line").contains("null")
+    return fits_schema(members, "line") & ~may_be_nested.eqNullSafe(True) & (is_complete | has_no_nulls)
 
 
 def _unusual(members: Column, value: Column) -> Column:
     def type_of(name: str) -> Column:
         return json_type(member(value, name))
 
-    def label(name: str, default: str) -> Column:
-        return F.coalesce(members[name], F.when(member(value, name).isNull(), default), F.lit("null"))
+    def label(name: str) -> Column:
+        return F.coalesce(members[name], F.when(member(value, name).isNotNull(), "null"))
 
     not_an_object, bad_group_key, bad_duration, bad_error_object = FATAL_REASONS
     reason = (
         F.when(value.isNull(), DROP_REASON)
-        .when(json_type(value) != "object", not_an_object)
+        .when(~F.col("line").rlike(r"^\s*\{"), not_an_object)
         .when(type_of("level").isin("array", "object") | type_of("action").isin("array", "object"), bad_group_key)
         .when(~type_of("duration_ms").isin("number", "boolean"), bad_duration)
         .when((members["level"] == ERROR_LEVEL) & (type_of("error") != "object"), bad_error_object)
     )
     # A mistyped member leaves the typed one at the value of an earlier repeat, so the variant has the last word.
     completed = (
-        members.withField("level", label("level", DEFAULT_LEVEL))
-        .withField("action", label("action", DEFAULT_ACTION))
-        .withField("duration_ms", F.zeroifnull(member(value, "duration_ms", "double")))
+        members.withField("level", label("level"))
+        .withField("action", label("action"))
+        .withField("duration_ms", member(value, "duration_ms", "double"))
         .withField("metadata", F.when(type_of("metadata") == "object", members["metadata"]))
     )
     return F.struct(reason.alias("problem"), completed.alias("members"))
@@ -104,16 +108,23 @@ def fields() -> dict[str, Column]:
     members = F.col(_EVENT)["members"]
     time_text, metadata = members["timestamp"], members["metadata"]
     instant = F.try_to_timestamp(F.concat(time_text, F.lit(UTC_OFFSET)))
-    is_error = (members["level"] == ERROR_LEVEL) & members["error"].isNotNull()
-    return {
+    is_error = members["level"].eqNullSafe(ERROR_LEVEL) & members["error"].isNotNull()
+    event = {
         "time_text": time_text,
         "event_time": F.when(time_text.rlike(TIME_PATTERN), instant),
-        **{name: members[name] for name in ("level", "action", "user_id", "session_id", "message", "duration_ms")},
-        "exact_latency": members["duration_ms"].try_cast(EXACT),
+        "level": F.coalesce(members["level"], F.lit(DEFAULT_LEVEL)),
+        "action": F.coalesce(members["action"], F.lit(DEFAULT_ACTION)),
+        "duration_ms": F.coalesce(members["duration_ms"], F.lit(0.0)),
+        **{name: members[name] for name in ("user_id", "session_id", "message")},
         "ip": metadata["ip"],
         "endpoint": metadata["endpoint"],
-        "route": route_of(metadata["endpoint"]),
         "is_error": is_error,
         "error_type": F.when(is_error, members["error"]["type"]),
         "error_message": F.when(is_error, members["error"]["message"]),
     }
+    return event | derived_fields(event)
+
+
+def derived_fields(event: Mapping[str, Column]) -> dict[str, Column]:
+    """The columns that follow from the others, and so are not stored."""
+    return {"exact_latency": event["duration_ms"].try_cast(EXACT), "route": route_of(event["endpoint"])}

@@ -6,12 +6,18 @@ at the very end, where a parser only finds it if nothing but white space came af
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from logkiln.functions.columns import ColumnOrName, as_column, let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_misfit"}
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+
+# Spark's JSON parser rejects member names that are longer than this.
+_MAX_NAME_LENGTH = 50_000
 
 
 def typed_object(text: ColumnOrName, schema: str) -> Column:
@@ -73,8 +79,29 @@ def string_member(value: ColumnOrName, path: str) -> Column:
 
 def skeleton(text: ColumnOrName) -> Column:
     """Valid JSON cut down to its names and types: string values are emptied and numbers keep one digit."""
-    content = r'(?:[^"\\]++|\\.)*+'
-    return F.regexp_replace(text, rf'(")(?:({content}"\s*:)|{content}("))|(\d)[\d.eE+-]*', "$1$2$3$4")
+    return F.regexp_replace(text, rf'(")(?:({_STRING_BODY}"\s*:)|{_STRING_BODY}("))|(\d)[\d.eE+-]*', "$1$2$3$4")
+
+
+def from_json_with_counts(text: ColumnOrName, schema: str, maps: Sequence[str]) -> Column:
+    """``from_json`` for a compact object whose members ``maps`` count by names of any length, such as URLs.
+
+    In a text that is long enough to hold too long a name, those members are cut out and read as lists of pairs.
+    """
+    options = {"mode": "FAILFAST"}
+    rest, counts = text, {}
+    for name in maps:
+        pattern = rf'"{name}":\{{((?:"{_STRING_BODY}":\d+,?)*+)\}}'
+        rest = F.regexp_replace(rest, pattern, f'"{name}":null')
+        pairs = F.regexp_replace(F.regexp_extract(text, pattern, 1), rf'("{_STRING_BODY}"):(\d+)', '{"k":$1,"v":$2}')
+        counts[name] = F.from_json(F.concat(F.lit("["), pairs, F.lit("]")), "array<struct<k:string,v:bigint>>", options)
+
+    def put_back(members: Column) -> Column:
+        for name, entries in counts.items():
+            members = members.withField(name, F.map_from_entries(entries))
+        return members
+
+    in_parts = let(F.from_json(rest, schema, options), put_back)
+    return F.when(F.octet_length(text) <= _MAX_NAME_LENGTH, F.from_json(text, schema, options)).otherwise(in_parts)
 
 
 def compact_json(value: ColumnOrName) -> Column:

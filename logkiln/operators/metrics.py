@@ -14,6 +14,7 @@ from logkiln.functions.keys import ACCESS, APP
 from logkiln.functions.numbers import exact_sum, rounded_mean
 from logkiln.operators.grouping import top_k
 from logkiln.operators.ordered import with_row_number
+from logkiln.operators.records import error_records
 from logkiln.operators.summaries import MEAN_PLACES, TOP_URLS
 
 PER_FILE = ("source_file",)
@@ -59,10 +60,10 @@ def top_urls(requests: DataFrame, k: int = TOP_URLS) -> DataFrame:
     return top_k(_url_hits(requests), ["source_file"], [F.desc("hits"), "first_pos"], k, "url_rank")
 
 
-def error_records(events: DataFrame) -> DataFrame:
+def numbered_errors(events: DataFrame) -> DataFrame:
     """One row per application error, numbered from 1 along its file."""
     fields = ["time_text", "error_type", "error_message"]
-    errors = events.where("is_error").select("source_file", "pos", *fields)
+    errors = error_records(events).select("source_file", "pos", *fields)
     numbered = with_row_number(errors, ["source_file"], ["pos"], "error_no")
     return numbered.select("source_file", "pos", "error_no", *fields)
 

@@ -50,7 +50,9 @@ class _Slices:
 
 
 def _rows_per_slice(spark: SparkSession, total: int) -> int:
-    slices = min(SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
     return max(int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))), total // slices)
 
 

@@ -14,6 +14,9 @@ event with an ``error`` member). Columns that a query does not use are never com
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +31,7 @@ FATAL_REASONS = (INVALID_UTF8, *access_format.FATAL_REASONS, *app_format.FATAL_R
 LOG_ORDER = ["source_file", "pos"]
 TIME_ORDER = ["event_time", *LOG_ORDER]
 
-# The columns of the stored request and event tables.
+# The main columns of the request and event tables.
 REQUEST_COLUMNS = [
     *LOG_ORDER, "ip", "time_text", "event_time", "method", "url", "status", "size", "response_time",
 ]
@@ -37,6 +40,9 @@ EVENT_COLUMNS = [
     "duration_ms", "ip", "endpoint", "error_type", "error_message",
 ]
 
+# The batch jobs also store what else the reports need and cannot derive.
+STORED_COLUMNS = {keys.ACCESS: [*REQUEST_COLUMNS, "referer", "agent"], keys.APP: [*EVENT_COLUMNS, "is_error"]}
+
 _FORMATS = {keys.ACCESS: access_format, keys.APP: app_format}
 
 
@@ -61,6 +67,11 @@ def events(lines: DataFrame) -> DataFrame:
     return _records(lines, keys.APP)
 
 
+def from_table(stored: DataFrame, log_type: str) -> DataFrame:
+    """A stored request or event table as records, so that reports can run without parsing anything."""
+    return stored.withColumns(_FORMATS[log_type].derived_fields({name: F.col(name) for name in stored.columns}))
+
+
 @reused
 def _problem() -> Column:
     in_format = F.when(is_request(), access_format.problem()).otherwise(app_format.problem())
@@ -112,6 +123,21 @@ def timed(records: DataFrame) -> DataFrame:
     return having(records, "event_time")
 
 
+def may_mention(records: DataFrame, *texts: str) -> Column:
+    """A test of the raw line that is true for every record that holds one of the texts, even as a JSON escape.
+
+    Put it beside a selective condition on parsed fields: Spark applies it first, so most lines are never parsed.
+    """
+    if "line" not in records.columns:
+        return F.lit(True)
+    return reduce(operator.or_, [F.contains("line", F.lit(text)) for text in (*texts, "\\")])
+
+
+def error_records(events: DataFrame) -> DataFrame:
+    """The ERROR events that have an ``error`` member."""
+    return events.where(may_mention(events, app_format.ERROR_LEVEL) & F.col("is_error"))
+
+
 def is_request() -> Column:
     """Tells requests from events among the records of ``counted``."""
     return F.col("log_type") == keys.ACCESS

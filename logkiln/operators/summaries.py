@@ -160,7 +160,7 @@ def summaries(
     * ``counts`` (by status or by level) and ``actions``: maps in order of first appearance;
     * ``top_urls``: a map, most requested first, ties going to the URL seen first;
     * ``error_records``: all of them, in line order. This is the one value that grows with its file;
-      ``metrics.error_records`` gives the same as one row per record.
+      ``metrics.numbered_errors`` gives the same as one row per record.
     """
     classified = records.classify(lines, only).where(F.col("verdict") != records.DROPPED)
     tallies = (

@@ -31,13 +31,13 @@ def by_day(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def write_requests(lines: DataFrame, destination: str) -> Table:
     """Store every request in ``<destination>/requests``."""
-    rows = by_day(records.requests(lines), records.REQUEST_COLUMNS)
+    rows = by_day(records.requests(lines), records.STORED_COLUMNS[keys.ACCESS])
     return daily_table(lines.sparkSession, f"{destination}/requests").replace(rows)
 
 
 def write_events(lines: DataFrame, destination: str) -> Table:
     """Store every event in ``<destination>/events``."""
-    rows = by_day(records.events(lines), records.EVENT_COLUMNS)
+    rows = by_day(records.events(lines), records.STORED_COLUMNS[keys.APP])
     return daily_table(lines.sparkSession, f"{destination}/events").replace(rows)
 
 

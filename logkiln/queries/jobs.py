@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from logkiln.analytics import inventory
+from logkiln.operators.records import EVENT_COLUMNS, REQUEST_COLUMNS
 from logkiln.operators.summaries import FIGURES
 from logkiln.plans import lifecycle, summarise, tables
 from logkiln.queries.inputs import EXPIRY_CLOCK, RUN_CLOCK, or_scratch
@@ -15,12 +16,14 @@ from logkiln.sources.store import read_files, read_lines, read_notifications, re
 
 def access_log_parse(spark: SparkSession, store: str, destination: str | None = None) -> DataFrame:
     """Parse the access logs into a request table that is split by day."""
-    return tables.write_requests(read_lines(spark, store), or_scratch(spark, destination)).read().drop("day")
+    requests = tables.write_requests(read_lines(spark, store), or_scratch(spark, destination))
+    return requests.read().select(*REQUEST_COLUMNS)
 
 
 def app_log_parse(spark: SparkSession, store: str, destination: str | None = None) -> DataFrame:
     """Parse the application logs into an event table that is split by day."""
-    return tables.write_events(read_lines(spark, store), or_scratch(spark, destination)).read().drop("day")
+    events = tables.write_events(read_lines(spark, store), or_scratch(spark, destination))
+    return events.read().select(*EVENT_COLUMNS)
 
 
 def _stored_summaries(spark: SparkSession, store: str, destination: str | None, clock: datetime) -> DataFrame:

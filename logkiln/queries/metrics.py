@@ -65,4 +65,4 @@ def app_avg_duration(spark: SparkSession, store: str) -> DataFrame:
 
 def app_error_records(spark: SparkSession, store: str) -> DataFrame:
     """Every application error as a row, numbered along its file."""
-    return metrics.error_records(read_events(spark, store))
+    return metrics.numbered_errors(read_events(spark, store))

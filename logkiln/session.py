@@ -11,7 +11,9 @@ TUNING = {
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Log stores hold many small files, and parsing a byte costs far more than reading it.
-    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.openCostInBytes": "32k",
+    # Rows of log records compress so well that a megabyte of shuffle is a lot of work for one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 

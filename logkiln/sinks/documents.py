@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logkiln.functions import keys
-from logkiln.functions.json_values import compact_json
+from logkiln.functions.columns import once
+from logkiln.functions.json_values import compact_json, from_json_with_counts
 from logkiln.functions.times import iso_text
 from logkiln.operators.grouping import first_of_each
 from logkiln.operators.summaries import COLLECTION_TYPES, SUMMARY_FIELDS, published_fields
@@ -48,12 +49,12 @@ class SummaryDocuments:
 
     def write_changes(self, summaries: DataFrame) -> None:
         """Write the stamped summaries that have no document yet, or whose latest document says otherwise."""
-        for log_type, folder in self._folders.items():
+        for log_type in self._folders:
             changes, batch = summaries, 0
-            if earlier := folder.names(f"{self._job}-"):
+            if earlier := self._batches(log_type):
                 content = F.sha2(compact_json(F.struct(*published_fields(log_type))), 256)
                 key = ["source_file", *self._identity, "content"]
-                stored = self._latest(self._read(log_type)).withColumn("content", content).select(*key)
+                stored = self._latest(log_type).withColumn("content", content).select(*key)
                 changes = summaries.withColumn("content", content).join(stored, key, "left_anti")
                 batch = int(earlier[-1].rpartition("-")[2]) + 1
             self._publish(changes, log_type, batch)
@@ -64,7 +65,7 @@ class SummaryDocuments:
 
     def latest(self) -> DataFrame:
         """As ``read``, without the documents that a later one has superseded."""
-        return self._latest(self.read())
+        return reduce(DataFrame.unionByName, map(self._latest, self._folders))
 
     def _batch_name(self, batch: int) -> str:
         return f"{self._job}-{batch:09d}"
@@ -75,7 +76,13 @@ class SummaryDocuments:
         with self._folders[log_type].publishing(self._batch_name(batch)) as staging:
             documents.write.json(staging.path, ignoreNullFields=False)
 
-    def _latest(self, documents: DataFrame) -> DataFrame:
+    def _batches(self, log_type: str) -> list[str]:
+        return self._folders[log_type].names(f"{self._job}-")
+
+    def _latest(self, log_type: str) -> DataFrame:
+        documents = self._read(log_type)
+        if len(self._batches(log_type)) <= 1:
+            return documents
         return first_of_each(documents, ["source_file", *self._identity], [F.desc("batch")])
 
     def _read(self, log_type: str) -> DataFrame:
@@ -83,11 +90,12 @@ class SummaryDocuments:
         types = {name: _COLUMN_TYPES[column] for name, column in fields.items()}
         types |= dict.fromkeys(METADATA, "string") | self._identity
         schema = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
+        maps = [name for name, data_type in types.items() if data_type.startswith("map")]
 
-        paths = [literal_path(f"{folder.path}/{name}") for name in folder.names(f"{self._job}-")]
+        paths = [literal_path(f"{folder.path}/{name}") for name in self._batches(log_type)]
         parsed = self.spark.read.text(paths, lineSep="\n").select(
             F.col("value").alias("document"),
-            F.from_json("value", schema, {"mode": "FAILFAST"}).alias("members"),
+            once(from_json_with_counts("value", schema, maps)).alias("members"),
             F.regexp_extract("_metadata.file_path", r"-(\d+)/[^/]*$", 1).cast("bigint").alias("batch"),
         )
         columns = {column: f"cast(null as {data_type})" for column, data_type in _COLUMN_TYPES.items()}

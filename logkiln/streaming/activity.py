@@ -48,8 +48,8 @@ class UserActivity(StreamJob):
         pieces, replaced, recent = _merged(moments, "stretch"), None, None
         if self.spells.exists():
             pieces = materialize(pieces)
-            reach, first_week = materialize_measured(self._reach(pieces), utc_week(F.min("earliest")))
-            recent = F.col("end_week") >= first_week
+            reach, first_week = materialize_measured(self._reach(pieces), F.unix_date(utc_week(F.min("earliest"))))
+            recent = F.unix_date("end_week") >= first_week
             stored = self.spells.read().where(recent).join(reach, "user_id")
             near = materialize(stored.where("ended_at >= earliest and started_at <= latest").select(*pieces.columns))
             pieces, replaced = pieces.union(near), near.select("user_id", "started_at")

@@ -26,7 +26,7 @@ class ErrorRegistry(StreamJob):
         self.affected_users = self._table("affected_users")
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        errors = records.timed(records.events(rows).where("is_error")).fillna("", ["error_type"])
+        errors = records.timed(records.error_records(records.events(rows))).fillna("", ["error_type"])
         per_user = materialize(
             errors.groupBy("error_type", "user_id").agg(
                 F.count("*").alias("records"),
@@ -82,9 +82,7 @@ class FailurePairs(StreamJob):
         new = failures(records.counted(rows)).dropna(subset=["ip", "path"]).drop("error_message")
         new = materialize(new.withColumn("week", utc_week("event_time")))
         if self.failures.exists():
-            first, last = (utc_week(shifted("event_time", gap)) for gap in (-self._max_gap, self._max_gap))
-            weeks = new.select(F.explode(F.sequence(first, last, F.expr("interval 7 days")))).distinct()
-            old = self.failures.read().where(F.col("week").isin([week for (week,) in weeks.collect()]))
+            old = self.failures.read().where(F.unix_date("week").isin(self._weeks_near(new)))
             pairs = self._pairs(new, new.unionByName(old)).union(self._pairs(old, new))
         else:
             pairs = self._pairs(new, new)
@@ -95,6 +93,11 @@ class FailurePairs(StreamJob):
     def read(self) -> DataFrame:
         return self.pairs.read()
 
+    def _weeks_near(self, new: DataFrame) -> list[int]:
+        """The weeks, as day numbers, in which a partner of a new failure can lie."""
+        first, last = (F.unix_date(utc_week(shifted("event_time", gap))) for gap in (-self._max_gap, self._max_gap))
+        return [week for (week,) in new.select(F.explode(F.sequence(first, last, F.lit(7)))).distinct().collect()]
+
     def _pairs(self, request_side: DataFrame, error_side: DataFrame) -> DataFrame:
         is_request = records.is_request()
         return failure_pairs(request_side.where(is_request), error_side.where(~is_request), self._max_gap)

@@ -21,8 +21,10 @@ from logkiln.streaming.job import StreamJob
 def _upsert_windows(table: Table, changed: DataFrame, key: str, keep: Column, batch: int) -> None:
     """Replace the stored rows of the changed windows by those of them that meet ``keep``."""
     flat = changed.select(F.col("window.start").alias("window_start"), *changed.drop("window").columns)
-    flat, weeks = materialize_measured(flat.withColumn("week", utc_week("window_start")), F.collect_set("week"))
-    table.merge(flat.where(keep), flat.select("window_start", key), within=F.col("week").isin(weeks), batch=batch)
+    # Weeks are collected as day numbers, since a wrong clock can name a year that Python's dates do not have.
+    week = F.unix_date("week")
+    flat, weeks = materialize_measured(flat.withColumn("week", utc_week("window_start")), F.collect_set(week))
+    table.merge(flat.where(keep), flat.select("window_start", key), within=week.isin(weeks), batch=batch)
 
 
 class StatusWindows(StreamJob):

@@ -68,6 +68,11 @@ def test_other_values_in_text_columns_become_compact_json_in_written_order(spark
     assert parsed(spark, line, "level", "action", "user_id", "message") == expected
 
 
+def test_an_error_is_found_even_if_its_level_is_spelled_with_escapes(spark):
+    lines = lines_of(spark, {APP_FILE: [GOOD.replace("ERROR", r"\u0045RROR"), GOOD.replace("ERROR", "NO ERROR")]})
+    assert rows_of(records.error_records(records.events(lines)), "pos") == [(1,)]
+
+
 def test_times_are_local_and_strictly_formed(spark):
     times = {
         "2025-03-01T00:00:00": datetime(2025, 2, 28, 15, tzinfo=timezone.utc),

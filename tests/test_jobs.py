@@ -6,7 +6,11 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from logkiln.analytics.errors import error_signatures
+from logkiln.analytics.navigation import broken_links
+from logkiln.operators import records
 from logkiln.plans import lifecycle, summarise, tables
+from logkiln.sources.store import read_lines
 from tests.support import (
     ACCESS_FILE,
     APP_FILE,
@@ -79,6 +83,15 @@ def test_a_rerun_completes_a_stopped_run_and_follows_changed_files(spark, tmp_pa
     assert totals == [(ACCESS_FILE, 1), (APP_FILE, 2), ("logs/empty-app.log", 0)]
 
 
+def test_documents_read_back_whole_however_long_a_url_is(spark, destination):
+    hits = {"/" + "x" * 60_000: 2, '/"top_urls":{"a":1}\\': 1}
+    lines = lines_of(spark, {ACCESS_FILE: [access_line(url=url) for url, count in hits.items() for _ in range(count)]})
+    for _ in range(2):
+        run = summarise.process_files(listing_of(spark, [ACCESS_FILE]), lines, destination, CLOCK)
+    [document] = run.documents.read().collect()
+    assert (document.total, document.counts, document.top_urls) == (3, {"200": 3}, hits)
+
+
 def test_a_message_stops_at_its_first_failure_and_keeps_earlier_documents(spark, destination):
     body = notification(APP_FILE, "logs/system.log", APP_FILE, "logs/gone.log", "x.txt", ACCESS_FILE, None)
     messages = table(spark, "upload_notifications", [(1, START, body), (2, START, notification(ACCESS_FILE))])
@@ -121,6 +134,14 @@ def test_parsed_tables_are_split_by_day_and_not_doubled_by_a_rerun(spark, destin
     assert any("/day=2025-03-04/" in path for path in requests.read().inputFiles())
 
 
+def test_reports_give_the_same_rows_from_the_stored_tables(spark, crowded, destination):
+    lines = read_lines(spark, crowded)
+    requests = records.from_table(tables.write_requests(lines, destination).read(), "access")
+    events = records.from_table(tables.write_events(lines, destination).read(), "app")
+    assert rows_of(broken_links(requests)) == rows_of(broken_links(records.requests(lines)))
+    assert rows_of(error_signatures(events)) == rows_of(error_signatures(records.events(lines)))
+
+
 def test_the_newest_good_upload_wins_in_whatever_order_uploads_are_merged(spark, destination):
     latest = tables.LatestSummaries(spark, destination)
     latest.start(listing_of(spark, TEXTS), lines_of(spark, TEXTS))

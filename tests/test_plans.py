@@ -37,6 +37,10 @@ def test_unused_parsers_and_fields_are_pruned(spark, crowded, capsys):
     assert "ReadSchema: struct<source_file:string,line:string>" in plan_of(traffic.status_cube(spark, crowded), capsys)
 
 
+def test_a_query_about_errors_filters_the_raw_text_in_the_scan(spark, crowded, capsys):
+    assert "StringContains(line,ERROR)" in plan_of(reliability.error_signatures(spark, crowded), capsys)
+
+
 def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, capsys):
     rows = tune(spark).range(30_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) as key", "md5(string(id)) text")
     as_if_large = {

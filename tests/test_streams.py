@@ -75,3 +75,8 @@ def test_a_late_event_joins_two_spells_across_a_week_boundary(spark, tmp_path):
     assert len(apart) == 2
     assert spells_after("nothing", ["dropped"]) == apart
     assert spells_after("bridge", [app_line(0, user_id="u")]) == [(at(-1800), at(1800), 3)]
+
+
+def test_a_clock_reset_to_the_year_one_does_not_stop_a_stream(spark, tmp_path):
+    arrive(tmp_path, "reset", [app_line(timestamp="0001-01-01T00:00:00", level="ERROR")] * 3)
+    assert streams.stream_error_alerts(spark, tmp_path).count() == 3
