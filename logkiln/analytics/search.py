@@ -18,11 +18,12 @@ def _literally(phrase: str) -> str:
     return "".join(char if char.isalnum() else f"\\x{{{ord(char):x}}}" for char in phrase)
 
 
-def log_search_context(lines: DataFrame, phrases: Sequence[str], context: int = 2) -> DataFrame:
+def log_search_context(lines: DataFrame, phrases: str | Sequence[str], context: int = 2) -> DataFrame:
     """The lines of log files that hold a phrase, in any ASCII case, and ``context`` lines on either side.
 
     Only positions are put in order. The text is fetched afterwards, for the lines that are shown.
     """
+    phrases = [phrases] if isinstance(phrases, str) else phrases
     if not phrases:
         raise ValueError("a search needs at least one phrase")
 

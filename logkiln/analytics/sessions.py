@@ -54,8 +54,8 @@ def action_funnel(events: DataFrame, actions: Sequence[str]) -> DataFrame:
     A session reaches a step at the first such event after the one that reached the step before. Each step is
     one join and one aggregation over the sessions that are left.
     """
-    if not actions:
-        raise ValueError("a funnel needs at least one action")
+    if not actions or isinstance(actions, str):
+        raise ValueError("a funnel needs a list of at least one action")
     relevant = events.where(F.col("action").isin(*actions) & ~is_error_event())
     steps = materialize(session_events(relevant).select("session_id", "action", F.struct(*TIME_ORDER).alias("at")))
 

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from logkiln.plans import summarise
@@ -144,4 +145,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except summarise.FatalLogError as error:
         print(error, file=sys.stderr)
         return 1
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        print(error, file=sys.stderr)
+        return 2
     return 0

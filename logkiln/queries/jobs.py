@@ -11,7 +11,7 @@ from logkiln.operators.records import EVENT_COLUMNS, REQUEST_COLUMNS
 from logkiln.operators.summaries import FIGURES
 from logkiln.plans import lifecycle, summarise, tables
 from logkiln.queries.inputs import EXPIRY_CLOCK, RUN_CLOCK, or_scratch
-from logkiln.sources.store import read_files, read_lines, read_notifications, read_table, read_uploads
+from logkiln.sources.store import read_files, read_lines, read_notifications, read_seen_files, read_uploads
 
 
 def access_log_parse(spark: SparkSession, store: str, destination: str | None = None) -> DataFrame:
@@ -66,7 +66,7 @@ def reprocess_changed_files(
     spark: SparkSession, store: str, destination: str | None = None, clock: datetime = RUN_CLOCK
 ) -> DataFrame:
     """Summarise only the files that are new or were uploaded again since earlier runs."""
-    files, lines, seen = (read_table(spark, store, name) for name in ("log_files", "log_lines", "seen_files"))
+    files, lines, seen = read_files(spark, store), read_lines(spark, store), read_seen_files(spark, store)
     run = summarise.process_changed_files(files, lines, or_scratch(spark, destination), clock, seen)
     return run.report.read().drop("reason")
 

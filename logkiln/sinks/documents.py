@@ -15,6 +15,7 @@ from logkiln.functions.times import iso_text
 from logkiln.operators.grouping import first_of_each
 from logkiln.operators.summaries import COLLECTION_TYPES, SUMMARY_FIELDS, published_fields
 from logkiln.paths import Location, literal_path
+from logkiln.scratch import materialize_counted
 
 METADATA = ["log_type", "source_file", "processed_at"]
 
@@ -50,14 +51,17 @@ class SummaryDocuments:
     def write_changes(self, summaries: DataFrame) -> None:
         """Write the stamped summaries that have no document yet, or whose latest document says otherwise."""
         for log_type in self._folders:
-            changes, batch = summaries, 0
-            if earlier := self._batches(log_type):
-                content = F.sha2(compact_json(F.struct(*published_fields(log_type))), 256)
-                key = ["source_file", *self._identity, "content"]
-                stored = self._latest(log_type).withColumn("content", content).select(*key)
-                changes = summaries.withColumn("content", content).join(stored, key, "left_anti")
-                batch = int(earlier[-1].rpartition("-")[2]) + 1
-            self._publish(changes, log_type, batch)
+            earlier = self._batches(log_type)
+            if not earlier:
+                self._publish(summaries, log_type, 0)
+                continue
+            content = F.sha2(compact_json(F.struct(*published_fields(log_type))), 256)
+            key = ["source_file", *self._identity, "content"]
+            stored = self._latest(log_type).withColumn("content", content).select(*key)
+            offered = summaries.where(F.col("log_type") == log_type).withColumn("content", content)
+            changes, count = materialize_counted(offered.join(stored, key, "left_anti"))
+            if count:
+                self._publish(changes, log_type, int(earlier[-1].rpartition("-")[2]) + 1)
 
     def read(self) -> DataFrame:
         """Every stored ``document``, with the columns of a stamped summary and the ``batch`` that wrote it."""

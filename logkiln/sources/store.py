@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logkiln.paths import literal_path
+from logkiln.paths import Location, literal_path
 from logkiln.session import tune
 
 SCHEMAS = {
@@ -51,3 +51,8 @@ def read_uploads(spark: SparkSession, store: str) -> DataFrame:
 
 def read_notifications(spark: SparkSession, store: str) -> DataFrame:
     return read_table(spark, store, "upload_notifications")
+
+
+def read_seen_files(spark: SparkSession, store: str) -> DataFrame | None:
+    """None for a store that has had no incremental run."""
+    return read_table(spark, store, "seen_files") if Location(spark, f"{store}/seen_files.parquet").exists() else None

@@ -117,3 +117,4 @@ def test_a_search_is_literal_and_its_context_ignores_gaps_but_not_files(spark):
     rows = [("logs/a.log", 10**n, text) for n, text in enumerate(texts)] + [("logs/b.log", 101, "other file")]
     found = search.log_search_context(table(spark, "log_lines", rows), ["a.b*", "é"], context=1)
     assert rows_of(found, "pos", "is_hit") == [(10, False), (100, True), (1000, False)]
+    assert rows_of(search.log_search_context(table(spark, "log_lines", rows), "the a", context=0), "pos") == [(100,)]

@@ -36,6 +36,11 @@ def test_an_imported_folder_can_be_queried_with_parameters(spark, tmp_path):
     assert [(row["day"], row["url"], row["hits"]) for row in rows] == [("2025-03-03", "/b", 2)]
 
 
+def test_a_missing_folder_is_named_without_a_traceback(spark, tmp_path, capsys):
+    assert main(["summarise", str(tmp_path / "nowhere"), str(tmp_path / "out")]) == 2
+    assert "nowhere" in capsys.readouterr().err
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     assert main(["list"]) == 0
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
