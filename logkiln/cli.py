@@ -61,7 +61,7 @@ def _summarise(args: argparse.Namespace) -> None:
     """Write one JSON summary for each log file in a folder."""
     folder = LogFolder(get_session(), args.folder)
     if args.changed_only:
-        run = summarise.process_changed_files(folder.listing(), folder.lines(), args.destination, args.clock)
+        run = summarise.process_changed_files(folder.listing(), folder, args.destination, args.clock)
     else:
         run = summarise.process_logs(folder.spark, folder, args.destination, args.clock, args.strict)
     _print_outcomes(run.report.read())

@@ -30,7 +30,9 @@ def typed_object(text: ColumnOrName, schema: str) -> Column:
     # Cutting bytes spares the two walks along the text that counting its characters would take.
     opened = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - closing).cast("string")
     sealed = F.concat(opened, F.lit(',"_seal":'), F.xxhash64(text).cast("string"), F.lit("}"))
-    return F.from_json(F.coalesce(sealed, text), f"{schema}, _seal bigint, _misfit string", _STRICT)
+    # Text that cannot be an object is kept from the parser, whose errors are slow.
+    unsealed = F.when(text.contains("{"), text)
+    return F.from_json(F.coalesce(sealed, unsealed), f"{schema}, _seal bigint, _misfit string", _STRICT)
 
 
 def fits_schema(members: ColumnOrName, text: ColumnOrName) -> Column:

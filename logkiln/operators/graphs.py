@@ -15,13 +15,14 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.operators.ordered import with_running
 from logkiln.scratch import materialize, materialize_counted, materialize_measured
 
-BLOCK_LINKS = 500_000
+BLOCK_LINKS = 1_000_000
 LEVELS_PER_PRUNING = 3
 
 
@@ -139,7 +140,8 @@ def page_rank(
     scores, base, sent = nodes.selectExpr("node", "0d as sent"), 1.0, 0.0
     while True:
         given = scores.select("node", (base + F.col("sent")).alias("score"), F.col("sent").alias("sent_before"))
-        gathered = given.unionByName(_settle_blocks(flows, given), allowMissingColumns=True).groupBy("node").agg(
+        settled = _settle_blocks(flows, given, negligible=tolerance * base / 100)
+        gathered = given.unionByName(settled, allowMissingColumns=True).groupBy("node").agg(
             F.expr("sum(score) as score"),
             F.expr("zeroifnull(sum(sent)) as sent"),
             F.expr("abs(zeroifnull(sum(sent)) - sum(sent_before)) as change"),
@@ -177,22 +179,23 @@ def _flows_in_blocks(links: DataFrame, damping: float, block_links: int) -> Data
     )
 
 
-def _settle_blocks(flows: DataFrame, given: DataFrame) -> DataFrame:
+def _settle_blocks(flows: DataFrame, given: DataFrame, negligible: float) -> DataFrame:
     """Per block and node: the ``score`` that it gains within the block, and what is ``sent`` to it from there."""
 
     def settle(block):
-        numbers, names = pd.factorize(pd.concat([block["source"], block["target"]]))
-        source, target = np.split(numbers, 2)
+        nodes = pa.chunked_array(block["source"].chunks + block["target"].chunks).combine_chunks().dictionary_encode()
+        size = len(nodes.dictionary)
+        source, target = np.split(nodes.indices.to_numpy().astype(np.intp), 2)
         leaving = block["share"].to_numpy() * block["leaves"].to_numpy()
         staying = block["share"].to_numpy() - leaving
-        start = np.zeros(len(names))
-        start[source] = block["score"]
-        gained, moving = np.zeros(len(names)), start
-        while moving.max() > 1e-9:
-            moving = np.bincount(target, moving[source] * staying, len(names))
+        start = np.zeros(size)
+        start[source] = block["score"].to_numpy()
+        gained, moving = np.zeros(size), start
+        while moving.sum() > negligible:
+            moving = np.bincount(target, moving[source] * staying, size)
             gained += moving
-        sent = np.bincount(target, (start + gained)[source] * leaving, len(names))
-        return pd.DataFrame({"node": names, "score": gained, "sent": sent})
+        sent = np.bincount(target, (start + gained)[source] * leaving, size)
+        return pa.table({"node": nodes.dictionary, "score": gained, "sent": sent})
 
     loaded = flows.join(given.selectExpr("node as source", "score"), "source")
-    return loaded.groupBy("block").applyInPandas(settle, "node string, score double, sent double")
+    return loaded.groupBy("block").applyInArrow(settle, "node string, score double, sent double")

@@ -21,6 +21,7 @@ from logkiln.functions.times import instant
 from logkiln.operators.grouping import lookup
 from logkiln.operators.summaries import COLLECTION_TYPES, FIGURES, figures, summaries
 from logkiln.scratch import materialize
+from logkiln.sources.folder import LogFolder, lines_of_files
 from logkiln.sources.uploads import content_problem, upload_lines
 
 IGNORED, SKIPPED, FAILED, ABANDONED, PROCESSED = "ignored", "skipped", "failed", "abandoned", "processed"
@@ -70,14 +71,14 @@ def upload_outcomes(uploads: DataFrame, measure: Measure = summaries) -> DataFra
     return _settle(joined.drop("problem"), _outcome())
 
 
-def notification_outcomes(manifest: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
+def notification_outcomes(manifest: DataFrame, files: DataFrame, lines: DataFrame | LogFolder) -> DataFrame:
     """One row per notified record. A message stops at its first failure, and its later records are abandoned.
 
     Only notified files are parsed, and each of them once, however many records name it.
     """
     manifest = materialize(manifest)
     notified = materialize(files.select("source_file").intersect(manifest.select("source_file")))
-    measured = summaries(lines.join(notified, "source_file", "left_semi"))
+    measured = summaries(lines_of_files(lines, notified))
     found = notified.withColumn("found", F.lit(True)).join(measured, "source_file", "left")
 
     selected = keys.is_selected()

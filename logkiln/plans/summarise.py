@@ -18,7 +18,7 @@ from logkiln.operators.summaries import FIGURES
 from logkiln.scratch import materialize, materialize_measured
 from logkiln.sinks.documents import SummaryDocuments, with_metadata
 from logkiln.sinks.table import Table
-from logkiln.sources.folder import LogFolder
+from logkiln.sources.folder import LogFolder, lines_of_files
 from logkiln.sources.notifications import manifest
 from logkiln.sources.store import SCHEMAS
 
@@ -69,7 +69,7 @@ def process_logs(
 
 
 def process_notifications(
-    notifications: DataFrame, files: DataFrame, lines: DataFrame, destination: str, clock: datetime
+    notifications: DataFrame, files: DataFrame, lines: DataFrame | LogFolder, destination: str, clock: datetime
 ) -> Run:
     """Write one document for every notified record that is processed.
 
@@ -87,7 +87,7 @@ def process_notifications(
 
 
 def process_changed_files(
-    files: DataFrame, lines: DataFrame, destination: str, clock: datetime, seen: DataFrame | None = None
+    files: DataFrame, lines: DataFrame | LogFolder, destination: str, clock: datetime, seen: DataFrame | None = None
 ) -> Run:
     """Summarise only the files that are new or were uploaded again. The report covers this run's files.
 
@@ -104,7 +104,7 @@ def process_changed_files(
     due = due_files.read()
 
     run = Run(SummaryDocuments(spark, destination, "changes"), Table(spark, f"{destination}/reports/changes"))
-    results = materialize(outcomes.file_outcomes(due, lines.join(due, "source_file", "left_semi")))
+    results = materialize(outcomes.file_outcomes(due, lines_of_files(lines, due)))
     run.documents.write_batch(_stamped(results, clock), batch)
     run.report.replace(results.select("source_file", "log_type", "change", "outcome", "reason", *FIGURES))
     taken_up = due.select("source_file", "size_bytes", "modified_at", instant(clock).alias("run_at"))

@@ -17,6 +17,7 @@ from logkiln.session import tune
 from logkiln.sources.store import ANY_AGE
 
 WHOLE_FILE_BYTES = 16 * 2**20
+MAX_NAMED_FILES = 10_000
 BYTE_ORDER_MARK = "\ufeff"
 
 # monotonically_increasing_id keeps a row's number within its task in this many low bits.
@@ -108,6 +109,19 @@ class LogFolder:
         return files.withColumns({"name": name, "source_file": self._name_to_key(name)})
 
 
+def lines_of_files(source: DataFrame | LogFolder, files: DataFrame) -> DataFrame:
+    """The lines of just these ``files``, from a table of lines or from a folder.
+
+    If they are few enough to name, a folder's other files are not even opened.
+    """
+    if isinstance(source, LogFolder):
+        named = [file.source_file for file in files.select("source_file").take(MAX_NAMED_FILES + 1)]
+        if len(named) <= MAX_NAMED_FILES:
+            return source.lines(keys.is_routed() & F.col("source_file").isin(named))
+        source = source.lines()
+    return source.join(files, "source_file", "left_semi")
+
+
 def _whole_file_lines(files: DataFrame) -> DataFrame:
     text = F.col("content").cast("string")
     pieces = F.when(F.is_valid_utf8(text), F.split(text, "\n")).otherwise(F.array(F.lit(None)))

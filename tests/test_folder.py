@@ -3,8 +3,8 @@
 import pytest
 
 from logkiln.session import settings
-from logkiln.sources.folder import LogFolder
-from tests.support import rows_of, write_files
+from logkiln.sources.folder import LogFolder, lines_of_files
+from tests.support import listing_of, rows_of, write_files
 
 
 def lines_by_file(folder):
@@ -34,3 +34,10 @@ def test_lines_are_the_same_whether_files_are_split_or_not(spark, tmp_path, whol
     folder = LogFolder(spark, write_files(tmp_path, files), whole_file_bytes)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
         assert lines_by_file(folder) == texts | {"logs/app-unended.log": ["a", "b"], "logs/app-bytes.log": [None]}
+
+
+def test_files_that_are_not_asked_for_are_not_opened(spark, tmp_path):
+    folder = LogFolder(spark, write_files(tmp_path, {"logs/app-due.log": b"a", "logs/app-other.log": b"b"}))
+    assert folder.keys().count() == 2
+    (tmp_path / "logs/app-other.log").unlink()
+    assert rows_of(lines_of_files(folder, listing_of(spark, ["logs/app-due.log"])), "line") == [("a",)]
