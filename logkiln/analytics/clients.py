@@ -10,34 +10,23 @@ from logkiln.functions.times import HOUR, MINUTE, utc_day
 from logkiln.functions.urls import subnet_of
 from logkiln.operators.ordered import with_running
 from logkiln.operators.records import TIME_ORDER, timed
-from logkiln.operators.spells import stretch_of, with_spell
+from logkiln.operators.spells import with_spell
 
 VISIT_PAUSE = 30 * MINUTE
 
 
 def client_visits(requests: DataFrame, max_pause: int = VISIT_PAUSE) -> DataFrame:
     """One row per visit: a client's requests, over all files, until it pauses for more than ``max_pause`` seconds."""
-    place = F.struct(*TIME_ORDER)
-    per_path = (
-        timed(requests)
-        .groupBy("ip", stretch_of("event_time", max_pause).alias("stretch"), "path")
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if("is_error").alias("errors"),
-            F.min(place).alias("first"),
-            F.max(place).alias("last"),
-        )
-        .withColumns({"started_at": F.col("first.event_time"), "ended_at": F.col("last.event_time")})
-    )
-    visits = with_spell(per_path, "ip", max_pause).groupBy("ip", "spell")
+    moments = timed(requests).select("ip", *TIME_ORDER, "path", "is_error")
+    visits = with_spell(moments, "ip", "event_time", "event_time", max_pause).groupBy("ip", "spell")
     return visits.agg(
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        F.sum("requests").alias("requests"),
-        F.sum("errors").alias("errors"),
+        F.min("event_time").alias("started_at"),
+        F.max("event_time").alias("ended_at"),
+        F.count("*").alias("requests"),
+        F.count_if("is_error").alias("errors"),
         F.countDistinct("path").alias("paths"),
-        F.min_by("path", "first").alias("entry_path"),
-        F.max_by("path", "last").alias("exit_path"),
+        F.min_by("path", F.struct(*TIME_ORDER)).alias("entry_path"),
+        F.max_by("path", F.struct(*TIME_ORDER)).alias("exit_path"),
     ).drop("spell")
 
 

@@ -85,19 +85,18 @@ def reshipped_file_overlap(files: DataFrame, lines: DataFrame) -> DataFrame:
     its SHA-256 digest.
     """
     digest = F.unhex(F.sha2("line", 256)).alias("digest")
-    copies = records.timed(records.counted(lines)).groupBy("source_file", digest).agg(F.count("*").alias("copies"))
+    copies = records.timed(records.counted(lines)).select("source_file", digest)
     copies = materialize(copies.join(files.select("source_file", "modified_at"), "source_file"))
-    origins = copies.groupBy("digest").agg(
-        F.min(F.struct("modified_at", "source_file")).alias("origin"), F.count("*").alias("files")
-    )
-    is_reshipped = F.col("origin.source_file") != F.col("source_file")
+    file = F.struct("modified_at", "source_file")
+    origins = copies.groupBy("digest").agg(F.min(file).alias("origin"), F.max(file).alias("last"))
+    earlier_file = F.when(F.col("origin") < file, F.col("origin"))
     return (
-        lookup(copies, origins.where("files > 1").drop("files"), ["digest"], "left")
+        lookup(copies, origins.where("origin < last").drop("last"), ["digest"], "left")
         .groupBy("source_file")
         .agg(
-            F.sum("copies").alias("timed_lines"),
-            F.sum(F.when(is_reshipped, F.col("copies"))).alias("reshipped_lines"),
-            F.min(F.when(is_reshipped, F.col("origin")))["source_file"].alias("first_source"),
+            F.count("*").alias("timed_lines"),
+            F.count(earlier_file).alias("reshipped_lines"),
+            F.min(earlier_file)["source_file"].alias("first_source"),
         )
         .where("reshipped_lines > 0")
         .withColumn("all_reshipped", F.expr("reshipped_lines = timed_lines"))

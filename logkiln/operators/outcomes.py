@@ -22,7 +22,7 @@ from logkiln.operators.grouping import lookup
 from logkiln.operators.summaries import COLLECTION_TYPES, FIGURES, figures, summaries
 from logkiln.scratch import materialize
 from logkiln.sources.folder import LogFolder, lines_of_files
-from logkiln.sources.uploads import content_problem, upload_lines
+from logkiln.sources.uploads import content_problem, spread_upload_lines
 
 IGNORED, SKIPPED, FAILED, ABANDONED, PROCESSED = "ignored", "skipped", "failed", "abandoned", "processed"
 
@@ -65,7 +65,7 @@ def file_outcomes(files: DataFrame, lines: DataFrame, measure: Measure = summari
 def upload_outcomes(uploads: DataFrame, measure: Measure = summaries) -> DataFrame:
     """One row per upload of a log file, without its content. Each version of a key stands alone."""
     selected = uploads.where(keys.is_selected())
-    measured = measure(upload_lines(selected.where(keys.is_routed()), spread=True), ["upload_id"])
+    measured = measure(spread_upload_lines(selected.where(keys.is_routed())), ["upload_id"])
     checked = selected.withColumn("problem", content_problem()).drop("file_content")
     joined = checked.join(measured, "upload_id", "left").withColumn("reason", F.coalesce("problem", "reason"))
     return _settle(joined.drop("problem"), _outcome())

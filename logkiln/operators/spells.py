@@ -12,26 +12,21 @@ from logkiln.scratch import materialize
 
 
 def stretch_of(time: ColumnOrName, max_pause: int) -> Column:
-    """A period so short that it cannot hold a pause: whatever starts in it belongs to one spell.
-
-    Aggregate raw records by this first, so that even the busiest key leaves one row per period.
-    """
+    """A period so short that it cannot hold a pause: whatever starts in it belongs to one spell."""
     if max_pause < 1:
         raise ValueError("max_pause must be at least one second")
     return period_number(time, max_pause)
 
 
-def with_spell(intervals: DataFrame, key: str, max_pause: int) -> DataFrame:
-    """Add ``spell``, the start of the spell that each row from ``started_at`` to ``ended_at`` belongs to.
+def with_spell(intervals: DataFrame, key: str, start: str, end: str, max_pause: int) -> DataFrame:
+    """Add ``spell``, the start of the spell that each row from its ``start`` to its ``end`` belongs to.
 
     A key's spell goes on until more than ``max_pause`` seconds pass without activity. Rows may overlap and be
     of any length. The window below sees one row per key and stretch, so its size follows the calendar and
     not the traffic.
     """
-    intervals = materialize(intervals).withColumn("stretch", stretch_of("started_at", max_pause))
-    stretches = intervals.groupBy(key, "stretch").agg(
-        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
-    )
+    intervals = materialize(intervals).withColumn("stretch", stretch_of(start, max_pause))
+    stretches = intervals.groupBy(key, "stretch").agg(F.min(start).alias("started_at"), F.max(end).alias("ended_at"))
     in_order = Window.partitionBy(key).orderBy("stretch")
     last_activity = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = micros_between(last_activity, "started_at") <= max_pause * MICROS

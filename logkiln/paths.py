@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -10,6 +11,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+_log = logging.getLogger(__name__)
+
 
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take ``[``, ``*`` and the like as a pattern."""
@@ -75,6 +78,7 @@ class Location:
         except Exception:
             staging.remove()
             raise
+        _log.info("published %s", staging.path)
 
 
 class OwnFolder(Location):

@@ -14,7 +14,7 @@ from logkiln.operators.outcomes import file_outcomes, is_processed, upload_outco
 from logkiln.operators.summaries import FIGURES, figures
 from logkiln.scratch import materialize, materialize_counted
 from logkiln.sinks.table import Table
-from logkiln.sources.uploads import unreadable_uploads, upload_lines
+from logkiln.sources.uploads import spread_upload_lines, unreadable_uploads
 
 # Of two uploads of a key, the one that is greater in these columns is the newer.
 VERSION = ["uploaded_at", "upload_id"]
@@ -126,7 +126,7 @@ class CurrentRequests:
             winners = _newer_than_stored(winners, self._applied.read())
         winners, count = materialize_counted(winners.select("source_file", *VERSION))
         if count:
-            lines = upload_lines(uploads.join(winners, "upload_id", "left_semi"), spread=True)
+            lines = spread_upload_lines(uploads.join(winners, "upload_id", "left_semi"))
             self.table.merge(add=self._rows(lines), remove=winners.select("source_file"))
             # If the job stops here, the next run replaces the same rows once more.
             self._applied.merge(add=winners, remove=winners.select("source_file"))

@@ -19,12 +19,12 @@ def manifest(notifications: DataFrame) -> DataFrame:
     missing or not a string keeps its row, with a null there.
     """
     allow_repeated_members(notifications.sparkSession)
-    messages = notifications.select("message_id", "sent_at", "body").distinct()
     numbered = F.posexplode(member(strict_json("body"), RECORDS, "array<variant>")).alias("index", "record")
-    return messages.select("message_id", "sent_at", numbered).select(
+    records = notifications.select("message_id", "sent_at", numbered).select(
         "message_id",
         (F.col("index") + 1).alias("record_no"),
         "sent_at",
         string_member("record", BUCKET).alias("bucket"),
         form_decode(string_member("record", KEY)).alias("source_file"),
     )
+    return records.distinct()

@@ -13,6 +13,7 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+LARGE_UPLOAD_BYTES = 256 * 2**10
 LINES_PER_BLOCK = 1024
 
 
@@ -27,14 +28,19 @@ def unreadable_uploads(uploads: DataFrame) -> DataFrame:
     return uploads.withColumn("reason", content_problem()).where(F.isnotnull("reason")).drop("file_content")
 
 
-def upload_lines(uploads: DataFrame, spread: bool = False) -> DataFrame:
+def upload_lines(uploads: DataFrame) -> DataFrame:
     """One row per ``line`` of each readable upload, with ``pos`` counting from 1.
 
-    White space is removed from both ends of the whole text, and only line feeds end a line. With ``spread``,
-    blocks of lines are dealt out over the cluster, so that a large upload is not parsed by a single task.
+    White space is removed from both ends of the whole text, and only line feeds end a line.
     """
     text = F.btrim(F.col("file_content").cast("string"), F.lit(WHITE_SPACE))
     pieces = F.posexplode(F.split(F.nullif(text, F.lit("")), "\n")).alias("pos", "line")
     lines = uploads.where(content_problem().isNull()).select("*", pieces).drop("file_content")
-    lines = lines.withColumn("pos", F.col("pos").cast("bigint") + 1)
-    return lines.repartition("upload_id", F.floor(F.col("pos") / LINES_PER_BLOCK)) if spread else lines
+    return lines.withColumn("pos", F.col("pos").cast("bigint") + 1)
+
+
+def spread_upload_lines(uploads: DataFrame) -> DataFrame:
+    """``upload_lines`` ready for parsing: those of large uploads are dealt out over the cluster in blocks."""
+    is_large = F.octet_length("file_content") > LARGE_UPLOAD_BYTES
+    dealt = upload_lines(uploads.where(is_large)).repartition("upload_id", F.floor(F.col("pos") / LINES_PER_BLOCK))
+    return upload_lines(uploads.where(~is_large)).union(dealt)

@@ -53,7 +53,7 @@ class UserActivity(StreamJob):
             stored = self.spells.read().where(recent).join(reach, "user_id")
             near = materialize(stored.where("ended_at >= earliest and started_at <= latest").select(*pieces.columns))
             pieces, replaced = pieces.union(near), near.select("user_id", "started_at")
-        spells = _merged(with_spell(pieces, "user_id", self._max_pause), "spell")
+        spells = _merged(with_spell(pieces, "user_id", "started_at", "ended_at", self._max_pause), "spell")
         self.spells.merge(spells.withColumn("end_week", utc_week("ended_at")), replaced, within=recent, batch=batch)
 
     def read(self) -> DataFrame:

@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.app.name": "logkiln tests",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

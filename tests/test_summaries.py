@@ -6,7 +6,7 @@ from logkiln.functions.json_values import compact_json
 from logkiln.operators import outcomes
 from logkiln.operators.summaries import COLLECTION_TYPES, FIGURES, figures, summaries
 from logkiln.sources.notifications import manifest
-from logkiln.sources.uploads import unreadable_uploads, upload_lines
+from logkiln.sources.uploads import LARGE_UPLOAD_BYTES, unreadable_uploads, upload_lines
 from tests.support import (
     ACCESS_FILE,
     APP_FILE,
@@ -84,6 +84,14 @@ def test_uploads_are_trimmed_as_a_whole_and_split_at_line_feeds_only(spark):
     assert rows_of(unreadable_uploads(uploads), "upload_id", "reason") == [(3, "invalid_utf8"), (4, "unreadable")]
 
 
+def test_a_large_upload_that_is_spread_over_tasks_keeps_its_line_order(spark):
+    content = "\n".join(access_line(url=f"/{n}") for n in range(9999, 4999, -1)).encode()
+    assert len(content) > LARGE_UPLOAD_BYTES
+    result = outcomes.upload_outcomes(table(spark, "log_uploads", [(1, ACCESS_FILE, START, content)]))
+    first_seen = ",".join(f'"/{n}":1' for n in range(9999, 9994, -1))
+    assert rows_of(result.select("total", compact_json("top_urls"))) == [(5000, f"{{{first_seen}}}")]
+
+
 def test_an_upload_must_be_text_even_if_its_type_is_unknown(spark):
     rows = [(1, "logs/x.log", START, b"\xff"), (2, "logs/x.log", START, b"text"), (3, "other/app.log", START, None)]
     result = outcomes.upload_outcomes(table(spark, "log_uploads", rows), figures)
