@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ Check = Callable[[DataFrame], None]
 
 @dataclass(frozen=True)
 class _Manifest:
+    partition_by: list[str]
+    sort_by: list[str]
     version: int = 0
     schema: str | None = None
     folders: list[str] = field(default_factory=list)
@@ -36,16 +39,14 @@ def _version_name(version: int) -> str:
 
 
 class Table:
-    """The table at ``root``. Writers name its partition columns, and the order of rows within files."""
+    """The table at ``root``. Its first write fixes its partition columns, and the order of rows within files."""
 
     def __init__(
         self, spark: SparkSession, root: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
     ):
         self.spark = spark
         self.root = Location(spark, root)
-        self._partition_by = list(partition_by)
-        self._sort_by = list(sort_by)
-        self._known = _Manifest()
+        self._known = _Manifest(list(partition_by), list(sort_by))
         self._own_versions: dict[str, OwnFolder] = {}
 
     def exists(self) -> bool:
@@ -82,8 +83,10 @@ class Table:
         nothing. ``check`` sees the newly written rows before anyone else, and rejects them by raising.
         """
         manifest = self._manifest()
-        if batch is not None and batch <= manifest.last_batch:
+        if batch == manifest.last_batch:
             return self
+        if batch is not None and batch < manifest.last_batch:
+            raise ValueError(f"{self.root.path} is already past batch {batch}; was the stream's checkpoint lost?")
         kept, rows = manifest.folders, add
         if remove is not None and manifest.folders:
             remove = materialize(remove.distinct())
@@ -130,17 +133,17 @@ class Table:
         stored = self._scan(self.root, manifest.folders, manifest.schema)
         if within is not None:
             stored = stored.where(within)
-        depth = len(self._partition_by) + 1
+        depth = len(manifest.partition_by) + 1
         folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -depth - 1), "/", depth)
         located = stored.select(folder.alias("_folder"), *remove.columns)
         marked = located.join(remove.withColumn("_removed", F.lit(True)), remove.columns, "left")
         counts = marked.groupBy("_folder").agg(F.count("_removed").alias("removed"), F.count("*").alias("rows"))
-        return {row["_folder"]: row.rows - row.removed for row in counts.where("removed > 0").collect()}
+        return {unquote(name): rows - removed for name, removed, rows in counts.where("removed > 0").collect()}
 
     def _partitions(self, version: Location) -> list[str]:
         """The partition folders below a version, each with a leading slash; one empty name if there are none."""
         found = [""]
-        for column in self._partition_by:
+        for column in self._known.partition_by:
             found = [f"{parent}/{name}" for parent in found for name in (version / parent).names(f"{column}=")]
         return found
 
@@ -152,7 +155,8 @@ class Table:
         batch: int | None,
         check: Check | None = None,
     ) -> None:
-        name = _version_name(previous.version + 1)
+        version = previous.version + 1
+        name = _version_name(version)
         schema, partitions = previous.schema, []
         with self.root.publishing(name) as staging:
             if rows is not None:
@@ -162,14 +166,15 @@ class Table:
                     check(self._scan(staging, partitions, schema))
             folders = kept + [name + partition for partition in partitions]
             last_batch = previous.last_batch if batch is None else batch
-            manifest = _Manifest(previous.version + 1, schema, folders, last_batch)
+            manifest = _Manifest(previous.partition_by, previous.sort_by, version, schema, folders, last_batch)
             (staging / MANIFEST).write_text(json.dumps(asdict(manifest)))
         self._known, self._own_versions[name] = manifest, staging
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
-        if self._partition_by:
+        partition_by, sort_by = self._known.partition_by, self._known.sort_by
+        if partition_by:
             # Gathers each partition into few files, and splits one that is too large between tasks.
-            rows = rows.hint("rebalance", *self._partition_by)
-        if self._sort_by:
-            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
-        rows.write.partitionBy(*self._partition_by).parquet(folder.path, compression="zstd")
+            rows = rows.hint("rebalance", *partition_by)
+        if sort_by:
+            rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+        rows.write.partitionBy(*partition_by).parquet(folder.path, compression="zstd")

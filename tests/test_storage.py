@@ -62,9 +62,23 @@ def test_a_replayed_batch_changes_nothing(spark, filled):
     assert rows_of(filled.read()) == [*ROWS, ("e", 1, "y")]
 
 
+def test_batch_numbers_that_start_again_are_refused_and_not_skipped(spark, filled):
+    filled.merge(add=frame(spark, []), batch=5)
+    with pytest.raises(ValueError, match="checkpoint"):
+        filled.merge(add=frame(spark, ROWS), batch=0)
+
+
+def test_a_table_remembers_its_layout_for_later_writers(spark, destination):
+    Table(spark, destination, ["value"]).replace(frame(spark, [("a", 1, "x y:%"), ("b", 1, "x y:%")]))
+    reopened = Table(spark, destination)
+    reopened.replace(reopened.read()).merge(remove=keys(spark, "a"))
+    assert rows_of(reopened.read()) == [("b", 1, "x y:%")]
+    assert all("/value=" in path for path in reopened.read().inputFiles())
+
+
 def test_only_data_written_by_this_run_is_ever_deleted(spark, filled, destination):
     filled.merge(remove=keys(spark, "c"))
-    [superseded] = Table(spark, destination, ["part"]).free_space()
+    [superseded] = Table(spark, destination).free_space()
     assert Path(superseded).exists()
     assert filled.free_space() == []
     assert not Path(superseded).exists()
