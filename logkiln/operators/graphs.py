@@ -1,4 +1,4 @@
-"""Graph algorithms on a table of links with the columns ``source`` and ``target``.
+"""Graph algorithms on a table of links with the text columns ``source`` and ``target``.
 
 Each runs until its result is final, however many steps that takes. Progress is stored in the shared scratch
 folder, so plans stay short and a lost executor costs at most the current step.
@@ -26,12 +26,12 @@ BLOCK_LINKS = 1_000_000
 LEVELS_PER_PRUNING = 3
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
     """``node`` and ``component`` (one of its nodes) for every node that is linked to another, in either direction.
 
     In each step every node moves to the node with the lowest hash within two links, and the links are rewritten
     to match (local contraction; Łącki, Mirrokni and Włodarczyk, 2018). The graph shrinks by a constant factor
-    each time, so even a long chain needs only logarithmically many steps.
+    each time, so even a long chain needs only logarithmically many steps, and the last block of links needs none.
     """
 
     def simplified(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -43,6 +43,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, remaining = simplified(links)
     moves = []
     while remaining:
+        if moves and remaining <= block_links:
+            moves.append(_components_of_block(links))
+            break
         move = _lowest_within_two_links(links, seed=len(moves))
         moves.append(move)
         for end in ("source", "target"):
@@ -69,6 +72,23 @@ def _lowest_within_two_links(links: DataFrame, seed: int) -> DataFrame:
     return lowest(near.join(within_one, "neighbour"), "candidate")
 
 
+def _components_of_block(block: DataFrame) -> DataFrame:
+    def union_find(links):
+        parents = {}
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for source, target in zip(links["source"], links["target"]):
+            parents[root(source)] = root(target)
+        return pd.DataFrame([(node, root(node)) for node in parents], columns=["node", "component"])
+
+    return materialize(block.groupBy().applyInPandas(union_find, "node string, component string"))
+
+
 def hops_from(links: DataFrame, start: str, block_links: int = BLOCK_LINKS) -> DataFrame:
     """Each ``node`` that can be reached from ``start``, its ``depth``, and its smallest ``parent`` one level up.
 

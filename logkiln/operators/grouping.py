@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logkiln.functions.columns import ColumnOrName
-from logkiln.scratch import materialize
+from logkiln.scratch import materialize_counted
+
+# Spark judges a table by its size on disk, which says little about repeated keys once they are in memory.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def top_k(
@@ -31,8 +34,9 @@ def first_of_each(rows: DataFrame, by: Sequence[ColumnOrName], order: Sequence[C
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a computed table that has one row per key.
 
-    The table is stored first. If it turns out small, Spark broadcasts it and ``rows`` is not shuffled at all.
-    If not, both sides get a shuffle of their own, which adaptive execution needs in order to split a hot key;
-    it cannot do that in a join that sits directly on an aggregate.
+    The table is stored first. If it turns out small, in rows and in bytes, Spark broadcasts it and ``rows`` is not
+    shuffled at all. If not, both sides get a shuffle of their own, which adaptive execution needs in order to split
+    a hot key; it cannot do that in a join that sits directly on an aggregate.
     """
-    return rows.join(materialize(table), list(on), how)
+    stored, size = materialize_counted(table)
+    return rows.join(stored if size <= MAX_BROADCAST_ROWS else stored.hint("merge"), list(on), how)

@@ -14,6 +14,8 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "32k",
     # Rows of log records compress so well that a megabyte of shuffle is a lot of work for one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # For the same reason, a file's size understates what broadcasting its rows would take.
+    "spark.sql.sources.fileCompressionFactor": "4",
 }
 
 

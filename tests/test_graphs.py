@@ -17,11 +17,12 @@ def chain(prefix, length):
     return [(f"{prefix}{n:03}", f"{prefix}{n + 1:03}") for n in range(length)]
 
 
-def test_components_span_long_chains_stars_and_cycles(spark):
+@pytest.mark.parametrize("block_links", [0, 1000])
+def test_components_span_long_chains_stars_and_cycles(spark, block_links):
     parts = [chain("c", 200), [("hub", f"leaf{n}") for n in range(100)], [("x", "y"), ("z", "y"), ("z", "x")]]
     pairs = [pair for part in parts for pair in part] + [("x", "y"), ("alone", "alone")]
     groups = {}
-    for node, component in rows_of(graphs.connected_components(links_of(spark, pairs))):
+    for node, component in rows_of(graphs.connected_components(links_of(spark, pairs), block_links)):
         groups.setdefault(component, []).append(node)
     assert sorted(groups.values()) == sorted(sorted({node for pair in part for node in pair}) for part in parts)
 
