@@ -7,16 +7,23 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-TUNING = {
-    # Split a hot join key even where that costs the next step a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Log stores hold many small files, and parsing a byte costs far more than reading it.
-    "spark.sql.files.openCostInBytes": "32k",
-    # Rows of log records compress so well that a megabyte of shuffle is a lot of work for one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # For the same reason, a file's size understates what broadcasting its rows would take.
-    "spark.sql.sources.fileCompressionFactor": "4",
-}
+SPLITS_PER_CORE = 4
+
+
+def tuning(spark: SparkSession) -> dict[str, str]:
+    """Settings that suit log data better than Spark's defaults. None of them changes a result."""
+    cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        # Split a hot join key even where that costs the next step a shuffle of its own.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Parsing costs far more than reading, and a split may hold only lines that a query parses or none at all.
+        "spark.sql.files.minPartitionNum": str(max(SPLITS_PER_CORE * cores, partitions)),
+        "spark.sql.files.openCostInBytes": "1m",
+        # Log records compress so well that a megabyte of shuffle is a lot of work for one task, and that a
+        # file's size understates what broadcasting its rows would take.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.sql.sources.fileCompressionFactor": "4",
+    }
 
 
 def get_session(name: str = "logkiln") -> SparkSession:
@@ -25,8 +32,8 @@ def get_session(name: str = "logkiln") -> SparkSession:
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply those ``TUNING`` settings that the session has not set itself. None of them changes a result."""
-    for key, value in TUNING.items():
+    """Apply those ``tuning`` settings that the session has not set itself."""
+    for key, value in tuning(spark).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from logkiln.operators.grouping import lookup
 from logkiln.operators.summaries import summaries
 from logkiln.queries import files, reliability, traffic
-from logkiln.session import TUNING, settings, tune
+from logkiln.session import settings, tune, tuning
 from logkiln.sources.store import read_lines
 
 
@@ -56,6 +56,6 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, capsys):
 
 def test_tuning_fills_in_settings_but_never_overrides_them(spark):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.openCostInBytes", "1m")
-    tune(session)
-    assert {key: session.conf.get(key) for key in TUNING} == TUNING | {"spark.sql.files.openCostInBytes": "1m"}
+    session.conf.set("spark.sql.files.openCostInBytes", "7m")
+    expected = tuning(session) | {"spark.sql.files.openCostInBytes": "7m"}
+    assert {key: tune(session).conf.get(key) for key in expected} == expected
