@@ -19,8 +19,8 @@ upload_lines AS (
     SELECT upload_id, source_file, generate_subscripts(pieces, 1) AS pos, unnest(pieces) AS line
     FROM (SELECT *, string_split(text, chr(10)) AS pieces FROM uploads WHERE text <> '')
 ),
--- Stored lines have a null upload_id.
-routed_lines AS (
+-- Stored lines have a null upload_id. Every line is read in both formats; its key then picks one.
+selected_lines AS (
     SELECT * FROM (SELECT * FROM log_lines UNION ALL BY NAME SELECT * FROM upload_lines)
     JOIN file_keys USING (source_file)
     WHERE selected
@@ -31,8 +31,7 @@ access_matches AS MATERIALIZED (
         '^([0-9.]+) - - \[([^\]]+)\] "([\pL\pM\p{Nd}\p{Nl}\p{Pc}]+) ([^\t-\r\x{85}\p{Z}]+) [^"]*" '
             || '([0-9]+) ([0-9]+) "([^"]*)" "([^"]*)" rt=([0-9.]+)',
         ['ip', 'time_text', 'method', 'url', 'status', 'size', 'referer', 'agent', 'seconds']) AS m
-    FROM routed_lines
-    WHERE log_type = 'access'
+    FROM selected_lines
 ),
 access_lines AS (
     SELECT upload_id, source_file, pos, line, log_type,
@@ -54,8 +53,7 @@ app_values AS (
     SELECT *, CASE WHEN json_valid(line) AND NOT regexp_matches(
                        regexp_replace(line, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf')
                    THEN json(line) END AS doc
-    FROM routed_lines
-    WHERE log_type = 'app'
+    FROM selected_lines
 ),
 -- Members are searched from the end, so that the last of a repeated one wins.
 app_members AS (
@@ -102,7 +100,8 @@ judged_lines AS MATERIALIZED (
            (event_time, source_file, pos) AS place,
            array_to_string([if(regexp_full_match(part, '[0-9]+'), '{id}', part)
                             FOR part IN string_split(path, '/')], '/') AS route
-    FROM (SELECT * FROM access_lines UNION ALL BY NAME SELECT * FROM app_lines)
+    FROM (SELECT * FROM access_lines WHERE log_type = 'access'
+          UNION ALL BY NAME SELECT * FROM app_lines WHERE log_type = 'app')
 ),
 records AS (SELECT * FROM judged_lines WHERE upload_id IS NULL AND verdict = 'counted'),
 requests AS (SELECT *, status[1] = '5' AS failed FROM records WHERE log_type = 'access'),
