@@ -3,7 +3,9 @@
 import json
 
 from logkiln.cli import main
-from tests.support import ACCESS_FILE, APP_FILE, access_line, documents_on_disk, write_files
+from logkiln.sinks.table import Table
+from tests import crowded_store
+from tests.support import ACCESS_FILE, APP_FILE, access_line, documents_on_disk, rows_of, write_files
 
 FILES = {
     ACCESS_FILE: "\n".join(access_line(url=url) for url in ("/a", "/b", "/b")).encode(),
@@ -36,6 +38,14 @@ def test_an_imported_folder_can_be_queried_with_parameters(spark, tmp_path):
     assert [(row["day"], row["url"], row["hits"]) for row in rows] == [("2025-03-03", "/b", 2)]
 
 
+def test_a_stream_works_off_a_store_one_file_at_a_time(spark, tmp_path):
+    for pos in range(2):
+        crowded_store.write(tmp_path, {"log_lines": [(ACCESS_FILE, pos, access_line(pos))]}, f"part-{pos}")
+    assert main(["stream", "status_windows", str(tmp_path), str(tmp_path / "out"), "--files-per-batch", "1"]) == 0
+    windows = Table(spark, f"{tmp_path}/out/status_windows/windows")
+    assert (windows.last_batch(), rows_of(windows.read(), "status_class", "requests")) == (1, [("2xx", 2)])
+
+
 def test_a_missing_folder_is_named_without_a_traceback(spark, tmp_path, capsys):
     assert main(["summarise", str(tmp_path / "nowhere"), str(tmp_path / "out")]) == 2
     assert "nowhere" in capsys.readouterr().err
