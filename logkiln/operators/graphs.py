@@ -10,6 +10,7 @@ that do this are nested, so that they reach executors on which this package is n
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from logkiln.operators.ordered import with_running
 from logkiln.scratch import materialize, materialize_counted, materialize_measured
+from logkiln.workers import in_blocks, ship_library
 
 BLOCK_LINKS = 1_000_000
 LEVELS_PER_PRUNING = 3
@@ -29,9 +31,10 @@ LEVELS_PER_PRUNING = 3
 def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
     """``node`` and ``component`` (one of its nodes) for every node that is linked to another, in either direction.
 
-    In each step every node moves to the node with the lowest hash within two links, and the links are rewritten
-    to match (local contraction; Łącki, Mirrokni and Włodarczyk, 2018). The graph shrinks by a constant factor
-    each time, so even a long chain needs only logarithmically many steps, and the last block of links needs none.
+    Nodes may be texts or numbers. In each step every task runs union-find on its links, a block at a time. Each
+    node moves to the node with the lowest hash that any block joined it to, and the links are rewritten to match
+    (local contraction; Łącki, Mirrokni and Włodarczyk, 2018). However the links are dealt out, the graph shrinks by
+    a constant factor each time, so even a long chain needs only logarithmically many steps.
     """
 
     def simplified(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -40,13 +43,11 @@ def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> Da
         )
         return materialize_counted(ends.distinct())
 
+    ship_library(links.sparkSession)
     links, remaining = simplified(links)
     moves = []
     while remaining:
-        if moves and remaining <= block_links:
-            moves.append(_components_of_block(links))
-            break
-        move = _lowest_within_two_links(links, seed=len(moves))
+        move = _lowest_joined(links, block_links, seed=len(moves))
         moves.append(move)
         for end in ("source", "target"):
             links = links.join(move.toDF(end, "moved"), end).withColumn(end, F.col("moved")).drop("moved")
@@ -61,32 +62,38 @@ def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> Da
     return components
 
 
-def _lowest_within_two_links(links: DataFrame, seed: int) -> DataFrame:
-    def lowest(candidates: DataFrame, name: str) -> DataFrame:
-        best = F.min_by(name, F.xxhash64(F.lit(seed), name)).alias("component")
-        return materialize(candidates.groupBy("node").agg(best))
-
-    ends = F.array("source", "target")
-    near = links.withColumn("node", F.explode(ends)).select("node", F.explode(ends).alias("neighbour"))
-    within_one = lowest(near, "neighbour").toDF("neighbour", "candidate")
-    return lowest(near.join(within_one, "neighbour"), "candidate")
-
-
-def _components_of_block(block: DataFrame) -> DataFrame:
-    def union_find(links):
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for source, target in zip(links["source"], links["target"]):
-            parents[root(source)] = root(target)
-        return pd.DataFrame([(node, root(node)) for node in parents], columns=["node", "component"])
-
-    return materialize(block.groupBy().applyInPandas(union_find, "node string, component string"))
+def _lowest_joined(links: DataFrame, block_links: int, seed: int) -> DataFrame:
+    def roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_union_find, in_blocks(batches, block_links))
+
+    kind = links.schema["source"].dataType.simpleString()
+    ranked = links.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("source", "target")})
+    joined = ranked.mapInArrow(roots, f"node {kind}, root {kind}, rank bigint")
+    return materialize(joined.groupBy("node").agg(F.min_by("root", "rank").alias("component")))
+
+
+def _numbered_ends(block: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """A block's distinct nodes, and the index in them of each link's source and target."""
+    nodes = pa.chunked_array(block["source"].chunks + block["target"].chunks).combine_chunks().dictionary_encode()
+    return nodes.dictionary, *np.split(nodes.indices.to_numpy().astype(np.intp), 2)
+
+
+def _union_find(block: pa.Table) -> pa.RecordBatch:
+    """Each ``node`` of a block, with the ``root`` of lowest ``rank`` among the nodes that the block joins it to."""
+    nodes, source, target = _numbered_ends(block)
+    rank = np.empty(len(nodes), np.int64)
+    rank[source], rank[target] = block["source_rank"].to_numpy(), block["target_rank"].to_numpy()
+    by_rank = np.argsort(rank)
+    place = np.argsort(by_rank)
+    parent, source, target = np.arange(len(nodes)), place[source], place[target]
+    while len(source):
+        np.minimum.at(parent, np.maximum(source, target), np.minimum(source, target))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        apart = parent[source] != parent[target]
+        source, target = parent[source[apart]], parent[target[apart]]
+    root = by_rank[parent[place]]
+    return pa.record_batch({"node": nodes, "root": nodes.take(root), "rank": rank[root]})
 
 
 def hops_from(links: DataFrame, start: str, block_links: int = BLOCK_LINKS) -> DataFrame:

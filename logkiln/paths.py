@@ -38,6 +38,9 @@ class Location:
         """The path from the root of its file system, without scheme or host."""
         return self._fs.makeQualified(self._hadoop_path).toUri().getPath()
 
+    def uri(self) -> str:
+        return self._fs.makeQualified(self._hadoop_path).toUri().toString()
+
     def modified_at(self) -> datetime:
         millis = self._fs.getFileStatus(self._hadoop_path).getModificationTime()
         return datetime.fromtimestamp(millis / 1000, timezone.utc)
@@ -56,14 +59,17 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file; it must not exist yet."""
         stream = self._fs.create(self._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     @contextmanager
     def publishing(self, name: str) -> Iterator[OwnFolder]:
         """Fill a hidden folder inside this one, then give it its ``name`` in one rename.

@@ -17,7 +17,7 @@ def chain(prefix, length):
     return [(f"{prefix}{n:03}", f"{prefix}{n + 1:03}") for n in range(length)]
 
 
-@pytest.mark.parametrize("block_links", [0, 1000])
+@pytest.mark.parametrize("block_links", [1, 40, 1000])
 def test_components_span_long_chains_stars_and_cycles(spark, block_links):
     parts = [chain("c", 200), [("hub", f"leaf{n}") for n in range(100)], [("x", "y"), ("z", "y"), ("z", "x")]]
     pairs = [pair for part in parts for pair in part] + [("x", "y"), ("alone", "alone")]
