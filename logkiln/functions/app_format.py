@@ -2,6 +2,7 @@
 
 Every line is read against ``SCHEMA``. That is fast, but it cannot tell an absent member from a null one, or a
 broken line from a mistyped member. The few lines where this matters are also parsed as a variant, which can.
+The very few that are beyond both parsers are flattened and then read again.
 
 ``parse`` adds one working column; the other functions are expressions over it.
 """
@@ -15,11 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.functions.columns import let, once, reused
+from logkiln.functions.json_flattening import flattened, may_exceed_limits
 from logkiln.functions.json_values import (
     allow_repeated_members,
     fits_schema,
     json_type,
     member,
+    sealed_schema,
     strict_json,
     typed_object,
 )
@@ -33,6 +36,7 @@ SCHEMA = (
 
 # What an event without a level or an action is counted as, and the level that marks a failure.
 DEFAULT_LEVEL, DEFAULT_ACTION, ERROR_LEVEL = "UNKNOWN", "unknown", "ERROR"
+DEFAULTED = ["level", "action", "duration_ms"]
 
 # Applications write their local time without a zone.
 TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
@@ -54,24 +58,45 @@ def parse(lines: DataFrame, only_if: Column | None = None) -> DataFrame:
 def _event() -> Column:
     """A struct of the line's ``problem``, if any, and its ``members`` with defaults filled in."""
 
+    def attempt(event: Column, is_retry: Column) -> Column:
+        flat = flattened(line, ["metadata", "error"], DEFAULTED, ["duration_ms"])
+        read = let(F.when(is_retry, flat).otherwise(line), _read)
+        return F.when(is_retry & ~_is_doubtful(line, event), event).otherwise(read)
+
+    line, nothing = F.col("line"), F.lit(None).cast(f"struct<problem string, members struct<{sealed_schema(SCHEMA)}>>")
+    return F.aggregate(F.lit([False, True]), nothing, attempt)
+
+
+def _read(text: Column) -> Column:
     def judged(members: Column) -> Column:
         as_read = F.struct(F.lit(None).alias("problem"), members.alias("members"))
-        return F.when(_is_ordinary(members), as_read).otherwise(let(strict_json("line"), partial(_unusual, members)))
+        as_variant = let(strict_json(text), partial(_unusual, text, members))
+        return F.when(_is_ordinary(text, members), as_read).otherwise(as_variant)
+
+    return let(typed_object(text, SCHEMA), judged)
+
 
-    return let(typed_object("line", SCHEMA), judged)
+def _is_doubtful(line: Column, event: Column) -> Column:
+    """Whether the line may have been refused only for its size, or one of its texts may hold repeated members."""
+    members = event["members"]
+    texts = [members[name] for name in ("timestamp", "user_id", "session_id", "message")]
+    texts += [members["metadata"][name] for name in ("ip", "endpoint")]
+    texts += [members["error"][name] for name in ("type", "message")]
+    may_repeat = F.concat_ws("", *texts).contains(',"')
+    return F.when(event["problem"] == DROP_REASON, may_exceed_limits(line)).otherwise(may_repeat)
 
 
-def _is_ordinary(members: Column) -> Column:
+def _is_ordinary(text: Column, members: Column) -> Column:
     """True if the typed members alone show that the line is an event, and that those which are null are absent."""
     level, action = members["level"], members["action"]
     may_be_nested = F.substring(level, 1, 1).isin("[", "{") | F.substring(action, 1, 1).isin("[", "{")
     is_complete = level.isNotNull() & action.isNotNull() & members["duration_ms"].isNotNull()
     is_complete &= (level != ERROR_LEVEL) | members["error"].isNotNull()
-    has_no_nulls = ~F.col("line").contains("null")
-    return fits_schema(members, "line") & ~may_be_nested.eqNullSafe(True) & (is_complete | has_no_nulls)
+    has_no_nulls = ~text.contains("null")
+    return fits_schema(members, text) & ~may_be_nested.eqNullSafe(True) & (is_complete | has_no_nulls)
 
 
-def _unusual(members: Column, value: Column) -> Column:
+def _unusual(text: Column, members: Column, value: Column) -> Column:
     def type_of(name: str) -> Column:
         return json_type(member(value, name))
 
@@ -81,7 +106,7 @@ def _unusual(members: Column, value: Column) -> Column:
     not_an_object, bad_group_key, bad_duration, bad_error_object = FATAL_REASONS
     reason = (
         F.when(value.isNull(), DROP_REASON)
-        .when(~F.col("line").rlike(r"^\s*\{"), not_an_object)
+        .when(~text.rlike(r"^\s*\{"), not_an_object)
         .when(type_of("level").isin("array", "object") | type_of("action").isin("array", "object"), bad_group_key)
         .when(~type_of("duration_ms").isin("number", "boolean"), bad_duration)
         .when((members["level"] == ERROR_LEVEL) & (type_of("error") != "object"), bad_error_object)
@@ -115,6 +140,7 @@ def fields() -> dict[str, Column]:
         "level": F.coalesce(members["level"], F.lit(DEFAULT_LEVEL)),
         "action": F.coalesce(members["action"], F.lit(DEFAULT_ACTION)),
         "duration_ms": F.coalesce(members["duration_ms"], F.lit(0.0)),
+        "absent": F.struct(*(members[name].isNull().alias(name) for name in DEFAULTED)),
         **{name: members[name] for name in ("user_id", "session_id", "message")},
         "ip": metadata["ip"],
         "endpoint": metadata["endpoint"],

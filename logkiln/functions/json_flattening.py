@@ -1,0 +1,103 @@
+"""A slow, exact way through the rare JSON texts that Spark's parsers refuse or misread.
+
+They refuse nesting deeper than 1,000, numbers of over 1,000 digits and names of over 50,000 characters, and they
+keep repeated members inside a value that is read as text. ``flattened`` rewrites such a text into a shallow one that
+they read correctly.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from logkiln.functions.columns import let
+
+MAX_DEPTH, MAX_DIGITS, MAX_NAME_LENGTH = 1000, 1000, 50_000
+
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# Any other character is a token of its own: a bracket, a separator, or something that makes the text invalid.
+_TOKEN = rf"{_STRING}|{_NUMBER}|true|false|null|[^ \t\r\n]"
+_NESTED, _INVALID = r"(?s)^[\[{].", "!"
+# An array or object up to its closing bracket, with 1 for each string and 0 for each other value.
+_WELL_FORMED = r"^(?:\[(?:[01](?:,[01])*+)?|\{(?:1:[01](?:,1:[01])*+)?)\z"
+
+
+def may_exceed_limits(text: Column) -> Column:
+    """True for every text that is beyond a limit of Spark's parsers, and for few others."""
+    size = F.octet_length(text)
+    many_brackets, long_number = rf"^(?:[^\[{{]*+[\[{{]){{{MAX_DEPTH}}}+", rf"(?<![\d.eE+-])[\d.eE+-]{{{MAX_DIGITS}}}"
+    is_suspect = (size > MAX_NAME_LENGTH) | text.rlike(many_brackets) | text.rlike(long_number)
+    return (size >= min(MAX_DEPTH, MAX_DIGITS)) & is_suspect
+
+
+def flattened(text: Column, objects: Sequence[str], scalars: Sequence[str], numbers: Sequence[str]) -> Column:
+    """The text with each nested value and overlong number as a string of its compact JSON. Invalid text stays invalid.
+
+    Members named in ``objects`` stay objects, and their own members are flattened. Those in ``scalars`` are never
+    passed off as strings: if they are nested, they become an empty array. ``numbers`` stay numbers, as doubles.
+    """
+
+    def is_named(parts: Column, index: Column, names: Sequence[str]) -> Column:
+        return F.get(parts, index - 2).isin(*(f'"{name}"' for name in names))
+
+    def open_up(parts: Column, level: Column) -> Column:
+        def inside(part: Column, index: Column) -> Column:
+            opens = part.rlike(_NESTED) & ((level == 0) | (part.startswith("{") & is_named(parts, index, objects)))
+            return F.when(opens, _outer_tokens(part)).otherwise(F.array(part))
+
+        return F.flatten(F.transform(parts, inside))
+
+    def put_together(parts: Column) -> Column:
+        def shallow(part: Column, index: Column) -> Column:
+            is_nested, is_name = part.rlike(_NESTED), F.get(parts, index + 1) == ":"
+            is_long_number = (F.octet_length(part) >= MAX_DIGITS) & part.rlike(rf"^{_NUMBER}\z")
+            as_double = F.replace(part.try_cast("double").cast("string"), F.lit("Infinity"), F.lit("1e999"))
+            return (
+                F.when(is_nested & (is_name | is_named(parts, index, [*objects, *scalars])), "[]")
+                .when(is_long_number & (is_name | is_named(parts, index, numbers)), as_double)
+                .when(is_nested | is_long_number, F.to_json(part.cast("variant")))
+                .when(is_name & (F.octet_length(part) > MAX_NAME_LENGTH), '""')
+                .otherwise(part)
+            )
+
+        return F.array_join(F.transform(parts, shallow), " ")
+
+    return F.aggregate(F.lit([0, 1]), F.array(F.btrim(text, F.lit(" \t\r\n"))), open_up, put_together)
+
+
+def _outer_tokens(value: Column) -> Column:
+    """The tokens of an array or object, in which each nested one is a single token of compact JSON."""
+
+    def push(newest_first: Column, token: Column) -> Column:
+        def close(count: Column) -> Column:
+            closed = let(F.reverse(F.slice(newest_first, 1, count)), _compact)
+            return F.array_prepend(F.slice(newest_first, count + 1, F.size(newest_first)), closed)
+
+        opened_ago = F.array_position(newest_first, F.translate(token, "]}", "[{")).cast("int")
+        plainest = F.coalesce(F.when(token.contains("\\"), F.to_json(F.try_parse_json(token))), token)
+        return F.when(token.isin("]", "}"), let(opened_ago, close)).otherwise(F.array_prepend(newest_first, plainest))
+
+    tokens = F.regexp_extract_all(F.substring(value, 2, F.length(value) - 2), F.lit(_TOKEN), 0)
+    inner = F.reverse(F.aggregate(tokens, F.array().cast("array<string>"), push))
+    return F.array_append(F.array_prepend(inner, F.left(value, F.lit(1))), F.right(value, F.lit(1)))
+
+
+def _compact(tokens: Column) -> Column:
+    """The array or object with these tokens before its closing bracket. Of repeated members the last value wins."""
+
+    def symbol(token: Column) -> Column:
+        return F.when(token.rlike('(?s)^".'), "1").when(token.rlike(r"(?s)^(?:\d|..)"), "0").otherwise(token)
+
+    def member(name: Column) -> Column:
+        values = F.filter(tokens, lambda _, index: (index % 4 == 3) & (F.get(tokens, index - 2) == name))
+        return F.concat(name, F.lit(":"), F.element_at(values, -1))
+
+    names = F.array_distinct(F.filter(tokens, lambda _, index: index % 4 == 1))
+    return (
+        F.when(~F.array_join(F.transform(tokens, symbol), "").rlike(_WELL_FORMED), _INVALID)
+        .when(F.get(tokens, 0) == "[", F.concat(F.array_join(tokens, ""), F.lit("]")))
+        .otherwise(F.concat(F.lit("{"), F.array_join(F.transform(names, member), ","), F.lit("}")))
+    )

@@ -12,12 +12,15 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from logkiln.functions.columns import ColumnOrName, as_column, let
+from logkiln.functions.json_flattening import MAX_NAME_LENGTH
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_misfit"}
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
-# Spark's JSON parser rejects member names that are longer than this.
-_MAX_NAME_LENGTH = 50_000
+
+def sealed_schema(schema: str) -> str:
+    """The fields that ``typed_object`` returns."""
+    return f"{schema}, _seal bigint, _misfit string"
 
 
 def typed_object(text: ColumnOrName, schema: str) -> Column:
@@ -32,7 +35,7 @@ def typed_object(text: ColumnOrName, schema: str) -> Column:
     sealed = F.concat(opened, F.lit(',"_seal":'), F.xxhash64(text).cast("string"), F.lit("}"))
     # Text that cannot be an object is kept from the parser, whose errors are slow.
     unsealed = F.when(text.contains("{"), text)
-    return F.from_json(F.coalesce(sealed, unsealed), f"{schema}, _seal bigint, _misfit string", _STRICT)
+    return F.from_json(F.coalesce(sealed, unsealed), sealed_schema(schema), _STRICT)
 
 
 def fits_schema(members: ColumnOrName, text: ColumnOrName) -> Column:
@@ -103,7 +106,7 @@ def from_json_with_counts(text: ColumnOrName, schema: str, maps: Sequence[str])
         return members
 
     in_parts = let(F.from_json(rest, schema, options), put_back)
-    return F.when(F.octet_length(text) <= _MAX_NAME_LENGTH, F.from_json(text, schema, options)).otherwise(in_parts)
+    return F.when(F.octet_length(text) <= MAX_NAME_LENGTH, F.from_json(text, schema, options)).otherwise(in_parts)
 
 
 def compact_json(value: ColumnOrName) -> Column:

@@ -68,6 +68,48 @@ def test_other_values_in_text_columns_become_compact_json_in_written_order(spark
     assert parsed(spark, line, "level", "action", "user_id", "message") == expected
 
 
+def test_lines_beyond_the_limits_of_the_parsers_are_judged_like_any_other(spark):
+    deep, number, name = '{"a":[' * 700 + "]}" * 700, "1" * 1200, "n" * 60_000
+    events = {
+        f'{{"message": {deep.replace(":", " : ")}, "duration_ms": 3}}': (deep, 3.0, None),
+        f'{{"message": {number}, "duration_ms": 0.5{"0" * 1200}}} ': (number, 0.5, None),
+        f'{{"{name}": 1, "message": {{"{name}": "\\u0041"}}}}': (f'{{"{name}":"A"}}', 0.0, None),
+        f'{{"level": "ERROR", "error": {{"trace": {deep}, "type": [{number}]}}}}': (None, 0.0, f"[{number}]"),
+    }
+    reasons = {
+        f"[{deep}]": "not_an_object",
+        number: "not_an_object",
+        f'{{"level": {deep}}}': "bad_group_key",
+        f'{{"duration_ms": {deep}}}': "bad_duration",
+        f'{{"level": "ERROR", "error": [{deep}]}}': "bad_error_object",
+        **dict.fromkeys([deep[:-1], deep + "}", deep + " x"], "invalid_json"),
+        **dict.fromkeys([f"{{{number}: 1}}", f'{{"a": 0{number}}}'], "invalid_json"),
+        **{deep.replace("[]", inner): "invalid_json" for inner in ("[1,]", "[}", "[1 2]", "[é]", '["\t"]', "{1: 2}")},
+    }
+    classified = records.classify(lines_of(spark, {APP_FILE: [*events, *reasons]}))
+    expected = [(None, *values) for values in events.values()] + [(one, None, None, None) for one in reasons.values()]
+    assert [row[1:] for row in rows_of(classified, "pos", "reason", "message", "duration_ms", "error_type")] == expected
+
+
+def test_the_last_of_repeated_members_wins_at_any_depth(spark):
+    draw = random.Random(3)
+
+    def value(depth):
+        if not depth or draw.random() < 0.2:
+            return draw.choice(["1", "null", '"]"', '"\\"},\\n"', '"\\u00e9"', "true"])
+        values = [value(depth - 1) for _ in range(draw.randrange(4))]
+        members = (f'"{draw.choice(["a", "b", r"\u0061"])}": {one}' for one in values)
+        return f"[{', '.join(values)}]" if draw.random() < 0.3 else f"{{{', '.join(members)}}}"
+
+    def text(one):
+        return one if one is None or isinstance(one, str) else json.dumps(one, separators=",:", ensure_ascii=False)
+
+    lines = [f'{{"message": {value(3)}, "metadata": {{"ip": 1, "ip": {value(2)}}}}}' for _ in range(300)]
+    found = rows_of(records.events(lines_of(spark, {APP_FILE: lines})), "pos", "message", "ip")
+    expected = [(text(event["message"]), text(event["metadata"]["ip"])) for event in map(json.loads, lines)]
+    assert [row[1:] for row in found] == expected
+
+
 def test_an_error_is_found_even_if_its_level_is_spelled_with_escapes(spark):
     lines = lines_of(spark, {APP_FILE: [GOOD.replace("ERROR", r"\u0045RROR"), GOOD.replace("ERROR", "NO ERROR")]})
     assert rows_of(records.error_records(records.events(lines)), "pos") == [(1,)]
