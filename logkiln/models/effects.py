@@ -76,7 +76,9 @@ def fit_failure_model(requests: DataFrame) -> EffectsModel:
 def fit_response_time_model(requests: DataFrame) -> EffectsModel:
     """Learn the mean logarithm of the response time, which a few slow outliers barely move."""
     features = ["section", "route", "method", "hour"]
-    log_time = F.log(F.least(F.col("response_time"), F.lit(1e9)) + TIME_OFFSET)
+    log_time = F.log(F.col("response_time") + TIME_OFFSET)
+    # A time of over 308 digits is read as infinity, which is no number to learn from.
+    requests = requests.where(F.col("response_time") < math.inf)
     totals, overall = materialize_measured(
         requests.groupBy(*features).agg(F.count("*").alias("n"), F.sum(log_time).alias("log_time")),
         F.expr("coalesce(sum(log_time) / sum(n), 0d)"),

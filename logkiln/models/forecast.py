@@ -20,44 +20,60 @@ BURST_LIMIT = 1.75
 # A route's own daily rhythm takes over from the site's as its requests in a clock hour pass this number.
 PRIOR_REQUESTS = 50.0
 
+# Each weekday counts as if it had also shown this many recent hours of average traffic.
+PRIOR_HOURS = 1.0
+
 
 def _calendar(offset: str) -> dict[str, Column]:
     """An hour's place in the day and in the week, from its offset in hours to the cutoff."""
     return {"clock_hour": F.expr(f"pmod({offset}, 24)"), "weekday": F.expr(f"pmod({offset}, {WEEK_HOURS}) div 24")}
 
 
-def _site_history(history: DataFrame) -> DataFrame:
-    """One row for each hour of each day that has logs: a few hundred rows, whatever the traffic.
+def _site_history(history: DataFrame, half_life_days: float) -> DataFrame:
+    """One row for each hour of each day that has logs, so their number follows the calendar and not the traffic.
 
-    ``damping`` scales bursts down, ``site`` is the traffic after that, and ``day_factor`` says how busy the
-    weekday is against an average day.
+    ``weight`` halves with age, ``damping`` scales bursts down, ``site`` is the traffic after that, and
+    ``day_factor`` says how busy the weekday is against an average day.
     """
     totals = history.groupBy("offset").agg(F.sum("requests").alias("total"))
     days = totals.selectExpr("offset - pmod(offset, 24) as first").distinct()
-    hours = days.selectExpr("explode(sequence(first, first + 23)) as offset").join(totals, "offset", "left").fillna(0)
-    usual = F.median("total").over(Window.partitionBy("clock_hour"))
+    weight = F.pow(F.lit(2), F.col("first") / (24 * half_life_days)).alias("weight")
+    hours = days.select(F.expr("explode(sequence(first, first + 23)) as offset"), weight)
+    hours = hours.join(totals, "offset", "left").fillna(0).withColumns(_calendar("offset"))
+
+    # The usual traffic of a clock hour is its weighted median.
+    clock_hour = Window.partitionBy("clock_hour")
+    in_upper_half = 2 * F.sum("weight").over(clock_hour.orderBy("total")) >= F.sum("weight").over(clock_hour)
+    hours = hours.withColumn("upper", F.when(in_upper_half, F.col("total")))
+    usual = F.min("upper").over(clock_hour)
     # The square root allows for the noise of small counts.
     ceiling = BURST_LIMIT * usual + 2 * F.sqrt(usual) + 2
-    hours = materialize(hours.withColumns(_calendar("offset")).withColumn("site", F.least("total", ceiling)))
-    day_factor = F.avg("site").over(Window.partitionBy("weekday")) / hours.agg(F.avg("site")).scalar()
+    hours = materialize(hours.withColumn("site", F.least("total", ceiling)))
+
+    weekday, average = Window.partitionBy("weekday"), hours.selectExpr("try_divide(sum(weight * site), sum(weight))")
+    busyness = F.zeroifnull(F.try_divide(F.sum(F.expr("weight * site")).over(weekday), average.scalar()))
+    day_factor = (busyness + PRIOR_HOURS) / (F.sum("weight").over(weekday) + PRIOR_HOURS)
     return materialize(hours.withColumns({"damping": F.try_divide("site", "total"), "day_factor": day_factor}))
 
 
 def traffic_forecast(
-    requests: DataFrame, cutoff: datetime, min_requests: int = 100, history_days: int = 28
+    requests: DataFrame, cutoff: datetime, min_requests: int = 100, half_life_days: float = 28
 ) -> DataFrame:
     """The ``forecast`` and the ``actual`` requests of each busy route for the 168 hours from ``cutoff``.
 
-    A forecast is the route's rate for the clock hour times the site's factor for the weekday, learned from
-    the ``history_days`` before the cutoff. That span also leaves out stray times from reset clocks.
+    A forecast is the route's rate for the clock hour times the site's factor for the weekday, learned from all
+    earlier requests. A day counts half as much for every ``half_life_days`` of its age, so stray times from reset
+    clocks, which are decades old, count for nothing.
     """
     offset = F.floor(micros_between(instant(cutoff), "event_time") / (HOUR * MICROS)).alias("offset")
     counts = materialize(timed(requests).groupBy("route", offset).agg(F.count("*").alias("requests")))
-    history = counts.where(F.col("offset").between(-24 * history_days, -1))
-    site = _site_history(history)
+    history = counts.where("offset < 0")
+    site = _site_history(history, half_life_days)
 
-    own = history.join(site, "offset").groupBy("route", "clock_hour").agg(F.expr("sum(requests * damping) as own"))
-    rhythm = site.groupBy("clock_hour").agg(F.sum("site").alias("site"), F.sum("day_factor").alias("exposure"))
+    own = history.join(site, "offset").groupBy("route", "clock_hour")
+    own = own.agg(F.expr("sum(weight * requests * damping) as own"))
+    rhythm = site.groupBy("clock_hour")
+    rhythm = rhythm.agg(F.expr("sum(weight * site) as site"), F.expr("sum(weight * day_factor) as exposure"))
     busy = counts.groupBy("route").agg(sum_where(F.col("offset") < 0, "requests").alias("earlier"))
     busy = busy.where(F.col("earlier") >= min_requests)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from logkiln.analytics.sessions import session_events
-from logkiln.functions.times import DAY, seconds_between
+from logkiln.functions.times import seconds_between
 from logkiln.operators.grouping import lookup
 from logkiln.operators.ordered import with_neighbours
 from logkiln.operators.records import TIME_ORDER
@@ -22,11 +22,10 @@ def _moves(events: DataFrame) -> DataFrame:
     """Totals per session and move from one action to the next. A session's first move comes from nowhere."""
 
     def from_previous(in_order: WindowSpec) -> dict[str, Column]:
-        # A reset clock makes a pause of years, which would drown every other kind of oddity.
         pause = seconds_between(F.lag("event_time").over(in_order), "event_time")
         return {
             "previous": F.struct(F.lag("action").over(in_order).alias("action")),
-            "log_pause": F.log1p(F.least(F.zeroifnull(pause), F.lit(DAY))),
+            "log_pause": F.log1p(F.zeroifnull(pause)),
         }
 
     steps = session_events(events).select("session_id", *TIME_ORDER, "action", "failed")

@@ -78,6 +78,20 @@ def test_later_requests_change_the_actual_counts_but_no_forecast(spark):
     assert busy[:, 1] == pytest.approx(quiet[:, 1])
 
 
+def test_old_days_count_less_but_are_not_cut_off_and_reset_clocks_change_nothing(spark):
+    history = [access_line(-3600 * n) for n in range(1, 35 * 24)]
+    history += [access_line(-3600 * n, "/old") for n in range(29 * 24, 35 * 24)]
+    history += [access_line(-3600 * n, "/recent") for n in range(1, 6 * 24 + 1)]
+
+    def weekly(lines):
+        result = forecast.traffic_forecast(records.requests(lines_of(spark, {ACCESS_FILE: lines})), at(0))
+        return dict(rows_of(result.groupBy("route").sum("forecast")))
+
+    totals = weekly(history)
+    assert 0 < totals["/old"] < totals["/recent"] < totals["/"]
+    assert weekly(history + [access_line(-8 * 10**8 - 86_400 * n) for n in range(99)]) == pytest.approx(totals)
+
+
 def test_segments_explain_at_least_half_of_the_variance(requests):
     clients = segments.client_segments(requests).toPandas()
     points = clients[["client_error_share", "post_share"]].join(np.log(clients[["requests", "paths"]]))
