@@ -3,29 +3,32 @@
 Each runs until its result is final, however many steps that takes. Progress is stored in the shared scratch
 folder, so plans stay short and a lost executor costs at most the current step.
 
-Paginated pages form long chains, along which one shuffle per link would be slow. So a task that holds a block of
-links, never more than a few times ``block_links``, follows them for as long as they stay within it. The functions
-that do this are nested, so that they reach executors on which this package is not installed.
+Paginated pages form long chains, along which one shuffle per link would be slow. So the links are dealt into
+blocks, spread over the cores and none much larger than ``block_links``, and a task follows its block's links for
+as long as they stay within it. Small and large graphs take the same path.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-from itertools import count
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.operators.ordered import with_running
-from logkiln.scratch import materialize, materialize_counted, materialize_measured
+from logkiln.scratch import LoopState, materialize, materialize_counted
 from logkiln.workers import in_blocks, ship_library
 
 BLOCK_LINKS = 1_000_000
-LEVELS_PER_PRUNING = 3
+
+# How many of its latest steps PageRank combines into the next.
+REMEMBERED_STEPS = 6
 
 
 def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
@@ -74,7 +77,7 @@ def _lowest_joined(links: DataFrame, block_links: int, seed: int) -> DataFrame:
 
 def _numbered_ends(block: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """A block's distinct nodes, and the index in them of each link's source and target."""
-    nodes = pa.chunked_array(block["source"].chunks + block["target"].chunks).combine_chunks().dictionary_encode()
+    nodes = pa.concat_arrays([block["source"].combine_chunks(), block["target"].combine_chunks()]).dictionary_encode()
     return nodes.dictionary, *np.split(nodes.indices.to_numpy().astype(np.intp), 2)
 
 
@@ -96,54 +99,98 @@ def _union_find(block: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "root": nodes.take(root), "rank": rank[root]})
 
 
+@dataclass(frozen=True)
+class _Blocks:
+    """Links that have been dealt into blocks once, so that each step shuffles only rows about nodes.
+
+    Blocks are filled in order of the source's name, which keeps related pages together. ``sources`` has the ``home``
+    block of each ``node`` with links, and the ``span`` of blocks that they take if it is a hub.
+    """
+
+    sources: DataFrame
+    links: DataFrame
+    partitions: int
+
+    def follow(self, nodes: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """``step`` of each block's links and of those rows of ``nodes`` that have links in it."""
+        placed = nodes.withColumn("block", F.expr("explode(sequence(home, home + span - 1))")).drop("home", "span")
+        together = self.links.groupBy("block").cogroup(placed.repartition(self.partitions, "block").groupBy("block"))
+        return together.applyInArrow(step, schema)
+
+
+@contextmanager
+def _in_blocks(links: DataFrame, block_links: int) -> Iterator[_Blocks]:
+    """Each link gains its ``share`` of its source's ``weight``, and whether it ``leaves`` its block."""
+    ship_library(links.sparkSession)
+    links, count = materialize_counted(links)
+    size = max(min(block_links, math.ceil(count / links.sparkSession.sparkContext.defaultParallelism)), 1)
+    sources = links.groupBy("source").agg(F.sum("weight").alias("total"), F.count("*").alias("degree"))
+    sources = materialize(
+        with_running(sources, [], ["source"], {"end": (F.sum, "degree")}).selectExpr(
+            "source", "total", f"(end - degree) div {size} as home", f"ceil(degree / {size}) as span"
+        )
+    )
+    targets = sources.selectExpr("source as target", "if(span = 1, home, -1) as target_block")
+    placed = links.join(sources, "source").withColumn("block", F.expr("home + pmod(xxhash64(target), span)"))
+    placed = placed.join(targets, "target", "left").selectExpr(
+        "block", "source", "target", "weight / total as share", "coalesce(target_block != block, false) as leaves"
+    )
+    partitions = math.ceil(count / size) or 1
+    # A lost partition of the cache is made again from the stored tables.
+    cached = placed.repartition(partitions, "block").sortWithinPartitions("block").persist()
+    try:
+        yield _Blocks(sources.selectExpr("source as node", "home", "span"), cached, partitions)
+    finally:
+        cached.unpersist()
+
+
 def hops_from(links: DataFrame, start: str, block_links: int = BLOCK_LINKS) -> DataFrame:
     """Each ``node`` that can be reached from ``start``, its ``depth``, and its smallest ``parent`` one level up.
 
-    The search goes level by level. Most of a site is reached early, so links into known nodes are dropped now
-    and then; once those left fit in one block, the remaining levels need no further shuffles.
+    In each step every block searches onwards from those of its nodes whose depth has just improved, and what they
+    find is folded into one table. The number of steps is the most changes of block along any shortest way.
     """
-    links = materialize(links.where((F.col("target") != start) & (F.col("source") != F.col("target"))).distinct())
-    root = links.sparkSession.range(1, numPartitions=1).select(
+    links = links.where((F.col("target") != start) & (F.col("source") != F.col("target"))).distinct()
+    found = links.sparkSession.range(1, numPartitions=1).select(
         F.lit(start).alias("node"), F.lit(0).alias("depth"), F.lit(None).cast("string").alias("parent")
     )
-    levels, followed = [root], links.where(F.col("source") == start)
-
-    def into_new_nodes(some_links: DataFrame) -> DataFrame:
-        known = reduce(DataFrame.union, levels[-LEVELS_PER_PRUNING:])
-        return some_links.join(known.selectExpr("node as target"), "target", "left_anti")
-
-    for depth in count(1):
-        level = followed.groupBy("target").agg(F.lit(depth), F.min("source")).toDF("node", "depth", "parent")
-        frontier, found = materialize_counted(level)
-        if not found:
-            break
-        levels.append(frontier)
-        if depth % LEVELS_PER_PRUNING == 0:
-            links, remaining = materialize_counted(into_new_nodes(links))
-            if remaining <= block_links:
-                levels.append(_remaining_levels(links, frontier))
-                break
-        followed = into_new_nodes(links.join(frontier.selectExpr("node as source"), "source", "left_semi"))
-    return reduce(DataFrame.union, levels)
-
-
-def _remaining_levels(block: DataFrame, frontier: DataFrame) -> DataFrame:
-    def search(links):
-        targets = {}
-        for source, target in zip(links["source"], links["target"]):
-            targets.setdefault(source, []).append(target)
-        level, depth, found = set(links["source"][links["depth"].notna()]), links["depth"].max(), {}
-        while level:
-            sources, level, depth = sorted(level), set(), int(depth) + 1
-            for source in sources:
-                for target in targets.get(source, ()):
-                    if target not in found:
-                        found[target] = (target, depth, source)
-                        level.add(target)
-        return pd.DataFrame(list(found.values()), columns=["node", "depth", "parent"])
-
-    marked = block.join(frontier.selectExpr("node as source", "depth"), "source", "left")
-    return marked.groupBy().applyInPandas(search, "node string, depth int, parent string")
+    best = F.min(F.when(F.isnotnull("depth"), F.struct("depth", "parent"))).alias("way")
+    is_due = F.expr("home is not null and not depth <=> depth_before")
+    with _in_blocks(links.withColumn("weight", F.lit(1)), block_links) as blocks:
+        store = LoopState().store
+        known = blocks.sources.withColumn("depth_before", F.lit(None).cast("int"))
+        carried = [F.max(name).alias(name) for name in ("home", "span", "depth_before")]
+        while True:
+            folded = known.unionByName(found, allowMissingColumns=True).groupBy("node").agg(best, *carried)
+            known, due = store(folded.select("*", "way.*").drop("way"), F.count_if(is_due))
+            if not due:
+                return known.where("depth is not null").select("node", "depth", "parent")
+            frontier = known.where(is_due).select("node", "depth", "home", "span")
+            found = blocks.follow(frontier, _search_block, "node string, depth int, parent string")
+            known = known.withColumn("depth_before", F.col("depth"))
+
+
+def _values_by_node(nodes: pa.Array, given: pa.Table, column: str, missing: float) -> np.ndarray:
+    return given[column].take(pc.index_in(nodes, given["node"])).fill_null(missing).to_numpy().copy()
+
+
+def _search_block(links: pa.Table, frontier: pa.Table) -> pa.Table:
+    """The least ``depth``, and its smallest ``parent``, at which each node is reached along one block's links."""
+    unreached = np.iinfo(np.int32).max - 1
+    nodes, source, target = _numbered_ends(links.sort_by("source"))
+    depth = _values_by_node(nodes, frontier, "depth", unreached)
+    first_link = np.searchsorted(source, np.arange(len(nodes) + 1))
+    improved = np.flatnonzero(depth < unreached)
+    while len(improved):
+        degree = first_link[improved + 1] - first_link[improved]
+        followed = np.arange(degree.sum()) + np.repeat(first_link[improved + 1] - degree.cumsum(), degree)
+        followed = followed[depth[source[followed]] + 1 < depth[target[followed]]]
+        np.minimum.at(depth, target[followed], depth[source[followed]] + 1)
+        improved = np.unique(target[followed])
+    shortest = np.flatnonzero(depth[source] + 1 == depth[target])
+    reached, first = np.unique(target[shortest], return_index=True)
+    parent = source[shortest[first]]
+    return pa.table({"node": nodes.take(reached), "depth": depth[reached], "parent": nodes.take(parent)})
 
 
 def page_rank(
@@ -155,74 +202,66 @@ def page_rank(
 ) -> DataFrame:
     """``score`` for every ``node``: PageRank over links with a ``weight``, each within a relative ``tolerance``.
 
-    In each step a node is given a base amount and what other blocks sent it in the step before, and every block
-    settles that along its own links. The base stands for the random jump and for what nodes without links hand
-    evenly to all. Once nothing sent between blocks changes by more than some fraction of the base, no score is
-    further than that fraction from its exact value.
+    In each step a node is given 1 and what other blocks are ``assumed`` to send it, and every block settles that
+    along its own links. The 1 stands for the random jump and for what nodes without links hand evenly to all. Once
+    what is really sent differs from what was assumed by no more than some amount, no score is further than that
+    fraction from its exact value. Each assumption is the mix of the latest results whose errors cancel best
+    (Anderson, 1965), which takes far fewer steps than passing on the last.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    flows = materialize(_flows_in_blocks(links, damping, block_links))
-    progress = F.expr("struct(count(*) as nodes, max(change) as change, sum(sent) as sent, sum(score) as total)")
-    scores, base, sent = nodes.selectExpr("node", "0d as sent"), 1.0, 0.0
-    while True:
-        given = scores.select("node", (base + F.col("sent")).alias("score"), F.col("sent").alias("sent_before"))
-        settled = _settle_blocks(flows, given, negligible=tolerance * base / 100)
-        gathered = given.unionByName(settled, allowMissingColumns=True).groupBy("node").agg(
-            F.expr("sum(score) as score"),
-            F.expr("zeroifnull(sum(sent)) as sent"),
-            F.expr("abs(zeroifnull(sum(sent)) - sum(sent_before)) as change"),
-        )
-        scores, state = materialize_measured(gathered, progress)
-        # Scaling the scores to sum to 1 can double an error. The second bound is the noise of floating point.
-        if not state.nodes or state.change <= max(tolerance / 2.1 * base, 1e-14 * state.total):
-            return scores.select("node", (F.col("score") / state.total).alias("score"))
-        base, sent = base + (sent - state.sent) / state.nodes, state.sent
 
+    def settle(block: pa.Table, given: pa.Table) -> pa.Table:
+        return _settle_block(block, given, damping, negligible=tolerance / 100)
 
-def _flows_in_blocks(links: DataFrame, damping: float, block_links: int) -> DataFrame:
-    """Each link's ``block``, the ``share`` of its source's score that it carries, and whether it ``leaves`` the block.
-
-    Blocks are filled in order of the source's name, which keeps related pages together. A hub with more links
-    than a block holds is dealt over several.
-    """
-    sources = links.groupBy("source").agg(F.sum("weight").alias("total_weight"), F.count("*").alias("degree"))
-    sources = materialize(
-        with_running(sources, [], ["source"], {"end": (F.sum, "degree")}).selectExpr(
-            "source",
-            "total_weight",
-            f"(end - degree) div {block_links} as home",
-            f"ceil(degree / {block_links}) as span",
-        )
+    places = range(REMEMBERED_STEPS)
+    products = F.array(*(F.sum(F.get("errors", i) * F.get("errors", j)) for i in places for j in places))
+    progress = F.struct(
+        F.expr("zeroifnull(max(abs(errors[0]))) as error"), F.sum("score").alias("total"), products.alias("products")
     )
-    targets = sources.selectExpr("source as target", "if(span = 1, home, -1) as target_block")
-    placed = links.join(sources, "source").withColumn("block", F.expr("home + pmod(xxhash64(target), span)"))
-    return placed.join(targets, "target", "left").select(
-        "block",
-        "source",
-        "target",
-        (damping * F.col("weight") / F.col("total_weight")).alias("share"),
-        F.expr("coalesce(target_block != block, false) as leaves"),
-    )
-
-
-def _settle_blocks(flows: DataFrame, given: DataFrame, negligible: float) -> DataFrame:
-    """Per block and node: the ``score`` that it gains within the block, and what is ``sent`` to it from there."""
-
-    def settle(block):
-        nodes = pa.chunked_array(block["source"].chunks + block["target"].chunks).combine_chunks().dictionary_encode()
-        size = len(nodes.dictionary)
-        source, target = np.split(nodes.indices.to_numpy().astype(np.intp), 2)
-        leaving = block["share"].to_numpy() * block["leaves"].to_numpy()
-        staying = block["share"].to_numpy() - leaving
-        start = np.zeros(size)
-        start[source] = block["score"].to_numpy()
-        gained, moving = np.zeros(size), start
-        while moving.sum() > negligible:
-            moving = np.bincount(target, moving[source] * staying, size)
-            gained += moving
-        sent = np.bincount(target, (start + gained)[source] * leaving, size)
-        return pa.table({"node": nodes.dictionary, "score": gained, "sent": sent})
-
-    loaded = flows.join(given.selectExpr("node as source", "score"), "source")
-    return loaded.groupBy("block").applyInArrow(settle, "node string, score double, sent double")
+    with _in_blocks(links, block_links) as blocks:
+        store = LoopState().store
+        nothing = F.array().cast("array<double>")
+        state = nodes.select("node").join(blocks.sources, "node", "left")
+        state = state.withColumns({"assumed": F.lit(0.0), "results": nothing, "errors": nothing})
+        while True:
+            given = state.selectExpr("node", "1 + assumed as score", "home", "span")
+            flows = blocks.follow(given, settle, "node string, gained double, sent double")
+            flows = flows.groupBy("node").agg(F.sum("gained").alias("gained"), F.sum("sent").alias("sent"))
+            stepped = state.join(flows, "node", "left").fillna(0, ["gained", "sent"]).selectExpr(
+                "node",
+                "home",
+                "span",
+                "1 + assumed + gained as score",
+                f"slice(array_prepend(results, sent), 1, {REMEMBERED_STEPS}) as results",
+                f"slice(array_prepend(errors, sent - assumed), 1, {REMEMBERED_STEPS}) as errors",
+            )
+            state, reached = store(stepped, progress)
+            # Scaling the scores to sum to 1 can double an error. The second bound is the noise of floating point.
+            if reached.error <= max(tolerance / 2.1, 1e-14 * (reached.total or 0)):
+                return state.select("node", (F.col("score") / reached.total).alias("score"))
+            mix = (weight * F.col("results")[place] for place, weight in enumerate(_best_mix(reached.products)))
+            state = state.withColumn("assumed", sum(mix))
+
+
+def _best_mix(products: list[float | None]) -> list[float]:
+    """Weights that sum to 1 and give the shortest mix of some vectors, from the inner products of those that exist."""
+    gram = np.array([product for product in products if product is not None])
+    gram = gram.reshape(math.isqrt(len(gram)), -1)
+    scale = 1 / np.sqrt(np.diag(gram))
+    weights = scale * np.linalg.solve(gram * np.outer(scale, scale) + 1e-10 * np.eye(len(gram)), scale)
+    return (weights / weights.sum()).tolist()
+
+
+def _settle_block(links: pa.Table, given: pa.Table, damping: float, negligible: float) -> pa.Table:
+    """For each node of a block: what it has ``gained`` within the block, and what is ``sent`` to it from there."""
+    nodes, source, target = _numbered_ends(links)
+    carried = damping * links["share"].to_numpy()
+    leaving = carried * links["leaves"].to_numpy()
+    start = _values_by_node(nodes, given, "score", 0.0)
+    gained, moving = np.zeros(len(nodes)), start
+    while np.abs(moving).sum() > negligible:
+        moving = np.bincount(target, moving[source] * (carried - leaving), len(nodes))
+        gained += moving
+    sent = np.bincount(target, (start + gained)[source] * leaving, len(nodes))
+    return pa.table({"node": nodes, "gained": gained, "sent": sent.astype(float)})

@@ -34,6 +34,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that lasts until the application, or the ``temporary_tables`` block, ends."""
+    return _new_folder(spark, purpose).path
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         _application_folders[application] = OwnFolder(Location(spark, shared_folder(spark)), "logkiln")
@@ -41,7 +45,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     folder = OwnFolder(_application_folders[application], purpose)
     if (temporary := _temporary_folders.get()) is not None:
         temporary.append(folder)
-    return folder.path
+    return folder
 
 
 @contextmanager
@@ -57,20 +61,35 @@ def temporary_tables() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, once, and return them as a scan of the stored result."""
-    path = scratch_folder(rows.sparkSession, "table")
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` now, once, and return them as a scan of the stored result. ``path`` must be new."""
+    path = path or scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+def materialize_measured(rows: DataFrame, measure: Column, path: str | None = None) -> tuple[DataFrame, Any]:
     """``materialize``, and the value of one small aggregate that is taken while the rows are written."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    stored = materialize(rows.observe(observation, measure.alias("measure")), path)
     return stored, observation.get["measure"]
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, and the number of rows."""
     return materialize_measured(rows, F.count("*"))
+
+
+class LoopState:
+    """The table that a loop carries from step to step. Storing the next one removes the one before."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def store(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """As ``materialize_measured``."""
+        previous, self._folder = self._folder, _new_folder(rows.sparkSession, "step")
+        stored = materialize_measured(rows, measure, self._folder.path)
+        if previous:
+            previous.remove()
+        return stored
