@@ -11,6 +11,9 @@ from logkiln.functions import keys
 from logkiln.operators.grouping import lookup
 from logkiln.operators.ordered import with_neighbours
 from logkiln.operators.records import LOG_ORDER
+from logkiln.scratch import materialize_counted
+
+BLOCK_POSITIONS = 4096
 
 
 def _literally(phrase: str) -> str:
@@ -18,20 +21,37 @@ def _literally(phrase: str) -> str:
     return "".join(char if char.isalnum() else f"\\x{{{ord(char):x}}}" for char in phrase)
 
 
+def _near_a_hit(rows: DataFrame, order: str, context: int) -> DataFrame:
+    """The rows that are at most ``context`` rows of their file away from one that ``is_hit``."""
+
+    def nearness(in_order: WindowSpec) -> dict[str, Column]:
+        return {"is_near": F.max("is_hit").over(in_order.rowsBetween(-context, context))}
+
+    return with_neighbours(rows, ["source_file"], [order], nearness, context, context).where("is_near").drop("is_near")
+
+
 def log_search_context(lines: DataFrame, phrases: str | Sequence[str], context: int = 2) -> DataFrame:
     """The lines of log files that hold a phrase, in any ASCII case, and ``context`` lines on either side.
 
-    Only positions are put in order. The text is fetched afterwards, for the lines that are shown.
+    The hits are found first. Their neighbours lie in the same block of positions, or at most ``context`` blocks with
+    any lines away, so only those positions are put in order. The text is fetched last, for the lines that are shown.
     """
     phrases = [phrases] if isinstance(phrases, str) else phrases
     if not phrases:
         raise ValueError("a search needs at least one phrase")
 
-    def near_a_hit(in_order: WindowSpec) -> dict[str, Column]:
-        return {"shown": F.max("is_hit").over(in_order.rowsBetween(-context, context))}
-
     selected = lines.where(keys.is_selected())
-    is_hit = F.col("line").rlike("(?i)" + "|".join(map(_literally, phrases)))
-    marks = selected.select(*LOG_ORDER, is_hit.alias("is_hit"))
-    shown = with_neighbours(marks, ["source_file"], ["pos"], near_a_hit, context, context).where("shown")
-    return lookup(selected, shown.drop("shown"), LOG_ORDER)
+    hits = selected.where(F.col("line").rlike("(?i)" + "|".join(map(_literally, phrases))))
+    hits = hits.withColumn("is_hit", F.lit(True))
+    places, count = materialize_counted(hits.select(*LOG_ORDER, "is_hit"))
+    if not count:
+        return hits.limit(0)
+
+    block = F.floor(F.col("pos") / BLOCK_POSITIONS).alias("block")
+    positions = selected.select(*LOG_ORDER, block)
+    positions = lookup(positions, places.select("source_file").distinct(), ["source_file"], "left_semi")
+    marked = positions.withColumn("is_hit", F.lit(False)).unionByName(places.withColumn("block", block))
+    blocks = marked.groupBy("source_file", "block").agg(F.max("is_hit").alias("is_hit"))
+    nearby = lookup(marked, _near_a_hit(blocks, "block", context), ["source_file", "block"], "left_semi")
+    shown = _near_a_hit(nearby.groupBy(*LOG_ORDER).agg(F.max("is_hit").alias("is_hit")), "pos", context)
+    return lookup(selected, shown, LOG_ORDER)
