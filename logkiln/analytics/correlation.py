@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from logkiln.functions.access_format import SERVER_ERROR_TEXT
 from logkiln.functions.app_format import ERROR_LEVEL
-from logkiln.functions.times import MICROS, MINUTE, micros_between, periods_within
+from logkiln.functions.keys import host
+from logkiln.functions.numbers import sum_where
+from logkiln.functions.times import MICROS, MINUTE, micros_between, periods_within, utc_day
 from logkiln.functions.urls import is_server_error
 from logkiln.operators.grouping import lookup
 from logkiln.operators.ordered import with_running
+from logkiln.operators.quantiles import distribution, percentile
 from logkiln.operators.records import LOG_ORDER, TIME_ORDER, having, is_request, may_mention, timed
 from logkiln.scratch import materialize
 
@@ -113,3 +116,42 @@ def request_user_attribution(records: DataFrame, max_age: int = 30 * MINUTE) ->
         .withColumn("seen", F.when(is_recent, F.col("seen")))
         .selectExpr(*LOG_ORDER, "ip", "event_time", "seen.user_id", "seen.session_id", "seen.event_time as matched_at")
     )
+
+
+def host_clock_skew(records: DataFrame, max_gap: int = MINUTE) -> DataFrame:
+    """For each day and application host, how far its clock runs ahead of the other hosts'.
+
+    An event's offset is its time less that of the nearest request from its address for its endpoint, if one is
+    within ``max_gap`` seconds; of two equally near, the earlier counts. A host's skew is its median offset less that
+    of all hosts. Requests are timed to the second, so each event has only a short list of times to choose from.
+    """
+    path = F.coalesce("path", "endpoint").alias("path")
+    times = materialize(timed(records).select("log_type", "source_file", "event_time", "ip", path))
+    period, reach = periods_within("event_time", max_gap)
+    requests = times.where(is_request()).withColumn("period", F.explode(reach))
+    nearby = requests.groupBy("ip", "path", "period").agg(F.collect_set("event_time").alias("requested"))
+
+    def with_distance(requested_at: Column) -> Column:
+        offset = micros_between(requested_at, "event_time")
+        return F.struct(F.abs(offset).alias("distance"), requested_at.alias("at"), offset.alias("offset"))
+
+    events = lookup(times.where(~is_request()).withColumn("period", period), nearby, ["ip", "path", "period"], "left")
+    offsets = events.withColumn("nearest", F.array_min(F.transform("requested", with_distance))).select(
+        utc_day("event_time").alias("day"),
+        F.when(F.col("nearest.distance") <= max_gap * MICROS, F.col("nearest.offset")).alias("offset"),
+        # Every event also counts under a null host, which stands for all of them.
+        F.explode(F.array(host(), F.lit(None))).alias("host"),
+    )
+    matched = F.col("is_matched")
+    medians = materialize(
+        distribution(offsets.withColumn("is_matched", F.isnotnull("offset")), ["day", "host", "is_matched"], "offset")
+        .groupBy("day", "host")
+        .agg(
+            F.sum("frequency").alias("events"),
+            sum_where(matched, "frequency").alias("matched"),
+            percentile("offset", 50).alias("median_offset_micros"),
+        )
+    )
+    overall = medians.where("host is null").selectExpr("day", "median_offset_micros as overall")
+    hosts = medians.where("host is not null").join(overall, "day")
+    return hosts.withColumn("skew_micros", F.expr("median_offset_micros - overall")).drop("overall")

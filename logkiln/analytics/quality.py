@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logkiln.functions import access_format, app_format, keys
 from logkiln.functions.columns import once
 from logkiln.functions.json_values import json_type, skeleton
-from logkiln.functions.times import HOUR, seconds_between, utc_day
+from logkiln.functions.times import DAY, HOUR, seconds_between, utc_day
 from logkiln.operators import records
 from logkiln.operators.grouping import lookup
 from logkiln.operators.ordered import with_running
@@ -17,13 +17,6 @@ from logkiln.scratch import materialize
 
 QUARANTINE_COLUMNS = ["source_file", "pos", "log_type", "reason", "line"]
 
-# Nginx's combined format with everything that the access format insists on made optional. The groups are the
-# client, time, method, URL, status, size and response time.
-LENIENT_ACCESS_PATTERN = (
-    r'^[ \t]*([^ \t]+) [^ ]+ [^ ]+ \[([^\]]+)\] "([A-Za-z]+) ([^ "]+)[^"]*" ([0-9]+) ([0-9]+|-)'
-    r'(?: "[^"]*" "[^"]*" rt=([0-9.]+))?'
-)
-
 
 def fatal_lines(lines: DataFrame) -> DataFrame:
     """Every line that makes its file fail, with the reason."""
@@ -47,19 +40,9 @@ def recovered_requests(lines: DataFrame) -> DataFrame:
     These are lines from IPv6 or named clients, from signed-in users, or without a size or a response time.
     """
     dropped = records.classify(lines, keys.ACCESS).where(F.col("verdict") == records.DROPPED)
-    client, time_text, method, url, status, size, response_time = (
-        F.regexp_extract("line", LENIENT_ACCESS_PATTERN, group) for group in range(1, 8)
-    )
-    return dropped.withColumn("line", once("line")).where(F.col("line").rlike(LENIENT_ACCESS_PATTERN)).select(
-        *records.LOG_ORDER,
-        client.alias("client"),
-        access_format.event_time(time_text).alias("event_time"),
-        method.alias("method"),
-        url.alias("url"),
-        status.alias("status"),
-        size.try_cast("bigint").alias("size"),
-        response_time.try_cast("double").alias("response_time"),
-    )
+    found = dropped.withColumn("line", once("line")).where(access_format.is_lenient_request())
+    fields = ["ip as client", "event_time", "method", "url", "status", "size", "response_time"]
+    return found.withColumns(access_format.lenient_fields()).selectExpr(*records.LOG_ORDER, *fields)
 
 
 def misrouted_files(lines: DataFrame) -> DataFrame:
@@ -165,19 +148,31 @@ def delivery_lag_daily(files: DataFrame, lines: DataFrame, late_after: int = HOU
     )
 
 
-def host_log_gaps(lines: DataFrame, max_silence: int = 6 * HOUR) -> DataFrame:
-    """Spans of more than ``max_silence`` seconds between two records of a host: it was down, or logs were lost."""
+def host_log_gaps(
+    files: DataFrame, lines: DataFrame, max_silence: int = 6 * HOUR, max_age: int = 365 * DAY, max_lead: int = DAY
+) -> DataFrame:
+    """Spans of more than ``max_silence`` seconds in which a host logged nothing: it was down, or logs were lost.
+
+    A host that never returns has a gap that ``is_ongoing``, up to the last record of any host. A record more than
+    ``max_age`` seconds before its file's upload, or ``max_lead`` after it, has a wrong clock and says nothing about
+    when its host was up. An unlisted file is taken to be as recent as the latest listed one.
+    """
     by = ["host", "log_type"]
-    stretches = (
-        records.timed(records.counted(lines))
+    uploaded_at = F.coalesce("modified_at", files.agg(F.max("modified_at")).scalar(), "event_time")
+    times = records.timed(records.counted(lines)).select("source_file", "log_type", "event_time")
+    stretches = materialize(
+        lookup(times, files.select("source_file", "modified_at"), ["source_file"], "left")
+        .where(seconds_between("event_time", uploaded_at).between(-max_lead, max_age))
         .groupBy("source_file", "log_type", stretch_of("event_time", max_silence).alias("stretch"))
         .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
         .groupBy(keys.host().alias("host"), "log_type", "stretch")
-        .agg(F.min("first").alias("silent_until"), F.max("last").alias("last"))
+        .agg(F.min("first").alias("first"), F.max("last").alias("silent_from"))
     )
-    silent_from = F.lag("last").over(Window.partitionBy(*by).orderBy("stretch")).alias("silent_from")
+    silent_until = F.coalesce("returned_at", stretches.agg(F.max("silent_from")).scalar())
     return (
-        stretches.select(*by, silent_from, "silent_until")
+        stretches.withColumn("returned_at", F.lead("first").over(Window.partitionBy(*by).orderBy("stretch")))
+        .withColumn("silent_until", silent_until)
         .withColumn("seconds", seconds_between("silent_from", "silent_until"))
         .where(F.col("seconds") > max_silence)
+        .selectExpr(*by, "silent_from", "silent_until", "seconds", "returned_at is null as is_ongoing")
     )

@@ -10,11 +10,13 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 from typing import Any
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from logkiln.plans import summarise
 from logkiln.plans.lifecycle import import_folder
+from logkiln.plans.watch import FolderWatch
 from logkiln.queries import catalog
 from logkiln.session import get_session
 from logkiln.sources.folder import LogFolder
@@ -38,6 +40,8 @@ STREAM_JOBS = {
     )
 }
 
+_PATH_PROBLEMS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
+
 
 def _option(text: str) -> tuple[str, Any]:
     """``name=value``, where the value is JSON, an ISO time or else plain text."""
@@ -68,9 +72,12 @@ def _summarise(args: argparse.Namespace) -> None:
 
 
 def _watch(args: argparse.Namespace) -> None:
-    """Summarise each log file as it appears in a folder."""
-    folder = LogFolder(get_session(), args.folder)
-    NewFiles(folder.spark, args.destination).start(folder.arrivals(), args.every).awaitTermination()
+    """Summarise each log file that is created or written again in a folder."""
+    watch = FolderWatch(LogFolder(get_session(), args.folder), args.destination)
+    if args.every:
+        watch.run(pd.Timedelta(args.every))
+    else:
+        watch.look(datetime.now(timezone.utc))
 
 
 def _import(args: argparse.Namespace) -> None:
@@ -145,8 +152,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except summarise.FatalLogError as error:
         print(error, file=sys.stderr)
         return 1
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+    except (AnalysisException, FileNotFoundError) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() not in _PATH_PROBLEMS:
             raise
         print(error, file=sys.stderr)
         return 2

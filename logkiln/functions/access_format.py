@@ -27,6 +27,13 @@ TIME_PATTERN = (
     r"^\d\d/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/(?!0000)\d{4}:\d\d:\d\d:\d\d [+-]\d{4}\z"
 )
 
+# Nginx's combined format with everything that this format insists on made optional. The groups are the
+# client, time, method, URL, status, size and response time.
+LENIENT_PATTERN = (
+    r'^[ \t]*([^ \t]+) [^ ]+ [^ ]+ \[([^\]]+)\] "([A-Za-z]+) ([^ "]+)[^"]*" ([0-9]+) ([0-9]+|-)'
+    r'(?: "[^"]*" "[^"]*" rt=([0-9.]+))?'
+)
+
 # The end of the request and the start of the status, in the line of every server error.
 SERVER_ERROR_TEXT = '" 5'
 
@@ -68,12 +75,26 @@ def event_time(time_text: Column) -> Column:
 def fields() -> dict[str, Column]:
     """The columns of a request. Only the time, the size and the response time are interpreted."""
     text = {name: _group(name) for name in GROUPS}
-    typed = text | {
+    return _typed(text) | derived_fields(text)
+
+
+def is_lenient_request() -> Column:
+    """Whether the ``line`` is a request by ``LENIENT_PATTERN``. This needs no ``parse``."""
+    return F.col("line").rlike(LENIENT_PATTERN)
+
+
+def lenient_fields() -> dict[str, Column]:
+    """The columns of such a request; its ``ip`` may be any client's name."""
+    names = ("ip", "time_text", "method", "url", "status", "size", "response_time")
+    return _typed({name: F.regexp_extract("line", LENIENT_PATTERN, group) for group, name in enumerate(names, start=1)})
+
+
+def _typed(text: dict[str, Column]) -> dict[str, Column]:
+    return text | {
         "event_time": event_time(text["time_text"]),
         "size": text["size"].try_cast("bigint"),
         "response_time": text["response_time"].try_cast("double"),
     }
-    return typed | derived_fields(text)
 
 
 def derived_fields(request: Mapping[str, Column]) -> dict[str, Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logkiln.functions.columns import ColumnOrName, reused
 from logkiln.functions.times import iso_text
 
-ACCESS, APP, UNKNOWN = "access", "app", "unknown"
+ACCESS, APP, UNKNOWN = LOG_TYPES = ["access", "app", "unknown"]
 
 LOG_PREFIX, LOG_SUFFIX = "logs/", ".log"
 

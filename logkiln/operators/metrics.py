@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.functions.keys import ACCESS, APP
+from logkiln.functions.app_format import DEFAULTED
+from logkiln.functions.keys import ACCESS, APP, is_routed
 from logkiln.functions.numbers import exact_sum, rounded_mean
 from logkiln.operators.grouping import top_k
 from logkiln.operators.ordered import with_row_number
@@ -20,6 +21,11 @@ from logkiln.operators.summaries import MEAN_PLACES, TOP_URLS
 PER_FILE = ("source_file",)
 
 
+def with_empty_files(figures: DataFrame, files: DataFrame, log_type: str) -> DataFrame:
+    """Figures by file, with zeros for each listed log of this type that has no record, as its summary has."""
+    return figures.join(files.where(is_routed(log_type)).select("source_file"), "source_file", "full").fillna(0)
+
+
 def totals(records: DataFrame, by: Sequence[str] = PER_FILE) -> DataFrame:
     """``total`` records and the ``errors`` among them."""
     return records.groupBy(*by).agg(F.count("*").alias("total"), F.count_if("is_error").alias("errors"))
@@ -70,6 +76,5 @@ def numbered_errors(events: DataFrame) -> DataFrame:
 
 def applied_defaults(events: DataFrame) -> DataFrame:
     """Each event's level, action and duration, and for each whether it is a default for an absent member."""
-    fields = ["level", "action", "duration_ms"]
-    flags = [(~F.array_contains("names", field)).alias(f"{field}_defaulted") for field in fields]
-    return events.withColumn("names", F.json_object_keys("line")).select("source_file", "pos", *fields, *flags)
+    flags = [F.col("absent")[field].alias(f"{field}_defaulted") for field in DEFAULTED]
+    return events.select("source_file", "pos", *DEFAULTED, *flags)

@@ -19,6 +19,7 @@ from logkiln.functions import keys
 from logkiln.functions.columns import reused
 from logkiln.functions.times import instant
 from logkiln.operators.grouping import lookup
+from logkiln.operators.records import no_text_reason
 from logkiln.operators.summaries import COLLECTION_TYPES, FIGURES, figures, summaries
 from logkiln.scratch import materialize
 from logkiln.sources.folder import LogFolder, lines_of_files
@@ -26,6 +27,8 @@ from logkiln.sources.uploads import content_problem, spread_upload_lines
 
 IGNORED, SKIPPED, FAILED, ABANDONED, PROCESSED = "ignored", "skipped", "failed", "abandoned", "processed"
 
+FILE_VERSION = ["source_file", "size_bytes", "modified_at"]
+
 Measure = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
@@ -71,15 +74,24 @@ def upload_outcomes(uploads: DataFrame, measure: Measure = summaries) -> DataFra
     return _settle(joined.drop("problem"), _outcome())
 
 
+def arrival_outcomes(folder: LogFolder, files: DataFrame) -> DataFrame:
+    """``file_outcomes`` for log files in a folder's listing, judged as ``upload_outcomes`` would judge their bytes."""
+    measured = summaries(folder.lines(files.where(keys.is_routed()), trim=True))
+    unparsed = folder.lines(files.where(~keys.is_routed())).where("line is null").groupBy("source_file")
+    broken = unparsed.agg(no_text_reason(F.min("pos")).alias("reason"), F.min("pos").alias("fatal_pos"))
+    judged = measured.unionByName(broken, allowMissingColumns=True)
+    return _settle(files.join(judged, "source_file", "left"), _outcome())
+
+
 def notification_outcomes(manifest: DataFrame, files: DataFrame, lines: DataFrame | LogFolder) -> DataFrame:
     """One row per notified record. A message stops at its first failure, and its later records are abandoned.
 
     Only notified files are parsed, and each of them once, however many records name it.
     """
     manifest = materialize(manifest)
-    notified = materialize(files.select("source_file").intersect(manifest.select("source_file")))
+    notified = materialize(files.join(manifest, "source_file", "left_semi"))
     measured = summaries(lines_of_files(lines, notified))
-    found = notified.withColumn("found", F.lit(True)).join(measured, "source_file", "left")
+    found = notified.selectExpr("source_file", "true as found").join(measured, "source_file", "left")
 
     selected = keys.is_selected()
     own_reason = (
@@ -120,7 +132,6 @@ def run_report(files: DataFrame, lines: DataFrame, clock: datetime) -> DataFrame
 
 def due_files(files: DataFrame, seen: DataFrame) -> DataFrame:
     """The log files whose current size and time are not in ``seen``, with ``change``: new or changed."""
-    version = ["source_file", "size_bytes", "modified_at"]
-    unseen = files.where(keys.is_selected()).join(seen.select(*version).distinct(), version, "left_anti")
+    unseen = files.where(keys.is_selected()).join(seen.select(*FILE_VERSION).distinct(), FILE_VERSION, "left_anti")
     known = seen.select("source_file").distinct().withColumn("change", F.lit("changed"))
     return unseen.join(known, "source_file", "left").fillna({"change": "new"})

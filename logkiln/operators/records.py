@@ -5,7 +5,8 @@ its other columns are passed on. A line of a selected access or application file
 
 * ``counted``: it is a request or an event;
 * ``dropped``: it is not in the file's format, and summaries pass over it;
-* ``fatal``: it holds a value that cannot be summarised, or is null because it was not text. Its file fails.
+* ``fatal``: it holds a value that cannot be summarised, or is null. Its file fails. A null line stands for
+  bytes that were not text, or at a negative position for bytes that could not be read.
 
 Records of both kinds have ``event_time`` (null if unreadable), ``ip``, ``route``, ``exact_latency`` (the
 response time or duration as a decimal) and ``is_error`` (a 4xx or 5xx request, or an error record: an ERROR
@@ -25,8 +26,8 @@ from logkiln.functions.columns import once, reused
 
 COUNTED, DROPPED, FATAL = "counted", "dropped", "fatal"
 
-INVALID_UTF8 = "invalid_utf8"
-FATAL_REASONS = (INVALID_UTF8, *access_format.FATAL_REASONS, *app_format.FATAL_REASONS)
+UNREADABLE, INVALID_UTF8 = "unreadable", "invalid_utf8"
+FATAL_REASONS = (UNREADABLE, INVALID_UTF8, *access_format.FATAL_REASONS, *app_format.FATAL_REASONS)
 
 LOG_ORDER = ["source_file", "pos"]
 TIME_ORDER = ["event_time", *LOG_ORDER]
@@ -72,10 +73,15 @@ def from_table(stored: DataFrame, log_type: str) -> DataFrame:
     return stored.withColumns(_FORMATS[log_type].derived_fields({name: F.col(name) for name in stored.columns}))
 
 
+def no_text_reason(pos: Column) -> Column:
+    """Why the line at this position is null."""
+    return F.when(pos < 0, UNREADABLE).otherwise(INVALID_UTF8)
+
+
 @reused
 def _problem() -> Column:
     in_format = F.when(is_request(), access_format.problem()).otherwise(app_format.problem())
-    return F.when(F.isnull("line"), INVALID_UTF8).otherwise(in_format)
+    return F.when(F.isnull("line"), no_text_reason(F.col("pos"))).otherwise(in_format)
 
 
 @reused

@@ -72,7 +72,11 @@ def _mean() -> Column:
 
 
 def _finish(sums: DataFrame) -> DataFrame:
-    return sums.withColumn("mean", _mean()).drop("exact_latency", "latency", "log_type")
+    # A file must be text before its lines mean anything, so a null line outranks every other fatal one.
+    no_text = F.col("no_text_pos")
+    reason = F.when(no_text.isNotNull(), records.no_text_reason(no_text)).otherwise(F.col("reason"))
+    finished = sums.withColumns({"mean": _mean(), "reason": reason, "fatal_pos": F.coalesce(no_text, "fatal_pos")})
+    return finished.drop("exact_latency", "latency", "log_type", "no_text_pos")
 
 
 @reused
@@ -89,6 +93,7 @@ def _figure_aggregates() -> list[Column]:
         F.count(fatal_pos).alias("fatal_lines"),
         F.min(fatal_pos).alias("fatal_pos"),
         F.try_element_at(reasons, first_reason.cast("int")).alias("reason"),
+        F.min(F.when(F.isnull("line"), F.col("pos"))).alias("no_text_pos"),
         *_latency_sums(),
     ]
 
@@ -97,14 +102,14 @@ def figures(lines: DataFrame, by: Sequence[str] = ("source_file",)) -> DataFrame
     """The numbers of each file that has lines, in a single aggregation.
 
     ``total``, ``errors`` and ``mean`` cover its counted lines; ``dropped_lines`` and ``fatal_lines`` count the
-    others; ``fatal_pos`` and ``reason`` describe the first fatal one, if any.
+    others; ``fatal_pos`` and ``reason`` describe the first one that is no text, or else the first fatal one.
     """
     classified = records.classify(lines).withColumn("latency", _latency())
     return _finish(classified.groupBy(*by, "log_type").agg(*_figure_aggregates()))
 
 
 @reused
-def _tallies() -> Column:
+def _tallies(list_errors: bool) -> Column:
     """What a line adds to its file's summary: an entry for each collection that it is counted in.
 
     Every record has exactly one entry in ``counts``, so that one also carries its share of the figures.
@@ -122,7 +127,7 @@ def _tallies() -> Column:
     return (
         F.when(F.col("verdict") == records.FATAL, F.array(entry("fatal", "reason")))
         .when(records.is_request(), F.array(*of_request))
-        .when(F.col("is_error"), F.array(*of_event, of_error))
+        .when(F.col("is_error") & F.lit(list_errors), F.array(*of_event, of_error))
         .otherwise(F.array(*of_event))
     )
 
@@ -142,6 +147,7 @@ def _summary_aggregates() -> list[Column]:
         F.sum("errors").alias("errors"),
         F.min(fatal_pos).alias("fatal_pos"),
         F.min_by("name", fatal_pos).alias("reason"),
+        F.min(F.when(F.col("name").isin(records.UNREADABLE, records.INVALID_UTF8), fatal_pos)).alias("no_text_pos"),
         counts("counts", "first_pos"),
         counts("top_urls", "rank"),
         counts("actions", "first_pos"),
@@ -151,7 +157,11 @@ def _summary_aggregates() -> list[Column]:
 
 
 def summaries(
-    lines: DataFrame, by: Sequence[str] = ("source_file",), top_urls: int = TOP_URLS, only: str | None = None
+    lines: DataFrame,
+    by: Sequence[str] = ("source_file",),
+    top_urls: int = TOP_URLS,
+    only: str | None = None,
+    list_errors: bool = True,
 ) -> DataFrame:
     """The full summary of each file that has a counted or fatal line, in one scan. ``only`` names one log type.
 
@@ -159,12 +169,12 @@ def summaries(
 
     * ``counts`` (by status or by level) and ``actions``: maps in order of first appearance;
     * ``top_urls``: a map, most requested first, ties going to the URL seen first;
-    * ``error_records``: all of them, in line order. This is the one value that grows with its file;
-      ``metrics.numbered_errors`` gives the same as one row per record.
+    * ``error_records``: all of them, in line order, or none without ``list_errors``. This is the one value that
+      grows with its file; ``metrics.numbered_errors`` gives the same as one row per record.
     """
     classified = records.classify(lines, only).where(F.col("verdict") != records.DROPPED)
     tallies = (
-        classified.select(*by, "log_type", "pos", F.inline(_tallies()))
+        classified.select(*by, "log_type", "pos", F.inline(_tallies(list_errors)))
         .groupBy(*by, "log_type", "facet", "name", "record")
         .agg(
             F.count("*").alias("hits"),
@@ -173,11 +183,38 @@ def summaries(
             *_latency_sums(),
         )
     )
-    # Only URLs compete for a place. Every other entry is ranked in a group of its own, and so stays.
-    contest = F.when(F.col("facet") != "top_urls", F.col("first_pos"))
-    order = [F.desc("hits"), "first_pos"]
-    kept = top_k(tallies.withColumn("contest", contest), [*by, "facet", "contest"], order, top_urls)
-    return _finish(kept.groupBy(*by, "log_type").agg(*_summary_aggregates()))
+    if only == APP:
+        tallies = tallies.withColumn("rank", F.lit(1))
+    else:
+        # Only URLs compete for a place. Every other entry is ranked in a group of its own, and so stays.
+        contest = F.when(F.col("facet") != "top_urls", F.col("first_pos"))
+        order = [F.desc("hits"), "first_pos"]
+        tallies = top_k(tallies.withColumn("contest", contest), [*by, "facet", "contest"], order, top_urls)
+    return _finish(tallies.groupBy(*by, "log_type").agg(*_summary_aggregates()))
+
+
+def _error_list() -> Column:
+    """Aggregate: one file's ``error_records`` in line order."""
+    record = F.when(F.col("is_error"), F.struct("pos", error_record().alias("error")))
+    return F.sort_array(F.collect_list(record))["error"].alias("error_records")
+
+
+def error_lists(lines: DataFrame) -> DataFrame:
+    """The ``error_records`` of each application log that has some and no fatal line, in one scan and one shuffle."""
+    is_fatal = F.col("verdict") == records.FATAL
+    relevant = records.classify(lines, APP).where(is_fatal | F.col("is_error"))
+    lists = relevant.groupBy("source_file").agg(_error_list(), F.bool_or(is_fatal).alias("has_failed"))
+    return lists.where("not has_failed").drop("has_failed")
+
+
+def app_summaries(lines: DataFrame, by: Sequence[str] = ("source_file",)) -> DataFrame:
+    """``summaries`` of application logs whose lines are stored, and so cheap to scan again.
+
+    A second scan parses only the lines that mention an error, and sends those straight to their file.
+    """
+    counts = summaries(lines, by, only=APP, list_errors=False).drop("error_records")
+    errors = records.error_records(records.events(lines)).groupBy(*by).agg(_error_list())
+    return counts.join(errors, list(by), "left").withColumn("error_records", F.coalesce("error_records", F.array()))
 
 
 def published_fields(log_type: str) -> list[Column]:

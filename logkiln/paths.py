@@ -1,4 +1,9 @@
-"""The few file operations that jobs need beside Spark's readers and writers, on any Hadoop file system."""
+"""The few file operations that jobs need beside Spark's readers and writers, on any Hadoop file system.
+
+Output is *published* without renaming anything, since object stores cannot rename in one step. It is written to a
+folder ``<name>-<random>``, and then an empty marker file ``_<name>-<random>.done`` is put beside that. A folder
+without its marker is incomplete, and readers pass over it.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +12,6 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -41,16 +45,19 @@ class Location:
     def uri(self) -> str:
         return self._fs.makeQualified(self._hadoop_path).toUri().toString()
 
-    def modified_at(self) -> datetime:
-        millis = self._fs.getFileStatus(self._hadoop_path).getModificationTime()
-        return datetime.fromtimestamp(millis / 1000, timezone.utc)
+    def size_bytes(self) -> int:
+        """The size of the file, or of all files below the folder."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
 
     def names(self, prefix: str = "") -> list[str]:
         """Sorted names of this folder's entries that start with ``prefix``; none if it does not exist."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
-        return sorted(name for name in names if name.startswith(prefix))
+        wanted = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{literal_path(prefix)}*")
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path, wanted))
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._hadoop_path)
 
     def read_text(self) -> str:
         stream = self._fs.open(self._hadoop_path)
@@ -70,43 +77,48 @@ class Location:
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode())
 
+    def published(self, prefix: str = "") -> list[str]:
+        """Sorted names of the complete folders in this one that start with ``prefix``."""
+        return [marker[1:].removesuffix(".done") for marker in self.names(f"_{prefix}") if marker.endswith(".done")]
+
     @contextmanager
     def publishing(self, name: str) -> Iterator[OwnFolder]:
-        """Fill a hidden folder inside this one, then give it its ``name`` in one rename.
+        """Fill a new folder inside this one, and then publish it under ``name``.
 
-        Readers see all of the new folder or none of it. Nothing is ever replaced: if the name is taken,
-        ``FileExistsError`` is raised.
+        Nothing is ever replaced: if the name is taken, ``FileExistsError`` is raised.
         """
-        staging = OwnFolder(self, ".staging")
+        folder = OwnFolder(self, name)
         try:
-            yield staging
-            staging.rename_to(self / name)
+            yield folder
+            if self.published(f"{name}-"):
+                raise FileExistsError(f"{self.path}/{name}")
         except Exception:
-            staging.remove()
+            folder.remove()
             raise
-        _log.info("published %s", staging.path)
+        # If this fails, the marker may have been written all the same, so the folder stays.
+        folder.mark_complete()
+        _log.info("published %s", folder.path)
 
 
 class OwnFolder(Location):
     """A new folder, made by this process under a random name. Only these are ever removed."""
 
     def __init__(self, parent: Location, prefix: str):
-        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
-
-    def rename_to(self, target: Location) -> None:
-        if target.exists():
-            raise FileExistsError(target.path)
-        if not self._fs.rename(self._hadoop_path, target._hadoop_path):
-            raise OSError(f"could not publish {target.path}")
-        # Hadoop moves a folder into the target if another writer has just created it.
-        if (target / self._hadoop_path.getName()).exists():
-            raise FileExistsError(target.path)
-        self.path, self._hadoop_path = target.path, target._hadoop_path
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+        self._parent = parent
+        self._marker: Location | None = None
+
+    def mark_complete(self) -> None:
+        self._marker = self._parent / f"_{self.name}.done"
+        self._marker.write_bytes(b"")
 
     def remove(self, part: str = "") -> None:
-        """Remove the folder, or one of the folders that were written into it."""
+        """Remove the folder with its marker, or one of the folders that were written into it."""
+        if self._marker and not part:
+            self._fs.delete(self._marker._hadoop_path, False)
         self._fs.delete((self / part)._hadoop_path, True)
 
     def remove_at_exit(self) -> None:
-        self._fs.mkdirs(self._hadoop_path)
+        self.make_folder()
         self._fs.deleteOnExit(self._hadoop_path)

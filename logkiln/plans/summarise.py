@@ -34,6 +34,11 @@ class Run:
     documents: SummaryDocuments
     report: Table
 
+    def summaries(self) -> DataFrame:
+        """The latest document of all that the report calls processed. A file that has since failed has none here."""
+        processed = self.report.read().where(outcomes.is_processed())
+        return self.documents.latest().join(processed, ["source_file", *self.documents.identity], "left_semi")
+
 
 def _stamped(results: DataFrame, clock: datetime) -> DataFrame:
     return with_metadata(results.where(outcomes.is_processed()), instant(clock))
@@ -65,7 +70,8 @@ def process_logs(
 ) -> Run:
     """``process_files`` for a folder of text files, whose log files are those matching ``logs/**.log``."""
     source = folder if isinstance(folder, LogFolder) else LogFolder(spark, folder)
-    return process_files(source.keys(), source.lines(), destination, clock, strict)
+    files = source.listing()
+    return process_files(files, lines_of_files(source, files), destination, clock, strict)
 
 
 def process_notifications(

@@ -6,8 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logkiln.analytics import clients, correlation, latency, navigation, sessions, users
-from logkiln.queries.inputs import PURCHASE_FUNNEL, SITE, read_events, read_records, read_requests
+from logkiln.analytics import attribution, clients, correlation, latency, navigation, sessions, users
+from logkiln.queries.inputs import (
+    ORDER_PATH,
+    PURCHASE_FUNNEL,
+    SITE,
+    SITE_NAME,
+    read_events,
+    read_records,
+    read_requests,
+)
 
 
 def client_visits(spark: SparkSession, store: str, **options) -> DataFrame:
@@ -25,6 +33,13 @@ def abusive_clients(spark: SparkSession, store: str, **options) -> DataFrame:
     return clients.abusive_clients(read_requests(spark, store), **options)
 
 
+def order_source_attribution(
+    spark: SparkSession, store: str, site: str = SITE_NAME, order_path: str = ORDER_PATH, **options
+) -> DataFrame:
+    """Each day's orders, credited to the outside sites that brought the buyers."""
+    return attribution.order_source_attribution(read_requests(spark, store), site, order_path, **options)
+
+
 def page_transitions(spark: SparkSession, store: str, **options) -> DataFrame:
     """How visitors move from route to route, where they enter and where they leave."""
     return navigation.page_transitions(read_requests(spark, store), **options)

@@ -11,8 +11,16 @@ from logkiln.analytics import inventory
 from logkiln.functions import keys
 from logkiln.functions.json_values import compact_json
 from logkiln.functions.times import instant
-from logkiln.operators.outcomes import file_outcomes, is_processed, upload_outcomes
-from logkiln.operators.summaries import COLLECTION_TYPES, FIGURES, figures, published_fields, summaries
+from logkiln.operators.outcomes import Measure, file_outcomes, is_processed, upload_outcomes
+from logkiln.operators.summaries import (
+    COLLECTION_TYPES,
+    FIGURES,
+    app_summaries,
+    error_lists,
+    figures,
+    published_fields,
+    summaries,
+)
 from logkiln.plans.tables import report_unreadable_uploads
 from logkiln.queries.inputs import RUN_CLOCK, or_scratch, read_manifest
 from logkiln.sinks.documents import METADATA, with_metadata
@@ -58,26 +66,27 @@ def log_line_scan(spark: SparkSession, store: str, destination: str | None = Non
     return upload_lines(uploads).selectExpr("upload_id", "pos as line_no", "source_file", "line")
 
 
-def _flat_summaries(spark: SparkSession, store: str, log_type: str) -> DataFrame:
+def _flat_summaries(spark: SparkSession, store: str, log_type: str, measure: Measure) -> DataFrame:
     files = read_files(spark, store).where(keys.is_routed(log_type))
-    outcomes = file_outcomes(files, read_lines(spark, store), partial(summaries, only=log_type))
+    outcomes = file_outcomes(files, read_lines(spark, store), measure)
     flat = outcomes.where(is_processed()).withColumns({name: compact_json(name) for name in COLLECTION_TYPES})
     return flat.select("source_file", *published_fields(log_type))
 
 
 def access_summary(spark: SparkSession, store: str) -> DataFrame:
     """Each access log's requests, statuses, errors, mean response time and five busiest URLs."""
-    return _flat_summaries(spark, store, keys.ACCESS)
+    return _flat_summaries(spark, store, keys.ACCESS, partial(summaries, only=keys.ACCESS))
 
 
 def app_summary(spark: SparkSession, store: str) -> DataFrame:
     """Each application log's events, levels, actions, list of errors and mean duration."""
-    return _flat_summaries(spark, store, keys.APP)
+    return _flat_summaries(spark, store, keys.APP, app_summaries)
 
 
 def app_error_list(spark: SparkSession, store: str) -> DataFrame:
     """The errors of each summarised application log that has any, as a JSON array in line order."""
-    return app_summary(spark, store).select("source_file", "errors").where("errors != '[]'")
+    listed = error_lists(read_lines(spark, store)).join(read_files(spark, store), "source_file")
+    return listed.select("source_file", compact_json("error_records").alias("errors"))
 
 
 def _stamped_figures(spark: SparkSession, store: str, clock: datetime) -> DataFrame:

@@ -14,9 +14,11 @@ from logkiln.sources.store import read_lines, read_notifications
 # Fixed clocks keep results reproducible. The command line passes the current time to jobs that it runs.
 RUN_CLOCK = datetime(2025, 4, 10, 3, 4, 5, 678901, tzinfo=timezone.utc)
 EXPIRY_CLOCK = datetime(2025, 4, 10, tzinfo=timezone.utc)
+LIFECYCLE_CLOCKS = [datetime(2025, *day, tzinfo=timezone.utc) for day in ((4, 1), (4, 8), (4, 15), (5, 8))]
 TRAINING_CUTOFF = datetime(2025, 3, 31, tzinfo=timezone.utc)
 
-SITE = "https://shop.example"
+SITE_NAME, ORDER_PATH = "shop.example", "/pay/done"
+SITE = f"https://{SITE_NAME}"
 PURCHASE_FUNNEL = ("view_item", "add_to_basket", "start_payment", "confirm_order")
 SEARCH_PHRASES = ("gatewaytimeout", "/pay/done")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from logkiln.analytics import inventory
 from logkiln.operators.records import EVENT_COLUMNS, REQUEST_COLUMNS
 from logkiln.operators.summaries import FIGURES
 from logkiln.plans import lifecycle, summarise, tables
-from logkiln.queries.inputs import EXPIRY_CLOCK, RUN_CLOCK, or_scratch
+from logkiln.plans.versions import VersionedStore
+from logkiln.queries.inputs import EXPIRY_CLOCK, LIFECYCLE_CLOCKS, RUN_CLOCK, or_scratch
 from logkiln.sources.store import read_files, read_lines, read_notifications, read_seen_files, read_uploads
 
 
@@ -28,7 +30,7 @@ def app_log_parse(spark: SparkSession, store: str, destination: str | None = Non
 
 def _stored_summaries(spark: SparkSession, store: str, destination: str | None, clock: datetime) -> DataFrame:
     files, lines = read_files(spark, store), read_lines(spark, store)
-    return summarise.process_files(files, lines, or_scratch(spark, destination), clock).documents.latest()
+    return summarise.process_files(files, lines, or_scratch(spark, destination), clock).summaries()
 
 
 def summary_json_sink(
@@ -92,10 +94,18 @@ def raw_log_retention(
 ) -> DataFrame:
     """Expire files thirty days after upload from the job's own copy of the raw lines."""
     raw, files = lifecycle.RawLogs(spark, or_scratch(spark, destination)), read_files(spark, store)
-    raw.start(files, read_lines(spark, store))
-    report = raw.expire(files, clock)
-    raw.table.free_space()
-    return report
+    raw.take_in(files, read_lines(spark, store))
+    return raw.expire(files, clock)
+
+
+def raw_store_lifecycle(
+    spark: SparkSession, store: str, destination: str | None = None, clocks: Sequence[datetime] = LIFECYCLE_CLOCKS
+) -> DataFrame:
+    """Keep every version of every file for thirty days: at each clock, take in what has arrived and expire the old."""
+    kept = VersionedStore(spark, or_scratch(spark, destination))
+    for clock in [clocks] if isinstance(clocks, datetime) else clocks:
+        kept.run(read_files(spark, store), read_lines(spark, store), read_uploads(spark, store), clock)
+    return kept.report.read()
 
 
 def log_archive_compaction(spark: SparkSession, store: str, destination: str | None = None, **options) -> DataFrame:

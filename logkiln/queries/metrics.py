@@ -1,21 +1,28 @@
-"""The parts of a summary, each as a table by file. Unlisted files and files with a fatal line count too."""
+"""The parts of a summary, each as a table by file. Unlisted files and files with a fatal line count too.
+
+Totals and means are 0 for a listed file without records.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logkiln.functions.keys import ACCESS, APP
 from logkiln.operators import metrics
 from logkiln.queries.inputs import read_events, read_requests
+from logkiln.sources.store import read_files
 
 
 def access_total_requests(spark: SparkSession, store: str) -> DataFrame:
     """The number of requests in each file."""
-    return metrics.totals(read_requests(spark, store)).selectExpr("source_file", "total as total_requests")
+    totals = metrics.totals(read_requests(spark, store)).selectExpr("source_file", "total as total_requests")
+    return metrics.with_empty_files(totals, read_files(spark, store), ACCESS)
 
 
 def access_error_count(spark: SparkSession, store: str) -> DataFrame:
     """The number of client and server errors in each file."""
-    return metrics.totals(read_requests(spark, store)).select("source_file", "errors")
+    errors = metrics.totals(read_requests(spark, store)).select("source_file", "errors")
+    return metrics.with_empty_files(errors, read_files(spark, store), ACCESS)
 
 
 def access_status_counts(spark: SparkSession, store: str) -> DataFrame:
@@ -25,7 +32,8 @@ def access_status_counts(spark: SparkSession, store: str) -> DataFrame:
 
 def access_avg_response_time(spark: SparkSession, store: str) -> DataFrame:
     """Each file's mean response time in seconds."""
-    return metrics.mean_response_time(read_requests(spark, store))
+    means = metrics.mean_response_time(read_requests(spark, store))
+    return metrics.with_empty_files(means, read_files(spark, store), ACCESS)
 
 
 def access_url_hits(spark: SparkSession, store: str) -> DataFrame:
@@ -45,7 +53,8 @@ def app_field_defaults(spark: SparkSession, store: str) -> DataFrame:
 
 def app_total_events(spark: SparkSession, store: str) -> DataFrame:
     """The number of events in each file."""
-    return metrics.totals(read_events(spark, store)).selectExpr("source_file", "total as total_events")
+    totals = metrics.totals(read_events(spark, store)).selectExpr("source_file", "total as total_events")
+    return metrics.with_empty_files(totals, read_files(spark, store), APP)
 
 
 def app_level_counts(spark: SparkSession, store: str) -> DataFrame:
@@ -60,7 +69,7 @@ def app_action_counts(spark: SparkSession, store: str) -> DataFrame:
 
 def app_avg_duration(spark: SparkSession, store: str) -> DataFrame:
     """Each file's mean duration in milliseconds."""
-    return metrics.mean_duration(read_events(spark, store))
+    return metrics.with_empty_files(metrics.mean_duration(read_events(spark, store)), read_files(spark, store), APP)
 
 
 def app_error_records(spark: SparkSession, store: str) -> DataFrame:

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logkiln.analytics import quality, search
+from logkiln.analytics import correlation, history, quality, search
 from logkiln.plans import tables
-from logkiln.queries.inputs import SEARCH_PHRASES, or_scratch, read_events
-from logkiln.sources.store import read_files, read_lines
+from logkiln.plans.backfill import backfill_records
+from logkiln.queries.inputs import SEARCH_PHRASES, or_scratch, read_events, read_records
+from logkiln.sources.store import read_files, read_lines, read_uploads
 
 
 def fatal_record_check(spark: SparkSession, store: str, destination: str | None = None) -> DataFrame:
@@ -29,7 +30,22 @@ def recovered_requests(spark: SparkSession, store: str) -> DataFrame:
 
 def host_log_gaps(spark: SparkSession, store: str, **options) -> DataFrame:
     """Long spans in which a host logged nothing."""
-    return quality.host_log_gaps(read_lines(spark, store), **options)
+    return quality.host_log_gaps(read_files(spark, store), read_lines(spark, store), **options)
+
+
+def host_clock_skew(spark: SparkSession, store: str, **options) -> DataFrame:
+    """How far each application host's clock is off, judged by the requests behind its events."""
+    return correlation.host_clock_skew(read_records(spark, store), **options)
+
+
+def lost_record_backfill(spark: SparkSession, store: str, destination: str | None = None) -> DataFrame:
+    """Rebuild one clean table of records, with those that summaries missed and without reshipped ones."""
+    return backfill_records(read_files(spark, store), read_lines(spark, store), or_scratch(spark, destination))
+
+
+def log_version_history(spark: SparkSession, store: str) -> DataFrame:
+    """Every version of every key, and whether it only appended lines or overwrote some."""
+    return history.version_history(read_files(spark, store), read_lines(spark, store), read_uploads(spark, store))
 
 
 def misrouted_files(spark: SparkSession, store: str) -> DataFrame:

@@ -1,3 +1 @@
-SELECT source_file, mean AS avg_response_time
-FROM figures JOIN file_keys USING (source_file)
-WHERE upload_id IS NULL AND log_type = 'access' AND total > 0
+SELECT source_file, mean AS avg_response_time FROM file_figures WHERE log_type = 'access'

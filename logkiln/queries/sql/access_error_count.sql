@@ -1 +1 @@
-SELECT source_file, count(*) FILTER (is_error) AS errors FROM requests GROUP BY ALL
+SELECT source_file, errors FROM file_figures WHERE log_type = 'access'

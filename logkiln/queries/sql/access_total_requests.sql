@@ -1 +1 @@
-SELECT source_file, count(*) AS total_requests FROM requests GROUP BY ALL
+SELECT source_file, total AS total_requests FROM file_figures WHERE log_type = 'access'

@@ -1,3 +1 @@
-SELECT source_file, mean AS avg_duration_ms
-FROM figures JOIN file_keys USING (source_file)
-WHERE upload_id IS NULL AND log_type = 'app' AND total > 0
+SELECT source_file, mean AS avg_duration_ms FROM file_figures WHERE log_type = 'app'

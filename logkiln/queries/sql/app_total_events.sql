@@ -1 +1 @@
-SELECT source_file, count(*) AS total_events FROM events GROUP BY ALL
+SELECT source_file, total AS total_events FROM file_figures WHERE log_type = 'app'

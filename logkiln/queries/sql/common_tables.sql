@@ -11,7 +11,8 @@ WITH file_keys AS (
 ),
 uploads AS (
     SELECT upload_id, source_file, uploaded_at, log_type, file_content IS NULL AS unreadable,
-           regexp_replace(try(decode(file_content)), '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') AS text
+           regexp_replace(try(decode(file_content)),
+                          '^[\t-\r\x1c-\x1f\x{85}\p{Z}]+|[\t-\r\x1c-\x1f\x{85}\p{Z}]+$', '', 'g') AS text
     FROM log_uploads JOIN file_keys USING (source_file)
     WHERE selected
 ),
@@ -132,6 +133,14 @@ figures AS (
            sign(units) * (steps + (2 * (abs(units) % step) + steps % 2 > step)::INT) / scale AS mean
     FROM sums
 ),
+-- The listed log files, and the unlisted ones that have records.
+file_figures AS (
+    SELECT source_file, log_type, coalesce(total, 0) AS total, coalesce(errors, 0) AS errors, coalesce(mean, 0) AS mean
+    FROM log_files
+    FULL JOIN (SELECT * FROM figures WHERE upload_id IS NULL AND total > 0) USING (source_file)
+    JOIN file_keys USING (source_file)
+    WHERE selected
+),
 file_outcomes AS (
     SELECT l.*, log_type, reason, fatal_pos, f.total AS counted_lines, dropped_lines, fatal_lines,
            timezone('UTC', modified_at)::DATE AS upload_day,

@@ -1,4 +1,7 @@
-"""Summaries as JSON documents, one per line, under ``<destination>/processed/<log_type>/<batch>/``."""
+"""Summaries as JSON documents, one per line, in batches under ``<destination>/processed/<log_type>/``.
+
+A batch is a folder that is complete only once its marker exists (see ``paths``), and never changes after that.
+"""
 
 from __future__ import annotations
 
@@ -40,12 +43,13 @@ class SummaryDocuments:
         self.spark = spark
         self._folders = {kind: Location(spark, f"{destination}/processed/{kind}") for kind in SUMMARY_FIELDS}
         self._job = job
-        self._identity = dict(identity or {})
+        self.identity = dict(identity or {})
 
     def write_batch(self, summaries: DataFrame, batch: int) -> None:
         """Write stamped summaries as a numbered batch. What an earlier attempt completed is left as it is."""
         for log_type, folder in self._folders.items():
-            if not (folder / self._batch_name(batch)).exists():
+            is_done = folder.published(f"{self._batch_name(batch)}-")
+            if not is_done and not summaries.where(F.col("log_type") == log_type).isEmpty():
                 self._publish(summaries, log_type, batch)
 
     def write_changes(self, summaries: DataFrame) -> None:
@@ -56,12 +60,12 @@ class SummaryDocuments:
                 self._publish(summaries, log_type, 0)
                 continue
             content = F.sha2(compact_json(F.struct(*published_fields(log_type))), 256)
-            key = ["source_file", *self._identity, "content"]
+            key = ["source_file", *self.identity, "content"]
             stored = self._latest(log_type).withColumn("content", content).select(*key)
             offered = summaries.where(F.col("log_type") == log_type).withColumn("content", content)
             changes, count = materialize_counted(offered.join(stored, key, "left_anti"))
             if count:
-                self._publish(changes, log_type, int(earlier[-1].rpartition("-")[2]) + 1)
+                self._publish(changes, log_type, int(earlier[-1].split("-")[-2]) + 1)
 
     def read(self) -> DataFrame:
         """Every stored ``document``, with the columns of a stamped summary and the ``batch`` that wrote it."""
@@ -76,23 +80,23 @@ class SummaryDocuments:
 
     def _publish(self, summaries: DataFrame, log_type: str, batch: int) -> None:
         of_type = summaries.where(F.col("log_type") == log_type)
-        documents = of_type.select(*published_fields(log_type), *METADATA, *self._identity)
-        with self._folders[log_type].publishing(self._batch_name(batch)) as staging:
-            documents.write.json(staging.path, ignoreNullFields=False)
+        documents = of_type.select(*published_fields(log_type), *METADATA, *self.identity)
+        with self._folders[log_type].publishing(self._batch_name(batch)) as folder:
+            documents.write.json(folder.path, ignoreNullFields=False)
 
     def _batches(self, log_type: str) -> list[str]:
-        return self._folders[log_type].names(f"{self._job}-")
+        return self._folders[log_type].published(f"{self._job}-")
 
     def _latest(self, log_type: str) -> DataFrame:
         documents = self._read(log_type)
         if len(self._batches(log_type)) <= 1:
             return documents
-        return first_of_each(documents, ["source_file", *self._identity], [F.desc("batch")])
+        return first_of_each(documents, ["source_file", *self.identity], [F.desc("batch")])
 
     def _read(self, log_type: str) -> DataFrame:
         folder, fields = self._folders[log_type], SUMMARY_FIELDS[log_type]
         types = {name: _COLUMN_TYPES[column] for name, column in fields.items()}
-        types |= dict.fromkeys(METADATA, "string") | self._identity
+        types |= dict.fromkeys(METADATA, "string") | self.identity
         schema = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
         maps = [name for name, data_type in types.items() if data_type.startswith("map")]
 
@@ -100,13 +104,13 @@ class SummaryDocuments:
         parsed = self.spark.read.text(paths, lineSep="\n").select(
             F.col("value").alias("document"),
             once(from_json_with_counts("value", schema, maps)).alias("members"),
-            F.regexp_extract("_metadata.file_path", r"-(\d+)/[^/]*$", 1).cast("bigint").alias("batch"),
+            F.regexp_extract("_metadata.file_path", r"-(\d+)-\w+/[^/]*$", 1).cast("bigint").alias("batch"),
         )
         columns = {column: f"cast(null as {data_type})" for column, data_type in _COLUMN_TYPES.items()}
         columns |= {column: f"members.{name}" for name, column in fields.items()}
         if log_type == keys.APP:
             columns["errors"] = "bigint(size(members.errors))"
-        columns |= {name: f"members.{name}" for name in [*METADATA, *self._identity]}
+        columns |= {name: f"members.{name}" for name in [*METADATA, *self.identity]}
         flat = parsed.selectExpr(*[f"{value} as {name}" for name, value in columns.items()], "document", "batch")
         clock = F.concat("processed_at", F.lit("Z")).cast("timestamp")
         return flat.withColumn("output_key", keys.output_key("log_type", clock))

@@ -1,15 +1,17 @@
 """A Parquet table that changes in single steps.
 
 Overwriting a Parquet folder in place leaves it broken if the job stops halfway. Here each change is written
-to a folder of its own, ``version=<n>``, with a small manifest of the folders that now make up the table, and
-becomes visible in one rename. A table has one writer at a time.
+to a folder of its own, with a small manifest of the folders that now make up the table, and is then published as
+``version=<n>`` (see ``paths``). A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import cache
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +23,9 @@ from logkiln.scratch import materialize
 
 MANIFEST = "_manifest.json"
 
+# A partition's small folders are merged once there are more of them than this.
+SMALL_FOLDER_BYTES, MAX_SMALL_FOLDERS = 64 * 2**20, 4
+
 Check = Callable[[DataFrame], None]
 
 
@@ -34,10 +39,6 @@ class _Manifest:
     last_batch: int = -1
 
 
-def _version_name(version: int) -> str:
-    return f"version={version:09d}"
-
-
 class Table:
     """The table at ``root``. Its first write fixes its partition columns, and the order of rows within files."""
 
@@ -47,7 +48,9 @@ class Table:
         self.spark = spark
         self.root = Location(spark, root)
         self._known = _Manifest(list(partition_by), list(sort_by))
-        self._own_versions: dict[str, OwnFolder] = {}
+        self._known_name: str | None = None
+        self._own_partitions: dict[OwnFolder, list[str]] = {}
+        self._folder_bytes = cache(lambda folder: (self.root / folder).size_bytes())
 
     def exists(self) -> bool:
         return self._manifest().version > 0
@@ -100,27 +103,50 @@ class Table:
             self._commit(manifest, kept, rows, batch, check)
         return self
 
-    def free_space(self) -> list[str]:
-        """Delete the superseded data that this object wrote, and return the paths of all other superseded data.
+    def tidy(self) -> None:
+        """Keep a table that changes again and again in proportion to its rows; call it before each change.
 
-        Data from earlier runs is left for the owner of the storage to delete, once nobody reads it any more.
+        Space is freed first, so readers of what is merged here have until the next call to finish.
+        """
+        self.free_space()
+        manifest, by_partition, merged = self._manifest(), defaultdict(list), []
+        for folder in manifest.folders:
+            by_partition[folder.partition("/")[2]].append(folder)
+        for folders in by_partition.values():
+            if len(folders) > MAX_SMALL_FOLDERS:
+                small = [folder for folder in folders if self._folder_bytes(folder) < SMALL_FOLDER_BYTES]
+                merged += small if len(small) > MAX_SMALL_FOLDERS else []
+        if merged:
+            rows = self._scan(self.root, merged, manifest.schema)
+            kept = sorted(set(manifest.folders) - set(merged))
+            self._commit(manifest, kept, rows if manifest.partition_by else rows.hint("rebalance"), None)
+
+    def free_space(self) -> None:
+        """Delete the superseded data that this object wrote. What earlier runs wrote stays; see ``held``."""
+        current = set(self._manifest().folders)
+        for version, partitions in list(self._own_partitions.items()):
+            live = self._own_partitions[version] = [part for part in partitions if version.name + part in current]
+            if not live and version.name != self._known_name:
+                version.remove()
+                del self._own_partitions[version]
+            for part in set(partitions) - set(live):
+                version.remove(part)
+
+    def held(self) -> dict[str, int]:
+        """The path and the bytes of each folder that is no longer, or never became, part of the table.
+
+        They are left for the owner of the storage to delete, once nobody reads them any more.
         """
-        current, left = set(self._manifest().folders), []
-        for version in self.root.names("version=")[:-1]:
-            for partition in self._partitions(self.root / version):
-                if version + partition in current:
-                    continue
-                if version in self._own_versions:
-                    self._own_versions[version].remove(partition)
-                else:
-                    left.append(f"{self.root.path}/{version}{partition}")
-        return left
+        current = set(self._manifest().folders)
+        versions = [name for name in self.root.names("version=") if name != self._known_name]
+        folders = [version + part for version in versions for part in self._partitions(self.root / version)]
+        return {f"{self.root.path}/{folder}": self._folder_bytes(folder) for folder in folders if folder not in current}
 
     def _manifest(self) -> _Manifest:
-        """The latest manifest. Versions are listed only if someone else has added one, since streams make many."""
-        known, following = (self.root / _version_name(self._known.version + step) for step in (0, 1))
-        if (following.exists() or not known.exists()) and (versions := self.root.names("version=")):
-            self._known = _Manifest(**json.loads((self.root / f"{versions[-1]}/{MANIFEST}").read_text()))
+        latest = max(self.root.published("version="), default=None)
+        if latest not in (None, self._known_name):
+            self._known = _Manifest(**json.loads((self.root / f"{latest}/{MANIFEST}").read_text()))
+            self._known_name = latest
         return self._known
 
     def _scan(self, base: Location, folders: Sequence[str], schema_json: str) -> DataFrame:
@@ -156,19 +182,18 @@ class Table:
         check: Check | None = None,
     ) -> None:
         version = previous.version + 1
-        name = _version_name(version)
         schema, partitions = previous.schema, []
-        with self.root.publishing(name) as staging:
+        with self.root.publishing(f"version={version:09d}") as written:
             if rows is not None:
-                self._write(rows, staging)
-                schema, partitions = rows.schema.json(), self._partitions(staging)
+                self._write(rows, written)
+                schema, partitions = rows.schema.json(), self._partitions(written)
                 if check:
-                    check(self._scan(staging, partitions, schema))
-            folders = kept + [name + partition for partition in partitions]
+                    check(self._scan(written, partitions, schema))
+            folders = kept + [written.name + partition for partition in partitions]
             last_batch = previous.last_batch if batch is None else batch
             manifest = _Manifest(previous.partition_by, previous.sort_by, version, schema, folders, last_batch)
-            (staging / MANIFEST).write_text(json.dumps(asdict(manifest)))
-        self._known, self._own_versions[name] = manifest, staging
+            (written / MANIFEST).write_text(json.dumps(asdict(manifest)))
+        self._known, self._known_name, self._own_partitions[written] = manifest, written.name, partitions
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
         partition_by, sort_by = self._known.partition_by, self._known.sort_by

@@ -1,148 +1,185 @@
-"""A folder of plain log files, on any file system that Spark can read."""
+"""A folder of plain log files, listed and read by the executors.
+
+Spark's own file sources pass over empty files and over names that start with ``_`` or ``.``, list in one process,
+and fail the whole job on one bad file. So tasks reach the files through Arrow's file systems: a disk that every
+executor has mounted, HDFS, S3, Google Cloud Storage or Azure, with the credentials of the executors' environment.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cached_property
+import math
+from collections import deque
+from collections.abc import Callable, Iterator
+from functools import partial
+from urllib.parse import quote, urlsplit
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logkiln.functions import keys
-from logkiln.operators.grouping import lookup
-from logkiln.paths import Location, literal_path
-from logkiln.scratch import materialize
+from logkiln.paths import Location
+from logkiln.scratch import materialize_measured
 from logkiln.session import tune
-from logkiln.sources.store import ANY_AGE
+from logkiln.sources.uploads import WHITE_SPACE
+from logkiln.workers import ship_library
 
-WHOLE_FILE_BYTES = 16 * 2**20
-MAX_NAMED_FILES = 10_000
-BYTE_ORDER_MARK = "\ufeff"
+SPLIT_BYTES = 16 * 2**20
+TASK_BYTES = 128 * 2**20
+# Opening a file takes about as long as reading and parsing this much.
+OPEN_BYTES = 64 * 2**10
+# A task lists this many folders beyond those it was given, and hands the rest back to be shared out.
+FOLDERS_PER_TASK = 256
+_LOOK_AHEAD_BYTES = 4096
 
-# monotonically_increasing_id keeps a row's number within its task in this many low bits.
-_ROW_BITS = 33
+_ENTRY = pa.schema({"name": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
 
 
 class LogFolder:
     """The files below ``root``, each known by its key: its path relative to ``root``.
 
-    Files of up to ``whole_file_bytes`` are read in one piece; larger ones are split between tasks.
-    ``name_to_key`` turns relative paths into keys, for stores that escape file names. Like every Spark
-    source, this one does not see names that start with ``_`` or ``.``.
+    Every file is read in splits of ``split_bytes``, which changes no result. ``name_to_key`` turns relative paths
+    into keys, for stores that escape file names.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
+        split_bytes: int = SPLIT_BYTES,
         name_to_key: Callable[[Column], Column] = lambda name: name,
     ):
         self.spark = tune(spark)
-        self._root = Location(spark, root)
-        self._whole_file_bytes = whole_file_bytes
+        self._files, self._root = _file_system(Location(spark, root))
+        self._split_bytes = split_bytes
         self._name_to_key = name_to_key
-
-    def keys(self) -> DataFrame:
-        """The key of every file, as ``source_file``."""
-        return self._names.select("source_file")
+        ship_library(spark)
 
     def listing(self) -> DataFrame:
-        """Every file with its size and time, as in a store's ``log_files``."""
-        sizes = ["length as size_bytes", "modificationTime as modified_at"]
-        filled = materialize(self._files.selectExpr("source_file", *sizes))
-        # Spark's scans skip empty files, so the file system is asked about those.
-        empty = self._names.join(filled, "source_file", "left_anti").toLocalIterator()
-        rows = [(file.source_file, 0, (self._root / file.name).modified_at()) for file in empty]
-        return filled.union(self.spark.createDataFrame(rows, filled.schema))
-
-    def lines(self, wanted: Column | None = None) -> DataFrame:
-        """``source_file``, ``pos`` and ``line`` of the files whose ``source_file`` meets the condition.
-
-        By default these are the log files of a known type; no other file is opened. Only a line feed ends a
-        line. Bytes that are not UTF-8 give a null line, which fails the file. In a file that is read in one
-        piece, ``pos`` is the line number.
-        """
-        wanted = keys.is_routed() if wanted is None else wanted
-        is_large = F.col("_metadata.file_size") > self._whole_file_bytes
-        lines = _whole_file_lines(self._files.where(wanted & ~is_large))
-        if self._files.where(wanted & is_large).isEmpty():
-            return lines
-        return lines.unionByName(_split_file_lines(self._scan("text", lineSep="\n").where(wanted & is_large)))
-
-    def arrivals(self) -> DataFrame:
-        """The log files as a ``log_uploads`` stream, each once, when it first appears with content.
-
-        Files must be moved in complete. ``plans.summarise.process_changed_files`` covers those that are empty or
-        are written again.
+        """Every file as it is now: the columns of a store's ``log_files``, and its relative path as ``name``."""
+        if self._files.get_file_info(self._root).type != fs.FileType.Directory:
+            raise FileNotFoundError(f"no folder at {self._root}")
+        walk, is_folder = partial(_walk, self._files, self._root), F.isnull("size_bytes")
+        folders, found = self.spark.range(1, numPartitions=1).selectExpr("'' as name"), None
+        while True:
+            entries = folders.mapInArrow(walk, "name string, size_bytes bigint, modified_at timestamp")
+            entries, unlisted = materialize_measured(entries, F.count_if(is_folder))
+            found = entries if found is None else found.union(entries)
+            if not unlisted:
+                key = self._name_to_key(F.col("name")).alias("source_file")
+                return found.where(~is_folder).select(key, "size_bytes", "modified_at", "name")
+            folders = entries.where(is_folder).repartition(self._tasks(unlisted / FOLDERS_PER_TASK), "name")
+
+    def lines(self, files: DataFrame | None = None, trim: bool = False) -> DataFrame:
+        """``source_file``, ``pos`` and ``line`` of some rows of the ``listing``; no other file is opened.
+
+        By default these are the log files of a known type. Each is read up to its listed size. Only a line feed ends
+        a line, and ``pos`` is the offset of its first byte. With ``trim``, the white space at both ends of a file is
+        left out, as it is for uploads.
+
+        A line that is not UTF-8 is null. A part of a file that cannot be read gives a null line at a negative
+        position. Both fail their file, and no other.
         """
-        reader = self.spark.readStream.format("binaryFile").options(recursiveFileLookup="true", maxFileAge=ANY_AGE)
-        reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
-        files = reader.load(literal_path(self._root.path), pathGlobFilter=f"*{keys.LOG_SUFFIX}")
-        return self._with_key(files, "_metadata.file_path").selectExpr(
-            "xxhash64(source_file, modificationTime) as upload_id",
-            "source_file",
-            "modificationTime as uploaded_at",
-            "content as file_content",
-        )
-
-    @cached_property
-    def _files(self) -> DataFrame:
-        return self._scan("binaryFile")
-
-    @cached_property
-    def _names(self) -> DataFrame:
-        """The scan's own list of files, which unlike its rows includes the empty ones."""
-        uris = pa.table({"uri": pa.array(self._files.inputFiles(), pa.string())})
-        return self._with_key(self.spark.createDataFrame(uris), "uri")
-
-    def _scan(self, file_format: str, **options: str) -> DataFrame:
-        reader = self.spark.read.format(file_format).options(recursiveFileLookup="true", **options)
-        scan = reader.load(literal_path(self._root.path)).select("*", "_metadata")
-        return self._with_key(scan, "_metadata.file_path")
-
-    def _with_key(self, files: DataFrame, uri: str) -> DataFrame:
-        encoded = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
-        path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        name = F.substr(path, F.lit(len(self._root.absolute_path().rstrip("/")) + 2))
-        return files.withColumns({"name": name, "source_file": self._name_to_key(name)})
+        files = self.listing().where(keys.is_routed()) if files is None else files
+        files = files.select("source_file", "name", "size_bytes")
+        files, work = materialize_measured(files, F.zeroifnull(F.sum(F.col("size_bytes") + OPEN_BYTES)))
+        starts = F.sequence(F.lit(0), F.expr("greatest(size_bytes - 1, 0)"), F.lit(self._split_bytes))
+        splits = files.withColumn("start", F.explode(starts))
+        splits = splits.repartition(self._tasks(work / TASK_BYTES), "name", "start")
+        read = partial(_read_splits, self._files, self._root, self._split_bytes, trim)
+        lines = splits.mapInArrow(read, "source_file string, pos bigint, line binary")
+        return lines.withColumn("line", F.try_validate_utf8(F.col("line").cast("string")))
 
+    def _tasks(self, needed: float) -> int:
+        return max(self.spark.sparkContext.defaultParallelism, math.ceil(needed))
 
-def lines_of_files(source: DataFrame | LogFolder, files: DataFrame) -> DataFrame:
-    """The lines of just these ``files``, from a table of lines or from a folder.
 
-    If they are few enough to name, a folder's other files are not even opened.
-    """
+def lines_of_files(source: DataFrame | LogFolder, files: DataFrame) -> DataFrame:
+    """The lines of just these rows of a listing, from a table of lines or from the folder that was listed."""
     if isinstance(source, LogFolder):
-        named = [file.source_file for file in files.select("source_file").take(MAX_NAMED_FILES + 1)]
-        if len(named) <= MAX_NAMED_FILES:
-            return source.lines(keys.is_routed() & F.col("source_file").isin(named))
-        source = source.lines()
+        return source.lines(files.where(keys.is_routed()))
     return source.join(files, "source_file", "left_semi")
 
 
-def _whole_file_lines(files: DataFrame) -> DataFrame:
-    text = F.col("content").cast("string")
-    pieces = F.when(F.is_valid_utf8(text), F.split(text, "\n")).otherwise(F.array(F.lit(None)))
-    split = files.select("source_file", pieces.alias("pieces"))
-    length = F.size("pieces") - F.element_at("pieces", -1).eqNullSafe("").cast("int")
-    numbered = split.select("source_file", F.posexplode(F.slice("pieces", 1, length)).alias("pos", "line"))
-    return numbered.withColumn("pos", F.col("pos").cast("bigint") + 1)
-
-
-def _split_file_lines(scan: DataFrame) -> DataFrame:
-    # All splits of a file but the last are equally long, so this quotient grows from each to the next.
-    split_number = F.expr("_metadata.file_block_start div _metadata.file_block_length")
-    split_number = F.least(split_number, F.lit(2 ** (63 - _ROW_BITS) - 1))
-    row_number = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
-    pos = F.shiftleft(split_number, _ROW_BITS) + row_number
-    lines = scan.select("source_file", pos.alias("pos"), "value", "_metadata.file_size")
-
-    # The text source swallows a byte-order mark. It shows as bytes that no line accounts for, and is put
-    # back so that a file reads the same whatever its size.
-    unexplained = F.max("file_size") - F.sum(F.octet_length("value") + 1)
-    starts = lines.groupBy("source_file").agg(F.min("pos").alias("pos"), unexplained.alias("unexplained"))
-    marks = starts.where("unexplained > 0").select("source_file", "pos", F.lit(BYTE_ORDER_MARK).alias("mark"))
-    marked = lookup(lines.drop("file_size"), marks, ["source_file", "pos"], "left")
-    return marked.select("source_file", "pos", F.try_validate_utf8(F.concat_ws("", "mark", "value")).alias("line"))
+def _file_system(root: Location) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a Hadoop path, and the path within it."""
+    address = urlsplit(root.uri())
+    if address.scheme == "file":
+        return fs.LocalFileSystem(), root.absolute_path()
+    scheme = "s3" if address.scheme == "s3a" else address.scheme
+    files, path = fs.FileSystem.from_uri(f"{scheme}://{address.netloc}{quote(root.absolute_path())}")
+    return files, path.rstrip("/")
+
+
+def _walk(files: fs.FileSystem, root: str, folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The files in and below some folders, and without a size the folders that are still to be listed."""
+    waiting = deque(name for batch in folders for name in batch["name"].to_pylist())
+    for _ in range(len(waiting) + FOLDERS_PER_TASK):
+        if not waiting:
+            return
+        found = []
+        for entry in files.get_file_info(fs.FileSelector(f"{root}/{waiting.popleft()}", allow_not_found=True)):
+            name = entry.path[len(root) + 1 :]
+            if entry.type == fs.FileType.Directory:
+                waiting.append(name)
+            elif entry.is_file:
+                found.append({"name": name, "size_bytes": entry.size, "modified_at": entry.mtime_ns // 1000})
+        yield pa.RecordBatch.from_pylist(found, _ENTRY)
+    yield pa.RecordBatch.from_pylist([{"name": name} for name in waiting], _ENTRY)
+
+
+def _read_splits(
+    files: fs.FileSystem, root: str, split_bytes: int, trim: bool, splits: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for split in (row for batch in splits for row in batch.to_pylist()):
+        start, size = split["start"], split["size_bytes"]
+        try:
+            with files.open_input_file(f"{root}/{split['name']}") as file:
+                first, content = _whole_lines(file, start, min(start + split_bytes, size), size)
+                if trim and content:
+                    first, content = _trimmed(file, first, content, size)
+            lines = pc.split_pattern(pa.array([content.removesuffix(b"\n") if content else None], pa.binary()), "\n")
+            lines = lines.flatten()
+            sizes = pc.binary_length(lines).to_numpy() + np.int64(1)
+            positions = first + np.cumsum(sizes) - sizes
+        except OSError:
+            lines, positions = pa.nulls(1, pa.binary()), [-1 - start]
+        key = pa.repeat(split["source_file"], len(lines))
+        yield pa.record_batch({"source_file": key, "pos": positions, "line": lines})
+
+
+def _whole_lines(file: pa.NativeFile, start: int, end: int, size: int) -> tuple[int, bytes]:
+    """The offset and the bytes of the lines that begin from ``start`` on and before ``end``."""
+    # The byte before the split tells whether a line begins right at its start.
+    content = file.read_at(end - start + 1, start - 1) if start else b"\n" + file.read_at(end, 0)
+    skipped, _, content = content.partition(b"\n")
+    parts, step = [content], _LOOK_AHEAD_BYTES
+    while parts[-1] and not parts[-1].endswith(b"\n") and end < size:
+        more, line_feed, _ = file.read_at(min(step, size - end), end).partition(b"\n")
+        parts.append(more + line_feed)
+        end, step = end + step, 2 * step
+    return start + len(skipped), b"".join(parts)
+
+
+def _trimmed(file: pa.NativeFile, first: int, content: bytes, size: int) -> tuple[int, bytes]:
+    """The same, less the white space that reaches the start or the end of the file."""
+    end = first + len(content)
+    if _is_blank(file, 0, first):
+        content = _stripped(content, str.lstrip)
+    return end - len(content), _stripped(content, str.rstrip) if _is_blank(file, end, size) else content
+
+
+def _is_blank(file: pa.NativeFile, start: int, end: int) -> bool:
+    while start < end:
+        block = file.read_at(min(_LOOK_AHEAD_BYTES, end - start), start)
+        if not (blank := len(block) - len(_stripped(block, str.lstrip))):
+            return False
+        start += blank
+    return True
+
+
+def _stripped(content: bytes, strip: Callable[[str, str], str]) -> bytes:
+    return strip(content.decode(errors="surrogateescape"), WHITE_SPACE).encode(errors="surrogateescape")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.operators.records import INVALID_UTF8
+from logkiln.operators.records import INVALID_UTF8, UNREADABLE
 
-# The characters with Unicode's White_Space property, in code point order.
+# The characters with Unicode's White_Space property and the four ASCII separators, in code point order.
 WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
@@ -20,7 +20,7 @@ LINES_PER_BLOCK = 1024
 def content_problem() -> Column:
     """``unreadable`` if the bytes could not be fetched, ``invalid_utf8`` if they are not text, else null."""
     content = F.col("file_content")
-    return F.when(content.isNull(), "unreadable").when(~F.is_valid_utf8(content.cast("string")), INVALID_UTF8)
+    return F.when(content.isNull(), UNREADABLE).when(~F.is_valid_utf8(content.cast("string")), INVALID_UTF8)
 
 
 def unreadable_uploads(uploads: DataFrame) -> DataFrame:

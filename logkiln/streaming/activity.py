@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logkiln.functions.times import MINUTE, shifted, utc_week
+from logkiln.functions.times import MINUTE, shifted, utc_day
 from logkiln.operators import records
 from logkiln.operators.spells import stretch_of, with_spell
 from logkiln.scratch import materialize, materialize_measured
@@ -33,7 +33,7 @@ class UserActivity(StreamJob):
 
     def __init__(self, spark: SparkSession, destination: str, max_pause: int = 30 * MINUTE):
         super().__init__(spark, destination)
-        self.spells = self._table("spells", ["end_week"])
+        self.spells = self._table("spells", ["end_day"])
         self._max_pause = max_pause
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
@@ -48,16 +48,16 @@ class UserActivity(StreamJob):
         pieces, replaced, recent = _merged(moments, "stretch"), None, None
         if self.spells.exists():
             pieces = materialize(pieces)
-            reach, first_week = materialize_measured(self._reach(pieces), F.unix_date(utc_week(F.min("earliest"))))
-            recent = F.unix_date("end_week") >= first_week
+            reach, first_day = materialize_measured(self._reach(pieces), F.unix_date(utc_day(F.min("earliest"))))
+            recent = F.unix_date("end_day") >= first_day
             stored = self.spells.read().where(recent).join(reach, "user_id")
             near = materialize(stored.where("ended_at >= earliest and started_at <= latest").select(*pieces.columns))
             pieces, replaced = pieces.union(near), near.select("user_id", "started_at")
         spells = _merged(with_spell(pieces, "user_id", "started_at", "ended_at", self._max_pause), "spell")
-        self.spells.merge(spells.withColumn("end_week", utc_week("ended_at")), replaced, within=recent, batch=batch)
+        self.spells.merge(spells.withColumn("end_day", utc_day("ended_at")), replaced, within=recent, batch=batch)
 
     def read(self) -> DataFrame:
-        return self.spells.read().drop("end_week")
+        return self.spells.read().drop("end_day")
 
     def _reach(self, pieces: DataFrame) -> DataFrame:
         """For each user, the span of time in which a stored spell could touch the new activity."""

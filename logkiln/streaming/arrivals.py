@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logkiln.analytics.quality import QUARANTINE_COLUMNS
 from logkiln.functions import keys
-from logkiln.functions.times import instant, utc_week
+from logkiln.functions.times import instant, utc_day
 from logkiln.operators import records
 from logkiln.operators.outcomes import is_processed, upload_outcomes
 from logkiln.operators.summaries import FIGURES
@@ -94,7 +94,7 @@ class NotifiedKeys(StreamJob):
 
     def __init__(self, spark: SparkSession, destination: str):
         super().__init__(spark, destination)
-        self.keys = self._table("keys", ["week"])
+        self.keys = self._table("keys", ["day"])
         self.messages = self._table("messages")
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
@@ -111,11 +111,11 @@ class NotifiedKeys(StreamJob):
             "message_id as last_message_id",
         )
         # The ids go last: until they are stored, a replayed batch finds the same messages new.
-        fold_into(self.keys, changes, "source_file", self._combine, batch)
+        fold_into(self.keys, changes, ["source_file"], self._combine, batch)
         self.messages.merge(add=notices.select("message_id").distinct(), batch=batch)
 
     def read(self) -> DataFrame:
-        return self.keys.read().drop("week")
+        return self.keys.read().drop("day")
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
@@ -125,4 +125,4 @@ class NotifiedKeys(StreamJob):
             F.max("last_sent_at").alias("last_sent_at"),
             F.max(F.struct("last_sent_at", "last_message_id"))["last_message_id"].alias("last_message_id"),
         )
-        return combined.withColumn("week", utc_week("last_sent_at"))
+        return combined.withColumn("day", utc_day("last_sent_at"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logkiln.analytics.correlation import MAX_GAP, failure_pairs, failures
-from logkiln.functions.times import shifted, utc_week
+from logkiln.functions.times import shifted, utc_day
 from logkiln.operators import records
 from logkiln.scratch import materialize
 from logkiln.streaming.job import StreamJob, fold_into
@@ -15,7 +15,7 @@ from logkiln.streaming.job import StreamJob, fold_into
 class ErrorRegistry(StreamJob):
     """One row per error type, with its records, its exact number of users and its latest message.
 
-    Which users have met a type is kept as a table with one row for each, never as a set inside one row.
+    Which users have met a type is kept in Spark's state store, one entry for each, so a batch looks up only its own.
     """
 
     name = "error_registry"
@@ -23,24 +23,16 @@ class ErrorRegistry(StreamJob):
     def __init__(self, spark: SparkSession, destination: str):
         super().__init__(spark, destination)
         self.registry = self._table("registry")
-        self.affected_users = self._table("affected_users")
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        errors = records.timed(records.error_records(records.events(source))).fillna("", ["error_type"])
+        last = F.struct(*records.TIME_ORDER, "error_message").alias("last")
+        sightings = errors.select("error_type", F.expr("1 as records"), F.expr("event_time as first_seen"), last)
+        new_users = errors.select("error_type", "user_id").dropna().dropDuplicates()
+        return sightings.unionByName(new_users.selectExpr("error_type", "1 as users"), allowMissingColumns=True)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        errors = records.timed(records.error_records(records.events(rows))).fillna("", ["error_type"])
-        per_user = materialize(
-            errors.groupBy("error_type", "user_id").agg(
-                F.count("*").alias("records"),
-                F.min("event_time").alias("first_seen"),
-                F.max(F.struct(*records.TIME_ORDER, "error_message")).alias("last"),
-            )
-        )
-        new_users = per_user.select("error_type", "user_id").dropna()
-        if self.affected_users.exists():
-            new_users = materialize(new_users.join(self.affected_users.read(), new_users.columns, "left_anti"))
-        changes = per_user.unionByName(new_users.withColumn("users", F.lit(1)), allowMissingColumns=True)
-        # The users go last: until they are stored, a replayed batch finds the same ones new.
-        fold_into(self.registry, changes, "error_type", self._combine, batch)
-        self.affected_users.merge(add=new_users, batch=batch)
+        fold_into(self.registry, rows, ["error_type"], self._combine, batch)
 
     def read(self) -> DataFrame:
         return self.registry.read().selectExpr(
@@ -66,7 +58,7 @@ class ErrorRegistry(StreamJob):
 class FailurePairs(StreamJob):
     """Appends each pair of ``correlation.failure_pairs`` once, when the later of its two sides arrives.
 
-    Earlier failures wait in a table split by week, of which a batch reads only the weeks that it touches. A
+    Earlier failures wait in a table split by day, of which a batch reads only the days that it touches. A
     stream-to-stream join would hold them all in its state, those of a busy address in a single task.
     """
 
@@ -75,14 +67,14 @@ class FailurePairs(StreamJob):
     def __init__(self, spark: SparkSession, destination: str, max_gap: int = MAX_GAP):
         super().__init__(spark, destination)
         self.pairs = self._table("pairs")
-        self.failures = self._table("failures", ["week"])
+        self.failures = self._table("failures", ["day"])
         self._max_gap = max_gap
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         new = failures(records.counted(rows)).dropna(subset=["ip", "path"]).drop("error_message")
-        new = materialize(new.withColumn("week", utc_week("event_time")))
+        new = materialize(new.withColumn("day", utc_day("event_time")))
         if self.failures.exists():
-            old = self.failures.read().where(F.unix_date("week").isin(self._weeks_near(new)))
+            old = self.failures.read().where(F.unix_date("day").isin(self._days_near(new)))
             pairs = self._pairs(new, new.unionByName(old)).union(self._pairs(old, new))
         else:
             pairs = self._pairs(new, new)
@@ -93,10 +85,10 @@ class FailurePairs(StreamJob):
     def read(self) -> DataFrame:
         return self.pairs.read()
 
-    def _weeks_near(self, new: DataFrame) -> list[int]:
-        """The weeks, as day numbers, in which a partner of a new failure can lie."""
-        first, last = (F.unix_date(utc_week(shifted("event_time", gap))) for gap in (-self._max_gap, self._max_gap))
-        return [week for (week,) in new.select(F.explode(F.sequence(first, last, F.lit(7)))).distinct().collect()]
+    def _days_near(self, new: DataFrame) -> list[int]:
+        """The days, as numbers, in which a partner of a new failure can lie."""
+        first, last = (F.unix_date(utc_day(shifted("event_time", gap))) for gap in (-self._max_gap, self._max_gap))
+        return [day for (day,) in new.select(F.explode(F.sequence(first, last))).distinct().collect()]
 
     def _pairs(self, request_side: DataFrame, error_side: DataFrame) -> DataFrame:
         is_request = records.is_request()

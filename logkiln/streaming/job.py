@@ -6,9 +6,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logkiln.scratch import materialize, temporary_tables
+from logkiln.scratch import materialize, materialize_measured, temporary_tables
 from logkiln.session import settings
 from logkiln.sinks.table import Table
 
@@ -17,16 +18,17 @@ class StreamJob(ABC):
     """A stream over rows of the store table ``source``, with its tables and checkpoint in ``<destination>/<name>``.
 
     Every table records the number of the last batch applied to it. If a job stops before Spark has noted a
-    batch as done, the batch comes again and only the tables that missed it change.
+    batch as done, the batch comes again and only the tables that missed it change. Before each batch the tables are
+    tidied, so their folders and bytes follow their rows and not the age of the stream.
     """
 
     name: str
     source = "log_lines"
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, destination: str):
         self.spark = spark
         self.folder = f"{destination}/{self.name}"
+        self.tables: list[Table] = []
 
     def prepare(self, source: DataFrame) -> DataFrame:
         """The part of the job that is a streaming query."""
@@ -42,7 +44,7 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or else over what has arrived since the last run."""
-        writer = self.prepare(source).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
+        writer = self.prepare(source).writeStream.foreachBatch(self._run_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
@@ -52,21 +54,37 @@ class StreamJob(ABC):
         return self.read()
 
     def _table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", partition_by)
+        self.tables.append(Table(self.spark, f"{self.folder}/{name}", partition_by))
+        return self.tables[-1]
 
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
         # A stream's own session may have adaptive execution off, and the joins in a batch rely on it for skew.
         with temporary_tables(), settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            for table in self.tables:
+                table.tidy()
             self.apply_batch(rows, batch)
 
 
 def fold_into(
-    table: Table, changes: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame], batch: int
+    table: Table,
+    changes: DataFrame,
+    key: list[str],
+    combine: Callable[[DataFrame], DataFrame],
+    batch: int,
+    day: str | None = None,
 ) -> None:
-    """Upsert by ``key``: each changed key's row becomes ``combine`` of its changes and its stored row."""
+    """Upsert by ``key``: each changed key's row becomes ``combine`` of its changes and its stored row.
+
+    If the key decides the ``day`` that the table is split by, only the days of the changes are read.
+    """
     if not table.exists():
         table.merge(add=combine(changes), batch=batch)
         return
-    changes = materialize(combine(changes))
-    stored = table.read().join(changes, key, "left_semi")
-    table.merge(add=combine(changes.unionByName(stored)), remove=changes.select(key), batch=batch)
+    if day:
+        # Days are collected as numbers, since a wrong clock can name a year that Python's dates do not have.
+        changes, days = materialize_measured(combine(changes), F.collect_set(F.unix_date(day)))
+        within = F.unix_date(day).isin(days)
+    else:
+        changes, within = materialize(combine(changes)), F.lit(True)
+    stored = table.read().where(within).join(changes, key, "left_semi")
+    table.merge(add=combine(changes.unionByName(stored)), remove=changes.select(*key), within=within, batch=batch)

@@ -1,7 +1,7 @@
 """Live counts per time window, from a ``log_lines`` stream.
 
-Spark keeps one small state row per window and key and emits those that a batch changes; they are then
-upserted. The state follows the calendar, not the traffic.
+Each batch's partial sums are added to the stored ones, in a table split by day. Spark keeps no state, so a late
+record still finds its window, and a batch reads and rewrites only the days that it touches.
 """
 
 from __future__ import annotations
@@ -9,77 +9,81 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logkiln.functions.numbers import at_least_share, sum_or_zero
-from logkiln.functions.times import utc_week
+from logkiln.functions.numbers import at_least_share
+from logkiln.functions.times import utc_day
 from logkiln.functions.urls import status_class
 from logkiln.operators import records
-from logkiln.scratch import materialize_measured
 from logkiln.sinks.table import Table
-from logkiln.streaming.job import StreamJob
+from logkiln.streaming.job import StreamJob, fold_into
 
 
-def _upsert_windows(table: Table, changed: DataFrame, key: str, keep: Column, batch: int) -> None:
-    """Replace the stored rows of the changed windows by those of them that meet ``keep``."""
-    flat = changed.select(F.col("window.start").alias("window_start"), *changed.drop("window").columns)
-    # Weeks are collected as day numbers, since a wrong clock can name a year that Python's dates do not have.
-    week = F.unix_date("week")
-    flat, weeks = materialize_measured(flat.withColumn("week", utc_week("window_start")), F.collect_set(week))
-    table.merge(flat.where(keep), flat.select("window_start", key), within=week.isin(weeks), batch=batch)
+def _add_to_windows(table: Table, parts: DataFrame, key: str, sums: list[Column], batch: int) -> None:
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("window_start", key).agg(*sums).withColumn("day", utc_day("window_start"))
+
+    parts = parts.withColumn("window_start", F.col("window.start"))
+    fold_into(table, parts, ["window_start", key], combine, batch, "day")
 
 
 class StatusWindows(StreamJob):
     """Requests, bytes and response times per five minutes and status class."""
 
     name = "status_windows"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, destination: str):
         super().__init__(spark, destination)
-        self.windows = self._table("windows", ["week"])
-
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return (
-            records.timed(records.requests(source))
-            .groupBy(F.window("event_time", "5 minutes"), status_class().alias("status_class"))
-            .agg(
-                F.count("*").alias("requests"),
-                sum_or_zero("size").alias("bytes"),
-                F.avg("response_time").alias("mean_response_time"),
-                F.max("response_time").alias("max_response_time"),
-            )
-        )
+        self.windows = self._table("windows", ["day"])
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        _upsert_windows(self.windows, rows, "status_class", F.lit(True), batch)
+        parts = records.timed(records.requests(rows)).select(
+            F.window("event_time", "5 minutes"),
+            status_class().alias("status_class"),
+            F.lit(1).alias("requests"),
+            F.zeroifnull("size").cast("decimal(38,0)").alias("bytes"),
+            F.col("response_time").alias("total_time"),
+            F.col("response_time").alias("max_response_time"),
+        )
+        sums = [F.sum(name).alias(name) for name in ("requests", "bytes", "total_time")]
+        longest = F.max("max_response_time").alias("max_response_time")
+        _add_to_windows(self.windows, parts, "status_class", [*sums, longest], batch)
 
     def read(self) -> DataFrame:
-        return self.windows.read().drop("week")
+        """The table holds ``bytes`` exactly. Here it is a bigint, and null if it is too large for one."""
+        return self.windows.read().selectExpr(
+            "window_start",
+            "status_class",
+            "requests",
+            "try_cast(bytes as bigint) as bytes",
+            "total_time / requests as mean_response_time",
+            "max_response_time",
+        )
 
 
 class ErrorAlerts(StreamJob):
     """An alert for each action and sliding quarter of an hour with ``min_errors`` that make up ``min_share``.
 
-    An alert is withdrawn if late events bring its window back under the limits.
+    The table holds every window's counts and whether it ``is_alert``, so late events can raise an alert, or withdraw
+    one by bringing its window back under the limits.
     """
 
     name = "error_alerts"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, destination: str, min_errors: int = 3, min_share: float = 0.2):
         super().__init__(spark, destination)
-        self.alerts = self._table("alerts", ["week"])
-        self._is_alert = (F.col("error_events") >= min_errors) & at_least_share("error_events", "events", min_share)
-
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return (
-            records.timed(records.events(source))
-            .groupBy(F.window("event_time", "15 minutes", "5 minutes"), "action")
-            .agg(F.count("*").alias("events"), F.count_if(records.is_error_event()).alias("error_events"))
-            .withColumn("error_rate", F.expr("error_events / events"))
-        )
+        self.alerts = self._table("alerts", ["day"])
+        events, errors = F.sum("events"), F.sum("error_events")
+        is_alert = (errors >= min_errors) & at_least_share(errors, events, min_share)
+        self._sums = [events.alias("events"), errors.alias("error_events"), is_alert.alias("is_alert")]
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        _upsert_windows(self.alerts, rows, "action", self._is_alert, batch)
+        parts = records.timed(records.events(rows)).select(
+            F.window("event_time", "15 minutes", "5 minutes"),
+            "action",
+            F.lit(1).alias("events"),
+            records.is_error_event().cast("int").alias("error_events"),
+        )
+        _add_to_windows(self.alerts, parts, "action", self._sums, batch)
 
     def read(self) -> DataFrame:
-        return self.alerts.read().drop("week")
+        alerts = self.alerts.read().where("is_alert").drop("is_alert", "day")
+        return alerts.withColumn("error_rate", F.expr("error_events / events"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from logkiln.paths import Location, OwnFolder
+from logkiln.paths import OwnFolder
 from logkiln.queries import with_common_tables
 from logkiln.sources.store import SCHEMAS
 
@@ -27,6 +27,8 @@ ACCESS_FILE, APP_FILE = "logs/access.log", "logs/app.log"
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample store {name}", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
@@ -68,24 +70,24 @@ def write_files(root: Path, files: Mapping[str, bytes]) -> str:
 
 
 def documents_on_disk(destination: str) -> list[str]:
-    """Every summary at a destination, read without the library; those of access logs come first."""
-    files = sorted(Path(destination).glob("processed/*/*/*.json"))
+    """Every published summary at a destination, read without the library; those of access logs come first."""
+    markers = sorted(Path(destination).glob("processed/*/_*.done"))
+    files = [file for marker in markers for file in sorted(marker.with_name(marker.stem[1:]).glob("*.json"))]
     return [line.decode() for file in files for line in file.read_bytes().splitlines()]
 
 
 @contextmanager
 def stopped_at(path_part: str, published: bool = False) -> Iterator[None]:
     """Stop the job in the block as it publishes a matching folder: just before that, or just after."""
-    rename_to = OwnFolder.rename_to
+    mark_complete = OwnFolder.mark_complete
 
-    def rename_or_stop(folder: OwnFolder, target: Location) -> None:
-        if path_part not in target.path:
-            return rename_to(folder, target)
-        if published:
-            Path(folder.path).rename(target.path)
-        raise RuntimeError("stopped by the test")
+    def mark_or_stop(folder: OwnFolder) -> None:
+        if published or path_part not in folder.path:
+            mark_complete(folder)
+        if path_part in folder.path:
+            raise RuntimeError("stopped by the test")
 
-    with mock.patch.object(OwnFolder, "rename_to", rename_or_stop), pytest.raises(Exception, match="by the test"):
+    with mock.patch.object(OwnFolder, "mark_complete", mark_or_stop), pytest.raises(Exception, match="by the test"):
         yield
 
 

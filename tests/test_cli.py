@@ -27,7 +27,7 @@ def test_watch_takes_up_only_files_that_are_new(spark, tmp_path):
     for files in (FILES, {"logs/new folder/app.log": b" {}"}):
         assert main(["watch", write_files(tmp_path / "in", files), destination]) == 0
     summarised = [json.loads(text)["source_file"] for text in documents_on_disk(destination)]
-    assert summarised == [ACCESS_FILE, "logs/new folder/app.log"]
+    assert summarised == [ACCESS_FILE, "logs/empty-app.log", "logs/new folder/app.log"]
 
 
 def test_an_imported_folder_can_be_queried_with_parameters(spark, tmp_path):

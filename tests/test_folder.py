@@ -1,43 +1,83 @@
 """Reading folders of text files. The files are made up, and some hold invalid bytes on purpose."""
 
+import random
+from itertools import accumulate
+
 import pytest
 
-from logkiln.session import settings
-from logkiln.sources.folder import LogFolder, lines_of_files
-from tests.support import listing_of, rows_of, write_files
+from logkiln.operators.summaries import figures, summaries
+from logkiln.sources.folder import FOLDERS_PER_TASK, LogFolder, lines_of_files
+from logkiln.sources.uploads import WHITE_SPACE
+from tests.support import rows_of, write_files
+
+SPLIT_SIZES = [10**6, 700, 3]
 
 
-def lines_by_file(folder):
+def lines_by_file(lines):
     files = {}
-    for key, _, line in rows_of(folder.lines()):
+    for key, _, line in rows_of(lines):
         files.setdefault(key, []).append(line)
     return files
 
 
-def test_keys_are_relative_undecoded_and_include_empty_files(spark, tmp_path):
-    files = {"logs/a b+c%20%/記録-app.log": b"x", "logs/day=1/[empty].log": b"", "notes.txt": b"12345"}
+def test_keys_are_relative_undecoded_and_include_empty_and_hidden_files(spark, tmp_path):
+    logs = ["logs/a b+c%20%/記録-app.log", "logs/_app.log", "logs/_old/app.log", "logs/.app.log", "logs/app-10:00.log"]
+    files = dict.fromkeys(logs, b"x") | {"logs/day=1/[empty].log": b"", "notes.txt": b"12345"}
     folder = LogFolder(spark, write_files(tmp_path / "access é {root}", files))
-    assert rows_of(folder.keys()) == [(key,) for key in sorted(files)]
-    assert rows_of(folder.listing().dropna(), "source_file", "size_bytes") == [(k, len(v)) for k, v in files.items()]
-    assert lines_by_file(folder) == {"logs/a b+c%20%/記録-app.log": ["x"]}
+    listed = rows_of(folder.listing().dropna(), "source_file", "size_bytes")
+    assert listed == sorted((key, len(content)) for key, content in files.items())
+    assert lines_by_file(folder.lines()) == dict.fromkeys(logs, ["x"])
+
 
+def test_a_tree_too_large_for_one_task_is_listed_whole(spark, tmp_path):
+    files = {f"logs/{n % 300}/{n}/app.log": b"" for n in range(3 * FOLDERS_PER_TASK)}
+    listing = LogFolder(spark, write_files(tmp_path, files)).listing()
+    assert rows_of(listing, "source_file") == [(key,) for key in sorted(files)]
 
-@pytest.mark.parametrize("whole_file_bytes", [10**6, 0])
-def test_lines_are_the_same_whether_files_are_split_or_not(spark, tmp_path, whole_file_bytes):
+
+@pytest.mark.parametrize("split_bytes", SPLIT_SIZES)
+def test_lines_and_positions_are_the_same_however_files_are_split(spark, tmp_path, split_bytes):
     texts = {
-        "logs/app-long.log": [f"line {n} " + "x" * (n % 40) for n in range(400)],
+        "logs/app-long.log": [f"line {n} " + "x" * (n % 40) for n in range(400)] + ["é" * 9000, "last"],
         "logs/app-marked.log": ["\N{BYTE ORDER MARK}first", "second"],
-        "logs/app-returns.log": ["a\r", "", "", "b\rc", " "],
+        "logs/app-returns.log": ["a\r", "", "", "b\rc", " ", ""],
     }
     files = {key: "".join(line + "\n" for line in lines).encode() for key, lines in texts.items()}
-    files |= {"logs/app-unended.log": b"a\nb", "logs/app-bytes.log": b"\xff\xfe"}
-    folder = LogFolder(spark, write_files(tmp_path, files), whole_file_bytes)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
-        assert lines_by_file(folder) == texts | {"logs/app-unended.log": ["a", "b"], "logs/app-bytes.log": [None]}
+    files |= {"logs/app-unended.log": b"a\nb", "logs/app-bytes.log": b"{}\n42\n\xff\n"}
+    texts |= {"logs/app-unended.log": ["a", "b"], "logs/app-bytes.log": ["{}", "42", None]}
+    offsets = {key: accumulate((len(part) + 1 for part in data.split(b"\n")), initial=0) for key, data in files.items()}
+
+    lines = LogFolder(spark, write_files(tmp_path, files), split_bytes).lines().cache()
+    assert rows_of(lines) == sorted((key, *placed) for key in files for placed in zip(offsets[key], texts[key]))
+    for measure in (figures, summaries):
+        failed = measure(lines).where("reason is not null")
+        assert rows_of(failed, "source_file", "reason", "fatal_pos") == [("logs/app-bytes.log", "invalid_utf8", 6)]
+    lines.unpersist()
 
 
-def test_files_that_are_not_asked_for_are_not_opened(spark, tmp_path):
-    folder = LogFolder(spark, write_files(tmp_path, {"logs/app-due.log": b"a", "logs/app-other.log": b"b"}))
-    assert folder.keys().count() == 2
+@pytest.mark.parametrize("split_bytes", SPLIT_SIZES)
+def test_trimming_takes_white_space_only_from_the_ends_of_a_file(spark, tmp_path, split_bytes):
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(["a", " ", "\n", "\n", "　", "\x1c"], k=n % 12)) for n in range(100)]
+    texts.append("　\n" * 1500 + " a \n b " + "\n　" * 1500)
+    files = {f"logs/app-{n}.log": text for n, text in enumerate(texts)}
+    root = write_files(tmp_path, {key: text.encode() for key, text in files.items()})
+    expected = {key: rest.split("\n") for key, text in files.items() if (rest := text.strip(WHITE_SPACE))}
+    assert lines_by_file(LogFolder(spark, root, split_bytes).lines(trim=True)) == expected
+
+
+def test_files_that_are_not_asked_for_are_not_opened_however_many_are(spark, tmp_path):
+    files = {f"logs/app-{n}.log": b"a" for n in range(10_500)}
+    folder = LogFolder(spark, write_files(tmp_path, files | {"logs/app-other.log": b"b"}))
+    listing = folder.listing()
     (tmp_path / "logs/app-other.log").unlink()
-    assert rows_of(lines_of_files(folder, listing_of(spark, ["logs/app-due.log"])), "line") == [("a",)]
+    due = listing.where("source_file != 'logs/app-other.log'")
+    assert rows_of(lines_of_files(folder, due).groupBy("line").count()) == [("a", len(files))]
+
+
+def test_a_file_that_cannot_be_opened_fails_alone(spark, tmp_path):
+    folder = LogFolder(spark, write_files(tmp_path, {"logs/app-here.log": b"{}", "logs/app-gone.log": b"{}"}))
+    listing = folder.listing()
+    (tmp_path / "logs/app-gone.log").unlink()
+    measured = rows_of(summaries(folder.lines(listing)), "source_file", "reason", "total")
+    assert measured == [("logs/app-gone.log", "unreadable", 0), ("logs/app-here.log", None, 1)]

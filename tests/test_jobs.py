@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from logkiln.analytics.errors import error_signatures
 from logkiln.analytics.navigation import broken_links
 from logkiln.operators import records
 from logkiln.plans import lifecycle, summarise, tables
+from logkiln.plans.versions import VersionedStore
+from logkiln.sinks.documents import SummaryDocuments
+from logkiln.sources.folder import LogFolder
 from logkiln.sources.store import read_lines
 from tests.support import (
     ACCESS_FILE,
@@ -83,6 +87,32 @@ def test_a_rerun_completes_a_stopped_run_and_follows_changed_files(spark, tmp_pa
     assert totals == [(ACCESS_FILE, 1), (APP_FILE, 2), ("logs/empty-app.log", 0)]
 
 
+def test_a_half_written_batch_is_ignored_and_a_rerun_completes_it(spark, destination):
+    files, lines = listing_of(spark, TEXTS), lines_of(spark, TEXTS)
+    with stopped_at("processed/app"):
+        summarise.process_files(files, lines, destination, CLOCK)
+    for file in Path(destination).glob("processed/app/*/*.json"):
+        file.write_bytes(file.read_bytes()[:20])
+    assert rows_of(SummaryDocuments(spark, destination, "files").read(), "source_file") == [(ACCESS_FILE,)]
+    run = summarise.process_files(files, lines, destination, CLOCK)
+    assert rows_of(run.documents.read(), "source_file", "total") == [(ACCESS_FILE, 1), (APP_FILE, 1)]
+
+
+def test_hidden_names_get_documents_and_a_file_that_turns_fatal_loses_its_place(spark, tmp_path, destination):
+    keys = ["logs/.app.log", "logs/_app.log", "logs/_old/app.log", "logs/app-10:00.log"]
+    folder = write_files(tmp_path / "in", dict.fromkeys(keys, b"{}"))
+    run = summarise.process_logs(spark, folder, destination, CLOCK)
+    assert rows_of(run.summaries(), "source_file", "total") == [(key, 1) for key in keys]
+    write_files(tmp_path / "in", {keys[0]: b"42"})
+    run = summarise.process_logs(spark, folder, destination, CLOCK)
+    assert rows_of(run.summaries(), "source_file", "total") == [(key, 1) for key in keys[1:]]
+
+
+def test_an_import_keeps_the_good_lines_of_a_file_with_bad_bytes(spark, tmp_path):
+    lifecycle.import_folder(LogFolder(spark, write_files(tmp_path / "in", {APP_FILE: b"a\n\xff\nb"})), f"{tmp_path}/s")
+    assert rows_of(read_lines(spark, f"{tmp_path}/s"), "pos", "line") == [(0, "a"), (2, None), (4, "b")]
+
+
 def test_documents_read_back_whole_however_long_a_url_is(spark, destination):
     hits = {"/" + "x" * 60_000: 2, '/"top_urls":{"a":1}\\': 1}
     lines = lines_of(spark, {ACCESS_FILE: [access_line(url=url) for url, count in hits.items() for _ in range(count)]})
@@ -175,13 +205,47 @@ def test_a_refresh_replaces_a_key_on_every_day_and_an_emptied_key_stays_empty(sp
 def test_files_expire_at_exactly_thirty_days_and_only_once(spark, destination):
     files = table(spark, "log_files", [("old", 10, at(5)), ("young", 20, at(5.000001)), ("empty", 1, at(0))])
     raw = lifecycle.RawLogs(spark, destination)
-    raw.start(files, lines_of(spark, {"old": ["a", "b"], "young": ["c"], "unlisted": ["d"]}))
+    raw.take_in(files, lines_of(spark, {"old": ["a", "b"], "young": ["c"], "unlisted": ["d"]}))
     for removed in (2, 0):
         report = raw.expire(files, at(5) + timedelta(days=30))
         assert rows_of(report) == [(START.date(), "unknown", 3, 2, 11, removed, 1)]
     assert rows_of(raw.table.read(), "line") == [("c",), ("d",)]
 
 
+def test_a_later_run_takes_in_new_files_and_reports_the_bytes_that_it_may_not_delete(spark, destination):
+    def run(texts, day):
+        raw = lifecycle.RawLogs(spark, destination)
+        files = table(spark, "log_files", [(key, 1, at(DAY * int(key))) for key in texts])
+        raw.take_in(files, lines_of(spark, texts))
+        removed = sum(row.removed_lines for row in raw.expire(files, at(day * DAY)).collect())
+        on_disk = sorted(folder.name[-2:] for folder in Path(destination).glob("raw_lines/*/upload_day=*"))
+        return removed, rows_of(raw.table.read(), "line"), on_disk, rows_of(raw.held.read())
+
+    assert run({"0": ["a"], "1": ["b"]}, 30) == (1, [("b",)], ["04"], [])
+    removed, lines, on_disk, [(path, size)] = run({"0": ["a"], "1": ["b"], "9": ["c"]}, 31)
+    assert (removed, lines, on_disk) == (1, [("c",)], ["04", "12"])
+    assert path.endswith("2025-03-04") and size == sum(file.stat().st_size for file in Path(path).glob("*.parquet"))
+
+
+@pytest.mark.parametrize("step", ["/versions/", "/reports/lifecycle/"])
+def test_versions_age_separately_and_a_stopped_run_is_completed(spark, destination, step):
+    uploads = table(spark, "log_uploads", [(1, APP_FILE, at(DAY), b"\xff"), (2, APP_FILE, at(DAY), None)])
+    sources = listing_of(spark, [APP_FILE]), lines_of(spark, {APP_FILE: ["é", ""]}), uploads
+    store = VersionedStore(spark, destination)
+    store.run(*sources, at(0))
+    with stopped_at(step):
+        store.run(*sources, at(30 * DAY))
+    for day in (30, 0, 31):
+        store.run(*sources, at(day * DAY))
+    assert rows_of(store.report.read().where("log_type = 'app'").drop("log_type")) == [
+        (at(0), 1, 0, 0, 1, 1, 4),
+        (at(30 * DAY), 1, 1, 4, 1, 1, 1),
+        (at(31 * DAY), 0, 1, 1, 0, 0, 0),
+    ]
+    remaining = [str(folder) for folder in Path(destination).glob("versions/*/day=*")]
+    assert remaining == [path for path, _ in rows_of(store.held.read())] and len(remaining) == (step == "/versions/")
+
+
 def test_an_archive_restores_every_line_and_keeps_files_that_left_the_store(spark, destination):
     texts = {APP_FILE: ["", "42", "42", " é\r"], "notes.txt": ["\x00"]}
     files, lines = listing_of(spark, [*texts, "empty"]), lines_of(spark, texts)

@@ -1,12 +1,22 @@
 """Properties of query plans that small inputs cannot show but large ones depend on."""
 
+import base64
+import random
+import re
+from unittest import mock
+
+import pytest
 from pyspark.sql import functions as F
 
+from logkiln.analytics import search
+from logkiln.operators import graphs
 from logkiln.operators.grouping import lookup
 from logkiln.operators.summaries import summaries
 from logkiln.queries import files, reliability, traffic
 from logkiln.session import settings, tune, tuning
 from logkiln.sources.store import read_lines
+from tests import crowded_store
+from tests.support import APP_FILE, START, app_line
 
 
 def plan_of(result, capsys):
@@ -41,6 +51,47 @@ def test_a_query_about_errors_filters_the_raw_text_in_the_scan(spark, crowded, c
     assert "StringContains(line,ERROR)" in plan_of(reliability.error_signatures(spark, crowded), capsys)
 
 
+def shuffled_columns(plan):
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+
+
+def shuffled_bytes(node):
+    written, children = node.metrics().get("shuffleBytesWritten"), node.children()
+    below = sum(shuffled_bytes(children.apply(index)) for index in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+@pytest.mark.parametrize("query", [files.app_summary, files.app_error_list])
+def test_the_text_of_errors_is_shuffled_once(spark, tmp_path, capsys, query):
+    draw = random.Random(1)
+    messages = [base64.b64encode(draw.randbytes(3000)).decode() for _ in range(200)]
+    lines = [(APP_FILE, pos, app_line(level="ERROR", error={"message": text})) for pos, text in enumerate(messages)]
+    crowded_store.write(tmp_path, {"log_lines": lines, "log_files": [(APP_FILE, 1, START)]})
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        result = query(spark, tmp_path)
+        assert len(result.collect()) == 1 and "Window" not in plan_of(result, capsys)
+        assert 0.9 < shuffled_bytes(result._jdf.queryExecution().executedPlan()) / sum(map(len, messages)) < 1.2
+
+
+def test_a_search_orders_only_the_surroundings_of_its_hits(spark, capsys):
+    lines = spark.range(200_000).selectExpr("'logs/a.log' as source_file", "id as pos", "string(id) || ';' as line")
+    with mock.patch.object(search, "with_neighbours", wraps=search.with_neighbours) as ordering:
+        nothing = search.log_search_context(lines, "absent")
+        assert not ordering.called and "Sort" not in plan_of(nothing, capsys) and nothing.isEmpty()
+        assert search.log_search_context(lines, "122880;").count() == 5
+        assert sum(call.args[0].count() for call in ordering.call_args_list) < 6 * search.BLOCK_POSITIONS
+
+
+def test_a_graph_is_dealt_to_several_blocks_whose_links_are_not_shuffled_again(spark, capsys):
+    links = spark.range(100).selectExpr("string(id) as source", "string(id + 1) as target", "1 as weight")
+    with graphs._in_blocks(links, graphs.BLOCK_LINKS) as blocks:
+        assert blocks.links.select("block").distinct().count() >= min(spark.sparkContext.defaultParallelism, 8)
+        step = blocks.follow(blocks.sources, lambda _, nodes: nodes.select(["node"]), "node string")
+        # The one shuffle of the links is that which fills the cache.
+        assert sum("share" in columns for columns in set(shuffled_columns(plan_of(step, capsys)))) == 1
+        assert "ENSURE_REQUIREMENTS" not in "".join(re.findall(r"hashpartitioning\(block.*", plan_of(step, capsys)))
+
+
 def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, capsys):
     rows = tune(spark).range(30_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) as key", "md5(string(id)) text")
     as_if_large = {

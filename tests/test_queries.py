@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from logkiln.queries import catalog, duckdb_sql, jobs
+from logkiln.queries import catalog, duckdb_sql, jobs, quality, with_common_tables
 from tests import crowded_store
 from tests.support import assert_same_rows, data_folder, duckdb_over
 
@@ -51,3 +51,24 @@ def test_archive_holds_what_the_store_holds(spark, crowded):
     expected = duckdb_over(crowded).sql(duckdb_sql("archive_contents")).to_arrow_table()
     assert_same_rows(contents.drop_columns("archive_files"), expected)
     assert set(contents["archive_files"].to_pylist()) == {1}
+
+
+@pytest.mark.parametrize("store", ["shop", "crowded"])
+def test_a_backfill_finds_what_any_key_would_have_counted(spark, stores, destination, store):
+    # Every line is offered under a key of each type, with its own key in the middle.
+    rekeyed = duckdb_over(stores[store])
+    rekeyed.sql("""CREATE TABLE offered AS
+        SELECT 'logs/' || hex(source_file) || unnest(['/access.log', '/app.log']) AS source_file, pos, line
+        FROM log_lines;
+        CREATE OR REPLACE VIEW log_lines AS FROM offered""")
+    rekeyed.sql(f"CREATE TABLE recovered AS {duckdb_sql('recovered_requests')}")
+    found = """SELECT decode(unhex(split_part(source_file, '/', 2))) AS source_file, pos, line, log_type AS record_type,
+            timezone('UTC', event_time)::DATE AS day
+        FROM (SELECT source_file, pos, event_time FROM records UNION SELECT source_file, pos, event_time FROM recovered)
+        JOIN log_lines USING (source_file, pos) JOIN file_keys USING (source_file)
+        WHERE event_time IS NOT NULL"""
+    duckdb = duckdb_over(stores[store])
+    duckdb.register("found_records", rekeyed.sql(with_common_tables(found)).to_arrow_table())
+    expected = duckdb.sql(duckdb_sql("restated_totals")).to_arrow_table()
+    for _ in range(2):
+        assert_same_rows(quality.lost_record_backfill(spark, stores[store], destination).toArrow(), expected)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logkiln.paths import Location
 from logkiln.scratch import materialize, shared_folder, temporary_tables
 from logkiln.sinks.table import Table
-from tests.support import rows_of
+from tests.support import rows_of, stopped_at
 
 ROWS = [("a", 1, "x"), ("b", 1, "x"), ("c", 2, "x"), ("d", None, "x")]
 
@@ -45,15 +45,20 @@ def test_a_failed_change_leaves_no_trace(spark, filled):
     def reject(_):
         raise ValueError("rejected")
 
+    entries = filled.root.names()
     with pytest.raises(ValueError, match="rejected"):
         filled.merge(add=frame(spark, [("e", 1, "y")]), remove=keys(spark, "a"), check=reject)
     assert rows_of(filled.read()) == ROWS
-    assert len(filled.root.names()) == 1
+    assert filled.root.names() == entries
 
 
 def test_files_left_by_a_killed_writer_are_ignored(spark, filled, destination):
-    frame(spark, [("half", 1, "done")]).write.partitionBy("part").parquet(f"{destination}/.staging-killed")
-    assert rows_of(filled.merge(add=frame(spark, [("e", 1, "y")])).read()) == [*ROWS, ("e", 1, "y")]
+    with stopped_at("version="):
+        filled.merge(add=frame(spark, [("half", 1, "done")]))
+    reopened = Table(spark, destination)
+    assert rows_of(reopened.read()) == ROWS
+    assert rows_of(reopened.merge(add=frame(spark, [("e", 1, "y")])).read()) == [*ROWS, ("e", 1, "y")]
+    assert len(reopened.held()) == 1
 
 
 def test_a_replayed_batch_changes_nothing(spark, filled):
@@ -78,18 +83,22 @@ def test_a_table_remembers_its_layout_for_later_writers(spark, destination):
 
 def test_only_data_written_by_this_run_is_ever_deleted(spark, filled, destination):
     filled.merge(remove=keys(spark, "c"))
-    [superseded] = Table(spark, destination).free_space()
+    later_run = Table(spark, destination)
+    later_run.free_space()
+    [superseded] = later_run.held()
     assert Path(superseded).exists()
-    assert filled.free_space() == []
-    assert not Path(superseded).exists()
+    filled.free_space()
+    assert filled.held() == {} and not Path(superseded).exists()
     assert rows_of(filled.read(), "key") == [("a",), ("b",), ("d",)]
 
 
 def test_publishing_never_replaces_a_folder(spark, tmp_path):
-    (tmp_path / "taken").mkdir()
-    with pytest.raises(FileExistsError), Location(spark, tmp_path).publishing("taken") as staging:
-        (staging / "new").write_text("")
-    assert [path.name for path in tmp_path.rglob("*")] == ["taken"]
+    with Location(spark, tmp_path).publishing("taken") as first:
+        (first / "old").write_text("")
+    before = sorted(tmp_path.rglob("*"))
+    with pytest.raises(FileExistsError), Location(spark, tmp_path).publishing("taken") as second:
+        (second / "new").write_text("")
+    assert sorted(tmp_path.rglob("*")) == before
 
 
 def test_temporary_tables_lie_in_the_shared_folder_until_their_block_ends(spark):

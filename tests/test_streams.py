@@ -2,13 +2,21 @@
 
 import json
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from logkiln.queries import duckdb_sql, streams
+from logkiln.sinks.table import MAX_SMALL_FOLDERS
+from logkiln.sources.store import SCHEMAS, stream_table
+from logkiln.streaming.failures import ErrorRegistry, FailurePairs
+from logkiln.streaming.windows import StatusWindows
 from tests import crowded_store
 from tests.support import (
+    ACCESS_FILE,
     APP_FILE,
+    access_line,
     app_line,
     assert_same_rows,
     at,
@@ -26,7 +34,7 @@ STREAMS = [
     (streams.stream_status_windows, "log_lines", "/windows/"),
     (streams.stream_error_alerts, "log_lines", "/alerts/"),
     (streams.stream_user_activity, "log_lines", "/spells/"),
-    (streams.stream_error_registry, "log_lines", "/affected_users/"),
+    (streams.stream_error_registry, "log_lines", "/registry/"),
     (streams.stream_failure_pairs, "log_lines", "/failures/"),
 ]
 
@@ -56,6 +64,31 @@ def arrive(store, part, lines):
     crowded_store.write(store, {"log_lines": [(f"{APP_FILE}/{part}.log", *line) for line in enumerate(lines)]}, part)
 
 
+@pytest.mark.parametrize("job", [StatusWindows, ErrorRegistry, FailurePairs])
+def test_after_many_batches_a_stream_holds_little_more_than_its_live_rows(spark, tmp_path, job):
+    # Every batch brings new times and late records for the very first ones.
+    batches, failure = 24, {"level": "ERROR", "error": {}, "metadata": {"ip": "10.0.0.1", "endpoint": "/"}}
+    for batch in range(batches):
+        seconds = [600 * batch, 600 * batch + 300, 60]
+        lines = [(ACCESS_FILE, access_line(second, status=500)) for second in seconds]
+        lines += [(APP_FILE, app_line(second, user_id=batch % 5, **failure)) for second in seconds[:2]]
+        rows = [(key, 10 * batch + n, line) for n, (key, line) in enumerate(lines)]
+        crowded_store.write(tmp_path, dict.fromkeys(SCHEMAS, []) | {"log_lines": rows}, f"part-{batch}")
+    running = job(spark, str(tmp_path / "out"))
+    query = running.start(stream_table(spark, tmp_path, "log_lines", files_per_batch=1))
+    query.awaitTermination()
+
+    expected = duckdb_over(tmp_path).sql(duckdb_sql(f"stream_{job.name}")).to_arrow_table()
+    assert_same_rows(running.read().toArrow(), expected)
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) <= 5
+    for table in running.tables:
+        root, live = Path(table.root.path), table.read()
+        assert table.last_batch() == batches - 1
+        assert len({Path(file).parent for file in live.inputFiles()}) <= MAX_SMALL_FOLDERS + 1
+        assert len(list(root.glob("version=*"))) <= MAX_SMALL_FOLDERS + 3
+        assert sum(pq.read_metadata(file).num_rows for file in root.rglob("*.parquet")) <= 2 * live.count()
+
+
 def test_late_events_withdraw_an_alert(spark, tmp_path):
     arrive(tmp_path, "errors", [app_line(level="ERROR")] * 3 + [app_line()] * 12)
     alerts = streams.stream_error_alerts(spark, tmp_path, str(tmp_path / "out"))

@@ -76,7 +76,7 @@ def test_values_too_large_for_a_decimal_still_give_a_mean(spark):
 
 
 def test_uploads_are_trimmed_as_a_whole_and_split_at_line_feeds_only(spark):
-    texts = ["\N{IDEOGRAPHIC SPACE}\n a\r\n\n b\rc \x85", "\N{BYTE ORDER MARK}d", " \n"]
+    texts = ["\N{IDEOGRAPHIC SPACE}\n a\r\n\n b\rc \x85\x1f", "\N{BYTE ORDER MARK}d", " \n"]
     contents = [*map(str.encode, texts), b"\xed\xa0\x80", None]
     uploads = table(spark, "log_uploads", [(n, APP_FILE, START, content) for n, content in enumerate(contents)])
     lines = [(0, 1, "a\r"), (0, 2, ""), (0, 3, " b\rc"), (1, 1, texts[1])]
