@@ -3,10 +3,14 @@
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables ``documents``,
 ``labels`` and ``benchmark``. All but the last return the columns that they were given, whatever those are called. A
 stage takes nulls in any column, and turns an empty table into an empty one.
+
+Usage: spark-submit corpus_pipeline.py FOLDER OUTPUT
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +22,7 @@ from logkiln.llm.near_duplicates import drop_near_duplicates
 from logkiln.llm.packing import pack
 from logkiln.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, read_table
 from logkiln.scratch import materialize
-from logkiln.session import tune
+from logkiln.session import get_session, tune
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +77,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(get_session("corpus pipeline"), sys.argv[1]).write.parquet(sys.argv[2])
