@@ -125,7 +125,7 @@ def _passes_mod_97(value: Column) -> Column:
 
 _MAIL_CUE = _context("mail_cue", 1, "e-?mail mailto contact write reach correo courriel kontakt")
 _PHONE_CUE = _context("phone_cue", 1, "call cell fax mobile phone tel telefon teléfono téléphone")
-_REFERENCE_CUE = _context("reference_cue", -1, "invoice isbn item order part ref serial sku tracking", 1)
+_ARTICLE_CUE = _context("article_cue", -1, "invoice isbn item order part ref serial sku tracking", 1)
 _IS_EMBEDDED = Labeler(
     "context:inside_a_token",
     -1,
@@ -170,7 +170,7 @@ KINDS = [
             _regex("groups_of_four", 1, r"^[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}$"),
             _gazetteer("issuer", 1, "^(?:4|[0-9]{2})", "4 22 27 34 37 51 52 53 54 55 60 62 65"),
             _context("card_cue", 1, "amex card carte credit debit karte mastercard tarjeta visa"),
-            _REFERENCE_CUE,
+            _ARTICLE_CUE,
             _IS_EMBEDDED,
         ],
         certain=_passes_luhn,
@@ -198,7 +198,7 @@ KINDS = [
             _regex("dialling_plan", 1, r"^\(?[2-9][0-9]{2}[).-] ?[2-9]"),
             _regex("impossible_area_code", -1, r"^\(?[01]"),
             _PHONE_CUE,
-            _REFERENCE_CUE,
+            _ARTICLE_CUE,
         ],
     ),
     Kind(
@@ -219,7 +219,7 @@ KINDS = [
         [
             *_check("issued_range", lambda value: ~value.rlike("^(?:000|666|9)|-00-|-0000$")),
             _context("id_cue", 1, "security ssn taxpayer"),
-            _REFERENCE_CUE,
+            _ARTICLE_CUE,
         ],
     ),
     Kind(
@@ -230,7 +230,7 @@ KINDS = [
             *_check("mod_97", _passes_mod_97),
             _gazetteer("country", 1, "^..", IBAN_COUNTRIES),
             _context("account_cue", 1, "account bank compte cuenta iban konto transfer"),
-            _REFERENCE_CUE,
+            _ARTICLE_CUE,
         ],
     ),
     Kind(
