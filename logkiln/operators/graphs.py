@@ -26,6 +26,8 @@ from logkiln.scratch import LoopState, materialize, materialize_counted
 from logkiln.workers import in_blocks, ship_library
 
 BLOCK_LINKS = 1_000_000
+# Union-find on fewer links than this takes less time than starting a task.
+MIN_TASK_LINKS = 10_000
 
 # How many of its latest steps PageRank combines into the next.
 REMEMBERED_STEPS = 6
@@ -50,7 +52,7 @@ def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> Da
     links, remaining = simplified(links)
     moves = []
     while remaining:
-        move = _lowest_joined(links, block_links, seed=len(moves))
+        move = _lowest_joined(links.coalesce(math.ceil(remaining / MIN_TASK_LINKS)), block_links, seed=len(moves))
         moves.append(move)
         for end in ("source", "target"):
             links = links.join(move.toDF(end, "moved"), end).withColumn(end, F.col("moved")).drop("moved")
