@@ -2,8 +2,8 @@
 
 Documents with equal shingle sets are one *node*. Nodes that agree in a band are candidates, but no list of candidate
 pairs is ever made. Overlapping buckets are pooled into a *neighbourhood*, whose nodes meet, with their full sets, in
-*tiles* of at most two blocks. A tile verifies only those candidates that it has not joined already, and returns a
-spanning forest of the links.
+*tiles* of at most two blocks. A tile runs union-find, verifying only those candidates that it has not joined
+already, and the groups of different tiles are then joined where they overlap.
 
 A neighbourhood of more blocks takes two steps. First each block meets the next, which joins a large group of copies
 in linear time. Then all nodes outside the largest group meet all blocks, so no candidate goes unverified.
@@ -65,12 +65,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     first = F.min(F.struct("doc_key", "node", "n_shingles", "bands")).alias("first")
     nodes = materialize(sketches.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*"))
 
-    members = materialize(nodes.select("node", "digest", "doc_key").join(_components(docs, nodes, similarity), "node"))
-    leaders = materialize(members.groupBy("component").agg(F.min("doc_key").alias("leader")))
-    led = nodes.join(members.join(leaders, "component").select("digest", "leader"), "digest", "left")
-    led = materialize(led.select("digest", F.coalesce("leader", "doc_key").alias("leader")))
+    members = nodes.join(_groups(docs, nodes, similarity), "node", "left")
+    members = materialize(members.select("digest", "doc_key", F.coalesce("group", "node").alias("group")))
+    leaders = materialize(members.groupBy("group").agg(F.min("doc_key").alias("leader")))
     leader = F.coalesce("leader", "doc_key")
-    return sketches.join(led, "digest", "left").select(
+    return sketches.join(members.drop("doc_key").join(leaders, "group"), "digest", "left").select(
         "doc_key",
         "doc_key.doc_id",
         "n_shingles",
@@ -100,7 +99,7 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """``neighbourhood`` and ``node``, such that any two nodes that share a band share a neighbourhood.
+    """Each ``node`` with its ``neighbourhoods``, such that any two nodes that share a band share one of them.
 
     A bucket goes to the smallest node of the buckets that overlap it. So a group's buckets end up together and each
     set is sent about once, while a long chain of chance agreements is not pooled into one huge neighbourhood.
@@ -114,24 +113,16 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
     by_node = by_node.agg(F.min("smallest").alias("nearest"), F.collect_list("bucket").alias("buckets"))
     entries = materialize(by_node).select("node", "nearest", F.explode("buckets").alias("bucket"))
     homes = materialize(entries.groupBy("bucket").agg(F.min("nearest").alias("neighbourhood")))
-    return entries.join(homes, "bucket").select("neighbourhood", "node").distinct()
+    return entries.join(homes, "bucket").groupBy("node").agg(F.collect_set("neighbourhood").alias("neighbourhoods"))
 
 
-def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node`` and ``component`` for every node with a verified link."""
+def _groups(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node`` and ``group`` (one of its nodes) for every node that shares a band with another."""
 
     def full_set(texts: Texts) -> dict:
         return {"shingles": as_binary(*superminhash.shingle_sets(texts, similarity.shingle_words))}
 
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verified_forest(tile, Fraction(similarity.threshold).limit_denominator())
-
-    def links_in(tiles: DataFrame) -> DataFrame:
-        tiles = tiles.select("neighbourhood", "tile", "node", "group", "bands", "shingles")
-        return tiles.groupBy("neighbourhood", "tile").applyInArrow(verify, "source bigint, target bigint")
-
-    homes = _neighbourhoods(nodes).groupBy("node").agg(F.collect_list("neighbourhood").alias("neighbourhoods"))
-    wanted = texts_of(docs, nodes.drop("digest").join(homes, "node"))
+    wanted = texts_of(docs, nodes.drop("digest").join(_neighbourhoods(nodes), "node"))
     candidates = materialize(annotate(wanted, full_set, "shingles binary").drop("doc_key", "text"))
     load = F.greatest(F.lit(1 / similarity.block_documents), F.col("n_shingles") / similarity.block_shingles)
     candidates = candidates.withColumn("neighbourhood", F.explode("neighbourhoods"))
@@ -139,13 +130,28 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
 
     sizes = candidates.groupBy("neighbourhood").agg(F.ceil(F.sum("load")).alias("blocks"))
     crowded, any_crowded = materialize_counted(sizes.where("blocks > 2"))
-    links = links_in(_chained_tiles(candidates.join(crowded, "neighbourhood", "left")))
-    if any_crowded:
-        links = materialize(links)
-        unfinished = candidates.join(crowded, "neighbourhood", "left_semi")
-        grouped = unfinished.join(connected_components(links), "node", "left")
-        links = links.union(links_in(_remaining_tiles(grouped.withColumn("group", F.coalesce("component", "node")))))
-    return connected_components(links)
+    groups = _joined_groups(_chained_tiles(candidates.join(crowded, "neighbourhood", "left")), similarity)
+    groups = groups.toDF("node", "group")
+    if not any_crowded:
+        return groups
+    groups = materialize(groups)
+    unfinished = candidates.join(crowded, "neighbourhood", "left_semi").join(groups, "node", "left")
+    merged = _joined_groups(_remaining_tiles(unfinished.withColumn("group", F.coalesce("group", "node"))), similarity)
+    return groups.join(merged, "group", "left").select("node", F.coalesce("joined", "group").alias("group"))
+
+
+def _joined_groups(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``group`` in the tiles, and the group that their verified links have ``joined`` it into."""
+
+    def verify(tile: pa.Table) -> pa.Table:
+        return _union_find(tile, Fraction(similarity.threshold).limit_denominator())
+
+    tiles = tiles.select("neighbourhood", "tile", "side", "group", "bands", "shingles")
+    roots = tiles.groupBy("neighbourhood", "tile").applyInArrow(verify, "group bigint, root bigint")
+    roots = materialize(roots.groupBy("group").agg(F.min("root").alias("root"), F.collect_set("root").alias("roots")))
+    across_tiles = connected_components(roots.selectExpr("root as source", "explode(roots) as target"))
+    final = roots.join(across_tiles.toDF("root", "joined"), "root", "left")
+    return final.select("group", F.coalesce("joined", "root").alias("joined"))
 
 
 def _block_among(blocks: Column) -> Column:
@@ -157,11 +163,14 @@ def _chained_tiles(candidates: DataFrame) -> DataFrame:
     blocks = F.coalesce("blocks", F.lit(2))
     block = _block_among(blocks)
     tiles = F.array_distinct(F.array(F.greatest(block - 1, F.lit(0)), F.least(block, blocks - 2)))
-    return candidates.withColumn("group", F.col("node")).withColumn("tile", F.explode(tiles))
+    return candidates.withColumns({"group": F.col("node"), "side": F.lit(0)}).withColumn("tile", F.explode(tiles))
 
 
 def _remaining_tiles(candidates: DataFrame) -> DataFrame:
-    """A tile for every two blocks, unless both hold only nodes of their neighbourhood's largest ``group``."""
+    """A tile for every two blocks, unless both hold only nodes of their neighbourhood's largest ``group``.
+
+    A block's own nodes need to meet only once. In its other tiles, the two blocks get a ``side`` each, 1 and -1.
+    """
     groups = candidates.groupBy("neighbourhood", "group").agg(F.sum("load").alias("load"))
     layout = groups.groupBy("neighbourhood").agg(
         F.max_by("group", "load").alias("largest"),
@@ -173,14 +182,17 @@ def _remaining_tiles(candidates: DataFrame) -> DataFrame:
     is_inside, outside, blocks = F.expr("group = largest"), F.col("outside"), F.expr("outside + inside")
     block = F.when(is_inside, outside + _block_among(F.col("inside"))).otherwise(_block_among(outside))
     partners = F.array_remove(F.sequence(F.lit(0), F.when(is_inside, outside).otherwise(blocks) - 1), block)
-    tiles = F.transform(partners, lambda other: F.least(block, other) * blocks + F.greatest(block, other))
-    return placed.withColumn("tile", F.explode(tiles))
+    paired = placed.withColumn("block", block).withColumn("partner", F.explode(partners))
+    lower, higher = F.least("block", "partner"), F.greatest("block", "partner")
+    side = F.when(higher == outside, 0).when(F.col("block") == lower, 1).otherwise(-1)
+    return paired.withColumns({"tile": lower * blocks + higher, "side": side})
 
 
-def _verified_forest(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Enough links to join all nodes of a tile that share a band and reach the threshold, given their ``group``."""
-    node, group = tile["node"].to_numpy(), tile["group"].to_numpy().copy()
-    bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+def _union_find(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """Each ``group`` of a tile and its ``root``, once nodes that share a band and reach the threshold are joined."""
+    given, side = tile["group"].to_numpy(), tile["side"].to_numpy()
+    group = given.copy()
+    bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
     bounds, shingles = from_binary(tile["shingles"].combine_chunks(), np.uint64)
     numbered = pa.array(shingles).dictionary_encode()
     shingles, size = numbered.indices.to_numpy(), np.diff(bounds)
@@ -189,10 +201,9 @@ def _verified_forest(tile: pa.Table, threshold: Fraction) -> pa.Table:
     def reaches(shared: np.ndarray, union: np.ndarray) -> np.ndarray:
         return threshold.denominator * shared >= threshold.numerator * union
 
-    links = []
-    for one in range(1, len(node)):
+    for one in range(1, len(group)):
         alike_in_size = reaches(np.minimum(size[:one], size[one]), np.maximum(size[:one], size[one]))
-        others = np.flatnonzero(alike_in_size & (group[:one] != group[one]))
+        others = np.flatnonzero(alike_in_size & (group[:one] != group[one]) & (side[:one] * side[one] <= 0))
         others = others[(bands[others] == bands[one]).any(axis=1)]
         if not len(others):
             continue
@@ -202,8 +213,9 @@ def _verified_forest(tile: pa.Table, threshold: Fraction) -> pa.Table:
         present[own] = False
         shared = np.add.reduceat(theirs, bounds_of(size[others])[:-1], dtype=np.int64)
         linked = others[reaches(shared, size[one] + size[others] - shared)]
-        for other in linked[np.unique(group[linked], return_index=True)[1]]:
-            links.append((node[one], node[other]))
-            group[group == group[one]] = group[other]
-    source, target = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"source": source, "target": target})
+        if len(linked):
+            group[np.isin(group, group[linked])] = group[one]
+    names, first = np.unique(given, return_index=True)
+    # Naming a root by its smallest member makes tiles agree where they can.
+    _, smallest, place = np.unique(group[first], return_index=True, return_inverse=True)
+    return pa.table({"group": names, "root": names[smallest[place]]})
