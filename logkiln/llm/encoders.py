@@ -18,23 +18,25 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
 
 from logkiln.functions.columns import ColumnOrName
 from logkiln.llm.corpus import annotate
-from logkiln.llm.texts import Texts, as_binary, byte_class, from_binary
+from logkiln.llm.texts import Texts, as_binary, bounds_of, byte_class, from_binary, small_batches
 
 ID_BYTES = 4
 ENCODING_BATCH_BYTES = 4 << 20
-REMEMBERED_PIECES, REMEMBERED_PIECE_BYTES = 1_000_000, 32
-_PIECES_PER_CALL = 2048
+REMEMBERED_BYTES = 48 << 20
+_BYTES_PER_CALL, _WORDS_PER_CHAIN = 1 << 16, 200
 
 _VISIBLE, _LETTER = byte_class(rb"[!-~]"), byte_class(rb"[A-Za-z]")
 # First bytes of U+00C0 to U+07FF: letters and marks of two bytes, none of which is white space.
 _TWO_BYTE_LEAD = byte_class(rb"[\xC3-\xDF]")
 _GAP, _STOP = byte_class(rb"[ \n]"), byte_class(rb"[.,]")
+_SPACED_WORD = r"(?s)^[ \n].*(?:[!-~]|[\xC3-\xDF][\x80-\xBF])$"
 _CROSSES_A_CUT = re.compile("[!-~À-߿][ \n]|[A-Za-z][.,]")
 
 Encode = Callable[[list[str]], list[list[int]]]
@@ -62,45 +64,58 @@ class TokenizerFile:
 
 
 class Encoder:
-    """Encodes batches of texts without begin, end or padding tokens. It remembers a bounded number of pieces."""
+    """Encodes valid UTF-8 texts without begin, end or padding tokens. It remembers ``REMEMBERED_BYTES`` of pieces."""
 
     def __init__(self, file: TokenizerFile):
         self._encode = _read_json(file.content) if file.suffix == ".json" else _read_model(file.content)
-        self._may_cut = file.suffix == ".json" and _splits_at_cuts(json.loads(file.content))
-        self._remembered: dict[bytes, bytes] = {}
+        rules = json.loads(file.content) if file.suffix == ".json" else {}
+        self._token_bytes = _token_bytes(rules) if _splits_at_cuts(rules) else None
+        self._remembered = pa.table(dict.fromkeys(["piece", "ids"], pa.array([], pa.large_binary())))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Where each text's ids start and the last ones end, and the ids of all texts."""
-        if not self._may_cut:
-            whole = self._packed([texts[row] for row in range(len(texts))])
-            return from_binary(pa.array(whole, pa.large_binary()), np.uint32)
+        if self._token_bytes is None:
+            return self._each_whole(texts.column.cast(pa.large_binary()).fill_null(b""))
 
         cuts = _safe_cuts(texts)
         cuts[texts.offsets] = cuts[texts.offsets[1:] - 1] = True
         edges = np.flatnonzero(cuts)
         distinct = as_binary(edges, texts.bytes).dictionary_encode()
-        ids, index = self._recall(distinct.dictionary.to_pylist()), distinct.indices.to_numpy().copy()
         first = np.searchsorted(edges, texts.offsets)
         # Each text's last piece is the line feed that Texts added, which gets no ids.
-        index[first[1:] - 1] = len(ids)
-        bounds, all_ids = from_binary(pa.array([*ids, b""], pa.large_binary()).take(index), np.uint32)
-        return bounds[first], all_ids
-
-    def _packed(self, pieces: list[str]) -> list[bytes]:
-        calls = (pieces[start : start + _PIECES_PER_CALL] for start in range(0, len(pieces), _PIECES_PER_CALL))
-        return [array("I", ids).tobytes() for some in calls for ids in self._encode(some)]
-
-    def _recall(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._remembered) > REMEMBERED_PIECES:
-            self._remembered.clear()
-        ids = list(map(self._remembered.get, pieces))
-        missing = [place for place, known in enumerate(ids) if known is None]
-        new = [pieces[place] for place in missing]
-        for place, piece, encoded in zip(missing, new, self._packed([one.decode(errors="replace") for one in new])):
-            ids[place] = encoded
-            if len(piece) <= REMEMBERED_PIECE_BYTES:
-                self._remembered[piece] = encoded
-        return ids
+        own_pieces = np.delete(distinct.indices.to_numpy(), first[1:] - 1)
+        bounds, ids = from_binary(self._recall(distinct.dictionary).take(own_pieces), np.uint32)
+        return bounds[first - np.arange(len(first))], ids
+
+    def _each_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        counts, ids = [], array("I")
+        for rows in small_batches(texts, _BYTES_PER_CALL):
+            for own in self._encode([text.decode() for text in texts[rows].to_pylist()]):
+                counts.append(len(own))
+                ids.fromlist(own)
+        return bounds_of(counts), np.frombuffer(ids, np.uint32)
+
+    def _in_chains(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``_each_whole`` in half the time, for pieces that have a safe cut between them in any order."""
+        edges, content = from_binary(words, np.uint8)
+        _, ids = self._each_whole(as_binary(np.append(edges[:-1:_WORDS_PER_CHAIN], edges[-1]), content))
+        return np.searchsorted(bounds_of(self._token_bytes[ids]), edges), ids
+
+    def _recall(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each of some distinct pieces."""
+        places = pc.index_in(self._remembered["piece"], pieces)
+        known, recalled = self._remembered.filter(places.is_valid()), places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(pieces)), recalled)
+        is_word = pc.match_substring_regex(pieces.take(new), _SPACED_WORD).to_numpy(zero_copy_only=False)
+        words, others = pieces.take(new[is_word]), pieces.take(new[~is_word])
+        learned = [
+            pa.table({"piece": words, "ids": as_binary(*self._in_chains(words))}),
+            pa.table({"piece": others, "ids": as_binary(*self._each_whole(others))}),
+        ]
+        kept = self._remembered if self._remembered.nbytes < REMEMBERED_BYTES else known
+        self._remembered = pa.concat_tables([kept, *learned]).combine_chunks()
+        in_order = np.argsort(np.concatenate([recalled, new[is_word], new[~is_word]]))
+        return pa.concat_tables([known, *learned])["ids"].combine_chunks().take(in_order)
 
 
 def _safe_cuts(texts: Texts) -> np.ndarray:
@@ -113,20 +128,30 @@ def _safe_cuts(texts: Texts) -> np.ndarray:
 
 
 def _splits_at_cuts(rules: dict) -> bool:
-    """Whether a tokenizer splits at every one of ``_safe_cuts`` anyway, and treats both sides independently."""
-    splitter = rules.get("pre_tokenizer") or {}
+    """Whether a tokenizer splits at every one of ``_safe_cuts`` anyway, and its tokens spell out the text's bytes."""
+    splitter, model = rules.get("pre_tokenizer") or {}, rules.get("model", {})
     return (
         rules.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
+        and model["type"] == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(symbol in model["vocab"] for symbol in tokenizers.pre_tokenizers.ByteLevel.alphabet())
         and not any(
-            token["rstrip"] or token["single_word"] or _CROSSES_A_CUT.search(token["content"])
+            token["lstrip"] or token["rstrip"] or token["single_word"] or _CROSSES_A_CUT.search(token["content"])
             for token in rules.get("added_tokens", [])
         )
     )
 
 
+def _token_bytes(rules: dict) -> np.ndarray:
+    """How many bytes of text each id stands for. A byte-level vocabulary has one character for each."""
+    sizes = {number: len(token) for token, number in rules["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in rules.get("added_tokens", [])}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
 def _read_json(content: bytes) -> Encode:
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
@@ -152,7 +177,7 @@ def worker_encoder(file: TokenizerFile, version: str) -> Encoder:
 
 
 def with_tokens(docs: DataFrame, tokenizer: TokenizerFile, text: ColumnOrName = "text") -> DataFrame:
-    """Add ``n_tokens``, the number of ids of each text."""
+    """Add ``n_tokens``, the number of ids of each text, which must be valid UTF-8."""
     version = tokenizer.version()
 
     def count(texts: Texts) -> dict[str, np.ndarray]:

@@ -83,7 +83,7 @@ def _encode(docs: DataFrame, tokenizer: TokenizerFile, end_id: int) -> DataFrame
                 so_far += len(ids)
 
     ship_library(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     schema = f"doc_id {docs.dtypes[0][1]}, partition_offset bigint, doc_tokens bigint, ids binary"
     return docs.mapInArrow(encode, schema).withColumn("partition", F.spark_partition_id())
 
