@@ -93,7 +93,7 @@ def _sample_suffixes(texts: Texts, min_words: int, anchor_words: int) -> dict[st
     """Each text's ``suffixes``: the span of an anchor's windows, its ``hash``, and the span's ``words_before`` it.
 
     In a periodic text nearly every word is an anchor, and most have the same windows as an earlier one. Those are
-    settled here, as ``inner`` repeats, and only the earliest is kept.
+    settled here, as runs of ``inner`` repeats, and only the earliest is kept.
     """
     words = texts.words()
     hashes, windows = words.hashes(), words.windows(min_words)
@@ -107,9 +107,12 @@ def _sample_suffixes(texts: Texts, min_words: int, anchor_words: int) -> dict[st
 
     repeated, is_copy = _repeated_and_copies(rolling_hashes(hashes, first, end) + found.owner.view(np.uint64))
     kept = ~is_copy
+    inner, is_copy = found[repeated], is_copy[repeated]
+    opens = np.ones(len(inner) + 1, bool)
+    opens[1:-1] = (inner.start[1:] > inner.end[:-1]) | (is_copy[1:] != is_copy[:-1])
     return {
         "suffixes": found[kept].listed(hash=runs[anchor[kept]].view(np.int64), words_before=(anchor - first)[kept]),
-        "inner": found[repeated].listed(is_copy=is_copy[repeated]),
+        "inner": Spans(texts, inner.start[opens[:-1]], inner.end[opens[1:]]).listed(is_copy=is_copy[opens[:-1]]),
     }
 
 
