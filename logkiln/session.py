@@ -23,6 +23,8 @@ def tuning(spark: SparkSession) -> dict[str, str]:
         # file's size understates what broadcasting its rows would take.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.sql.sources.fileCompressionFactor": "4",
+        # A batch for Python is held several times over, outside of the executor's heap.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     }
 
 
