@@ -5,8 +5,10 @@ pairs is ever made. Overlapping buckets are pooled into a *neighbourhood*, whose
 *tiles* of at most two blocks. A tile runs union-find, verifying only those candidates that it has not joined
 already, and the groups of different tiles are then joined where they overlap.
 
-A neighbourhood of more blocks takes two steps. First each block meets the next, which joins a large group of copies
-in linear time. Then all nodes outside the largest group meet all blocks, so no candidate goes unverified.
+A neighbourhood of more blocks is *crowded*. There each block first meets only the next, which joins a large group of
+copies in linear time. The links that this leaves are then searched for exactly. The nodes are sorted into new
+neighbourhoods by their rarest shingles, which parts pages that share no more than a template, and in each of those
+all nodes outside the largest group meet all blocks.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from logkiln.llm import superminhash
 from logkiln.llm.corpus import annotate, doc_key, kept_once, may_be_among, texts_of
-from logkiln.llm.texts import Texts, as_binary, as_lists, bounds_of, from_binary, ranges
+from logkiln.llm.texts import Texts, as_lists, bounds_of, ranges
 from logkiln.operators.graphs import connected_components
 from logkiln.scratch import materialize, materialize_counted
 
@@ -47,6 +49,11 @@ class Similarity:
         if not 0 < self.threshold <= 1:
             raise ValueError("threshold must be above 0 and at most 1")
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold in whole numbers, so that a pair right at it is linked."""
+        return Fraction(self.threshold).limit_denominator()
+
     @property
     def bands(self) -> int:
         band_differs = max(1 - self.threshold**self.band_slots, self.miss_chance)
@@ -98,17 +105,16 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return annotate(keyed, sketch, "n_shingles bigint, digest binary, bands array<bigint>").drop("text")
 
 
-def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``neighbourhoods``, such that any two nodes that share a band share one of them.
+def _neighbourhoods(nodes: DataFrame, keys: str) -> DataFrame:
+    """Each ``node`` with its ``neighbourhoods``. Two nodes that share one of their ``keys`` share one of these.
 
     A bucket goes to the smallest node of the buckets that overlap it. So a group's buckets end up together and each
     set is sent about once, while a long chain of chance agreements is not pooled into one huge neighbourhood.
     """
-    entries = nodes.select("node", F.explode("bands").alias("bucket"))
+    entries = nodes.select("node", F.explode(keys).alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("smallest"), F.count("*").alias("nodes"))
     buckets, shared = materialize_counted(buckets.where("nodes > 1").drop("nodes"))
     entries = entries.where(may_be_among(F.col("bucket"), buckets.select("bucket"), shared))
-    # A node is in at most as many buckets as there are bands.
     by_node = entries.join(buckets, "bucket").groupBy("node")
     by_node = by_node.agg(F.min("smallest").alias("nearest"), F.collect_list("bucket").alias("buckets"))
     entries = materialize(by_node).select("node", "nearest", F.explode("buckets").alias("bucket"))
@@ -120,31 +126,51 @@ def _groups(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFr
     """``node`` and ``group`` (one of its nodes) for every node that shares a band with another."""
 
     def full_set(texts: Texts) -> dict:
-        return {"shingles": as_binary(*superminhash.shingle_sets(texts, similarity.shingle_words))}
+        bounds, shingles = superminhash.shingle_sets(texts, similarity.shingle_words)
+        return {"shingles": as_lists(bounds, shingles.view(np.int64))}
 
-    wanted = texts_of(docs, nodes.drop("digest").join(_neighbourhoods(nodes), "node"))
-    candidates = materialize(annotate(wanted, full_set, "shingles binary").drop("doc_key", "text"))
+    def placed(some: DataFrame) -> DataFrame:
+        return some.withColumn("neighbourhood", F.explode("neighbourhoods"))
+
+    wanted = texts_of(docs, nodes.drop("digest").join(_neighbourhoods(nodes, "bands"), "node"))
+    candidates = materialize(annotate(wanted, full_set, "shingles array<bigint>").drop("doc_key", "text"))
     load = F.greatest(F.lit(1 / similarity.block_documents), F.col("n_shingles") / similarity.block_shingles)
-    candidates = candidates.withColumn("neighbourhood", F.explode("neighbourhoods"))
     candidates = candidates.withColumn("load", F.least(load, F.lit(1.0)))
 
-    sizes = candidates.groupBy("neighbourhood").agg(F.ceil(F.sum("load")).alias("blocks"))
+    sizes = placed(candidates).groupBy("neighbourhood").agg(F.ceil(F.sum("load")).alias("blocks"))
     crowded, any_crowded = materialize_counted(sizes.where("blocks > 2"))
-    groups = _joined_groups(_chained_tiles(candidates.join(crowded, "neighbourhood", "left")), similarity)
-    groups = groups.toDF("node", "group")
+    tiles = _chained_tiles(placed(candidates).join(crowded, "neighbourhood", "left"))
+    groups = _joined_groups(tiles, similarity).toDF("node", "group")
     if not any_crowded:
         return groups
+
     groups = materialize(groups)
-    unfinished = candidates.join(crowded, "neighbourhood", "left_semi").join(groups, "node", "left")
-    merged = _joined_groups(_remaining_tiles(unfinished.withColumn("group", F.coalesce("group", "node"))), similarity)
+    unfinished = candidates.join(placed(candidates).join(crowded, "neighbourhood"), "node", "left_semi")
+    unfinished = materialize(unfinished.drop("neighbourhoods").join(groups, "node"))
+    resorted = unfinished.join(_neighbourhoods(_rarest_shingles(unfinished, similarity.ratio), "rarest"), "node")
+    merged = _joined_groups(_remaining_tiles(placed(materialize(resorted))), similarity)
     return groups.join(merged, "group", "left").select("node", F.coalesce("joined", "group").alias("group"))
 
 
+def _rarest_shingles(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Enough of each ``node``'s ``rarest`` shingles that any two linked nodes have one in common.
+
+    A node has at least the threshold's share of its set in common with a partner, and the rarest shingle of that
+    part is among these (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Shingles of just one node are left out.
+    """
+    shingles = nodes.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
+    counts = materialize(shingles.groupBy("shingle").count().where("count > 1"))
+    shared = shingles.join(counts, "shingle").groupBy("node", "n_shingles")
+    shared = shared.agg(F.expr("sort_array(collect_list(struct(count, shingle))).shingle as shared"))
+    too_few = f"(n_shingles * {threshold.numerator} - 1) div {threshold.denominator}"
+    return materialize(shared.selectExpr("node", f"slice(shared, 1, greatest(size(shared) - {too_few}, 0)) as rarest"))
+
+
 def _joined_groups(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``group`` in the tiles, and the group that their verified links have ``joined`` it into."""
 
     def verify(tile: pa.Table) -> pa.Table:
-        return _union_find(tile, Fraction(similarity.threshold).limit_denominator())
+        return _union_find(tile, similarity.ratio)
 
     tiles = tiles.select("neighbourhood", "tile", "side", "group", "bands", "shingles")
     roots = tiles.groupBy("neighbourhood", "tile").applyInArrow(verify, "group bigint, root bigint")
@@ -193,25 +219,29 @@ def _union_find(tile: pa.Table, threshold: Fraction) -> pa.Table:
     given, side = tile["group"].to_numpy(), tile["side"].to_numpy()
     group = given.copy()
     bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
-    bounds, shingles = from_binary(tile["shingles"].combine_chunks(), np.uint64)
-    numbered = pa.array(shingles).dictionary_encode()
-    shingles, size = numbered.indices.to_numpy(), np.diff(bounds)
-    present = np.zeros(len(numbered.dictionary), bool)
+    size = tile["shingles"].combine_chunks().value_lengths().to_numpy().astype(np.int64)
+    shingles = tile["shingles"].combine_chunks().flatten().dictionary_encode().indices.to_numpy()
+    # Only a shingle that several nodes have can be in an intersection.
+    holders = np.bincount(shingles)
+    is_common = holders[shingles] > 1
+    bounds, shingles = bounds_of(is_common)[bounds_of(size)], shingles[is_common]
+    common, present = np.diff(bounds), np.zeros(len(holders), bool)
 
     def reaches(shared: np.ndarray, union: np.ndarray) -> np.ndarray:
         return threshold.denominator * shared >= threshold.numerator * union
 
-    for one in range(1, len(group)):
-        alike_in_size = reaches(np.minimum(size[:one], size[one]), np.maximum(size[:one], size[one]))
-        others = np.flatnonzero(alike_in_size & (group[:one] != group[one]) & (side[:one] * side[one] <= 0))
+    for one in np.flatnonzero(reaches(common, size)):
+        at_most = np.minimum(common[:one], common[one])
+        is_open = (group[:one] != group[one]) & (side[:one] * side[one] <= 0)
+        others = np.flatnonzero(is_open & reaches(at_most, size[one] + size[:one] - at_most))
         others = others[(bands[others] == bands[one]).any(axis=1)]
         if not len(others):
             continue
         own = shingles[bounds[one] : bounds[one + 1]]
         present[own] = True
-        theirs = present[shingles[ranges(bounds[others], size[others])]]
+        theirs = present[shingles[ranges(bounds[others], common[others])]]
         present[own] = False
-        shared = np.add.reduceat(theirs, bounds_of(size[others])[:-1], dtype=np.int64)
+        shared = np.add.reduceat(theirs, bounds_of(common[others])[:-1], dtype=np.int64)
         linked = others[reaches(shared, size[one] + size[others] - shared)]
         if len(linked):
             group[np.isin(group, group[linked])] = group[one]

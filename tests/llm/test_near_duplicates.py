@@ -3,11 +3,12 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from logkiln.llm import queries, superminhash
+from logkiln.llm import near_duplicates, queries, superminhash
 from logkiln.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from logkiln.llm.texts import bounds_of
 from tests.llm.support import ascii_lower, corpus, in_corpus_order, odd_rows, prose, sample_table, words_of
@@ -58,6 +59,17 @@ def test_groups_equal_those_from_comparing_every_pair(spark, percent, block_docu
     assert Counter(rows_of(groups, "doc_id", "n_shingles", "component_id", "kept")) == plain_groups(rows, percent)
 
 
+def test_a_crowd_of_copies_or_of_pages_with_one_template_takes_linear_work(spark):
+    draw, template = random.Random(2), prose(1, 120)
+    pages = [f"{template} {prose(100 + n // 2, 40)} end{n}" for n in range(300)]
+    rows = list(enumerate([*pages, *(edited(prose(2, 400), 1, draw) for _ in range(300))]))
+    with mock.patch.object(near_duplicates, "_joined_groups", wraps=near_duplicates._joined_groups) as verification:
+        groups = near_duplicate_groups(corpus(spark, rows), Similarity(block_documents=10))
+    assert Counter(rows_of(groups, "doc_id", "n_shingles", "component_id", "kept")) == plain_groups(rows, 80)
+    assert verification.call_count == 2
+    assert sum(call.args[0].count() for call in verification.call_args_list) < 4 * len(rows)
+
+
 def test_the_report_equals_comparing_every_pair_of_the_sample(spark):
     rows = [(row["doc_id"], row["text"]) for row in sample_table(scale="sf0.001")]
     assert Counter(rows_of(queries.near_duplicates(spark, data_folder("sf0.001")))) == plain_groups(rows, 85)
