@@ -90,7 +90,8 @@ def find_contamination(
 
     A null or empty text has no words, on either side, and an empty benchmark hits nothing. Each ``item_id`` is listed
     once, as text; an item without one hits words but is not listed. No shard holds more of the benchmark than
-    ``shard_bytes`` and one item.
+    ``shard_bytes`` and one item. Texts are searched whole at any length. Every row stays, also a repeated one; an
+    empty table stays empty. Other columns pass through, unless they have the name of a result.
     """
     items = benchmark.selectExpr("string(item_id) as item_id", "text").where("text is not null").distinct()
     items = items.withColumn("size", F.expr("octet_length(text) + zeroifnull(octet_length(item_id)) + 1"))

@@ -108,8 +108,9 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 3.0) -> Dat
     of words. ``lang_pred`` has the largest share; a tie goes to the name that sorts first. ``score``, from 0 to 1, is
     that share times the chance that a chosen language explains the text better than the others.
 
-    Only ``text`` is read. If it is null or has no letter, or the model knows no language, the result is no
-    languages, ``UNDETERMINED`` and 0.
+    Only ``text`` is read, whole at any length. If it is null or has no letter, or the model knows no language, the
+    result is no languages, ``UNDETERMINED`` and 0. Every row stays, also a repeated one; an empty table stays empty.
+    Other columns pass through, unless they have the name of a result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     columns = "lang_pred string, score double, languages array<struct<lang string, share double>>"

@@ -22,7 +22,9 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, max_lines: int =
     A chunk stays at its first place in its first document. Adds ``removed``, the spans of the original text's UTF-8
     bytes that were cut, and their total as ``removed_bytes``. A copy of an earlier text becomes empty. A null text
     stays null, and a text of fewer than ``min_lines`` lines is never changed. Repeated rows are one document, so they
-    do not erase each other. See ``chunks`` for the parameters.
+    do not erase each other, and rows without an id come last. Texts are divided whole at any length, and an empty
+    table stays empty. Other columns pass through, unless they have the name of a result. See ``chunks`` for the
+    parameters.
     """
     if not 2 <= min_lines <= max_lines:
         raise ValueError("min_lines must be at least 2 and at most max_lines")

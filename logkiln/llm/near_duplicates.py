@@ -66,7 +66,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     A component is all documents that links reach from each other. Its id is that of its first document, which alone
     is ``kept``. Words are split at ASCII white space, and A to Z count as lower case. A text of fewer words than a
     shingle is one shingle. A null or blank text has none and is linked with nothing, not even with another such text.
-    Repeated rows get the same result, other columns are not returned, and an empty corpus gives no rows.
+    Texts count whole at any length, and a pair right at the threshold is linked. Repeated rows get the same result,
+    rows without an id come last, other columns are not returned, and an empty corpus gives no rows.
     """
     sketches = materialize(_sketches(docs, similarity).withColumn("node", F.monotonically_increasing_id()))
     first = F.min(F.struct("doc_key", "node", "n_shingles", "bands")).alias("first")

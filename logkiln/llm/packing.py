@@ -30,8 +30,9 @@ def pack(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, length: int = S
     Sequences count from 0, and only the last is short.
 
     Documents follow each other as the input's partitions and rows do; sort or shuffle it first for another order.
-    Every row is packed, also a repeated one or one without an id. A null or empty text gives ``end_id`` alone. Of the
-    input's columns only ``doc_id`` is returned, and an empty corpus gives no pieces.
+    Every row is packed, also a repeated one or one without an id. A null or empty text gives ``end_id`` alone, and a
+    long one spans as many sequences as it needs. Of the input's columns only ``doc_id`` is returned, and an empty
+    corpus gives no pieces.
     """
     if length < 1:
         raise ValueError("length must be at least 1")

@@ -59,7 +59,10 @@ def find_personal_data(docs: DataFrame, model: PersonalDataModel, min_chance: fl
 
     Well-formed e-mail addresses, IP addresses, card numbers and international phone numbers are always reported, as
     ``certain``. Other candidates are reported if the classifier's ``chance`` reaches ``min_chance``. Spans of one
-    kind never overlap; those of different kinds may. A null or empty text has none. ``spans.redacted`` masks them.
+    kind never overlap; those of different kinds may. ``spans.redacted`` masks them.
+
+    Texts are searched whole at any length, and a null or empty one has no spans. Every row stays, also a repeated
+    one; an empty table stays empty. Other columns pass through, but one named ``personal_data`` is replaced.
     """
     weights = F.array(*(F.array(*map(F.lit, model.weights[kind.name])) for kind in KINDS))
     names = F.array(*(F.lit(kind.name) for kind in KINDS))

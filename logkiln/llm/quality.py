@@ -185,8 +185,9 @@ def _propose(labelled: DataFrame) -> dict[str, float]:
 def apply_rules(docs: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Add the columns of ``measure``, the calibrated ``failed_rules``, and ``kept``: no rule of either kind failed.
 
-    A null or blank text fails the base rules. A signal that equals its cutoff passes. In a stratum that calibration
-    did not see, only the base rules apply.
+    Texts are measured whole at any length, and a null or blank one fails the base rules. A signal that equals its
+    cutoff passes. In a stratum that calibration did not see, only the base rules apply. Every row stays, also a
+    repeated one; an empty table stays empty. Other columns pass through, unless they have the name of a result.
     """
     key, level = spare_name(docs, "stratum_key"), spare_name(docs, "stratum_level")
     levels = thresholds.strata.select(F.struct("stratum").alias(key), F.col("level").alias(level))

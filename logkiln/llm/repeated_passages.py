@@ -39,8 +39,11 @@ def remove_repeated_passages(
     ``removed_bytes`` and ``repeated_bytes``.
 
     A null text stays null, and a shorter text is never changed. Repeated rows are one document, so they do not erase
-    each other. ``anchor_words`` trades more suffixes against fewer chance meetings, and suffixes that begin alike
-    are dealt into groups of about ``group_suffixes``; neither changes the result.
+    each other, and rows without an id come last. Texts are searched whole at any length, and an empty table stays
+    empty. Other columns pass through, unless they have the name of a result.
+
+    ``anchor_words`` trades more suffixes against fewer chance meetings, and suffixes that begin alike are dealt into
+    groups of about ``group_suffixes``; neither changes the result.
     """
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must be at least 1 and at most min_words")

@@ -134,8 +134,10 @@ def find_secrets(docs: DataFrame, model: SecretModel, min_length: int = 16, min_
 
     Each of the ``RULES`` gives its leftmost matches that do not overlap each other, whole. A token of ``min_length``
     characters or more that lies within none of them, and is not just a number, is added as ``RANDOM`` if its
-    log-likelihood ratio reaches ``min_score``; only these have a ``score``. A null or empty text has no secrets.
-    ``spans.redacted`` masks them.
+    log-likelihood ratio reaches ``min_score``; only these have a ``score``. ``spans.redacted`` masks them.
+
+    Texts are scanned whole at any length, and a null or empty one has no secrets. Every row stays, also a repeated
+    one; an empty table stays empty. Other columns pass through, but one named ``secrets`` is replaced.
     """
     columns = "secrets array<struct<kind string, start int, end int, score double>>"
     return annotate(docs, lambda texts: {"secrets": _scan(texts, model, min_length, min_score)}, columns)
