@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from logkiln.functions.columns import ColumnOrName, let, once
-from logkiln.llm.texts import BATCH_BYTES, Texts, as_lists, small_batches
+from logkiln.llm.texts import BATCH_BYTES, Texts, as_lists, release_memory, small_batches
 from logkiln.scratch import materialize_counted, materialize_measured
 from logkiln.workers import ship_library
 
@@ -66,6 +66,7 @@ def annotate(
 
     def from_texts(column: pa.Array) -> pa.Array:
         parts = [as_struct(compute(Texts(column[rows]))) for rows in small_batches(column, batch_bytes)]
+        release_memory()
         return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
 
     ship_library(docs.sparkSession)

@@ -29,7 +29,7 @@ from logkiln.llm.texts import Texts, as_binary, bounds_of, byte_class, from_bina
 
 ID_BYTES = 4
 ENCODING_BATCH_BYTES = 4 << 20
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES, _REMEMBERED_CHUNKS = 32 << 20, 512
 _BYTES_PER_CALL, _WORDS_PER_CHAIN = 1 << 16, 200
 
 _VISIBLE, _LETTER = byte_class(rb"[!-~]"), byte_class(rb"[A-Za-z]")
@@ -112,8 +112,8 @@ class Encoder:
             pa.table({"piece": words, "ids": as_binary(*self._in_chains(words))}),
             pa.table({"piece": others, "ids": as_binary(*self._each_whole(others))}),
         ]
-        kept = self._remembered if self._remembered.nbytes < REMEMBERED_BYTES else known
-        self._remembered = pa.concat_tables([kept, *learned]).combine_chunks()
+        is_full = self._remembered.nbytes > REMEMBERED_BYTES or self._remembered["ids"].num_chunks > _REMEMBERED_CHUNKS
+        self._remembered = pa.concat_tables([known.combine_chunks() if is_full else self._remembered, *learned])
         in_order = np.argsort(np.concatenate([recalled, new[is_word], new[~is_word]]))
         return pa.concat_tables([known, *learned])["ids"].combine_chunks().take(in_order)
 

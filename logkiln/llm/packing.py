@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logkiln.functions.columns import let
 from logkiln.llm.encoders import ENCODING_BATCH_BYTES, ID_BYTES, TokenizerFile, worker_encoder
-from logkiln.llm.texts import Texts, as_binary, small_batches
+from logkiln.llm.texts import Texts, as_binary, release_memory, small_batches
 from logkiln.scratch import materialize
 from logkiln.workers import ship_library
 
@@ -82,6 +82,7 @@ def _encode(docs: DataFrame, tokenizer: TokenizerFile, end_id: int) -> DataFrame
                     }
                 )
                 so_far += len(ids)
+                release_memory()
 
     ship_library(docs.sparkSession)
     docs = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))

@@ -86,6 +86,12 @@ def small_batches(column: pa.Array, size: int = BATCH_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(column)]))
 
 
+def release_memory() -> None:
+    """Give back what Arrow's and NumPy's allocators have kept. A worker is reused, and neither can use the other's."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 class Texts:
     """A batch of texts as one run of UTF-8 bytes. Each is followed by a line feed, so no word or line spans two."""
 
