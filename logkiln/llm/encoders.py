@@ -8,12 +8,12 @@ of the whole text. Other tokenizers get whole texts.
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 import re
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -28,18 +28,18 @@ from logkiln.llm.corpus import annotate
 from logkiln.llm.texts import Texts, as_binary, bounds_of, byte_class, from_binary, small_batches
 
 ID_BYTES = 4
-ENCODING_BATCH_BYTES = 4 << 20
-REMEMBERED_BYTES, _REMEMBERED_CHUNKS = 32 << 20, 512
-_BYTES_PER_CALL, _WORDS_PER_CHAIN = 1 << 16, 200
+ENCODING_BATCH_BYTES = 2 << 20
+REMEMBERED_BYTES, _REMEMBERED_CHUNKS = 24 << 20, 512
+_BYTES_PER_CALL = 64 << 10
 
 _VISIBLE, _LETTER = byte_class(rb"[!-~]"), byte_class(rb"[A-Za-z]")
 # First bytes of U+00C0 to U+07FF: letters and marks of two bytes, none of which is white space.
 _TWO_BYTE_LEAD = byte_class(rb"[\xC3-\xDF]")
 _GAP, _STOP = byte_class(rb"[ \n]"), byte_class(rb"[.,]")
-_SPACED_WORD = r"(?s)^[ \n].*(?:[!-~]|[\xC3-\xDF][\x80-\xBF])$"
-_CROSSES_A_CUT = re.compile("[!-~À-߿][ \n]|[A-Za-z][.,]")
-
-Encode = Callable[[list[str]], list[list[int]]]
+# An optional space and then Latin, Greek or Cyrillic letters.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ]+$"
+# An added token that could lie across a cut, or within a plain word.
+_UNSAFE_TOKEN = re.compile(r"[!-~\u00C0-\u07FF][ \n]|[A-Za-z][.,]|^ ?\w*$")
 
 
 @dataclass(frozen=True)
@@ -67,14 +67,18 @@ class Encoder:
     """Encodes valid UTF-8 texts without begin, end or padding tokens. It remembers ``REMEMBERED_BYTES`` of pieces."""
 
     def __init__(self, file: TokenizerFile):
-        self._encode = _read_json(file.content) if file.suffix == ".json" else _read_model(file.content)
-        rules = json.loads(file.content) if file.suffix == ".json" else {}
-        self._token_bytes = _token_bytes(rules) if _splits_at_cuts(rules) else None
+        self._word_model = None
+        if file.suffix == ".json":
+            tokenizer = tokenizers.Tokenizer.from_buffer(file.content)
+            self._encode = _by_tokenizers(tokenizer)
+            self._word_model = tokenizer.model if _splits_at_cuts(tokenizer) else None
+        else:
+            self._encode = partial(sentencepiece.SentencePieceProcessor(model_proto=file.content).encode, num_threads=1)
         self._remembered = pa.table(dict.fromkeys(["piece", "ids"], pa.array([], pa.large_binary())))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Where each text's ids start and the last ones end, and the ids of all texts."""
-        if self._token_bytes is None:
+        if self._word_model is None:
             return self._each_whole(texts.column.cast(pa.large_binary()).fill_null(b""))
 
         cuts = _safe_cuts(texts)
@@ -95,21 +99,26 @@ class Encoder:
                 ids.fromlist(own)
         return bounds_of(counts), np.frombuffer(ids, np.uint32)
 
-    def _in_chains(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """``_each_whole`` in half the time, for pieces that have a safe cut between them in any order."""
-        edges, content = from_binary(words, np.uint8)
-        _, ids = self._each_whole(as_binary(np.append(edges[:-1:_WORDS_PER_CHAIN], edges[-1]), content))
-        return np.searchsorted(bounds_of(self._token_bytes[ids]), edges), ids
+    def _plain_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``_each_whole`` in a third of the time, for words that the tokenizer would hand to its model as they are."""
+        spelled = tokenizers.normalizers.ByteLevel().normalize_str
+        counts, ids, tokenize = [], array("I"), self._word_model.tokenize
+        for rows in small_batches(words, _BYTES_PER_CALL):
+            listed = spelled(Texts(words[rows]).content.decode()).split(spelled("\n"))
+            tokens = list(map(tokenize, listed[:-1]))
+            counts += map(len, tokens)
+            ids.fromlist([token.id for own in tokens for token in own])
+        return bounds_of(counts), np.frombuffer(ids, np.uint32)
 
     def _recall(self, pieces: pa.Array) -> pa.Array:
         """The ids of each of some distinct pieces."""
         places = pc.index_in(self._remembered["piece"], pieces)
         known, recalled = self._remembered.filter(places.is_valid()), places.drop_null().to_numpy()
         new = np.delete(np.arange(len(pieces)), recalled)
-        is_word = pc.match_substring_regex(pieces.take(new), _SPACED_WORD).to_numpy(zero_copy_only=False)
+        is_word = np.asarray(pc.match_substring_regex(pieces.take(new).cast(pa.large_string()), _PLAIN_WORD))
         words, others = pieces.take(new[is_word]), pieces.take(new[~is_word])
         learned = [
-            pa.table({"piece": words, "ids": as_binary(*self._in_chains(words))}),
+            pa.table({"piece": words, "ids": as_binary(*self._plain_words(words))}),
             pa.table({"piece": others, "ids": as_binary(*self._each_whole(others))}),
         ]
         is_full = self._remembered.nbytes > REMEMBERED_BYTES or self._remembered["ids"].num_chunks > _REMEMBERED_CHUNKS
@@ -127,43 +136,27 @@ def _safe_cuts(texts: Texts) -> np.ndarray:
     return cuts
 
 
-def _splits_at_cuts(rules: dict) -> bool:
-    """Whether a tokenizer splits at every one of ``_safe_cuts`` anyway, and its tokens spell out the text's bytes."""
-    splitter, model = rules.get("pre_tokenizer") or {}, rules.get("model", {})
+def _splits_at_cuts(tokenizer: tokenizers.Tokenizer) -> bool:
+    """Whether a tokenizer splits at every one of ``_safe_cuts`` anyway, and never within a plain word."""
+    splitter = tokenizer.pre_tokenizer
     return (
-        rules.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space", True)
-        and model["type"] == "BPE"
-        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
-        and all(symbol in model["vocab"] for symbol in tokenizers.pre_tokenizers.ByteLevel.alphabet())
+        tokenizer.normalizer is None
+        and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or _CROSSES_A_CUT.search(token["content"])
-            for token in rules.get("added_tokens", [])
+            token.rstrip or token.single_word or _UNSAFE_TOKEN.search(token.content)
+            for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
 
 
-def _token_bytes(rules: dict) -> np.ndarray:
-    """How many bytes of text each id stands for. A byte-level vocabulary has one character for each."""
-    sizes = {number: len(token) for token, number in rules["model"]["vocab"].items()}
-    sizes |= {token["id"]: len(token["content"].encode()) for token in rules.get("added_tokens", [])}
-    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
-
-
-def _read_json(content: bytes) -> Encode:
-    tokenizer = tokenizers.Tokenizer.from_buffer(content)
+def _by_tokenizers(tokenizer: tokenizers.Tokenizer) -> Callable[[list[str]], list[list[int]]]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return lambda texts: [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-def _read_model(content: bytes) -> Encode:
-    processor = sentencepiece.SentencePieceProcessor(model_proto=content)
-    return lambda texts: processor.encode(texts, num_threads=1)
-
-
 _worker_encoders: dict[str, Encoder] = {}
 
 

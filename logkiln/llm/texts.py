@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 512 << 10
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, _FIRST_MULTIPLIER, _SECOND_MULTIPLIER = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
