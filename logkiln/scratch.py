@@ -37,12 +37,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return _new_folder(spark, purpose).path
 
 
-def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+def application_folder(spark: SparkSession) -> OwnFolder:
+    """This application's own folder within the shared one. It lasts until the application ends."""
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
-        _application_folders[application] = OwnFolder(Location(spark, shared_folder(spark)), "logkiln")
-        _application_folders[application].remove_at_exit()
-    folder = OwnFolder(_application_folders[application], purpose)
+        folder = OwnFolder(Location(spark, shared_folder(spark)), "logkiln")
+        folder.remove_at_exit()
+        _application_folders[application] = folder
+    return _application_folders[application]
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    folder = OwnFolder(application_folder(spark), purpose)
     if (temporary := _temporary_folders.get()) is not None:
         temporary.append(folder)
     return folder

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -11,8 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from logkiln.paths import Location
-from logkiln.scratch import scratch_folder
+from logkiln.scratch import application_folder
 
 _supplied_applications: set[str] = set()
 
@@ -27,7 +27,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.write(module, module.relative_to(package.parent))
-    stored = Location(spark, scratch_folder(spark, "library")) / f"{package.name}-workers.zip"
+    stored = application_folder(spark) / f"{package.name}-{uuid.uuid4().hex}.zip"
     stored.write_bytes(content.getvalue())
     context.addPyFile(stored.uri())
     _supplied_applications.add(context.applicationId)
