@@ -225,6 +225,7 @@ def test_a_later_run_takes_in_new_files_and_reports_the_bytes_that_it_may_not_de
     removed, lines, on_disk, [(path, size)] = run({"0": ["a"], "1": ["b"], "9": ["c"]}, 31)
     assert (removed, lines, on_disk) == (1, [("c",)], ["04", "12"])
     assert path.endswith("2025-03-04") and size == sum(file.stat().st_size for file in Path(path).glob("*.parquet"))
+    assert run({}, 39)[1] == []
 
 
 @pytest.mark.parametrize("step", ["/versions/", "/reports/lifecycle/"])
