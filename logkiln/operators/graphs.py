@@ -242,8 +242,8 @@ def page_rank(
             # Scaling the scores to sum to 1 can double an error. The second bound is the noise of floating point.
             if reached.error <= max(tolerance / 2.1, 1e-14 * (reached.total or 0)):
                 return state.select("node", (F.col("score") / reached.total).alias("score"))
-            mix = (weight * F.col("results")[place] for place, weight in enumerate(_best_mix(reached.products)))
-            state = state.withColumn("assumed", sum(mix))
+            mix = F.zip_with("results", F.lit(_best_mix(reached.products)), lambda result, weight: result * weight)
+            state = state.withColumn("assumed", F.aggregate(mix, F.lit(0.0), lambda total, part: total + part))
 
 
 def _best_mix(products: list[float | None]) -> list[float]:
