@@ -8,14 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logkiln.functions.columns import reused
 from logkiln.functions.keys import ACCESS, APP
 from logkiln.functions.numbers import exact_sum, rounded_mean, sum_where
 from logkiln.operators import records
-from logkiln.operators.grouping import top_k
 
 TOP_URLS = 5
 
@@ -183,16 +182,20 @@ def summaries(
             *_latency_sums(),
         )
     )
-    if only == APP:
-        tallies = tallies.withColumn("rank", F.lit(1))
-    else:
-        # Only URLs compete for a place. Every other entry is ranked in a group of its own, and so stays.
-        contest = F.when(F.col("facet") != "top_urls", F.col("first_pos"))
-        order = [F.desc("hits"), "first_pos"]
-        tallies = top_k(tallies.withColumn("contest", contest), [*by, "facet", "contest"], order, top_urls)
+    tallies = tallies.withColumn("rank", F.lit(1)) if only == APP else _without_rarer_urls(tallies, by, top_urls)
     return _finish(tallies.groupBy(*by, "log_type").agg(*_summary_aggregates()))
 
 
+def _without_rarer_urls(tallies: DataFrame, by: Sequence[str], top_urls: int) -> DataFrame:
+    """Add a ``rank`` within the file, in which all other entries tie for first place and the URLs follow.
+
+    Spark applies the bound before the shuffle as well, and the file's last aggregation needs no further one.
+    """
+    is_url = F.col("facet") == "top_urls"
+    in_file = Window.partitionBy(*by).orderBy(F.when(is_url, -F.col("hits")), F.when(is_url, F.col("first_pos")))
+    return tallies.withColumn("rank", F.dense_rank().over(in_file)).where(F.col("rank") <= 1 + top_urls)
+
+
 def _error_list() -> Column:
     """Aggregate: one file's ``error_records`` in line order."""
     record = F.when(F.col("is_error"), F.struct("pos", error_record().alias("error")))

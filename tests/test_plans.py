@@ -33,7 +33,11 @@ def test_both_kinds_of_summary_come_from_one_scan_inside_the_jvm(spark, crowded,
 
 
 def test_top_urls_are_limited_before_they_are_shuffled(spark, crowded, capsys):
-    assert "row_number(), 5, Partial" in plan_of(summaries(read_lines(spark, crowded)), capsys)
+    assert re.search(r"dense_rank\(.*\), 6, Partial", plan_of(summaries(read_lines(spark, crowded)), capsys))
+
+
+def test_ranking_urls_and_gathering_a_summary_share_one_shuffle(spark, crowded, capsys):
+    assert len(shuffled_columns(plan_of(summaries(read_lines(spark, crowded)), capsys))) == 2
 
 
 def test_filters_on_parsed_fields_do_not_repeat_the_parse(spark, crowded, capsys):
