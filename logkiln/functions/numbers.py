@@ -10,29 +10,44 @@ from pyspark.sql import functions as F
 
 from logkiln.functions.columns import ColumnOrName, as_column
 
-# Response times and durations are summed in this type: 18 places, and values below 10^14.
+# Response times and durations as they were written: 18 places, and values below 10^14.
 EXACT = "decimal(32,18)"
 
+_BULK_UNIT = 2.0**24
 
-def exact_sum(exact: ColumnOrName, approximate: ColumnOrName) -> Column:
-    """Aggregate: the decimal sum, or null if a value or the sum itself is too large for a decimal."""
-    return F.when(F.count(exact) == F.count(approximate), F.try_sum(exact))
 
+def summands(exact: ColumnOrName, value: ColumnOrName) -> tuple[Column, Column]:
+    """A double, and the same as an ``EXACT`` decimal if it fits one, as two parts for ``rounded_mean``.
 
-def rounded_mean(exact_total: Column, approximate_total: Column, count: Column, places: int) -> Column:
-    """The mean rounded half to even, as a double; 0 if there is nothing to average.
-
-    Decimal division would round once before ``bround`` rounds again, so the last digit is decided from the
-    exact remainder. Without an exact total the floating-point one is used.
+    The bulk is a multiple of 2^24, so doubles add it up without rounding until 10^23. The rest is a decimal so small
+    that its sum has room for 500 billion values. One huge value therefore costs the others none of their digits.
     """
+    exact, value = as_column(exact), as_column(value)
+    remainder = F.nanvl(value % _BULK_UNIT, F.lit(0.0))
+    bulk = value - remainder
+    rest = F.coalesce((exact - bulk.try_cast("decimal(14,0)")).cast(EXACT), remainder.cast(EXACT))
+    is_small = F.abs(value) < _BULK_UNIT
+    return F.when(is_small, 0.0).otherwise(bulk), F.when(is_small, exact).otherwise(rest)
+
+
+def rounded_mean(bulk: Column, rest: Column, count: Column, places: int) -> Column:
+    """The mean, from the sums of both ``summands``, rounded half to even as a double; 0 without any values."""
+    carried = F.nanvl(bulk % count, F.lit(0.0))
+    whole = F.rint((bulk - carried) / count)
+    steps = _rounded_steps(rest.cast("decimal(37,18)") + carried.cast("decimal(15,0)"), count, places)
+    # Counting in steps leaves a single rounding, for as long as a double can hold their number.
+    scale = F.when(F.abs(whole) < 2**52 / 10**places, 10.0**places).otherwise(1.0)
+    return F.when(count > 0, (whole * scale + steps / (10**places / scale)) / scale).otherwise(0.0)
+
+
+def _rounded_steps(total: Column, count: Column, places: int) -> Column:
+    """``total / count`` in units of its last place. Decimal division would round twice, so the remainder decides."""
     step = count.cast("decimal(15,0)") * F.lit(Decimal(1).scaleb(-places))
     half_step = count.cast("decimal(15,0)") * F.lit(Decimal(5).scaleb(-places - 1))
-    steps = F.call_function("div", F.abs(exact_total), step)
-    rest = F.abs(exact_total) % step
-    rounds_up = (rest > half_step) | ((rest == half_step) & (steps % 2 == 1))
-    magnitude = steps + rounds_up.cast("int")
-    exact = F.when(exact_total < 0, -magnitude).otherwise(magnitude) / 10**places
-    return F.when(count > 0, F.coalesce(exact, F.bround(approximate_total / count, places))).otherwise(0.0)
+    steps = F.call_function("div", F.abs(total), step)
+    remainder = F.abs(total) % step
+    rounds_up = (remainder > half_step) | ((remainder == half_step) & (steps % 2 == 1))
+    return F.when(total < 0, -1).otherwise(1) * (steps + rounds_up.cast("int"))
 
 
 def at_least_share(part: ColumnOrName, whole: ColumnOrName, share: float) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logkiln.functions.app_format import DEFAULTED
 from logkiln.functions.keys import ACCESS, APP, is_routed
-from logkiln.functions.numbers import exact_sum, rounded_mean
+from logkiln.functions.numbers import rounded_mean, summands
 from logkiln.operators.grouping import top_k
 from logkiln.operators.ordered import with_row_number
 from logkiln.operators.records import error_records
@@ -37,7 +37,7 @@ def counts(records: DataFrame, field: str, by: Sequence[str] = PER_FILE) -> Data
 
 
 def _mean(records: DataFrame, by: Sequence[str], field: str, places: int) -> DataFrame:
-    mean = rounded_mean(exact_sum("exact_latency", field), F.sum(field), F.count("*"), places)
+    mean = rounded_mean(*map(F.sum, summands("exact_latency", field)), F.count("*"), places)
     return records.groupBy(*by).agg(mean.alias(f"avg_{field}"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logkiln.functions.columns import reused
 from logkiln.functions.keys import ACCESS, APP
-from logkiln.functions.numbers import exact_sum, rounded_mean, sum_where
+from logkiln.functions.numbers import rounded_mean, sum_where, summands
 from logkiln.operators import records
 
 TOP_URLS = 5
@@ -22,6 +22,7 @@ TOP_URLS = 5
 MEAN_PLACES = {ACCESS: 3, APP: 2}
 
 FIGURES = ["total", "errors", "mean"]
+_LATENCY_PARTS = ["latency_bulk", "latency_rest"]
 
 COLLECTION_TYPES = {
     "counts": "map<string,bigint>",
@@ -54,18 +55,19 @@ def error_record() -> Column:
     return F.expr("named_struct('timestamp', time_text, 'type', error_type, 'message', error_message)")
 
 
-def _latency() -> Column:
-    return F.coalesce("response_time", "duration_ms")
+@reused
+def _latency_parts() -> dict[str, Column]:
+    return dict(zip(_LATENCY_PARTS, summands("exact_latency", F.coalesce("response_time", "duration_ms"))))
 
 
 def _latency_sums() -> list[Column]:
     """Aggregates that keep their columns' names, so they can be applied to their own results."""
-    return [exact_sum("exact_latency", "latency").alias("exact_latency"), F.sum("latency").alias("latency")]
+    return [F.sum(part).alias(part) for part in _LATENCY_PARTS]
 
 
 @reused
 def _mean() -> Column:
-    sums = F.col("exact_latency"), F.col("latency"), F.col("total")
+    sums = [F.col(name) for name in (*_LATENCY_PARTS, "total")]
     access_mean, app_mean = (rounded_mean(*sums, MEAN_PLACES[log_type]) for log_type in (ACCESS, APP))
     return F.when(records.is_request(), access_mean).otherwise(app_mean)
 
@@ -75,7 +77,7 @@ def _finish(sums: DataFrame) -> DataFrame:
     no_text = F.col("no_text_pos")
     reason = F.when(no_text.isNotNull(), records.no_text_reason(no_text)).otherwise(F.col("reason"))
     finished = sums.withColumns({"mean": _mean(), "reason": reason, "fatal_pos": F.coalesce(no_text, "fatal_pos")})
-    return finished.drop("exact_latency", "latency", "log_type", "no_text_pos")
+    return finished.drop(*_LATENCY_PARTS, "log_type", "no_text_pos")
 
 
 @reused
@@ -103,7 +105,7 @@ def figures(lines: DataFrame, by: Sequence[str] = ("source_file",)) -> DataFrame
     ``total``, ``errors`` and ``mean`` cover its counted lines; ``dropped_lines`` and ``fatal_lines`` count the
     others; ``fatal_pos`` and ``reason`` describe the first one that is no text, or else the first fatal one.
     """
-    classified = records.classify(lines).withColumn("latency", _latency())
+    classified = records.classify(lines).withColumns(_latency_parts())
     return _finish(classified.groupBy(*by, "log_type").agg(*_figure_aggregates()))
 
 
@@ -115,11 +117,11 @@ def _tallies(list_errors: bool) -> Column:
     """
 
     def entry(facet: str, name: str | None = None, **parts: Column) -> Column:
-        names = ("record", "is_error", "exact_latency", "latency")
+        names = ("record", "is_error", *_LATENCY_PARTS)
         filled = [parts.get(part, F.lit(None)).alias(part) for part in names]
         return F.struct(F.lit(facet).alias("facet"), F.expr(name or "null").alias("name"), *filled)
 
-    measures = {"is_error": F.col("is_error"), "exact_latency": F.col("exact_latency"), "latency": _latency()}
+    measures = {"is_error": F.col("is_error"), **_latency_parts()}
     of_request = [entry("counts", "status", **measures), entry("top_urls", "url")]
     of_event = [entry("counts", "level", **measures), entry("actions", "action")]
     of_error = entry("error_records", record=F.struct("pos", error_record().alias("error")))

@@ -76,11 +76,28 @@ def test_means_round_half_to_even_on_the_exact_value(spark):
         tie = (2 * draw.randint(-500, 500) + 1) * count * 5 * 10**15
         cases.add((Decimal(f"{tie + draw.choice([-1, 0, 1])}e-18"), count))
     sums = spark.createDataFrame(list(cases), "total decimal(38,18), n bigint")
-    mean = numbers.rounded_mean(F.col("total"), F.col("total").cast("double"), F.col("n"), 2)
+    mean = numbers.rounded_mean(F.lit(0.0), F.col("total"), F.col("n"), 2)
     for total, count, result in rows_of(sums.withColumn("mean", mean)):
         assert result == float(round(Fraction(total) / count, 2))
 
 
+def means_of(spark, groups):
+    rows = spark.createDataFrame([(n, text) for n, texts in enumerate(groups) for text in texts], "n int, text string")
+    parts = numbers.summands(F.col("text").try_cast(numbers.EXACT), F.col("text").cast("double"))
+    means = rows.groupBy("n").agg(numbers.rounded_mean(*map(F.sum, parts), F.count("*"), 2).alias("mean"))
+    return [mean for _, mean in rows_of(means)]
+
+
+def test_huge_values_cost_the_others_no_digits(spark):
+    groups = [["1e20", "8.025", "-1e20"], ["1e14", "5", *["0"] * 998], ["16777216.005"], ["-999999999.995"], ["1e308"]]
+    draw = random.Random(6)
+    for _ in range(300):
+        small = [f"{draw.randint(-(10**digits), 10**digits)}e-3" for digits in draw.choices([3, 10, 15], k=9)]
+        groups.append([*small, str(draw.randint(-(9 * 10**15), 9 * 10**15) // draw.choice([1, 50, 10**6]))])
+    assert means_of(spark, groups) == [float(round(sum(map(Fraction, texts)) / len(texts), 2)) for texts in groups]
+    assert means_of(spark, [["1e999", "1"]]) == [float("inf")]
+
+
 def test_shares_are_compared_without_rounding_errors(spark):
     def reaches_seven_percent(part):
         return numbers.at_least_share(part, F.lit(100), 0.07)
