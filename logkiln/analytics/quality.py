@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logkiln.functions import access_format, app_format, keys
 from logkiln.functions.columns import once
-from logkiln.functions.json_values import json_type, skeleton
+from logkiln.functions.json_flattening import object_members
+from logkiln.functions.json_values import json_type, skeleton, variant_members, written_type
 from logkiln.functions.times import DAY, HOUR, seconds_between, utc_day
 from logkiln.operators import records
 from logkiln.operators.grouping import lookup
@@ -86,15 +89,19 @@ def reshipped_file_overlap(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _field_labels(value: Column) -> Column:
-    """``<depth> <type> <field>`` for an object itself (depth 0), its members, and the members of those."""
+def _field_labels(text: Column) -> Column:
+    """``<depth> <type> <field>`` for an object itself (depth 0), its members, and the members of those.
+
+    The rare object that Spark's parser refuses, for its depth or the length of a name, is taken apart as text.
+    """
+    parsed = _labels(F.try_parse_json(text), variant_members, json_type)
+    return F.coalesce(parsed, _labels(text, object_members, written_type))
 
-    def members(holder: Column) -> Column:
-        return F.map_entries(F.try_variant_get(holder, "$", "map<string,variant>"))
 
+def _labels(value: Column, members: Callable[[Column], Column], type_of: Callable[[Column], Column]) -> Column:
     def label(*entries: Column) -> Column:
         field = F.concat_ws(".", *[entry["key"] for entry in entries])
-        return F.concat_ws(" ", F.lit(str(len(entries))), json_type(entries[-1]["value"]), field)
+        return F.concat_ws(" ", F.lit(str(len(entries))), type_of(entries[-1]["value"]), field)
 
     def with_children(parent: Column) -> Column:
         children = F.transform(members(parent["value"]), lambda child: label(parent, child))
@@ -118,7 +125,7 @@ def app_schema_drift(events: DataFrame) -> DataFrame:
         events.selectExpr("line", "1 as events", "event_time as first_seen", "event_time as last_seen")
         .groupBy(skeleton("line").alias("skeleton"))
         .agg(*sightings)
-        .withColumn("label", F.explode(_field_labels(F.try_parse_json("skeleton"))))
+        .withColumn("label", F.explode(_field_labels(F.col("skeleton"))))
         .withColumn("label", F.split("label", " ", 3))
         .groupBy(*map(F.expr, ["int(label[0]) as depth", "label[2] as field", "label[1] as json_type"]))
         .agg(*sightings)

@@ -2,12 +2,12 @@
 
 They refuse nesting deeper than 1,000, numbers of over 1,000 digits and names of over 50,000 characters, and they
 keep repeated members inside a value that is read as text. ``flattened`` rewrites such a text into a shallow one that
-they read correctly.
+they read correctly, and ``object_members`` takes one apart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -68,6 +68,19 @@ def flattened(text: Column, objects: Sequence[str], scalars: Sequence[str], numb
     return F.aggregate(F.lit([0, 1]), F.array(F.btrim(text, F.lit(" \t\r\n"))), open_up, put_together)
 
 
+def object_members(text: Column) -> Column:
+    """The ``key`` and the ``value``, as compact JSON, of each member of valid JSON; null if that is no object."""
+
+    def entry(name: Column, value: Column) -> Column:
+        return F.struct(F.parse_json(name).cast("string").alias("key"), value.alias("value"))
+
+    def entries(tokens: Column) -> Column:
+        return F.when(F.size(tokens) > 2, _members(tokens, entry)).otherwise(F.array())
+
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    return F.when(trimmed.startswith("{"), let(_outer_tokens(trimmed), entries))
+
+
 def _outer_tokens(value: Column) -> Column:
     """The tokens of an array or object, in which each nested one is a single token of compact JSON."""
 
@@ -86,18 +99,24 @@ def _outer_tokens(value: Column) -> Column:
 
 
 def _compact(tokens: Column) -> Column:
-    """The array or object with these tokens before its closing bracket. Of repeated members the last value wins."""
+    """The array or object with these tokens before its closing bracket."""
 
     def symbol(token: Column) -> Column:
         return F.when(token.rlike('(?s)^".'), "1").when(token.rlike(r"(?s)^(?:\d|..)"), "0").otherwise(token)
 
-    def member(name: Column) -> Column:
-        values = F.filter(tokens, lambda _, index: (index % 4 == 3) & (F.get(tokens, index - 2) == name))
-        return F.concat(name, F.lit(":"), F.element_at(values, -1))
-
-    names = F.array_distinct(F.filter(tokens, lambda _, index: index % 4 == 1))
+    members = _members(tokens, lambda name, value: F.concat(name, F.lit(":"), value))
     return (
         F.when(~F.array_join(F.transform(tokens, symbol), "").rlike(_WELL_FORMED), _INVALID)
         .when(F.get(tokens, 0) == "[", F.concat(F.array_join(tokens, ""), F.lit("]")))
-        .otherwise(F.concat(F.lit("{"), F.array_join(F.transform(names, member), ","), F.lit("}")))
+        .otherwise(F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")))
     )
+
+
+def _members(tokens: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each name among an object's tokens, combined with its value. Of repeated members the last value wins."""
+
+    def member(name: Column) -> Column:
+        values = F.filter(tokens, lambda _, index: (index % 4 == 3) & (F.get(tokens, index - 2) == name))
+        return combine(name, F.element_at(values, -1))
+
+    return F.transform(F.array_distinct(F.filter(tokens, lambda _, index: index % 4 == 1)), member)

@@ -77,6 +77,17 @@ def json_type(value: ColumnOrName) -> Column:
     return F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 2))
 
 
+def written_type(text: Column) -> Column:
+    """``json_type`` for valid, compact JSON text, which its first character decides."""
+    names = F.expr("""map('"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null', '[', 'array', '{', 'object')""")
+    return F.coalesce(F.try_element_at(names, F.substring(text, 1, 1)), F.lit("number"))
+
+
+def variant_members(value: Column) -> Column:
+    """The ``key`` and ``value`` of each member of a variant; null if it is no object."""
+    return F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
+
+
 def string_member(value: ColumnOrName, path: str) -> Column:
     """The member's value if it is a JSON string, else null."""
     return F.when(json_type(member(value, path)) == "string", member(value, path, "string"))

@@ -112,6 +112,26 @@ def test_fields_are_profiled_as_written_and_once_per_event(spark):
     ]
 
 
+def test_fields_beyond_the_limits_of_the_parser_are_profiled_too(spark):
+    deep, long_name = "[" * 1100 + "]" * 1100, "n" * 50_001
+    lines = [
+        rf' {{"x": 1, "\u0078": "s", "a": {{"b": 1, "b": {deep}, "c": null, "d": {{"e": 1}}}}, "none": {{}}}} ',
+        f'{{"{long_name}": false, "x": "", "y": -2.5e3}}',
+        '{"x": "plain"}',
+        "{}",
+    ]
+    assert rows_of(quality.app_schema_drift(events_of(spark, lines)), "depth", "field", "json_type", "share") == [
+        (1, "a", "object", 0.25),
+        (1, long_name, "boolean", 0.25),
+        (1, "none", "object", 0.25),
+        (1, "x", "string", 0.75),
+        (1, "y", "number", 0.25),
+        (2, "a.b", "array", 0.25),
+        (2, "a.c", "null", 0.25),
+        (2, "a.d", "object", 0.25),
+    ]
+
+
 def test_a_search_is_literal_and_its_context_ignores_gaps_but_not_files(spark):
     texts = ["far", "axb*", "the A.B* line", "É", "far"]
     rows = [("logs/a.log", 10**n, text) for n, text in enumerate(texts)] + [("logs/b.log", 101, "other file")]
