@@ -1,7 +1,8 @@
 """Packing by concatenate and cut: all documents form one stream of token ids, which is cut into equal sequences.
 
 The first pass encodes each document and notes its offset within its partition. Prefix sums over the partitions'
-totals turn that into an offset in the whole stream, and the second pass cuts there. No token is shuffled.
+totals turn that into an offset in the whole stream, and the second pass cuts there. No token is shuffled, unless
+there are too many partitions to broadcast their offsets.
 """
 
 from __future__ import annotations
@@ -10,16 +11,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.functions.columns import let
 from logkiln.llm.encoders import ENCODING_BATCH_BYTES, ID_BYTES, TokenizerFile, worker_encoder
 from logkiln.llm.texts import Texts, as_binary, release_memory, small_batches
-from logkiln.scratch import materialize
+from logkiln.operators.ordered import with_running
+from logkiln.scratch import materialize, materialize_counted
 from logkiln.workers import ship_library
 
 SEQUENCE_LENGTH = 2048
+# Two numbers for each. At 128 MB a partition, this is a corpus of 500 TB.
+MAX_BROADCAST_PARTITIONS = 4_000_000
 
 
 def pack(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -38,10 +42,7 @@ def pack(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, length: int = S
         raise ValueError("length must be at least 1")
     # Both later steps read this table, so they agree even if a task was run again on rows in another order.
     encoded = materialize(_encode(docs, tokenizer, end_id))
-    # One row for each task of the first pass.
-    totals = encoded.groupBy("partition").agg(F.sum("doc_tokens").alias("tokens"))
-    before = F.sum("tokens").over(Window.orderBy("partition")) - F.col("tokens")
-    placed = encoded.join(F.broadcast(totals.select("partition", before.alias("before"))), "partition")
+    placed = encoded.join(_partition_offsets(encoded), "partition")
 
     first = F.col("before") + F.col("partition_offset")
     end = first + F.col("doc_tokens")
@@ -63,6 +64,14 @@ def pack(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, length: int = S
     return placed.select("doc_id", "doc_tokens", F.inline(let(F.col("ids"), pieces)))
 
 
+def _partition_offsets(encoded: DataFrame) -> DataFrame:
+    """For each ``partition``, the number of tokens ``before`` it."""
+    totals = encoded.groupBy("partition").agg(F.sum("doc_tokens").alias("tokens"))
+    summed = with_running(totals, [], ["partition"], {"end": (F.sum, "tokens")})
+    offsets, partitions = materialize_counted(summed.selectExpr("partition", "end - tokens as before"))
+    return F.broadcast(offsets) if partitions <= MAX_BROADCAST_PARTITIONS else offsets.hint("shuffle_hash")
+
+
 def _encode(docs: DataFrame, tokenizer: TokenizerFile, end_id: int) -> DataFrame:
     version = tokenizer.version()
 
