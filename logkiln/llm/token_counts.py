@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from logkiln.llm.corpus import doc_key, kept_once
 from logkiln.llm.encoders import TokenizerFile, with_tokens
-from logkiln.paths import Location, literal_path
-from logkiln.scratch import materialize, materialize_counted
+from logkiln.paths import Location, OwnFolder, literal_path
+from logkiln.scratch import materialize, materialize_measured
 
 
 class CountCache:
     """The stored counts of one tokenizer version, by the SHA-256 ``digest`` of the content.
 
-    It is a Parquet folder that only grows. A digest has just one right count, so runs that overlap or stop halfway
-    can at worst store a row twice.
+    It only grows, by one Parquet folder for each run: Spark jobs that append to one folder clear away each other's
+    unfinished files. A digest has just one right count, so runs that overlap or stop halfway can at worst store a
+    row twice.
     """
 
     SCHEMA = "digest binary, n_tokens bigint"
@@ -29,10 +30,11 @@ class CountCache:
         spark = self.location.spark
         if not self.location.exists():
             return spark.createDataFrame([], self.SCHEMA).limit(0)
-        return spark.read.schema(self.SCHEMA).parquet(literal_path(self.location.path))
+        return spark.read.schema(self.SCHEMA).parquet(literal_path(self.location.path), recursiveFileLookup=True)
 
-    def append(self, counts: DataFrame) -> None:
-        counts.select("digest", "n_tokens").write.mode("append").parquet(self.location.path)
+    def append(self, counts: DataFrame) -> DataFrame:
+        """Store the counts, and return just those."""
+        return materialize(counts.select("digest", "n_tokens"), OwnFolder(self.location, "counts").path)
 
 
 def count_tokens(
@@ -55,11 +57,13 @@ def count_tokens(
     docs = docs.select("doc_id", "text")
     rows = materialize(docs.select(doc_key(), digest, F.expr("bigint(zeroifnull(octet_length(text))) as n_bytes")))
     contents = rows.groupBy("digest").agg(F.min("doc_key").alias("first"))
-    misses, missed = materialize_counted(contents.join(stored.read(), "digest", "left_anti"))
+    looked_up = contents.join(stored.read().dropDuplicates(["digest"]), "digest", "left")
+    is_miss = F.isnull("n_tokens")
+    looked_up, missed = materialize_measured(looked_up, F.count_if(is_miss))
+    counts = looked_up.where(~is_miss).selectExpr("digest", "n_tokens", "true as cached")
     if missed:
-        verdicts = rows.join(misses, "digest", "left").selectExpr("doc_key", "doc_key <=> first as kept")
-        stored.append(with_tokens(kept_once(docs, verdicts), tokenizer, content).withColumn("digest", digest))
-
-    counts = stored.read().join(contents, "digest", "left_semi").dropDuplicates(["digest"])
-    counts = counts.join(misses, "digest", "left").selectExpr("digest", "n_tokens", "first is null as cached")
-    return rows.join(materialize(counts), "digest").select("doc_key.doc_id", "n_bytes", "n_tokens", "cached")
+        verdicts = rows.join(looked_up.where(is_miss), "digest", "left")
+        firsts = kept_once(docs, verdicts.selectExpr("doc_key", "doc_key <=> first as kept"))
+        added = stored.append(with_tokens(firsts, tokenizer, content).withColumn("digest", digest))
+        counts = counts.union(added.withColumn("cached", F.lit(False)))
+    return rows.join(counts, "digest").select("doc_key.doc_id", "n_bytes", "n_tokens", "cached")

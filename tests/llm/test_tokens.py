@@ -17,7 +17,7 @@ from logkiln.llm import packing, queries
 from logkiln.llm.encoders import Encoder, TokenizerFile
 from logkiln.llm.texts import Texts
 from logkiln.llm.token_counts import CountCache, count_tokens
-from tests.llm.support import corpus, odd_rows, prose, records, sample_table
+from tests.llm.support import corpus, odd_rows, plan_of, prose, records, sample_table
 from tests.support import data_folder, rows_of
 
 BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
@@ -70,6 +70,15 @@ def test_the_last_sequence_is_padded_unless_its_size_is_a_power_of_two(spark, em
     assert [len(ids) // 4 for _, ids in rows_of(packing.sequences(pieces, 0, 8), "sequence_id", "ids")] == sizes
 
 
+def test_offsets_that_are_too_many_to_broadcast_give_the_same_pieces(spark, monkeypatch):
+    docs = corpus(spark, [(number, prose(number, 20)) for number in range(30)])
+    broadcast = packing.pack(docs, TokenizerFile.load(BYTES), end_id=1, length=64)
+    monkeypatch.setattr(packing, "MAX_BROADCAST_PARTITIONS", 0)
+    shuffled = packing.pack(docs, TokenizerFile.load(BYTES), end_id=1, length=64)
+    assert "Broadcast" in plan_of(broadcast) and "Broadcast" not in plan_of(shuffled)
+    assert rows_of(shuffled) == rows_of(broadcast)
+
+
 def test_the_packing_report_has_the_checksum_of_each_piece(spark):
     sample = sample_table(scale="sf0.001")
     ids = {row["doc_id"]: [*own, 1] for row, own in zip(sample, library_ids(BYTES, [row["text"] for row in sample]))}
@@ -99,6 +108,18 @@ def test_each_distinct_content_is_encoded_once_for_each_tokenizer(spark, destina
     assert check(rows[:9], BYTES, lambda text: False) == 7
 
 
+def test_a_run_neither_reads_nor_clears_away_the_unfinished_files_of_another(spark, tmp_path):
+    tokenizer = TokenizerFile.load(PIECES)
+    cache = CountCache(spark, str(tmp_path), tokenizer)
+    cache.append(spark.createDataFrame([(b"earlier", 3)], CountCache.SCHEMA))
+    # A made-up half-written file, where Spark keeps those of a write that is still running.
+    unfinished = next(tmp_path.rglob("*.parquet")).parent / "_temporary/0/_temporary/attempt/part-0.parquet"
+    unfinished.parent.mkdir(parents=True)
+    unfinished.write_bytes(b"PAR1")
+    assert rows_of(count_tokens(corpus(spark, [(1, "the")]), tokenizer, str(tmp_path))) == [(1, 3, 1, False)]
+    assert unfinished.exists() and cache.read().count() == 2
+
+
 def test_normalised_texts_share_one_count(spark, destination):
     tokenizer = TokenizerFile.load(PIECES)
     counts = count_tokens(corpus(spark, [(1, "SOME WORDS"), (2, "some words")]), tokenizer, destination, F.lower)
