@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,15 @@ from pyspark.sql import functions as F
 
 from logkiln.llm.corpus import annotate
 from logkiln.llm.texts import BATCH_BYTES, GOLDEN, Texts, as_lists, bounds_of, byte_class, small_batches
+from logkiln.scratch import materialize_measured
 from logkiln.workers import ship_library
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
 BUCKET_BITS = 18
 MAX_LANGUAGES = 256
+# As rows, a language's totals take up to 6 MB. Those of all languages could exceed Spark's limit on one result.
+LANGUAGES_PER_FETCH = 16
 # The weight, in each language's n-gram frequencies, of the mean over all languages.
 SMOOTHING = 0.01
 SHARE_TOLERANCE = 1e-3
@@ -71,13 +75,16 @@ def train(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
 
     ship_library(docs.sparkSession)
     partial = labelled.mapInArrow(_count_ngrams, "lang string, bucket bigint, count bigint")
-    cells = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
-    languages = sorted(cells["lang"].unique().to_pylist())
+    totals = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
+    totals, seen = materialize_measured(totals, F.collect_set("lang"))
+    languages = sorted(seen)
     counts = np.zeros((1 << BUCKET_BITS, len(languages)), np.float32)
     if not languages:
         return LanguageModel(languages, counts)
-    column = pc.index_in(cells["lang"], pa.array(languages)).to_numpy()
-    counts[cells["bucket"].to_numpy(), column] = cells["count"].to_numpy()
+    for some in batched(languages, LANGUAGES_PER_FETCH):
+        cells = totals.where(F.col("lang").isin(*some)).toArrow()
+        column = pc.index_in(cells["lang"], pa.array(languages)).to_numpy()
+        counts[cells["bucket"].to_numpy(), column] = cells["count"].to_numpy()
     own = counts / counts.sum(axis=0, dtype=np.float64).astype(np.float32)
     smoothed = (1 - SMOOTHING) * own + SMOOTHING * own.mean(axis=1, keepdims=True)
     # An n-gram that no language has shown says nothing about any of them.

@@ -58,3 +58,12 @@ def test_nothing_to_learn_from_or_to_identify(spark, model):
 def test_too_many_languages_are_refused(spark):
     with pytest.raises(ValueError, match="more than 2"):
         language.train(corpus(spark, [(1, "text", name) for name in "abc"], ", lang string"), max_languages=2)
+
+
+def test_the_model_is_the_same_however_many_languages_are_fetched_at_once(spark, monkeypatch):
+    docs = corpus(spark, [(1, "uno dos", "es"), (2, "one two", "en"), (3, "eins zwei", "de")], ", lang string")
+    at_once = language.train(docs)
+    monkeypatch.setattr(language, "LANGUAGES_PER_FETCH", 2)
+    in_parts = language.train(docs)
+    assert in_parts.languages == at_once.languages == ["de", "en", "es"]
+    assert (in_parts.log_frequencies == at_once.log_frequencies).all()
