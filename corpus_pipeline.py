@@ -21,7 +21,8 @@ from logkiln.llm.line_chunks import remove_repeated_chunks
 from logkiln.llm.near_duplicates import drop_near_duplicates
 from logkiln.llm.packing import pack
 from logkiln.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, read_table
-from logkiln.scratch import materialize
+from logkiln.paths import OwnFolder
+from logkiln.scratch import application_folder, materialize, temporary_tables
 from logkiln.session import get_session, tune
 
 
@@ -72,10 +73,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result goes to the shared folder as Parquet, for the next to read."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to ``documents``. Each result goes to the shared folder as Parquet, for the next to read.
+
+    Once a stage's result is written, its working tables and its predecessor's result are removed. So the shared
+    folder holds what one stage needs, not a copy of the corpus for each.
+    """
+    docs, previous = read_table(spark, sf_dir), None
+    for name, stage in STAGES:
+        result = OwnFolder(application_folder(spark), name)
+        with temporary_tables():
+            docs = materialize(stage(spark, docs, sf_dir), result.path)
+        if previous:
+            previous.remove()
+        previous = result
     return docs
 
 
