@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from logkiln.scratch import materialize
+from logkiln.scratch import application_folder, materialize
+from logkiln.workers import ship_library
 from tests.llm.support import corpus, odd_rows, prose, records
 from tests.support import rows_of
 
@@ -56,8 +57,11 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, folder):
     assert all(row["n_chars"] == len(row["text"]) and row["removed"] == "own" for row in remaining.values())
 
 
-def test_a_run_packs_what_remains(spark, folder):
+def test_a_run_packs_what_remains_and_keeps_no_other_table(spark, folder):
+    ship_library(spark)
+    before = set(application_folder(spark).names(""))
     pieces = corpus_pipeline.run(spark, folder)
+    assert [name.split("-")[0] for name in set(application_folder(spark).names("")) - before] == ["packing"]
     first_pieces = [doc_id for (doc_id,) in rows_of(pieces.where("start = 0"), "doc_id")]
     assert first_pieces == [None, *CLEAN, 300, 301, 303, 9007, 9020, 9020]
     assert pieces.where("length(ids) != 4 * length").isEmpty()
