@@ -1,70 +1,67 @@
 """Removal of blocks of lines that recur anywhere in a corpus, such as menus, footers and licence headers.
 
-Texts are divided into chunks at boundaries that depend only on the few lines around them, so a block is divided
-alike wherever it stands. Chunk hashes find the candidates, and their bytes decide.
+A chunk of a few lines starts at every line, so a block is covered by chunks of its own, however short it is and
+whatever stands around it. Rolling hashes of the chunks find the candidates, and their bytes decide.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.llm import spans
 from logkiln.llm.corpus import annotate, doc_key, recurring, with_content, with_fact
-from logkiln.llm.texts import Spans, Texts, ranges, rolling_hashes
+from logkiln.llm.texts import Spans, Texts, rolling_hashes
 from logkiln.scratch import materialize
 
+_BLANK_LINES = r"\n[\x20\x09-\x0D]*\n"
 
-def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, max_lines: int = 16) -> DataFrame:
-    """Cut every chunk that equals an earlier one out of ``text``, with the line breaks and blank lines after it.
 
-    A chunk stays at its first place in its first document. Adds ``removed``, the spans of the original text's UTF-8
-    bytes that were cut, and their total as ``removed_bytes``. A copy of an earlier text becomes empty. A null text
-    stays null, and a text of fewer than ``min_lines`` lines is never changed. Repeated rows are one document, so they
-    do not erase each other, and rows without an id come last. Texts are divided whole at any length, and an empty
-    table stays empty. Other columns pass through, unless they have the name of a result. See ``chunks`` for the
-    parameters.
+def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+    """Cut every run of ``min_lines`` or more lines that equals an earlier one out of ``text``.
+
+    Blank lines are neither counted nor compared, and those within and after a run are cut with it. The earlier run
+    must end before its copy starts, so of many equal lines in a row the first ``min_lines`` stay. Every line stays at
+    its first place in its first document.
+
+    Adds ``removed``, the spans of the original text's UTF-8 bytes that were cut, and their total as ``removed_bytes``.
+    A copy of an earlier text becomes empty. A null text stays null, and a text of fewer than ``min_lines`` lines is
+    never changed. Repeated rows are one document, so they do not erase each other, and rows without an id come last.
+    Texts are read whole at any length, and an empty table stays empty. Other columns pass through, unless they have
+    the name of a result.
     """
-    if not 2 <= min_lines <= max_lines:
-        raise ValueError("min_lines must be at least 2 and at most max_lines")
+    if min_lines < 2:
+        raise ValueError("min_lines must be at least 2")
 
     def divide(texts: Texts) -> dict:
-        found = chunks(texts, min_lines, max_lines)
-        following = np.minimum(np.append(found.start[1:], len(texts.content)), texts.offsets[found.owner + 1] - 1)
-        return {"chunks": found.listed(hash=found.hashes().view(np.int64), gap=following[: len(found)] - found.end)}
+        return {"chunks": chunks(texts, min_lines)}
 
     columns = "chunks array<struct<start int, end int, hash bigint, gap int>>"
     divided = materialize(annotate(docs.select(doc_key(), "text"), divide, columns).drop("text"))
     candidates = materialize(recurring(divided.select("doc_key", F.inline("chunks"))).drop("occurrences"))
-    firsts = with_content(docs, candidates.drop("gap")).groupBy("hash", "content")
-    firsts = firsts.agg(F.min(F.struct("doc_key", "start")).alias("first")).select("first.*")
-    copies = candidates.join(firsts, ["doc_key", "start"], "left_anti").withColumn("end", F.expr("end + gap"))
+    # Latin-1 has one character for each byte, so unequal bytes stay unequal even where they are not UTF-8.
+    lines = F.regexp_replace(F.decode("content", "ISO-8859-1"), _BLANK_LINES, "\n")
+    firsts = with_content(docs, candidates.drop("gap")).groupBy("hash", lines)
+    firsts = firsts.agg(F.min(F.struct("doc_key", "start", "end", "hash")).alias("first")).select("first")
+    overlaps_first = F.expr("doc_key = first.doc_key and hash = first.hash and start between first.start and first.end")
+    copies = candidates.join(firsts, overlaps_first, "left_anti").withColumn("end", F.expr("end + gap"))
 
     removed = spans.merged(copies, ["doc_key"]).groupBy("doc_key").agg(spans.collected().alias("removed"))
     cut = with_fact(docs, removed, "removed").withColumn("removed", F.coalesce("removed", F.array()))
     return cut.withColumns({"text": spans.without("text", "removed"), "removed_bytes": spans.total_length("removed")})
 
 
-def chunks(texts: Texts, min_lines: int, max_lines: int) -> Spans:
-    """Each text's chunks, from the start of their first line to the end of their last. Blank lines do not count.
+def chunks(texts: Texts, size: int) -> pa.Array:
+    """Each text's runs of ``size`` lines, one from every line on. Blank lines do not count.
 
-    A rolling hash covers the two lines around each line break. The break is a boundary if its hash is lower than
-    those of all breaks fewer than ``min_lines`` away (Bjørner, Blass and Gurevich, 2010), so chunks have at least
-    ``min_lines`` lines and about twice as many on average. A stretch without such a break, like a run of equal
-    lines, is divided every ``max_lines`` lines for as long as ``min_lines`` remain.
+    A chunk has the ``start`` of its first line and the ``end`` of its last, a ``hash`` of its lines, and as ``gap``
+    the number of bytes up to the next line or the end of the text.
     """
     lines = texts.lines()
-    lines = lines[np.repeat(lines.counts >= min_lines, lines.counts)]
-    if not len(lines):
-        return lines
-    above = np.arange(len(lines) - 1)
-    at_break = rolling_hashes(lines.hashes(), above, above + 2)
-    breaks = lines.windows(2 * min_lines) + min_lines - 1
-    for distance in range(1, min_lines):
-        breaks = breaks[at_break[breaks] < np.minimum(at_break[breaks - distance], at_break[breaks + distance])]
-
-    edges = np.union1d(lines.bounds, breaks + 1)
-    parts = (np.diff(edges) - min_lines) // max_lines + 1
-    first = np.repeat(edges[:-1], parts) + ranges(0, parts) * max_lines
-    return Spans(texts, lines.start[first], lines.end[np.append(first[1:], len(lines)) - 1])
+    first = lines.windows(size)
+    found = Spans(texts, lines.start[first], lines.end[first + size - 1])
+    next_line = np.append(lines.start, len(texts.content))[first + size]
+    gap = np.minimum(next_line, texts.offsets[found.owner + 1] - 1) - found.end
+    return found.listed(hash=rolling_hashes(lines.hashes(), first, first + size).view(np.int64), gap=gap)

@@ -1,7 +1,8 @@
-"""Line deduplication against a plain dictionary of chunks, and the properties of the boundaries."""
+"""Line deduplication against a brute-force search for repeated runs of lines. All texts built here are made up."""
 
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,38 +19,69 @@ def block(seed, lines):
     return "\n".join(prose(1000 * seed + line, 6) for line in range(lines))
 
 
-def chunks_of(text, min_lines=2, max_lines=16):
-    found = line_chunks.chunks(Texts(pa.array([text], pa.string())), min_lines, max_lines)
-    return list(zip(found.start.tolist(), found.strings().to_pylist()))
+def chunks_of(text, size=2):
+    (found,) = line_chunks.chunks(Texts(pa.array([text], pa.string())), size).to_pylist()
+    return [(chunk["hash"], text.encode()[chunk["start"] : chunk["end"]].decode()) for chunk in found]
 
 
-def plain_removal(rows):
+def plain_removal(rows, min_lines=2):
+    """Looks up every run of up to five lines among all those that ended before it."""
     seen, cleaned = set(), {}
     for doc_id, text in in_corpus_order(rows):
-        found, content = chunks_of(text), (text or "").encode()
+        content, lines, starts, position = (text or "").encode(), [], [], 0
+        for line in content.split(b"\n"):
+            if line.strip():
+                lines.append(line)
+                starts.append(position)
+            position += len(line) + 1
+        starts.append(len(content))
         stays = np.ones(len(content), bool)
-        for (start, chunk), (end, _) in zip(found, [*found[1:], (len(content), None)]):
-            stays[start:end] = chunk not in seen
-            seen.add(chunk)
+        for at, size in product(range(len(starts)), range(min_lines, 6)):
+            if at >= size:
+                seen.add(tuple(lines[at - size : at]))
+            if at + size <= len(lines) and tuple(lines[at : at + size]) in seen:
+                stays[starts[at] : starts[at + size]] = False
         rest = np.frombuffer(content, np.uint8)[stays].tobytes().decode()
         cleaned[doc_id, text] = (doc_id, text and rest, int((~stays).sum()))
     return Counter(cleaned[row] for row in rows)
 
 
-@pytest.mark.parametrize(("min_lines", "max_lines"), [(2, 16), (4, 5)])
-def test_chunks_cover_all_lines_within_their_limits(min_lines, max_lines):
-    for text in [block(1, 300), "same\n" * 99 + "same", *(block(2, lines) for lines in range(min_lines, 12))]:
-        found = [chunk.decode() for _, chunk in chunks_of(text, min_lines, max_lines)]
-        assert "\n".join(found) == text
-        assert all(min_lines <= chunk.count("\n") + 1 < max_lines + min_lines for chunk in found)
+@pytest.mark.parametrize("size", [2, 4])
+def test_a_chunk_starts_at_every_line(size):
+    for text in [block(1, 300), "same\n" * 99 + "same", *(block(2, lines) for lines in range(size, 12))]:
+        lines = text.split("\n")
+        expected = ["\n".join(lines[at : at + size]) for at in range(len(lines) - size + 1)]
+        assert [chunk for _, chunk in chunks_of(text, size)] == expected
     assert chunks_of("\n\nonly one line\n \n") == chunks_of(None) == []
 
 
-def test_boundaries_resist_shifts():
-    alone = {chunk for _, chunk in chunks_of(block(1, 200))}
+def test_chunks_resist_shifts():
+    alone = set(chunks_of(block(1, 200)))
     for lines_before in range(1, 8):
-        shifted = {chunk for _, chunk in chunks_of(f"{block(2, lines_before)}\n{block(1, 200)}\n{block(3, 5)}")}
-        assert len(alone) > 50 and len(alone - shifted) <= 2
+        shifted = set(chunks_of(f"{block(2, lines_before)}\n{block(1, 200)}\n{block(3, 5)}"))
+        assert len(alone) == 199 and alone <= shifted
+
+
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_short_blocks_are_cut_whole_in_any_surroundings(spark, min_lines):
+    rows, expected = [], []
+    for n, (size, above, below) in enumerate(product(range(1, 6), range(4), range(4))):
+        before = "".join(f"line {line} above {n}\n" for line in range(above))
+        after = "".join(f"line {line} below {n}\n" for line in range(below))
+        rows.append((n, f"{before}{block(size, size)}\n{after}"))
+        is_first = above == below == 0
+        expected.append(rows[-1] if is_first or size < min_lines else (n, before + after))
+    assert rows_of(line_chunks.remove_repeated_chunks(corpus(spark, rows), min_lines), "doc_id", "text") == expected
+
+
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_overlapping_and_spaced_out_runs_are_cut_as_by_brute_force(spark, min_lines):
+    draw = random.Random(2)
+    lines = [*"abcdefghijklmné", " a", "a\r", "", " \t"]
+    texts = ["x\n" * 3, "y\n" * 9, "p\nq\n" * 5, *("\n".join(draw.choices(lines, k=n % 14)) for n in range(200))]
+    rows = list(enumerate(texts))
+    result = line_chunks.remove_repeated_chunks(corpus(spark, rows), min_lines)
+    assert Counter(rows_of(result, "doc_id", "text", "removed_bytes")) == plain_removal(rows, min_lines)
 
 
 def test_removal_equals_a_plain_dictionary_of_chunks(spark):
