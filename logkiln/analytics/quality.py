@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logkiln.functions import access_format, app_format, keys
+from logkiln.functions import access_format, app_format, keys, rare_json
 from logkiln.functions.columns import once
-from logkiln.functions.json_flattening import object_members
-from logkiln.functions.json_values import json_type, skeleton, variant_members, written_type
+from logkiln.functions.json_values import json_type, skeleton, variant_members
 from logkiln.functions.times import DAY, HOUR, seconds_between, utc_day
 from logkiln.operators import records
 from logkiln.operators.grouping import lookup
@@ -89,26 +88,35 @@ def reshipped_file_overlap(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _field_labels(text: Column) -> Column:
-    """``<depth> <type> <field>`` for an object itself (depth 0), its members, and the members of those.
+def _with_field_labels(skeletons: DataFrame) -> DataFrame:
+    """A ``label``, ``<depth> <type> <field>``, for each object itself (depth 0), its members, and those of these.
 
-    The rare object that Spark's parser refuses, for its depth or the length of a name, is taken apart as text.
+    The rare object that Spark's parser refuses, for its depth or the length of a name, is decoded in Python.
     """
-    parsed = _labels(F.try_parse_json(text), variant_members, json_type)
-    return F.coalesce(parsed, _labels(text, object_members, written_type))
+    parsed = skeletons.withColumn("label", once(_variant_labels(F.try_parse_json("skeleton"))))
+    decoded = rare_json.decoded_where(F.isnull("label"), F.col("skeleton"), _decoded_labels, "string")
+    # Names may hold dots, so two inner members of one event can get the same label.
+    labels = F.array_prepend(F.array_distinct(F.coalesce("label", decoded)), "0 object ")
+    return parsed.withColumn("label", F.explode(labels))
 
 
-def _labels(value: Column, members: Callable[[Column], Column], type_of: Callable[[Column], Column]) -> Column:
+def _variant_labels(value: Column) -> Column:
     def label(*entries: Column) -> Column:
         field = F.concat_ws(".", *[entry["key"] for entry in entries])
-        return F.concat_ws(" ", F.lit(str(len(entries))), type_of(entries[-1]["value"]), field)
+        return F.concat_ws(" ", F.lit(str(len(entries))), json_type(entries[-1]["value"]), field)
 
     def with_children(parent: Column) -> Column:
-        children = F.transform(members(parent["value"]), lambda child: label(parent, child))
+        children = F.transform(variant_members(parent["value"]), lambda child: label(parent, child))
         return F.array_prepend(F.coalesce(children, F.array()), label(parent))
 
-    # Names may hold dots, so two inner members of one event can get the same label.
-    return F.array_prepend(F.array_distinct(F.flatten(F.transform(members(value), with_children))), "0 object ")
+    return F.flatten(F.transform(variant_members(value), with_children))
+
+
+def _decoded_labels(event: dict[str, Any]) -> list[str]:
+    objects = {name: value for name, value in event.items() if isinstance(value, dict)}
+    fields = [(1, name, value) for name, value in event.items()]
+    fields += [(2, f"{parent}.{name}", value) for parent, inner in objects.items() for name, value in inner.items()]
+    return [f"{depth} {rare_json.type_of(value)} {rare_json.text_of(field)}" for depth, field, value in fields]
 
 
 def app_schema_drift(events: DataFrame) -> DataFrame:
@@ -125,7 +133,7 @@ def app_schema_drift(events: DataFrame) -> DataFrame:
         events.selectExpr("line", "1 as events", "event_time as first_seen", "event_time as last_seen")
         .groupBy(skeleton("line").alias("skeleton"))
         .agg(*sightings)
-        .withColumn("label", F.explode(_field_labels(F.col("skeleton"))))
+        .transform(_with_field_labels)
         .withColumn("label", F.split("label", " ", 3))
         .groupBy(*map(F.expr, ["int(label[0]) as depth", "label[2] as field", "label[1] as json_type"]))
         .agg(*sightings)

@@ -2,7 +2,8 @@
 
 Every line is read against ``SCHEMA``. That is fast, but it cannot tell an absent member from a null one, or a
 broken line from a mistyped member. The few lines where this matters are also parsed as a variant, which can.
-The very few that are beyond both parsers are flattened and then read again.
+The very few that both parsers refuse or misread are decoded by ``rare_json``. All three only say what the line holds;
+``problem`` and ``fields`` judge it.
 
 ``parse`` adds one working column; the other functions are expressions over it.
 """
@@ -11,13 +12,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logkiln.functions import rare_json
 from logkiln.functions.columns import let, once, reused
-from logkiln.functions.json_flattening import flattened, may_exceed_limits
 from logkiln.functions.json_values import (
+    NESTED,
+    SHORTEST_REFUSED,
     allow_repeated_members,
     fits_schema,
     json_type,
@@ -28,6 +32,11 @@ from logkiln.functions.json_values import (
 )
 from logkiln.functions.numbers import EXACT
 from logkiln.functions.urls import route_of
+from logkiln.workers import ship_library
+
+# The members that are read as text: those of the event itself, and those of its two objects.
+TEXTS = ["timestamp", "level", "action", "user_id", "session_id", "message"]
+INNER_TEXTS = {"metadata": ["ip", "endpoint"], "error": ["type", "message"]}
 
 SCHEMA = (
     "timestamp string, level string, action string, user_id string, session_id string, message string,"
@@ -45,45 +54,35 @@ UTC_OFFSET = "+09:00"
 DROP_REASON = "invalid_json"
 FATAL_REASONS = ("not_an_object", "bad_group_key", "bad_duration", "bad_error_object")
 
+# A line's reading has its members, and the JSON types of the line and of those members whose type can matter.
+# A type is null for a line that is no JSON, and for a member that is absent or has its usual type.
+_READING = f"struct<members struct<{sealed_schema(SCHEMA)}>, types array<string>>"
+_TYPED = [*DEFAULTED, "error"]
 _EVENT = "_event"
 
 
 def parse(lines: DataFrame, only_if: Column | None = None) -> DataFrame:
-    """Parse the column ``line`` of every row, or of those that meet a condition."""
+    """Parse the column ``line`` of every row, or of those that meet a condition, in time linear in its length."""
     allow_repeated_members(lines.sparkSession)
-    return lines.withColumn(_EVENT, once(_event() if only_if is None else F.when(only_if, _event())))
-
-
-@reused
-def _event() -> Column:
-    """A struct of the line's ``problem``, if any, and its ``members`` with defaults filled in."""
-
-    def attempt(event: Column, is_retry: Column) -> Column:
-        flat = flattened(line, ["metadata", "error"], DEFAULTED, ["duration_ms"])
-        read = let(F.when(is_retry, flat).otherwise(line), _read)
-        return F.when(is_retry & ~_is_doubtful(line, event), event).otherwise(read)
-
-    line, nothing = F.col("line"), F.lit(None).cast(f"struct<problem string, members struct<{sealed_schema(SCHEMA)}>>")
-    return F.aggregate(F.lit([False, True]), nothing, attempt)
+    ship_library(lines.sparkSession)
+    first = _first_reading() if only_if is None else F.when(only_if, _first_reading())
+    return lines.withColumn(_EVENT, once(first)).withColumn(_EVENT, once(_final_reading()))
 
 
-def _read(text: Column) -> Column:
-    def judged(members: Column) -> Column:
-        as_read = F.struct(F.lit(None).alias("problem"), members.alias("members"))
-        as_variant = let(strict_json(text), partial(_unusual, text, members))
-        return F.when(_is_ordinary(text, members), as_read).otherwise(as_variant)
+def skip(lines: DataFrame) -> DataFrame:
+    """``parse`` for rows that are known to hold no application line."""
+    return lines.withColumn(_EVENT, F.lit(None).cast(_READING))
 
-    return let(typed_object(text, SCHEMA), judged)
 
+@reused
+def _first_reading() -> Column:
+    def completed(members: Column) -> Column:
+        as_read = F.struct(members.alias("members"), F.lit(["object"]).alias("types"))
+        as_variant = let(strict_json(line), partial(_variant_reading, members))
+        return F.when(_is_ordinary(line, members), as_read).otherwise(as_variant)
 
-def _is_doubtful(line: Column, event: Column) -> Column:
-    """Whether the line may have been refused only for its size, or one of its texts may hold repeated members."""
-    members = event["members"]
-    texts = [members[name] for name in ("timestamp", "user_id", "session_id", "message")]
-    texts += [members["metadata"][name] for name in ("ip", "endpoint")]
-    texts += [members["error"][name] for name in ("type", "message")]
-    may_repeat = F.concat_ws("", *texts).contains(',"')
-    return F.when(event["problem"] == DROP_REASON, may_exceed_limits(line)).otherwise(may_repeat)
+    line = F.col("line")
+    return let(typed_object(line, SCHEMA), completed)
 
 
 def _is_ordinary(text: Column, members: Column) -> Column:
@@ -96,35 +95,60 @@ def _is_ordinary(text: Column, members: Column) -> Column:
     return fits_schema(members, text) & ~may_be_nested.eqNullSafe(True) & (is_complete | has_no_nulls)
 
 
-def _unusual(text: Column, members: Column, value: Column) -> Column:
-    def type_of(name: str) -> Column:
-        return json_type(member(value, name))
+def _variant_reading(members: Column, value: Column) -> Column:
+    types = F.transform(F.array(value, *(member(value, name) for name in _TYPED)), lambda one: json_type(one))
+    # A mistyped member leaves the typed one at the value of an earlier repeat, so the variant has the last word.
+    metadata = F.when(json_type(member(value, "metadata")) == "object", members["metadata"])
+    corrected = members.withField("duration_ms", member(value, "duration_ms", "double")).withField("metadata", metadata)
+    return F.struct(corrected.alias("members"), types.alias("types"))
 
-    def label(name: str) -> Column:
-        return F.coalesce(members[name], F.when(member(value, name).isNotNull(), "null"))
 
-    not_an_object, bad_group_key, bad_duration, bad_error_object = FATAL_REASONS
-    reason = (
-        F.when(value.isNull(), DROP_REASON)
-        .when(~text.rlike(r"^\s*\{"), not_an_object)
-        .when(type_of("level").isin("array", "object") | type_of("action").isin("array", "object"), bad_group_key)
-        .when(~type_of("duration_ms").isin("number", "boolean"), bad_duration)
-        .when((members["level"] == ERROR_LEVEL) & (type_of("error") != "object"), bad_error_object)
-    )
-    # A mistyped member leaves the typed one at the value of an earlier repeat, so the variant has the last word.
-    completed = (
-        members.withField("level", label("level"))
-        .withField("action", label("action"))
-        .withField("duration_ms", member(value, "duration_ms", "double"))
-        .withField("metadata", F.when(type_of("metadata") == "object", members["metadata"]))
-    )
-    return F.struct(reason.alias("problem"), completed.alias("members"))
+@reused
+def _final_reading() -> Column:
+    second = rare_json.decoded_where(_is_doubtful(), F.col("line"), _decoded_reading, _READING)
+    return F.coalesce(F.get(second, 0), _EVENT)
+
+
+def _is_doubtful() -> Column:
+    """Whether Spark may have refused the line only for its size, or kept repeated members in one of its texts."""
+    paths = [*TEXTS, *(f"{name}.{inner}" for name, inners in INNER_TEXTS.items() for inner in inners)]
+
+    def has_nested_text(value: Column) -> Column:
+        return F.exists(F.array(*(member(value, path) for path in paths)), lambda one: json_type(one).isin(*NESTED))
+
+    may_repeat = F.concat_ws("", *(f"{_EVENT}.members.{path}" for path in paths)).contains(',"')
+    is_misread = F.when(may_repeat, let(F.try_parse_json("line"), has_nested_text))
+    return F.when(_type_of().isNull(), F.octet_length("line") >= SHORTEST_REFUSED).otherwise(is_misread)
+
+
+def _decoded_reading(value: Any) -> list[dict]:
+    def texts(holder: Any, names: list[str]) -> dict | None:
+        return {name: rare_json.text_of(holder.get(name)) for name in names} if isinstance(holder, dict) else None
+
+    event = value if isinstance(value, dict) else {}
+    members = texts(event, TEXTS) | {name: texts(event.get(name), inner) for name, inner in INNER_TEXTS.items()}
+    if isinstance(event.get("duration_ms"), (rare_json.Number, bool)):
+        members["duration_ms"] = float(event["duration_ms"])
+    types = [rare_json.type_of(event[name]) if name in event else None for name in _TYPED]
+    return [{"members": members, "types": [rare_json.type_of(value), *types]}]
+
+
+def _type_of(name: str | None = None) -> Column:
+    """The type that the reading gives for a member, or for the line."""
+    return F.get(f"{_EVENT}.types", [None, *_TYPED].index(name))
 
 
 @reused
 def problem() -> Column:
     """Null for an event. A line that is not JSON is dropped; otherwise the first fatal reason that applies."""
-    return F.when(F.isnull(_EVENT), DROP_REASON).otherwise(F.col(_EVENT)["problem"])
+    not_an_object, bad_group_key, bad_duration, bad_error_object = FATAL_REASONS
+    return (
+        F.when(_type_of().isNull(), DROP_REASON)
+        .when(_type_of() != "object", not_an_object)
+        .when(_type_of("level").isin(*NESTED) | _type_of("action").isin(*NESTED), bad_group_key)
+        .when(~_type_of("duration_ms").isin("number", "boolean"), bad_duration)
+        .when((F.col(f"{_EVENT}.members.level") == ERROR_LEVEL) & (_type_of("error") != "object"), bad_error_object)
+    )
 
 
 @reused
@@ -134,13 +158,15 @@ def fields() -> dict[str, Column]:
     time_text, metadata = members["timestamp"], members["metadata"]
     instant = F.try_to_timestamp(F.concat(time_text, F.lit(UTC_OFFSET)))
     is_error = members["level"].eqNullSafe(ERROR_LEVEL) & members["error"].isNotNull()
+    given = {name: F.coalesce(members[name], _type_of(name)) for name in ("level", "action")}
+    given["duration_ms"] = members["duration_ms"]
     event = {
         "time_text": time_text,
         "event_time": F.when(time_text.rlike(TIME_PATTERN), instant),
-        "level": F.coalesce(members["level"], F.lit(DEFAULT_LEVEL)),
-        "action": F.coalesce(members["action"], F.lit(DEFAULT_ACTION)),
-        "duration_ms": F.coalesce(members["duration_ms"], F.lit(0.0)),
-        "absent": F.struct(*(members[name].isNull().alias(name) for name in DEFAULTED)),
+        "level": F.coalesce(given["level"], F.lit(DEFAULT_LEVEL)),
+        "action": F.coalesce(given["action"], F.lit(DEFAULT_ACTION)),
+        "duration_ms": F.coalesce(given["duration_ms"], F.lit(0.0)),
+        "absent": F.struct(*(given[name].isNull().alias(name) for name in DEFAULTED)),
         **{name: members[name] for name in ("user_id", "session_id", "message")},
         "ip": metadata["ip"],
         "endpoint": metadata["endpoint"],

@@ -12,7 +12,11 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from logkiln.functions.columns import ColumnOrName, as_column, let
-from logkiln.functions.json_flattening import MAX_NAME_LENGTH
+
+# Spark's parsers take names up to this length, and every valid text that is shorter than this.
+MAX_NAME_LENGTH, SHORTEST_REFUSED = 50_000, 1000
+
+NESTED = ("array", "object")
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_misfit"}
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
@@ -69,18 +73,14 @@ def member(value: ColumnOrName, path: str, data_type: str = "variant") -> Column
 
 def json_type(value: ColumnOrName) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``; SQL null for an absent value."""
-    # The first two letters of each Spark type that parsed JSON can have.
+    # The first character of a nested value, and the first two letters of each Spark type that the others can have.
     names = F.expr(
-        "map('ST', 'string', 'BI', 'number', 'DE', 'number', 'DO', 'number',"
-        " 'BO', 'boolean', 'VO', 'null', 'AR', 'array', 'OB', 'object')"
+        "map('[', 'array', '{', 'object',"
+        " 'ST', 'string', 'BI', 'number', 'DE', 'number', 'DO', 'number', 'BO', 'boolean', 'VO', 'null')"
     )
-    return F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 2))
-
-
-def written_type(text: Column) -> Column:
-    """``json_type`` for valid, compact JSON text, which its first character decides."""
-    names = F.expr("""map('"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null', '[', 'array', '{', 'object')""")
-    return F.coalesce(F.try_element_at(names, F.substring(text, 1, 1)), F.lit("number"))
+    # Working out the schema of an array can take quadratic time.
+    nested = F.try_element_at(names, F.substring(F.to_json(value), 1, 1))
+    return F.coalesce(nested, F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 2)))
 
 
 def variant_members(value: Column) -> Column:

@@ -107,8 +107,8 @@ def classify(lines: DataFrame, only: str | None = None) -> DataFrame:
     else:
         parsed = lines.where(keys.is_selected()).withColumn("log_type", once(keys.log_type()))
         parsed = parsed.where(F.col("log_type") != keys.UNKNOWN)
-    for log_type, log_format in _FORMATS.items():
-        parsed = log_format.parse(parsed, F.col("log_type") == log_type)
+    parsed = access_format.parse(parsed, is_request())
+    parsed = app_format.skip(parsed) if only == keys.ACCESS else app_format.parse(parsed, ~is_request())
     return parsed.withColumn("_problem", once(_problem())).select(*lines.columns, "log_type", *_classified_columns())
 
 

@@ -2,8 +2,13 @@
 
 import json
 import random
+import time
 from datetime import datetime, timezone
 
+import pytest
+
+from logkiln.analytics.quality import app_schema_drift
+from logkiln.functions import app_format, rare_json
 from logkiln.operators import records
 from tests.support import APP_FILE, app_line, lines_of, rows_of
 
@@ -110,6 +115,53 @@ def test_the_last_of_repeated_members_wins_at_any_depth(spark):
     assert [row[1:] for row in found] == expected
 
 
+def test_nesting_may_be_far_deeper_than_the_machine_stack(spark):
+    deepest, too_deep = ("[" * depth + "]" * depth for depth in (rare_json.MAX_DEPTH - 1, 2 * rare_json.MAX_DEPTH))
+    broken = deepest.replace("[]", "[1\N{FULLWIDTH DIGIT ONE}]")
+    lines = [f'{{"message": {value}}}' for value in (deepest, broken, too_deep)]
+    classified = records.classify(lines_of(spark, {APP_FILE: lines}))
+    expected = [(1, None, deepest), (2, "invalid_json", None), (3, "invalid_json", None)]
+    assert rows_of(classified, "pos", "reason", "message") == expected
+
+
+def test_only_lines_that_spark_may_have_misread_are_decoded_again(spark):
+    quoted = json.dumps({f"name{n}": "value" for n in range(8000)}, separators=",:")
+    doubtful = {
+        GOOD: False,
+        GOOD[:-1]: False,
+        app_line(message=quoted): False,
+        app_line(message='row "a","b"', context={"a": 1, "b": 2}): False,
+        app_line(message=[1, 2]): False,
+        app_line(message={"a": 1, "b": 2}): True,
+        app_line(message=quoted)[:-1]: True,
+    }
+    parsed = app_format.parse(lines_of(spark, {APP_FILE: doubtful}))
+    assert dict(rows_of(parsed, "line", app_format._is_doubtful().eqNullSafe(True))) == doubtful
+
+
+WIDE_LINES = {
+    "quoted": lambda members: app_line(message=json.dumps(members, separators=",:")),
+    "nested": lambda members: app_line(message=members),
+    "flat": lambda members: app_line(**members, user_id=None),
+    "listed": lambda members: app_line(error=[{name: value} for name, value in members.items()]),
+    "refused": lambda members: app_line(**members, **{"n" * 60_000: 1}),
+}
+
+
+@pytest.mark.parametrize("job", [lambda events: events, app_schema_drift], ids=["events", "schema"])
+def test_a_line_of_8000_members_takes_no_longer_than_the_same_members_in_short_lines(spark, job):
+    def seconds(count, width):
+        objects = [{f"name{line}_{n}": "value" for n in range(width)} for line in range(count)]
+        lines = lines_of(spark, {APP_FILE: [shape(one) for one in objects for shape in WIDE_LINES.values()]})
+        started = time.perf_counter()
+        job(records.events(lines.coalesce(1))).write.format("noop").mode("append").save()
+        return time.perf_counter() - started
+
+    # Quadratic work would take forty times as long.
+    in_short_lines = seconds(160, 200)
+    assert seconds(4, 8000) < 3 * in_short_lines
+
+
 def test_an_error_is_found_even_if_its_level_is_spelled_with_escapes(spark):
     lines = lines_of(spark, {APP_FILE: [GOOD.replace("ERROR", r"\u0045RROR"), GOOD.replace("ERROR", "NO ERROR")]})
     assert rows_of(records.error_records(records.events(lines)), "pos") == [(1,)]
@@ -154,7 +206,8 @@ def _plain_python_event(line):
     return (*labels, float(event["duration_ms"]), *texts, text(error, "type"), text(error, "message"))
 
 
-def test_random_objects_with_repeats_wrong_types_and_damage_parse_as_in_python(spark):
+@pytest.mark.parametrize("first", ["", f'"beyond_spark": {"1" * 1200}, '], ids=["by_spark", "decoded_again"])
+def test_random_objects_with_repeats_wrong_types_and_damage_parse_as_in_python(spark, first):
     usual = {
         "level": '"ERROR"',
         "action": '"pay"',
@@ -174,7 +227,7 @@ def test_random_objects_with_repeats_wrong_types_and_damage_parse_as_in_python(s
         if draw.random() < 0.3:
             place = draw.randrange(len(line) + 1)
             line = line[:place] + draw.choice([*'"{}[],: \t\\', ""]) + line[place + draw.choice([0, 1, 999]) :]
-        lines.add(line)
+        lines.add(line.replace("{", "{" + first, 1) if line.startswith('{"') else line)
     classified = records.classify(lines_of(spark, {APP_FILE: lines}))
     for line, verdict, *fields in rows_of(classified, "line", "verdict", *FIELDS):
         assert (tuple(fields) if verdict == "counted" else verdict) == _plain_python_event(line), line

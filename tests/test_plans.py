@@ -25,11 +25,12 @@ def plan_of(result, capsys):
     return capsys.readouterr().out
 
 
-def test_both_kinds_of_summary_come_from_one_scan_inside_the_jvm(spark, crowded, capsys):
+def test_both_kinds_of_summary_come_from_one_scan_and_only_rare_lines_leave_the_jvm(spark, crowded, capsys):
     plan = plan_of(summaries(read_lines(spark, crowded)), capsys)
     assert plan.count("ReadSchema") == 1
     assert "StringStartsWith(source_file,logs/)" in plan
-    assert "Python" not in plan
+    [arguments] = re.findall(r"\) \w*(?:Python|Arrow|Pandas)\w*\nInput.*\nArguments: (.*)", plan)
+    assert arguments.startswith("[read_rare_json(CASE WHEN ")
 
 
 def test_top_urls_are_limited_before_they_are_shuffled(spark, crowded, capsys):
@@ -47,7 +48,7 @@ def test_filters_on_parsed_fields_do_not_repeat_the_parse(spark, crowded, capsys
 
 def test_unused_parsers_and_fields_are_pruned(spark, crowded, capsys):
     plan = plan_of(files.access_summary(spark, crowded), capsys)
-    assert "from_json" not in plan and "gettimestamp" not in plan
+    assert "from_json" not in plan and "gettimestamp" not in plan and "Python" not in plan
     assert "ReadSchema: struct<source_file:string,line:string>" in plan_of(traffic.status_cube(spark, crowded), capsys)
 
 
