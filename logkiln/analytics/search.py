@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logkiln.functions import keys
 from logkiln.operators.grouping import lookup
+from logkiln.operators.membership import may_be_among
 from logkiln.operators.ordered import with_neighbours
 from logkiln.operators.records import LOG_ORDER
 from logkiln.scratch import materialize_counted
@@ -34,7 +35,8 @@ def log_search_context(lines: DataFrame, phrases: str | Sequence[str], context:
     """The lines of log files that hold a phrase, in any ASCII case, and ``context`` lines on either side.
 
     The hits are found first. Their neighbours lie in the same block of positions, or at most ``context`` blocks with
-    any lines away, so only those positions are put in order. The text is fetched last, for the lines that are shown.
+    any lines away, so only those positions are put in order. The text is fetched last, and a filter at the scan keeps
+    that of other lines out of the shuffle.
     """
     phrases = [phrases] if isinstance(phrases, str) else phrases
     if not phrases:
@@ -54,4 +56,6 @@ def log_search_context(lines: DataFrame, phrases: str | Sequence[str], context:
     blocks = marked.groupBy("source_file", "block").agg(F.max("is_hit").alias("is_hit"))
     nearby = lookup(marked, _near_a_hit(blocks, "block", context), ["source_file", "block"], "left_semi")
     shown = _near_a_hit(nearby.groupBy(*LOG_ORDER).agg(F.max("is_hit").alias("is_hit")), "pos", context)
-    return lookup(selected, shown, LOG_ORDER)
+    shown, count = materialize_counted(shown)
+    place = F.struct(*LOG_ORDER)
+    return lookup(selected.where(may_be_among(place, shown.select(place), count)), shown, LOG_ORDER, size=count)

@@ -31,12 +31,15 @@ def first_of_each(rows: DataFrame, by: Sequence[ColumnOrName], order: Sequence[C
     return top_k(rows, by, order, 1, "_first").drop("_first")
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", size: int | None = None
+) -> DataFrame:
     """Join many rows to a computed table that has one row per key.
 
     The table is stored first. If it turns out small, in rows and in bytes, Spark broadcasts it and ``rows`` is not
     shuffled at all. If not, both sides get a shuffle of their own, which adaptive execution needs in order to split
-    a hot key; it cannot do that in a join that sits directly on an aggregate.
+    a hot key; it cannot do that in a join that sits directly on an aggregate. Give the ``size`` of a table that is
+    stored already.
     """
-    stored, size = materialize_counted(table)
+    stored, size = materialize_counted(table) if size is None else (table, size)
     return rows.join(stored if size <= MAX_BROADCAST_ROWS else stored.hint("merge"), list(on), how)
