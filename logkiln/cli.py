@@ -74,7 +74,9 @@ def _summarise(args: argparse.Namespace) -> None:
 def _watch(args: argparse.Namespace) -> None:
     """Summarise each log file that is created or written again in a folder."""
     watch = FolderWatch(LogFolder(get_session(), args.folder), args.destination)
-    if args.every:
+    if args.compact:
+        print(*watch.compact(), sep="\n")
+    elif args.every:
         watch.run(pd.Timedelta(args.every))
     else:
         watch.look(datetime.now(timezone.utc))
@@ -82,7 +84,7 @@ def _watch(args: argparse.Namespace) -> None:
 
 def _import(args: argparse.Namespace) -> None:
     """Turn a folder of log files into a new store, which all queries can read."""
-    import_folder(LogFolder(get_session(), args.folder), args.store)
+    import_folder(LogFolder(get_session(), args.folder), args.store, args.byte_offsets)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -110,6 +112,11 @@ def _stream(args: argparse.Namespace) -> None:
     job.start(source, args.every).awaitTermination()
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Merge a streaming job's batches into few files, and name the folders that may then be deleted."""
+    print(*STREAM_JOBS[args.job](get_session(), args.destination, **dict(args.options)).compact(), sep="\n")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="logkiln", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -124,12 +131,15 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command("list", _list)
-    command("import", _import, "folder", "store")
+    import_command = command("import", _import, "folder", "store")
     summarise_command = command("summarise", _summarise, "folder", "destination")
     watch_command = command("watch", _watch, "folder", "destination")
     run_command = command("run", _run, "store", query=list(catalog()))
     stream_command = command("stream", _stream, "store", "destination", job=list(STREAM_JOBS))
+    compact_command = command("compact", _compact, "destination", job=list(STREAM_JOBS))
 
+    import_command.add_argument("--no-byte-offsets", dest="byte_offsets", action="store_false", help="save a shuffle")
+    watch_command.add_argument("--compact", action="store_true", help="merge the batches so far instead of looking")
     summarise_command.add_argument("--clock", type=datetime.fromisoformat, default=datetime.now(timezone.utc))
     mode = summarise_command.add_mutually_exclusive_group()
     mode.add_argument("--strict", action="store_true", help="fail the run if any file fails")
@@ -138,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     run_command.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
     run_command.add_argument("--rows", type=int, default=20, help="how many rows to show")
     stream_command.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this size")
-    for sub in (run_command, stream_command):
+    for sub in (run_command, stream_command, compact_command):
         sub.add_argument("options", nargs="*", type=_option, metavar="name=value", help="parameters")
     for sub in (watch_command, stream_command):
         sub.add_argument("--every", help='keep running at this interval, such as "1 minute"')

@@ -22,7 +22,7 @@ from logkiln.operators.grouping import lookup
 from logkiln.operators.records import no_text_reason
 from logkiln.operators.summaries import COLLECTION_TYPES, FIGURES, figures, summaries
 from logkiln.scratch import materialize
-from logkiln.sources.folder import LogFolder, lines_of_files
+from logkiln.sources.folder import LogFolder, run_on_lines
 from logkiln.sources.uploads import content_problem, spread_upload_lines
 
 IGNORED, SKIPPED, FAILED, ABANDONED, PROCESSED = "ignored", "skipped", "failed", "abandoned", "processed"
@@ -56,12 +56,17 @@ def _summary_if_processed() -> dict[str, Column]:
 
 
 def _settle(rows: DataFrame, outcome: Column) -> DataFrame:
+    if "problem" in rows.columns:
+        rows = rows.withColumn("reason", F.coalesce("problem", "reason")).drop("problem")
     summary = {name: value for name, value in _summary_if_processed().items() if name in rows.columns}
     return rows.withColumn("log_type", keys.log_type()).withColumn("outcome", outcome).withColumns(summary)
 
 
 def file_outcomes(files: DataFrame, lines: DataFrame, measure: Measure = summaries) -> DataFrame:
-    """The rows of ``files`` with their ``log_type``, ``outcome`` and summary. Other files' lines are left out."""
+    """The rows of ``files`` with their ``log_type``, ``outcome`` and summary. Other files' lines are left out.
+
+    A file fails for the ``problem`` that its listing gives, if there is such a column.
+    """
     return _settle(files.join(measure(lines, ["source_file"]), "source_file", "left"), _outcome())
 
 
@@ -70,17 +75,15 @@ def upload_outcomes(uploads: DataFrame, measure: Measure = summaries) -> DataFra
     selected = uploads.where(keys.is_selected())
     measured = measure(spread_upload_lines(selected.where(keys.is_routed())), ["upload_id"])
     checked = selected.withColumn("problem", content_problem()).drop("file_content")
-    joined = checked.join(measured, "upload_id", "left").withColumn("reason", F.coalesce("problem", "reason"))
-    return _settle(joined.drop("problem"), _outcome())
+    return _settle(checked.join(measured, "upload_id", "left"), _outcome())
 
 
-def arrival_outcomes(folder: LogFolder, files: DataFrame) -> DataFrame:
-    """``file_outcomes`` for log files in a folder's listing, judged as ``upload_outcomes`` would judge their bytes."""
-    measured = summaries(folder.lines(files.where(keys.is_routed()), trim=True))
-    unparsed = folder.lines(files.where(~keys.is_routed())).where("line is null").groupBy("source_file")
-    broken = unparsed.agg(no_text_reason(F.min("pos")).alias("reason"), F.min("pos").alias("fatal_pos"))
-    judged = measured.unionByName(broken, allowMissingColumns=True)
-    return _settle(files.join(judged, "source_file", "left"), _outcome())
+def arrival_outcomes(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """``file_outcomes`` in which a log of unknown type fails, as an upload would, unless all its lines are text."""
+    # Only a key of a known type gets its lines judged, and a line that is no text fails both types alike.
+    judged_as = F.when(keys.is_routed(), F.col("source_file")).when(F.isnull("line"), f"logs/{keys.APP}.log")
+    measured = summaries(lines.withColumns({"key": F.col("source_file"), "source_file": judged_as}), ["key"])
+    return _settle(files.join(measured.withColumnRenamed("key", "source_file"), "source_file", "left"), _outcome())
 
 
 def notification_outcomes(manifest: DataFrame, files: DataFrame, lines: DataFrame | LogFolder) -> DataFrame:
@@ -90,8 +93,10 @@ def notification_outcomes(manifest: DataFrame, files: DataFrame, lines: DataFram
     """
     manifest = materialize(manifest)
     notified = materialize(files.join(manifest, "source_file", "left_semi"))
-    measured = summaries(lines_of_files(lines, notified))
-    found = notified.selectExpr("source_file", "true as found").join(measured, "source_file", "left")
+
+    def with_summaries(some_lines: DataFrame) -> DataFrame:
+        found = notified.selectExpr("source_file", "true as found").join(summaries(some_lines), "source_file", "left")
+        return lookup(manifest, found, ["source_file"], "left")
 
     selected = keys.is_selected()
     own_reason = (
@@ -100,7 +105,7 @@ def notification_outcomes(manifest: DataFrame, files: DataFrame, lines: DataFram
         .when(F.isnull("found"), "missing_file")
         .otherwise(F.col("reason"))
     )
-    attempts = lookup(manifest, found, ["source_file"], "left").withColumn("reason", own_reason)
+    attempts = run_on_lines(lines, notified, with_summaries).withColumn("reason", own_reason)
 
     # This window holds the records of a single message body.
     earlier = Window.partitionBy("message_id").orderBy("record_no").rowsBetween(Window.unboundedPreceding, -1)
@@ -130,8 +135,20 @@ def run_report(files: DataFrame, lines: DataFrame, clock: datetime) -> DataFrame
     )
 
 
+def version_columns(files: DataFrame) -> list[str]:
+    """The columns of a listing that tell one version of a file from another."""
+    return [name for name in [*FILE_VERSION, "change_tag"] if name in files.columns]
+
+
 def due_files(files: DataFrame, seen: DataFrame) -> DataFrame:
-    """The log files whose current size and time are not in ``seen``, with ``change``: new or changed."""
-    unseen = files.where(keys.is_selected()).join(seen.select(*FILE_VERSION).distinct(), FILE_VERSION, "left_anti")
+    """The log files whose current size and time are not in ``seen``, with ``change``: new or changed.
+
+    Where both have a ``change_tag``, that must be the same too. A row of ``seen`` without one matches any.
+    """
+    is_same = [F.col(f"files.{name}") == F.col(f"seen.{name}") for name in FILE_VERSION]
+    if "change_tag" in set(files.columns) & set(seen.columns):
+        is_same.append(F.expr("coalesce(files.change_tag = seen.change_tag, true)"))
+    versions = seen.select(*version_columns(seen)).distinct().alias("seen")
+    unseen = files.where(keys.is_selected()).alias("files").join(versions, is_same, "left_anti")
     known = seen.select("source_file").distinct().withColumn("change", F.lit("changed"))
     return unseen.join(known, "source_file", "left").fillna({"change": "new"})

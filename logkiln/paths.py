@@ -45,10 +45,6 @@ class Location:
     def uri(self) -> str:
         return self._fs.makeQualified(self._hadoop_path).toUri().toString()
 
-    def size_bytes(self) -> int:
-        """The size of the file, or of all files below the folder."""
-        return self._fs.getContentSummary(self._hadoop_path).getLength()
-
     def names(self, prefix: str = "") -> list[str]:
         """Sorted names of this folder's entries that start with ``prefix``; none if it does not exist."""
         if not self.exists():
@@ -56,6 +52,11 @@ class Location:
         wanted = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{literal_path(prefix)}*")
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path, wanted))
 
+    def glob(self, pattern: str) -> list[str]:
+        """Sorted paths of the entries below this folder that match a pattern."""
+        wanted = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{literal_path(self.path)}/{pattern}")
+        return sorted(status.getPath().toString() for status in self._fs.globStatus(wanted) or [])
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
 

@@ -12,13 +12,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logkiln.analytics.quality import fatal_lines
 from logkiln.functions.times import instant
 from logkiln.operators import outcomes
 from logkiln.operators.summaries import FIGURES
 from logkiln.scratch import materialize, materialize_measured
 from logkiln.sinks.documents import SummaryDocuments, with_metadata
 from logkiln.sinks.table import Table
-from logkiln.sources.folder import LogFolder, lines_of_files
+from logkiln.sources.folder import LogFolder, run_on_lines
 from logkiln.sources.notifications import manifest
 from logkiln.sources.store import SCHEMAS
 
@@ -55,7 +56,7 @@ def process_files(files: DataFrame, lines: DataFrame, destination: str, clock: d
     run = Run(SummaryDocuments(spark, destination, "files"), Table(spark, f"{destination}/reports/files"))
     failure = F.when(F.col("outcome") == outcomes.FAILED, F.concat_ws(": ", "source_file", "reason"))
     results, failures = materialize_measured(
-        outcomes.file_outcomes(files.select("source_file"), lines),
+        outcomes.file_outcomes(files, lines),
         F.struct(F.count(failure).alias("files"), F.min(failure).alias("first")),
     )
     run.report.replace(results.select("source_file", "log_type", "outcome", "reason", "fatal_pos", *FIGURES))
@@ -68,10 +69,19 @@ def process_files(files: DataFrame, lines: DataFrame, destination: str, clock: d
 def process_logs(
     spark: SparkSession, folder: str | LogFolder, destination: str, clock: datetime, strict: bool = False
 ) -> Run:
-    """``process_files`` for a folder of text files, whose log files are those matching ``logs/**.log``."""
+    """``process_files`` for a folder of text files, whose log files are those matching ``logs/**.log``.
+
+    The report's ``fatal_pos`` only orders a file's lines; ``locate_fatal_lines`` gives their byte offsets.
+    """
     source = folder if isinstance(folder, LogFolder) else LogFolder(spark, folder)
     files = source.listing()
-    return process_files(files, lines_of_files(source, files), destination, clock, strict)
+    return run_on_lines(source, files, lambda lines: process_files(files, lines, destination, clock, strict))
+
+
+def locate_fatal_lines(folder: LogFolder, report: DataFrame) -> DataFrame:
+    """The fatal lines of the files that a ``report`` calls failed, with the offset of their first byte as ``pos``."""
+    failed = folder.listing().join(report.where(F.col("outcome") == outcomes.FAILED), "source_file", "left_semi")
+    return fatal_lines(folder.lines(failed, byte_offsets=True)).join(failed, "source_file", "left_semi")
 
 
 def process_notifications(
@@ -97,6 +107,8 @@ def process_changed_files(
 ) -> Run:
     """Summarise only the files that are new or were uploaded again. The report covers this run's files.
 
+    Other files are left out at the scan, and no file's text is shuffled, however many are due.
+
     ``seen`` starts the job's own record of what it has taken up. A run first stores its list of due files and
     last adds them to that record, so a restart in between resumes the same list and the same batch of documents.
     """
@@ -110,10 +122,10 @@ def process_changed_files(
     due = due_files.read()
 
     run = Run(SummaryDocuments(spark, destination, "changes"), Table(spark, f"{destination}/reports/changes"))
-    results = materialize(outcomes.file_outcomes(due, lines_of_files(lines, due)))
+    results = run_on_lines(lines, due, lambda due_lines: materialize(outcomes.file_outcomes(due, due_lines)))
     run.documents.write_batch(_stamped(results, clock), batch)
     run.report.replace(results.select("source_file", "log_type", "change", "outcome", "reason", *FIGURES))
-    taken_up = due.select("source_file", "size_bytes", "modified_at", instant(clock).alias("run_at"))
+    taken_up = due.select(*outcomes.version_columns(due), instant(clock).alias("run_at"))
     seen_files.merge(add=taken_up, batch=batch)
     return run
 

@@ -12,7 +12,7 @@ from logkiln.functions import keys
 from logkiln.functions.numbers import sum_or_zero
 from logkiln.functions.times import instant, utc_day
 from logkiln.operators.grouping import lookup
-from logkiln.plans.lifecycle import KEEP, release_space
+from logkiln.plans.lifecycle import KEEP, report_held_space
 from logkiln.scratch import materialize
 from logkiln.sinks.table import Table
 
@@ -41,7 +41,7 @@ class VersionedStore:
         """Take in the versions stored by the ``clock``, expire those at least ``keep`` old, and report by log type.
 
         Each step can be done again without harm, and the report comes last. So a rerun completes a stopped run and
-        leaves a finished one as it is. See ``release_space`` for what becomes of the expired bytes.
+        leaves a finished one as it is. See ``report_held_space`` for what becomes of the expired bytes.
         """
         now = instant(clock)
         if self.report.exists() and not self.report.read().where(F.col("run_at") == now).isEmpty():
@@ -64,7 +64,7 @@ class VersionedStore:
         touched = entries.select("stored")
         self.contents.merge(rows.where(~is_expired).withColumn("day", utc_day("stored.stored_at")), remove=touched)
         self._ledger.merge(entries, remove=touched)
-        release_space(self.contents, self.held)
+        report_held_space(self.contents, self.held)
         self.report.merge(self._figures(clock))
 
     def _figures(self, clock: datetime) -> DataFrame:

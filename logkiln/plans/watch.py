@@ -10,15 +10,23 @@ from pyspark.sql import functions as F
 
 from logkiln.functions.times import instant
 from logkiln.operators import outcomes
+from logkiln.operators.grouping import first_of_each
 from logkiln.operators.summaries import FIGURES
 from logkiln.scratch import materialize, materialize_counted, temporary_tables
+from logkiln.sinks.batches import BatchTable
 from logkiln.sinks.documents import SummaryDocuments, with_metadata
-from logkiln.sinks.table import Table
 from logkiln.sources.folder import LogFolder
 
+_REPORT = """delivery int, source_file string, change string, log_type string, outcome string, reason string,
+    total bigint, errors bigint, mean double"""
+
+
+def _latest_versions(files: DataFrame) -> DataFrame:
+    return first_of_each(files, ["source_file"], [F.desc("batch")])
+
 
 class FolderWatch:
-    """Compares each file's size and time with those at the last look, and reads only the files that differ.
+    """Compares each file's size, time and ``change_tag`` with those at the last look, and reads the files that differ.
 
     What one look finds is a *delivery*. Its files are judged like uploads, their summaries go to
     ``<destination>/processed/<log_type>/``, and the ``report`` gains a row for each. Earlier ones stay.
@@ -27,27 +35,26 @@ class FolderWatch:
     def __init__(self, folder: LogFolder, destination: str):
         self._folder = folder
         self.documents = SummaryDocuments(folder.spark, destination, "watch", {"delivery": "int"})
-        self.report, self._due, self._seen = (
-            Table(folder.spark, f"{destination}/watch/{name}") for name in ("report", "due_files", "seen_files")
-        )
+        self.report = BatchTable(folder.spark, f"{destination}/watch/report", columns=_REPORT)
+        self._delivered = BatchTable(folder.spark, f"{destination}/watch/delivered_files", _latest_versions)
 
     def look(self, clock: datetime, delivery: int | None = None) -> None:
         """Take up what has changed. Deliveries count from 0 unless they are given a number.
 
-        A delivery's files are stored first and marked as seen last. So a look that was stopped is completed by the
+        A delivery's files are stored first and reported last. So a look that was stopped is completed by the
         next, with the same files and the same batch of documents. A look that finds nothing writes nothing.
         """
         with temporary_tables():
-            self._complete(clock)
-            listing = self._folder.listing()
-            due = outcomes.due_files(listing, self._seen.read() if self._seen.exists() else listing.limit(0))
-            batch = self._seen.last_batch() + 1
-            due, count = materialize_counted(due.withColumn("delivery", F.lit(batch if delivery is None else delivery)))
+            last = self._delivered.last_batch()
+            if not self.report.has(last):
+                self._summarise(self._delivered.read().where(F.col("batch") == last), last, clock)
+            listing, batch = self._folder.listing(), last + 1
+            due = outcomes.due_files(listing, self._delivered.read() if batch else listing.limit(0))
+            numbers = {"batch": F.lit(batch), "delivery": F.lit(batch if delivery is None else delivery)}
+            due, count = materialize_counted(due.withColumns(numbers))
             if count:
-                self._due.replace(due, batch)
-                self._complete(clock)
-            elif not self.report.exists():
-                self.report.replace(self._report_rows(outcomes.arrival_outcomes(self._folder, due)))
+                self._delivered.append(due, batch)
+                self._summarise(due, batch, clock)
 
     def run(self, every: timedelta) -> None:
         """Look again and again, with this pause in between."""
@@ -55,18 +62,13 @@ class FolderWatch:
             self.look(datetime.now(timezone.utc))
             time.sleep(every.total_seconds())
 
-    def _complete(self, clock: datetime) -> None:
-        if (batch := self._due.last_batch()) == self._seen.last_batch():
-            return
-        for table in (self.report, self._due, self._seen):
-            table.tidy()
-        due = self._due.read()
-        results = materialize(outcomes.arrival_outcomes(self._folder, due))
-        self.documents.write_batch(with_metadata(results.where(outcomes.is_processed()), instant(clock)), batch)
-        self.report.merge(add=self._report_rows(results), batch=batch)
-        self._seen.merge(add=due.select(*outcomes.FILE_VERSION), remove=due.select("source_file"), batch=batch)
+    def compact(self) -> list[str]:
+        """``BatchTable.compact`` for the report and for the record of delivered files, which each look reads."""
+        return self.report.compact() + self._delivered.compact()
 
-    @staticmethod
-    def _report_rows(results: DataFrame) -> DataFrame:
+    def _summarise(self, due: DataFrame, batch: int, clock: datetime) -> None:
+        results = self._folder.run(due, lambda lines: materialize(outcomes.arrival_outcomes(due, lines)), trim=True)
+        self.documents.write_batch(with_metadata(results.where(outcomes.is_processed()), instant(clock)), batch)
         change = F.when(F.col("change") == "new", "created").otherwise("overwritten").alias("change")
-        return results.select("delivery", "source_file", change, "log_type", "outcome", "reason", *FIGURES)
+        rows = results.select("delivery", "source_file", change, "log_type", "outcome", "reason", *FIGURES)
+        self.report.append(rows, batch)

@@ -102,10 +102,11 @@ def raw_store_lifecycle(
     spark: SparkSession, store: str, destination: str | None = None, clocks: Sequence[datetime] = LIFECYCLE_CLOCKS
 ) -> DataFrame:
     """Keep every version of every file for thirty days: at each clock, take in what has arrived and expire the old."""
-    kept = VersionedStore(spark, or_scratch(spark, destination))
+    destination = or_scratch(spark, destination)
     for clock in [clocks] if isinstance(clocks, datetime) else clocks:
-        kept.run(read_files(spark, store), read_lines(spark, store), read_uploads(spark, store), clock)
-    return kept.report.read()
+        sources = read_files(spark, store), read_lines(spark, store), read_uploads(spark, store)
+        VersionedStore(spark, destination).run(*sources, clock)
+    return VersionedStore(spark, destination).report.read()
 
 
 def log_archive_compaction(spark: SparkSession, store: str, destination: str | None = None, **options) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Summaries as JSON documents, one per line, in batches under ``<destination>/processed/<log_type>/``.
+"""Summaries as JSON documents, one per line, in batches under ``<destination>/processed/<log_type>/<job>/``.
 
-A batch is a folder that is complete only once its marker exists (see ``paths``), and never changes after that.
+A batch is a folder that is complete only once its marker exists (see ``batches``), and never changes after that.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from logkiln.operators.grouping import first_of_each
 from logkiln.operators.summaries import COLLECTION_TYPES, SUMMARY_FIELDS, published_fields
 from logkiln.paths import Location, literal_path
 from logkiln.scratch import materialize_counted
+from logkiln.sinks.batches import BatchFolders
 
 METADATA = ["log_type", "source_file", "processed_at"]
 
@@ -41,21 +42,20 @@ class SummaryDocuments:
 
     def __init__(self, spark: SparkSession, destination: str, job: str, identity: Mapping[str, str] | None = None):
         self.spark = spark
-        self._folders = {kind: Location(spark, f"{destination}/processed/{kind}") for kind in SUMMARY_FIELDS}
-        self._job = job
+        processed = Location(spark, f"{destination}/processed")
+        self._folders = {kind: BatchFolders(processed / f"{kind}/{job}") for kind in SUMMARY_FIELDS}
         self.identity = dict(identity or {})
 
     def write_batch(self, summaries: DataFrame, batch: int) -> None:
         """Write stamped summaries as a numbered batch. What an earlier attempt completed is left as it is."""
-        for log_type, folder in self._folders.items():
-            is_done = folder.published(f"{self._batch_name(batch)}-")
-            if not is_done and not summaries.where(F.col("log_type") == log_type).isEmpty():
+        for log_type, folders in self._folders.items():
+            if not folders.find(batch) and not summaries.where(F.col("log_type") == log_type).isEmpty():
                 self._publish(summaries, log_type, batch)
 
     def write_changes(self, summaries: DataFrame) -> None:
         """Write the stamped summaries that have no document yet, or whose latest document says otherwise."""
-        for log_type in self._folders:
-            earlier = self._batches(log_type)
+        for log_type, folders in self._folders.items():
+            earlier = folders.complete()
             if not earlier:
                 self._publish(summaries, log_type, 0)
                 continue
@@ -65,7 +65,7 @@ class SummaryDocuments:
             offered = summaries.where(F.col("log_type") == log_type).withColumn("content", content)
             changes, count = materialize_counted(offered.join(stored, key, "left_anti"))
             if count:
-                self._publish(changes, log_type, int(earlier[-1].split("-")[-2]) + 1)
+                self._publish(changes, log_type, max(earlier) + 1)
 
     def read(self) -> DataFrame:
         """Every stored ``document``, with the columns of a stamped summary and the ``batch`` that wrote it."""
@@ -75,36 +75,30 @@ class SummaryDocuments:
         """As ``read``, without the documents that a later one has superseded."""
         return reduce(DataFrame.unionByName, map(self._latest, self._folders))
 
-    def _batch_name(self, batch: int) -> str:
-        return f"{self._job}-{batch:09d}"
-
     def _publish(self, summaries: DataFrame, log_type: str, batch: int) -> None:
         of_type = summaries.where(F.col("log_type") == log_type)
         documents = of_type.select(*published_fields(log_type), *METADATA, *self.identity)
-        with self._folders[log_type].publishing(self._batch_name(batch)) as folder:
+        with self._folders[log_type].writing(batch) as folder:
             documents.write.json(folder.path, ignoreNullFields=False)
 
-    def _batches(self, log_type: str) -> list[str]:
-        return self._folders[log_type].published(f"{self._job}-")
-
     def _latest(self, log_type: str) -> DataFrame:
         documents = self._read(log_type)
-        if len(self._batches(log_type)) <= 1:
+        if len(self._folders[log_type].complete()) <= 1:
             return documents
         return first_of_each(documents, ["source_file", *self.identity], [F.desc("batch")])
 
     def _read(self, log_type: str) -> DataFrame:
-        folder, fields = self._folders[log_type], SUMMARY_FIELDS[log_type]
+        fields = SUMMARY_FIELDS[log_type]
         types = {name: _COLUMN_TYPES[column] for name, column in fields.items()}
         types |= dict.fromkeys(METADATA, "string") | self.identity
         schema = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
         maps = [name for name, data_type in types.items() if data_type.startswith("map")]
 
-        paths = [literal_path(f"{folder.path}/{name}") for name in self._batches(log_type)]
-        parsed = self.spark.read.text(paths, lineSep="\n").select(
+        paths = [literal_path(path) for path in self._folders[log_type].complete().values()]
+        parsed = self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
             F.col("value").alias("document"),
             once(from_json_with_counts("value", schema, maps)).alias("members"),
-            F.regexp_extract("_metadata.file_path", r"-(\d+)-\w+/[^/]*$", 1).cast("bigint").alias("batch"),
+            F.regexp_extract("_metadata.file_path", r"batch=(\d+)/[^/]*/[^/]*$", 1).cast("bigint").alias("batch"),
         )
         columns = {column: f"cast(null as {data_type})" for column, data_type in _COLUMN_TYPES.items()}
         columns |= {column: f"members.{name}" for name, column in fields.items()}

@@ -2,19 +2,18 @@
 
 Overwriting a Parquet folder in place leaves it broken if the job stops halfway. Here each change is written
 to a folder of its own, with a small manifest of the folders that now make up the table, and is then published as
-``version=<n>`` (see ``paths``). A table has one writer at a time.
+``version=<n>`` (see ``paths``). A table has one writer at a time. Output that only grows needs none of this; see
+``batches``.
 """
 
 from __future__ import annotations
 
 import json
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import cache
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,9 +22,6 @@ from logkiln.scratch import materialize
 
 MANIFEST = "_manifest.json"
 
-# A partition's small folders are merged once there are more of them than this.
-SMALL_FOLDER_BYTES, MAX_SMALL_FOLDERS = 64 * 2**20, 4
-
 Check = Callable[[DataFrame], None]
 
 
@@ -49,8 +45,7 @@ class Table:
         self.root = Location(spark, root)
         self._known = _Manifest(list(partition_by), list(sort_by))
         self._known_name: str | None = None
-        self._own_partitions: dict[OwnFolder, list[str]] = {}
-        self._folder_bytes = cache(lambda folder: (self.root / folder).size_bytes())
+        self.last_written: OwnFolder | None = None
 
     def exists(self) -> bool:
         return self._manifest().version > 0
@@ -59,6 +54,10 @@ class Table:
         """The highest batch number that a change was made with; -1 if there is none."""
         return self._manifest().last_batch
 
+    def folders(self) -> list[str]:
+        """The folders that hold the current rows, relative to ``root``."""
+        return self._manifest().folders
+
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing them when the table changes later."""
         manifest = self._manifest()
@@ -75,15 +74,13 @@ class Table:
         self,
         add: DataFrame | None = None,
         remove: DataFrame | None = None,
-        within: Column | None = None,
         batch: int | None = None,
         check: Check | None = None,
     ) -> Table:
         """In one step, take out the rows that match a row of ``remove`` in all its columns, and put in ``add``.
 
-        Only folders that lose some but not all of their rows are rewritten; ``within`` is a condition on the
-        partition columns that narrows the search for them. A numbered ``batch`` that is replayed changes
-        nothing. ``check`` sees the newly written rows before anyone else, and rejects them by raising.
+        Only folders that lose some but not all of their rows are rewritten. A numbered ``batch`` that is replayed
+        changes nothing. ``check`` sees the newly written rows before anyone else, and rejects them by raising.
         """
         manifest = self._manifest()
         if batch == manifest.last_batch:
@@ -93,7 +90,7 @@ class Table:
         kept, rows = manifest.folders, add
         if remove is not None and manifest.folders:
             remove = materialize(remove.distinct())
-            survivors = self._survivors(manifest, remove, within)
+            survivors = self._survivors(manifest, remove)
             kept = [folder for folder in kept if folder not in survivors]
             if thinned := [folder for folder, count in survivors.items() if count]:
                 rest = self._scan(self.root, thinned, manifest.schema)
@@ -103,45 +100,6 @@ class Table:
             self._commit(manifest, kept, rows, batch, check)
         return self
 
-    def tidy(self) -> None:
-        """Keep a table that changes again and again in proportion to its rows; call it before each change.
-
-        Space is freed first, so readers of what is merged here have until the next call to finish.
-        """
-        self.free_space()
-        manifest, by_partition, merged = self._manifest(), defaultdict(list), []
-        for folder in manifest.folders:
-            by_partition[folder.partition("/")[2]].append(folder)
-        for folders in by_partition.values():
-            if len(folders) > MAX_SMALL_FOLDERS:
-                small = [folder for folder in folders if self._folder_bytes(folder) < SMALL_FOLDER_BYTES]
-                merged += small if len(small) > MAX_SMALL_FOLDERS else []
-        if merged:
-            rows = self._scan(self.root, merged, manifest.schema)
-            kept = sorted(set(manifest.folders) - set(merged))
-            self._commit(manifest, kept, rows if manifest.partition_by else rows.hint("rebalance"), None)
-
-    def free_space(self) -> None:
-        """Delete the superseded data that this object wrote. What earlier runs wrote stays; see ``held``."""
-        current = set(self._manifest().folders)
-        for version, partitions in list(self._own_partitions.items()):
-            live = self._own_partitions[version] = [part for part in partitions if version.name + part in current]
-            if not live and version.name != self._known_name:
-                version.remove()
-                del self._own_partitions[version]
-            for part in set(partitions) - set(live):
-                version.remove(part)
-
-    def held(self) -> dict[str, int]:
-        """The path and the bytes of each folder that is no longer, or never became, part of the table.
-
-        They are left for the owner of the storage to delete, once nobody reads them any more.
-        """
-        current = set(self._manifest().folders)
-        versions = [name for name in self.root.names("version=") if name != self._known_name]
-        folders = [version + part for version in versions for part in self._partitions(self.root / version)]
-        return {f"{self.root.path}/{folder}": self._folder_bytes(folder) for folder in folders if folder not in current}
-
     def _manifest(self) -> _Manifest:
         latest = max(self.root.published("version="), default=None)
         if latest not in (None, self._known_name):
@@ -154,11 +112,9 @@ class Table:
         paths = [literal_path(f"{base.path}/{folder}") for folder in folders]
         return self.spark.read.schema(schema).option("basePath", base.path).parquet(*paths).select(*schema.names)
 
-    def _survivors(self, manifest: _Manifest, remove: DataFrame, within: Column | None) -> dict[str, int]:
+    def _survivors(self, manifest: _Manifest, remove: DataFrame) -> dict[str, int]:
         """For each folder with rows to remove, how many rows stay. Only the key columns are read."""
         stored = self._scan(self.root, manifest.folders, manifest.schema)
-        if within is not None:
-            stored = stored.where(within)
         depth = len(manifest.partition_by) + 1
         folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -depth - 1), "/", depth)
         located = stored.select(folder.alias("_folder"), *remove.columns)
@@ -193,7 +149,7 @@ class Table:
             last_batch = previous.last_batch if batch is None else batch
             manifest = _Manifest(previous.partition_by, previous.sort_by, version, schema, folders, last_batch)
             (written / MANIFEST).write_text(json.dumps(asdict(manifest)))
-        self._known, self._known_name, self._own_partitions[written] = manifest, written.name, partitions
+        self._known, self._known_name, self.last_written = manifest, written.name, written
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
         partition_by, sort_by = self._known.partition_by, self._known.sort_by

@@ -1,185 +1,211 @@
-"""A folder of plain log files, listed and read by the executors.
+"""A folder of plain log files, read by Spark's text source.
 
-Spark's own file sources pass over empty files and over names that start with ``_`` or ``.``, list in one process,
-and fail the whole job on one bad file. So tasks reach the files through Arrow's file systems: a disk that every
-executor has mounted, HDFS, S3, Google Cloud Storage or Azure, with the credentials of the executors' environment.
+The executors list the folder, and look at the first three bytes of each file that is asked for. Only a file that
+Spark would hide, fail on or read differently is read through ``files.Files``.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from collections import deque
-from collections.abc import Callable, Iterator
-from functools import partial
-from urllib.parse import quote, urlsplit
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow import fs
+import os
+from collections.abc import Callable
+from functools import partial, reduce
+from typing import TypeVar
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logkiln.functions import keys
-from logkiln.paths import Location
+from logkiln.functions.columns import let
+from logkiln.functions.numbers import sum_where
+from logkiln.operators.membership import KeyFilter, may_be_among
+from logkiln.operators.ordered import with_running
+from logkiln.paths import Location, literal_path
 from logkiln.scratch import materialize_measured
 from logkiln.session import tune
-from logkiln.sources.uploads import WHITE_SPACE
-from logkiln.workers import ship_library
+from logkiln.sources.files import FOLDERS_PER_TASK, Files
+from logkiln.workers import map_rows
+
+BLOCK_BYTES, TASK_BYTES, FILES_PER_TASK = 16 << 20, 128 << 20, 2000
+# A filter of file names is part of the plan. This size holds a million of them at full precision.
+NAME_FILTER_BYTES = 4 << 20
 
-SPLIT_BYTES = 16 * 2**20
-TASK_BYTES = 128 * 2**20
-# Opening a file takes about as long as reading and parsing this much.
-OPEN_BYTES = 64 * 2**10
-# A task lists this many folders beyond those it was given, and hands the rest back to be shared out.
-FOLDERS_PER_TASK = 256
-_LOOK_AHEAD_BYTES = 4096
+# Spark hides these names, or cannot make a path of them.
+_BEYOND_SPARK = r"(?:^|/)[_./]|:|\._COPYING_/"
+_ENTRY = "name string, size_bytes bigint, modified_at timestamp, change_tag bigint, problem string"
+_PROBED = "source_file string, name string, size_bytes bigint, first bigint, last bigint, has_plain_ends boolean"
 
-_ENTRY = pa.schema({"name": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
+Result = TypeVar("Result")
+_log = logging.getLogger(__name__)
 
 
 class LogFolder:
     """The files below ``root``, each known by its key: its path relative to ``root``.
 
-    Every file is read in splits of ``split_bytes``, which changes no result. ``name_to_key`` turns relative paths
-    into keys, for stores that escape file names.
+    Files that Spark cannot read are shared out in blocks of ``split_bytes``, which changes no result.
+    ``name_to_key`` turns relative paths into keys, for stores that escape file names.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        split_bytes: int = SPLIT_BYTES,
+        split_bytes: int = BLOCK_BYTES,
         name_to_key: Callable[[Column], Column] = lambda name: name,
     ):
         self.spark = tune(spark)
-        self._files, self._root = _file_system(Location(spark, root))
+        self._root = Location(spark, root)
+        self._files = Files.at(self._root)
         self._split_bytes = split_bytes
         self._name_to_key = name_to_key
-        ship_library(spark)
-
-    def listing(self) -> DataFrame:
-        """Every file as it is now: the columns of a store's ``log_files``, and its relative path as ``name``."""
-        if self._files.get_file_info(self._root).type != fs.FileType.Directory:
-            raise FileNotFoundError(f"no folder at {self._root}")
-        walk, is_folder = partial(_walk, self._files, self._root), F.isnull("size_bytes")
-        folders, found = self.spark.range(1, numPartitions=1).selectExpr("'' as name"), None
+
+    def listing(self, prefix: str = keys.LOG_PREFIX) -> DataFrame:
+        """Every file in the folder ``prefix`` as it is now. Nothing else below the root is looked at.
+
+        Beside the columns of a store's ``log_files`` it has the relative path as ``name``, and a ``change_tag`` that
+        differs after any write to a file on a mounted disk, even one that keeps its size and time. An entry that
+        cannot be looked at, or whose name is not UTF-8, has a ``problem``; a folder's key then ends in ``/*.log``.
+        """
+        if not self._root.exists():
+            raise FileNotFoundError(f"no folder at {self._root.path}")
+        folders, found = self.spark.range(1, numPartitions=1).select(F.lit(prefix).alias("name")), None
+        is_folder = F.isnull("size_bytes")
         while True:
-            entries = folders.mapInArrow(walk, "name string, size_bytes bigint, modified_at timestamp")
+            entries = map_rows(folders, self._files.below, _ENTRY)
             entries, unlisted = materialize_measured(entries, F.count_if(is_folder))
             found = entries if found is None else found.union(entries)
             if not unlisted:
-                key = self._name_to_key(F.col("name")).alias("source_file")
-                return found.where(~is_folder).select(key, "size_bytes", "modified_at", "name")
-            folders = entries.where(is_folder).repartition(self._tasks(unlisted / FOLDERS_PER_TASK), "name")
+                return found.where(~is_folder).select(self._name_to_key(F.col("name")).alias("source_file"), "*")
+            folders = entries.where(is_folder).select("name").repartition(self._tasks(unlisted / FOLDERS_PER_TASK))
 
-    def lines(self, files: DataFrame | None = None, trim: bool = False) -> DataFrame:
-        """``source_file``, ``pos`` and ``line`` of some rows of the ``listing``; no other file is opened.
+    def lines(
+        self, files: DataFrame | None = None, trim: bool = False, byte_offsets: bool = False, careful: bool = False
+    ) -> DataFrame:
+        """``source_file``, ``pos`` and ``line`` of some log files of the ``listing``: by default those of a known type.
 
-        By default these are the log files of a known type. Each is read up to its listed size. Only a line feed ends
-        a line, and ``pos`` is the offset of its first byte. With ``trim``, the white space at both ends of a file is
-        left out, as it is for uploads.
+        Of the other files at most about one in a thousand is read as well, so join results to ``files``. Only a line
+        feed ends a line. With ``trim``, the white space at both ends of a file is left out, as it is for uploads; the
+        carriage return of a last line's ending may stay. ``pos`` grows along a file. With ``byte_offsets`` it is the
+        offset of the line's first byte, at the price of a shuffle.
 
-        A line that is not UTF-8 is null. A part of a file that cannot be read gives a null line at a negative
-        position. Both fail their file, and no other.
+        A line that is not UTF-8 is null. A file that cannot be opened gives a null line at a negative position. Both
+        fail their file, and no other. So does a file that breaks off halfway if the read is ``careful``; see ``run``.
         """
         files = self.listing().where(keys.is_routed()) if files is None else files
         files = files.select("source_file", "name", "size_bytes")
-        files, work = materialize_measured(files, F.zeroifnull(F.sum(F.col("size_bytes") + OPEN_BYTES)))
-        starts = F.sequence(F.lit(0), F.expr("greatest(size_bytes - 1, 0)"), F.lit(self._split_bytes))
-        splits = files.withColumn("start", F.explode(starts))
-        splits = splits.repartition(self._tasks(work / TASK_BYTES), "name", "start")
-        read = partial(_read_splits, self._files, self._root, self._split_bytes, trim)
-        lines = splits.mapInArrow(read, "source_file string, pos bigint, line binary")
-        return lines.withColumn("line", F.try_validate_utf8(F.col("line").cast("string")))
+        visible = F.when(self._is_visible(), F.col("name"))
+        count, lowest, highest = files.agg(F.count("*"), F.min(visible), F.max(visible)).first()
+        # Spark lists before the probes, so a file that it no longer found cannot pass for an empty one.
+        within = lowest and os.path.dirname(os.path.commonprefix([lowest, highest]))
+        text = self._text_source(within)
+        probed = files.repartition(self._tasks(count / FILES_PER_TASK), "name")
+        probed = map_rows(probed, partial(self._files.probed, trim=trim), _PROBED)
+        is_ordinary = F.col("has_plain_ends") & self._is_visible() & F.lit(text is not None)
+        probed = probed.withColumn("is_ordinary", is_ordinary)
+        if careful and text is not None:
+            probed = self._tried(probed, within)
+
+        probed, is_scanned, other_tasks = self._divided(probed)
+        parts = [] if text is None else [self._scan(text, is_scanned, byte_offsets)]
+        if other_tasks or not parts:
+            parts.append(self._read_directly(probed.where(~is_scanned(F.col("name"))), other_tasks or 1))
+        return reduce(DataFrame.union, parts).withColumn("line", F.try_validate_utf8("line"))
+
+    def run(self, files: DataFrame, job: Callable[[DataFrame], Result], **options) -> Result:
+        """``job`` of the ``lines`` of these files. It must be safe to run twice.
+
+        Spark gives up if a file vanishes or breaks while it is being read. The job then runs once more, after a
+        careful read has found all such files.
+        """
+        try:
+            return job(self.lines(files, **options))
+        except (Py4JJavaError, PySparkException) as error:
+            if "FAILED_READ_FILE" not in str(error):
+                raise
+            _log.warning("a file below %s could not be read; trying each before the next attempt", self._root.path)
+        return job(self.lines(files, careful=True, **options))
+
+    def _is_visible(self) -> Column:
+        takes_any_text = self.spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+        return ~F.col("name").rlike(_BEYOND_SPARK if takes_any_text else rf"{_BEYOND_SPARK}|\P{{ASCII}}")
+
+    def _text_source(self, within: str | None, lenient: bool = False) -> DataFrame | None:
+        """Spark's lines of all log files in a folder; None without a folder, or if Spark cannot list it."""
+        if within is None:
+            return None
+        reader = self.spark.read.options(ignoreMissingFiles=lenient, ignoreCorruptFiles=lenient, lineSep="\n")
+        try:
+            path = literal_path((self._root / within).path)
+            return reader.text(path, recursiveFileLookup=True, pathGlobFilter=f"*{keys.LOG_SUFFIX}")
+        except (Py4JJavaError, PySparkException) as error:
+            _log.warning("Spark cannot list %s/%s, so its files are read directly: %s", self._root.path, within, error)
+            return None
+
+    def _divided(self, probed: DataFrame) -> tuple[DataFrame, Callable[[Column], Column], int]:
+        """The stored rows, a test of which names Spark is to scan, and how many tasks the other files need."""
+        is_ordinary = F.col("is_ordinary")
+        counts = F.array(F.count_if(is_ordinary), F.count_if(~is_ordinary), sum_where(~is_ordinary, "size_bytes"))
+        probed, (ordinary_count, other_count, other_bytes) = materialize_measured(probed, counts)
+        ordinary = KeyFilter(probed.where(is_ordinary).select("name"), ordinary_count, NAME_FILTER_BYTES)
+        other = KeyFilter(probed.where(~is_ordinary).select("name"), other_count, NAME_FILTER_BYTES)
+
+        def is_scanned(name: Column) -> Column:
+            # An ordinary file that is mistaken for another kind is read directly, which is never wrong.
+            return ordinary.may_hold(name, as_literal=True) & ~other.may_hold(name, as_literal=True)
+
+        return probed, is_scanned, other_count and self._tasks(other_bytes / TASK_BYTES + other_count / FILES_PER_TASK)
+
+    def _tried(self, probed: DataFrame, within: str) -> DataFrame:
+        """The same rows, in which a file is ordinary only if Spark's lines of it add up to its size."""
+        probed, is_scanned, _ = self._divided(probed)
+        if (text := self._text_source(within, lenient=True)) is None:
+            return probed.withColumn("is_ordinary", F.lit(False))
+        read = self._scan(text, is_scanned).groupBy("source_file").agg(F.sum(F.octet_length("line") + 1).alias("read"))
+        is_whole = F.expr("is_ordinary and zeroifnull(read) >= size_bytes")
+        return probed.join(read, "source_file", "left").withColumn("is_ordinary", is_whole).drop("read")
+
+    def _scan(self, text: DataFrame, is_scanned: Callable[[Column], Column], byte_offsets: bool = False) -> DataFrame:
+        """The filter on the path prunes files before any is opened."""
+        path = F.replace("_metadata.file_path", F.lit("://"), F.lit(":"))
+        root = F.substring_index(path, "/", self._root.absolute_path().rstrip("/").count("/") + 1)
+        encoded = F.substr(path, F.length(root) + 2)
+        name = F.when(path.contains("%"), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))).otherwise(encoded)
+        # A line's number within its task orders it within its split, and is far less than the step to the next split.
+        pos = F.expr("shiftleft(_metadata.file_block_start, 20) + monotonically_increasing_id() % shiftleft(1L, 33)")
+        lines = text.where(let(name, is_scanned)).select(self._name_to_key(name), pos, "value")
+        lines = lines.toDF("source_file", "pos", "line")
+        if not byte_offsets:
+            return lines
+        size = F.octet_length("line") + 1
+        ended = with_running(lines, ["source_file"], ["pos"], {"end": (F.sum, size)})
+        return ended.select("source_file", (F.col("end") - size).alias("pos"), "line")
+
+    def _read_directly(self, probed: DataFrame, tasks: int) -> DataFrame:
+        starts = F.sequence("first", F.expr("greatest(last - 1, first)"), F.lit(self._split_bytes))
+        blocks = probed.withColumn("start", F.explode(starts))
+        blocks = blocks.withColumn("end", F.least(F.col("start") + self._split_bytes, "last"))
+        blocks = blocks.repartition(tasks, "name", "start")
+        lines = map_rows(blocks, self._files.lines, "source_file string, pos bigint, line binary")
+        return lines.withColumn("line", F.col("line").cast("string"))
 
     def _tasks(self, needed: float) -> int:
         return max(self.spark.sparkContext.defaultParallelism, math.ceil(needed))
 
 
-def lines_of_files(source: DataFrame | LogFolder, files: DataFrame) -> DataFrame:
-    """The lines of just these rows of a listing, from a table of lines or from the folder that was listed."""
-    if isinstance(source, LogFolder):
-        return source.lines(files.where(keys.is_routed()))
-    return source.join(files, "source_file", "left_semi")
-
-
-def _file_system(root: Location) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a Hadoop path, and the path within it."""
-    address = urlsplit(root.uri())
-    if address.scheme == "file":
-        return fs.LocalFileSystem(), root.absolute_path()
-    scheme = "s3" if address.scheme == "s3a" else address.scheme
-    files, path = fs.FileSystem.from_uri(f"{scheme}://{address.netloc}{quote(root.absolute_path())}")
-    return files, path.rstrip("/")
-
-
-def _walk(files: fs.FileSystem, root: str, folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The files in and below some folders, and without a size the folders that are still to be listed."""
-    waiting = deque(name for batch in folders for name in batch["name"].to_pylist())
-    for _ in range(len(waiting) + FOLDERS_PER_TASK):
-        if not waiting:
-            return
-        found = []
-        for entry in files.get_file_info(fs.FileSelector(f"{root}/{waiting.popleft()}", allow_not_found=True)):
-            name = entry.path[len(root) + 1 :]
-            if entry.type == fs.FileType.Directory:
-                waiting.append(name)
-            elif entry.is_file:
-                found.append({"name": name, "size_bytes": entry.size, "modified_at": entry.mtime_ns // 1000})
-        yield pa.RecordBatch.from_pylist(found, _ENTRY)
-    yield pa.RecordBatch.from_pylist([{"name": name} for name in waiting], _ENTRY)
-
-
-def _read_splits(
-    files: fs.FileSystem, root: str, split_bytes: int, trim: bool, splits: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for split in (row for batch in splits for row in batch.to_pylist()):
-        start, size = split["start"], split["size_bytes"]
-        try:
-            with files.open_input_file(f"{root}/{split['name']}") as file:
-                first, content = _whole_lines(file, start, min(start + split_bytes, size), size)
-                if trim and content:
-                    first, content = _trimmed(file, first, content, size)
-            lines = pc.split_pattern(pa.array([content.removesuffix(b"\n") if content else None], pa.binary()), "\n")
-            lines = lines.flatten()
-            sizes = pc.binary_length(lines).to_numpy() + np.int64(1)
-            positions = first + np.cumsum(sizes) - sizes
-        except OSError:
-            lines, positions = pa.nulls(1, pa.binary()), [-1 - start]
-        key = pa.repeat(split["source_file"], len(lines))
-        yield pa.record_batch({"source_file": key, "pos": positions, "line": lines})
-
-
-def _whole_lines(file: pa.NativeFile, start: int, end: int, size: int) -> tuple[int, bytes]:
-    """The offset and the bytes of the lines that begin from ``start`` on and before ``end``."""
-    # The byte before the split tells whether a line begins right at its start.
-    content = file.read_at(end - start + 1, start - 1) if start else b"\n" + file.read_at(end, 0)
-    skipped, _, content = content.partition(b"\n")
-    parts, step = [content], _LOOK_AHEAD_BYTES
-    while parts[-1] and not parts[-1].endswith(b"\n") and end < size:
-        more, line_feed, _ = file.read_at(min(step, size - end), end).partition(b"\n")
-        parts.append(more + line_feed)
-        end, step = end + step, 2 * step
-    return start + len(skipped), b"".join(parts)
-
-
-def _trimmed(file: pa.NativeFile, first: int, content: bytes, size: int) -> tuple[int, bytes]:
-    """The same, less the white space that reaches the start or the end of the file."""
-    end = first + len(content)
-    if _is_blank(file, 0, first):
-        content = _stripped(content, str.lstrip)
-    return end - len(content), _stripped(content, str.rstrip) if _is_blank(file, end, size) else content
-
-
-def _is_blank(file: pa.NativeFile, start: int, end: int) -> bool:
-    while start < end:
-        block = file.read_at(min(_LOOK_AHEAD_BYTES, end - start), start)
-        if not (blank := len(block) - len(_stripped(block, str.lstrip))):
-            return False
-        start += blank
-    return True
-
-
-def _stripped(content: bytes, strip: Callable[[str, str], str]) -> bytes:
-    return strip(content.decode(errors="surrogateescape"), WHITE_SPACE).encode(errors="surrogateescape")
+def lines_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of a table of ``lines`` that belong to these files, and those of about one other file in a thousand.
+
+    This is a filter at the scan, so no text is shuffled however many files there are. Join results to ``files``.
+    """
+    key = F.col("source_file")
+    count, lowest, highest = files.agg(F.count("*"), F.min(key), F.max(key)).first()
+    return lines.where(key.between(lowest, highest) & may_be_among(key, files.select(key), count))
+
+
+def run_on_lines(source: DataFrame | LogFolder, files: DataFrame, job: Callable[[DataFrame], Result]) -> Result:
+    """``job`` of the lines to parse for these rows of a listing, from a table or from the folder that was listed."""
+    routed = files.where(keys.is_routed())
+    return source.run(routed, job) if isinstance(source, LogFolder) else job(lines_of_files(source, routed))

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logkiln.functions.times import MINUTE, shifted, utc_day
+from logkiln.functions.times import MINUTE
 from logkiln.operators import records
 from logkiln.operators.spells import stretch_of, with_spell
-from logkiln.scratch import materialize, materialize_measured
 from logkiln.streaming.job import StreamJob
 
 
@@ -25,15 +24,15 @@ def _merged(pieces: DataFrame, group: str) -> DataFrame:
 class UserActivity(StreamJob):
     """One row per user and spell, which ends at a pause of more than ``max_pause`` seconds.
 
-    A late event can extend a spell or join two, so each batch is merged with the stored spells that it comes
-    near. Spark's session windows cannot do this without a watermark that drops such events.
+    A late event can extend a spell or join two, so each batch's spells are combined with the stored ones that
+    they come near. Spark's session windows cannot do this without a watermark that drops such events.
     """
 
     name = "user_activity"
 
     def __init__(self, spark: SparkSession, destination: str, max_pause: int = 30 * MINUTE):
         super().__init__(spark, destination)
-        self.spells = self._table("spells", ["end_day"])
+        self.spells = self._table("spells", self._combine)
         self._max_pause = max_pause
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
@@ -45,23 +44,10 @@ class UserActivity(StreamJob):
             F.lit(1).alias("events"),
             records.is_error_event().cast("int").alias("error_events"),
         )
-        pieces, replaced, recent = _merged(moments, "stretch"), None, None
-        if self.spells.exists():
-            pieces = materialize(pieces)
-            reach, first_day = materialize_measured(self._reach(pieces), F.unix_date(utc_day(F.min("earliest"))))
-            recent = F.unix_date("end_day") >= first_day
-            stored = self.spells.read().where(recent).join(reach, "user_id")
-            near = materialize(stored.where("ended_at >= earliest and started_at <= latest").select(*pieces.columns))
-            pieces, replaced = pieces.union(near), near.select("user_id", "started_at")
-        spells = _merged(with_spell(pieces, "user_id", "started_at", "ended_at", self._max_pause), "spell")
-        self.spells.merge(spells.withColumn("end_day", utc_day("ended_at")), replaced, within=recent, batch=batch)
+        self.spells.append(self._combine(_merged(moments, "stretch")), batch)
 
     def read(self) -> DataFrame:
-        return self.spells.read().drop("end_day")
+        return self.spells.read()
 
-    def _reach(self, pieces: DataFrame) -> DataFrame:
-        """For each user, the span of time in which a stored spell could touch the new activity."""
-        return pieces.groupBy("user_id").agg(
-            shifted(F.min("started_at"), -self._max_pause).alias("earliest"),
-            shifted(F.max("ended_at"), self._max_pause).alias("latest"),
-        )
+    def _combine(self, pieces: DataFrame) -> DataFrame:
+        return _merged(with_spell(pieces, "user_id", "started_at", "ended_at", self._max_pause), "spell")

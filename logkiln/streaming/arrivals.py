@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from logkiln.analytics.quality import QUARANTINE_COLUMNS
 from logkiln.functions import keys
-from logkiln.functions.times import instant, utc_day
+from logkiln.functions.times import instant
 from logkiln.operators import records
 from logkiln.operators.outcomes import is_processed, upload_outcomes
 from logkiln.operators.summaries import FIGURES
 from logkiln.plans.tables import by_day
-from logkiln.scratch import materialize, materialize_measured
+from logkiln.scratch import materialize
 from logkiln.sinks.documents import SummaryDocuments, with_metadata
 from logkiln.sources.notifications import manifest
-from logkiln.streaming.job import StreamJob, fold_into
+from logkiln.streaming.job import StreamJob
 
 
 class NewFiles(StreamJob):
@@ -41,7 +41,7 @@ class NewFiles(StreamJob):
         clock = instant(self._clock) if self._clock else F.current_timestamp()
         self.documents.write_batch(with_metadata(results.where(is_processed()), clock), batch)
         outcomes = results.select("upload_id", "source_file", "log_type", "outcome", "reason", *FIGURES)
-        self.report.merge(add=outcomes, batch=batch)
+        self.report.append(outcomes, batch)
 
     def read(self) -> DataFrame:
         return self.report.read()
@@ -54,8 +54,8 @@ class RecordIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, destination: str):
         super().__init__(spark, destination)
-        self.requests = self._table("requests", ["day"])
-        self.events = self._table("events", ["day"])
+        self.requests = self._table("requests")
+        self.events = self._table("events")
         self.quarantine = self._table("quarantine")
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
@@ -63,9 +63,9 @@ class RecordIngest(StreamJob):
         columns = dict.fromkeys([*QUARANTINE_COLUMNS, "verdict", *records.REQUEST_COLUMNS, *records.EVENT_COLUMNS])
         parsed = materialize(records.classify(rows).select(*columns).withColumn("line", F.when(is_bad, F.col("line"))))
         good = parsed.where(~is_bad)
-        self.requests.merge(add=by_day(good.where(records.is_request()), records.REQUEST_COLUMNS), batch=batch)
-        self.events.merge(add=by_day(good.where(~records.is_request()), records.EVENT_COLUMNS), batch=batch)
-        self.quarantine.merge(add=parsed.where(is_bad).select(*QUARANTINE_COLUMNS, "verdict"), batch=batch)
+        self.requests.append(by_day(good.where(records.is_request()), records.REQUEST_COLUMNS), batch)
+        self.events.append(by_day(good.where(~records.is_request()), records.EVENT_COLUMNS), batch)
+        self.quarantine.append(parsed.where(is_bad).select(*QUARANTINE_COLUMNS, "verdict"), batch)
 
     def read(self) -> DataFrame:
         """How many rows each table holds of each file, and how far they reach."""
@@ -86,7 +86,7 @@ class RecordIngest(StreamJob):
 class NotifiedKeys(StreamJob):
     """Keeps one row per log file named in an ``upload_notifications`` stream.
 
-    The ids of all messages so far are stored too, so a redelivery is ignored however late it comes.
+    Spark's state store holds the id of every message so far, so a redelivery is ignored however late it comes.
     """
 
     name = "notified_keys"
@@ -94,35 +94,29 @@ class NotifiedKeys(StreamJob):
 
     def __init__(self, spark: SparkSession, destination: str):
         super().__init__(spark, destination)
-        self.keys = self._table("keys", ["day"])
-        self.messages = self._table("messages")
+        self.keys = self._table("keys", self._combine)
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return source.dropDuplicates(["message_id"])
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        notices, lowest_id = materialize_measured(manifest(rows).where(keys.is_selected()), F.min("message_id"))
-        if self.messages.exists():
-            # Ids mostly grow, so this bound lets the scan skip nearly all stored ones.
-            known = self.messages.read().where(F.col("message_id") >= lowest_id)
-            notices = materialize(notices.join(known, "message_id", "left_anti"))
-        changes = notices.selectExpr(
+        notices = manifest(rows).where(keys.is_selected()).selectExpr(
             "source_file",
             "1L as notices",
             "sent_at as first_sent_at",
             "sent_at as last_sent_at",
             "message_id as last_message_id",
         )
-        # The ids go last: until they are stored, a replayed batch finds the same messages new.
-        fold_into(self.keys, changes, ["source_file"], self._combine, batch)
-        self.messages.merge(add=notices.select("message_id").distinct(), batch=batch)
+        self.keys.append(self._combine(notices), batch)
 
     def read(self) -> DataFrame:
-        return self.keys.read().drop("day")
+        return self.keys.read()
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
-        combined = rows.groupBy("source_file", keys.log_type().alias("log_type")).agg(
+        return rows.groupBy("source_file", keys.log_type().alias("log_type")).agg(
             F.sum("notices").alias("notices"),
             F.min("first_sent_at").alias("first_sent_at"),
             F.max("last_sent_at").alias("last_sent_at"),
             F.max(F.struct("last_sent_at", "last_message_id"))["last_message_id"].alias("last_message_id"),
         )
-        return combined.withColumn("day", utc_day("last_sent_at"))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from logkiln.analytics.correlation import MAX_GAP, failure_pairs, failures
 from logkiln.functions.times import shifted, utc_day
 from logkiln.operators import records
+from logkiln.paths import Location, literal_path
 from logkiln.scratch import materialize
-from logkiln.streaming.job import StreamJob, fold_into
+from logkiln.streaming.job import StreamJob
 
 
 class ErrorRegistry(StreamJob):
@@ -22,7 +23,7 @@ class ErrorRegistry(StreamJob):
 
     def __init__(self, spark: SparkSession, destination: str):
         super().__init__(spark, destination)
-        self.registry = self._table("registry")
+        self.registry = self._table("registry", self._combine)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         errors = records.timed(records.error_records(records.events(source))).fillna("", ["error_type"])
@@ -32,7 +33,7 @@ class ErrorRegistry(StreamJob):
         return sightings.unionByName(new_users.selectExpr("error_type", "1 as users"), allowMissingColumns=True)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        fold_into(self.registry, rows, ["error_type"], self._combine, batch)
+        self.registry.append(self._combine(rows), batch)
 
     def read(self) -> DataFrame:
         return self.registry.read().selectExpr(
@@ -58,7 +59,7 @@ class ErrorRegistry(StreamJob):
 class FailurePairs(StreamJob):
     """Appends each pair of ``correlation.failure_pairs`` once, when the later of its two sides arrives.
 
-    Earlier failures wait in a table split by day, of which a batch reads only the days that it touches. A
+    Earlier failures wait in Parquet folders by day, of which a batch lists and reads only those that it touches. A
     stream-to-stream join would hold them all in its state, those of a busy address in a single task.
     """
 
@@ -67,28 +68,31 @@ class FailurePairs(StreamJob):
     def __init__(self, spark: SparkSession, destination: str, max_gap: int = MAX_GAP):
         super().__init__(spark, destination)
         self.pairs = self._table("pairs")
-        self.failures = self._table("failures", ["day"])
+        self._failures = Location(spark, f"{self.folder}/failures")
         self._max_gap = max_gap
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         new = failures(records.counted(rows)).dropna(subset=["ip", "path"]).drop("error_message")
-        new = materialize(new.withColumn("day", utc_day("event_time")))
-        if self.failures.exists():
-            old = self.failures.read().where(F.unix_date("day").isin(self._days_near(new)))
+        new = materialize(new.withColumn("batch", F.lit(batch).cast("bigint")))
+        days = [self._failures / f"day={day}" for day in self._days_near(new)]
+        if stored := [literal_path(day.path) for day in days if day.exists()]:
+            # A batch that was stopped may have stored its failures, or some of them, once already.
+            old = self.spark.read.schema(new.schema).parquet(*stored).where(F.col("batch") < batch).distinct()
             pairs = self._pairs(new, new.unionByName(old)).union(self._pairs(old, new))
         else:
             pairs = self._pairs(new, new)
-        # The failures go last: until they are stored, a replayed batch finds the same pairs.
-        self.pairs.merge(add=pairs, batch=batch)
-        self.failures.merge(add=new, batch=batch)
+        by_day = new.withColumn("day", utc_day("event_time").cast("string")).hint("rebalance", "day")
+        by_day.write.partitionBy("day").parquet(self._failures.path, mode="append", compression="zstd")
+        self.pairs.append(pairs, batch)
 
     def read(self) -> DataFrame:
         return self.pairs.read()
 
-    def _days_near(self, new: DataFrame) -> list[int]:
-        """The days, as numbers, in which a partner of a new failure can lie."""
+    def _days_near(self, new: DataFrame) -> list[str]:
+        """The days in which a partner of a new failure can lie; as text, since a wrong clock can name any year."""
         first, last = (F.unix_date(utc_day(shifted("event_time", gap))) for gap in (-self._max_gap, self._max_gap))
-        return [day for (day,) in new.select(F.explode(F.sequence(first, last))).distinct().collect()]
+        days = new.select(F.explode(F.sequence(first, last)).alias("day")).distinct()
+        return [day for (day,) in days.select(F.date_from_unix_date("day").cast("string")).collect()]
 
     def _pairs(self, request_side: DataFrame, error_side: DataFrame) -> DataFrame:
         is_request = records.is_request()

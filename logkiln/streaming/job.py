@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logkiln.scratch import materialize, materialize_measured, temporary_tables
+from logkiln.scratch import temporary_tables
 from logkiln.session import settings
-from logkiln.sinks.table import Table
+from logkiln.sinks.batches import BatchTable, Combine
 
 
 class StreamJob(ABC):
     """A stream over rows of the store table ``source``, with its tables and checkpoint in ``<destination>/<name>``.
 
-    Every table records the number of the last batch applied to it. If a job stops before Spark has noted a
-    batch as done, the batch comes again and only the tables that missed it change. Before each batch the tables are
-    tidied, so their folders and bytes follow their rows and not the age of the stream.
+    Each batch adds one folder to each table and reads none of the earlier ones, so its cost does not depend on the
+    stream's age. If a job stops before Spark has noted a batch as done, the batch comes again and only the tables
+    that missed it grow.
     """
 
     name: str
@@ -28,7 +26,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, destination: str):
         self.spark = spark
         self.folder = f"{destination}/{self.name}"
-        self.tables: list[Table] = []
+        self.tables: list[BatchTable] = []
 
     def prepare(self, source: DataFrame) -> DataFrame:
         """The part of the job that is a streaming query."""
@@ -36,7 +34,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        """Bring the tables up to date with one batch of what ``prepare`` yields."""
+        """Append to every table what follows from one batch of what ``prepare`` yields."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -53,38 +51,20 @@ class StreamJob(ABC):
         self.start(source).awaitTermination()
         return self.read()
 
-    def _table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
-        self.tables.append(Table(self.spark, f"{self.folder}/{name}", partition_by))
+    def compact(self) -> list[str]:
+        """``BatchTable.compact`` for every table. Run it now and then, so that reading the result stays fast."""
+        with temporary_tables():
+            return [folder for table in self.tables for folder in table.compact()]
+
+    def _table(self, name: str, combine: Combine | None = None) -> BatchTable:
+        self.tables.append(BatchTable(self.spark, f"{self.folder}/{name}", combine))
         return self.tables[-1]
 
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
+        if all(table.has(batch) and not table.has(batch + 1) for table in self.tables):
+            # Nothing is left to write, but Spark commits a batch's state only if its rows are computed.
+            rows.write.format("noop").mode("append").save()
+            return
         # A stream's own session may have adaptive execution off, and the joins in a batch rely on it for skew.
         with temporary_tables(), settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            for table in self.tables:
-                table.tidy()
             self.apply_batch(rows, batch)
-
-
-def fold_into(
-    table: Table,
-    changes: DataFrame,
-    key: list[str],
-    combine: Callable[[DataFrame], DataFrame],
-    batch: int,
-    day: str | None = None,
-) -> None:
-    """Upsert by ``key``: each changed key's row becomes ``combine`` of its changes and its stored row.
-
-    If the key decides the ``day`` that the table is split by, only the days of the changes are read.
-    """
-    if not table.exists():
-        table.merge(add=combine(changes), batch=batch)
-        return
-    if day:
-        # Days are collected as numbers, since a wrong clock can name a year that Python's dates do not have.
-        changes, days = materialize_measured(combine(changes), F.collect_set(F.unix_date(day)))
-        within = F.unix_date(day).isin(days)
-    else:
-        changes, within = materialize(combine(changes)), F.lit(True)
-    stored = table.read().where(within).join(changes, key, "left_semi")
-    table.merge(add=combine(changes.unionByName(stored)), remove=changes.select(*key), within=within, batch=batch)

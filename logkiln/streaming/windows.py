@@ -1,28 +1,18 @@
 """Live counts per time window, from a ``log_lines`` stream.
 
-Each batch's partial sums are added to the stored ones, in a table split by day. Spark keeps no state, so a late
-record still finds its window, and a batch reads and rewrites only the days that it touches.
+Each batch stores its partial sums, which are added up on reading and by compaction. Spark keeps no state, so a late
+record still finds its window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logkiln.functions.numbers import at_least_share
-from logkiln.functions.times import utc_day
 from logkiln.functions.urls import status_class
 from logkiln.operators import records
-from logkiln.sinks.table import Table
-from logkiln.streaming.job import StreamJob, fold_into
-
-
-def _add_to_windows(table: Table, parts: DataFrame, key: str, sums: list[Column], batch: int) -> None:
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("window_start", key).agg(*sums).withColumn("day", utc_day("window_start"))
-
-    parts = parts.withColumn("window_start", F.col("window.start"))
-    fold_into(table, parts, ["window_start", key], combine, batch, "day")
+from logkiln.streaming.job import StreamJob
 
 
 class StatusWindows(StreamJob):
@@ -32,20 +22,18 @@ class StatusWindows(StreamJob):
 
     def __init__(self, spark: SparkSession, destination: str):
         super().__init__(spark, destination)
-        self.windows = self._table("windows", ["day"])
+        self.windows = self._table("windows", self._combine)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         parts = records.timed(records.requests(rows)).select(
-            F.window("event_time", "5 minutes"),
+            F.window("event_time", "5 minutes")["start"].alias("window_start"),
             status_class().alias("status_class"),
             F.lit(1).alias("requests"),
             F.zeroifnull("size").cast("decimal(38,0)").alias("bytes"),
             F.col("response_time").alias("total_time"),
-            F.col("response_time").alias("max_response_time"),
+            F.col("response_time").alias("longest_time"),
         )
-        sums = [F.sum(name).alias(name) for name in ("requests", "bytes", "total_time")]
-        longest = F.max("max_response_time").alias("max_response_time")
-        _add_to_windows(self.windows, parts, "status_class", [*sums, longest], batch)
+        self.windows.append(self._combine(parts), batch)
 
     def read(self) -> DataFrame:
         """The table holds ``bytes`` exactly. Here it is a bigint, and null if it is too large for one."""
@@ -55,35 +43,42 @@ class StatusWindows(StreamJob):
             "requests",
             "try_cast(bytes as bigint) as bytes",
             "total_time / requests as mean_response_time",
-            "max_response_time",
+            "longest_time as max_response_time",
         )
 
+    @staticmethod
+    def _combine(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("requests", "bytes", "total_time")]
+        return rows.groupBy("window_start", "status_class").agg(*sums, F.max("longest_time").alias("longest_time"))
+
 
 class ErrorAlerts(StreamJob):
     """An alert for each action and sliding quarter of an hour with ``min_errors`` that make up ``min_share``.
 
-    The table holds every window's counts and whether it ``is_alert``, so late events can raise an alert, or withdraw
-    one by bringing its window back under the limits.
+    The table holds every window's counts, so late events can raise an alert, or withdraw one by bringing its window
+    back under the limits.
     """
 
     name = "error_alerts"
 
     def __init__(self, spark: SparkSession, destination: str, min_errors: int = 3, min_share: float = 0.2):
         super().__init__(spark, destination)
-        self.alerts = self._table("alerts", ["day"])
-        events, errors = F.sum("events"), F.sum("error_events")
-        is_alert = (errors >= min_errors) & at_least_share(errors, events, min_share)
-        self._sums = [events.alias("events"), errors.alias("error_events"), is_alert.alias("is_alert")]
+        self.alerts = self._table("alerts", self._combine)
+        self._is_alert = (F.col("error_events") >= min_errors) & at_least_share("error_events", "events", min_share)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         parts = records.timed(records.events(rows)).select(
-            F.window("event_time", "15 minutes", "5 minutes"),
+            F.window("event_time", "15 minutes", "5 minutes")["start"].alias("window_start"),
             "action",
             F.lit(1).alias("events"),
             records.is_error_event().cast("int").alias("error_events"),
         )
-        _add_to_windows(self.alerts, parts, "action", self._sums, batch)
+        self.alerts.append(self._combine(parts), batch)
 
     def read(self) -> DataFrame:
-        alerts = self.alerts.read().where("is_alert").drop("is_alert", "day")
-        return alerts.withColumn("error_rate", F.expr("error_events / events"))
+        return self.alerts.read().where(self._is_alert).withColumn("error_rate", F.expr("error_events / events"))
+
+    @staticmethod
+    def _combine(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("events", "error_events")]
+        return rows.groupBy("window_start", "action").agg(*sums)

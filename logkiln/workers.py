@@ -5,12 +5,15 @@ from __future__ import annotations
 import io
 import uuid
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from logkiln.scratch import application_folder
 
@@ -33,6 +36,21 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_applications.add(context.applicationId)
 
 
+def map_rows(
+    rows: DataFrame, produce: Callable[[Iterator[dict]], Iterable[dict]], columns: str, batch_rows: int = 2048
+) -> DataFrame:
+    """The rows that ``produce`` gives for each task's rows, with these ``columns`` (in DDL). Both are streamed."""
+    schema = StructType.fromDDL(columns)
+    arrow_schema = to_arrow_schema(schema)
+
+    def produce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(produce(row for batch in batches for row in batch.to_pylist()), batch_rows):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    ship_library(rows.sparkSession)
+    return rows.mapInArrow(produce_batches, schema)
+
+
 def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """A task's input as tables of so many ``rows``; the last may have fewer."""
     waiting: list[pa.RecordBatch] = []

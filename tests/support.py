@@ -71,7 +71,7 @@ def write_files(root: Path, files: Mapping[str, bytes]) -> str:
 
 def documents_on_disk(destination: str) -> list[str]:
     """Every published summary at a destination, read without the library; those of access logs come first."""
-    markers = sorted(Path(destination).glob("processed/*/_*.done"))
+    markers = sorted(Path(destination).glob("processed/*/*/batch=*/_*.done"))
     files = [file for marker in markers for file in sorted(marker.with_name(marker.stem[1:]).glob("*.json"))]
     return [line.decode() for file in files for line in file.read_bytes().splitlines()]
 

@@ -3,7 +3,7 @@
 import json
 
 from logkiln.cli import main
-from logkiln.sinks.table import Table
+from logkiln.streaming.windows import StatusWindows
 from tests import crowded_store
 from tests.support import ACCESS_FILE, APP_FILE, access_line, documents_on_disk, rows_of, write_files
 
@@ -38,11 +38,13 @@ def test_an_imported_folder_can_be_queried_with_parameters(spark, tmp_path):
     assert [(row["day"], row["url"], row["hits"]) for row in rows] == [("2025-03-03", "/b", 2)]
 
 
-def test_a_stream_works_off_a_store_one_file_at_a_time(spark, tmp_path):
+def test_a_stream_works_off_a_store_one_file_at_a_time_and_is_compacted(spark, tmp_path, capsys):
     for pos in range(2):
         crowded_store.write(tmp_path, {"log_lines": [(ACCESS_FILE, pos, access_line(pos))]}, f"part-{pos}")
     assert main(["stream", "status_windows", str(tmp_path), str(tmp_path / "out"), "--files-per-batch", "1"]) == 0
-    windows = Table(spark, f"{tmp_path}/out/status_windows/windows")
+    assert main(["compact", "status_windows", str(tmp_path / "out")]) == 0
+    assert capsys.readouterr().out.count("/batch=") == 2
+    windows = StatusWindows(spark, f"{tmp_path}/out").windows
     assert (windows.last_batch(), rows_of(windows.read(), "status_class", "requests")) == (1, [("2xx", 2)])
 
 

@@ -1,12 +1,20 @@
 """Reading folders of text files. The files are made up, and some hold invalid bytes on purpose."""
 
+import os
 import random
 from itertools import accumulate
+from unittest import mock
 
 import pytest
+from pyarrow import fs
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader
 
 from logkiln.operators.summaries import figures, summaries
-from logkiln.sources.folder import FOLDERS_PER_TASK, LogFolder, lines_of_files
+from logkiln.paths import Location
+from logkiln.session import settings
+from logkiln.sources.files import FOLDERS_PER_TASK, Files
+from logkiln.sources.folder import LogFolder
 from logkiln.sources.uploads import WHITE_SPACE
 from tests.support import rows_of, write_files
 
@@ -22,10 +30,12 @@ def lines_by_file(lines):
 
 def test_keys_are_relative_undecoded_and_include_empty_and_hidden_files(spark, tmp_path):
     logs = ["logs/a b+c%20%/記録-app.log", "logs/_app.log", "logs/_old/app.log", "logs/.app.log", "logs/app-10:00.log"]
+    logs += ["logs/day=1/app.log", "logs/_a=1/app.log", "logs/x._COPYING_/app.log", "logs/e\u0301\n?#\\*\u3000 /app.log"]
     files = dict.fromkeys(logs, b"x") | {"logs/day=1/[empty].log": b"", "notes.txt": b"12345"}
     folder = LogFolder(spark, write_files(tmp_path / "access é {root}", files))
-    listed = rows_of(folder.listing().dropna(), "source_file", "size_bytes")
+    listed = rows_of(folder.listing(prefix="").drop("problem").dropna(), "source_file", "size_bytes")
     assert listed == sorted((key, len(content)) for key, content in files.items())
+    assert rows_of(folder.listing(), "source_file", "size_bytes") == listed[:-1]
     assert lines_by_file(folder.lines()) == dict.fromkeys(logs, ["x"])
 
 
@@ -45,13 +55,19 @@ def test_lines_and_positions_are_the_same_however_files_are_split(spark, tmp_pat
     files = {key: "".join(line + "\n" for line in lines).encode() for key, lines in texts.items()}
     files |= {"logs/app-unended.log": b"a\nb", "logs/app-bytes.log": b"{}\n42\n\xff\n"}
     texts |= {"logs/app-unended.log": ["a", "b"], "logs/app-bytes.log": ["{}", "42", None]}
+    # Under a hidden name each file is read directly, and must give the same lines as through Spark.
+    for by_key in (files, texts):
+        by_key |= {key.replace("/", "/_"): content for key, content in by_key.items()}
     offsets = {key: accumulate((len(part) + 1 for part in data.split(b"\n")), initial=0) for key, data in files.items()}
 
-    lines = LogFolder(spark, write_files(tmp_path, files), split_bytes).lines().cache()
+    folder = LogFolder(spark, write_files(tmp_path, files), split_bytes)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(max(split_bytes, 397))}):
+        assert lines_by_file(folder.lines()) == texts
+    lines = folder.lines(byte_offsets=True).cache()
     assert rows_of(lines) == sorted((key, *placed) for key in files for placed in zip(offsets[key], texts[key]))
     for measure in (figures, summaries):
-        failed = measure(lines).where("reason is not null")
-        assert rows_of(failed, "source_file", "reason", "fatal_pos") == [("logs/app-bytes.log", "invalid_utf8", 6)]
+        failed = rows_of(measure(lines).where("reason is not null"), "source_file", "reason", "fatal_pos")
+        assert failed == [("logs/_app-bytes.log", "invalid_utf8", 6), ("logs/app-bytes.log", "invalid_utf8", 6)]
     lines.unpersist()
 
 
@@ -70,9 +86,9 @@ def test_files_that_are_not_asked_for_are_not_opened_however_many_are(spark, tmp
     files = {f"logs/app-{n}.log": b"a" for n in range(10_500)}
     folder = LogFolder(spark, write_files(tmp_path, files | {"logs/app-other.log": b"b"}))
     listing = folder.listing()
+    lines = folder.lines(listing.where("source_file != 'logs/app-other.log'"))
     (tmp_path / "logs/app-other.log").unlink()
-    due = listing.where("source_file != 'logs/app-other.log'")
-    assert rows_of(lines_of_files(folder, due).groupBy("line").count()) == [("a", len(files))]
+    assert rows_of(lines.groupBy("line").count()) == [("a", len(files))]
 
 
 def test_a_file_that_cannot_be_opened_fails_alone(spark, tmp_path):
@@ -81,3 +97,57 @@ def test_a_file_that_cannot_be_opened_fails_alone(spark, tmp_path):
     (tmp_path / "logs/app-gone.log").unlink()
     measured = rows_of(summaries(folder.lines(listing)), "source_file", "reason", "total")
     assert measured == [("logs/app-gone.log", "unreadable", 0), ("logs/app-here.log", None, 1)]
+
+
+def test_the_text_of_ordinary_files_never_enters_python(spark, tmp_path, capsys):
+    files = {"logs/é app+%.log": b"{}\r\n", "logs/app-empty.log": b"", "logs/day=1/access.log": b"a\n\xff"}
+    for trim in (False, True):
+        lines = LogFolder(spark, write_files(tmp_path, files)).lines(trim=trim)
+        lines.explain()
+        plan = capsys.readouterr().out
+        assert "FileScan text" in plan and not any(node in plan for node in ("Arrow", "Python", "Exchange"))
+        assert lines.count() == 3
+
+
+def test_files_that_vanish_or_break_while_spark_reads_them_fail_no_other(spark, tmp_path):
+    # Hadoop keeps a checksum beside what it writes, and refuses the file once another program has changed it.
+    Location(spark, tmp_path / "logs/app-changed.log").write_bytes(b"[]")
+    keys = ["logs/app-changed.log", "logs/app-gone.log", "logs/app-here.log"]
+    folder = LogFolder(spark, write_files(tmp_path, dict.fromkeys(keys, b"{}")))
+
+    def job(lines):
+        (tmp_path / "logs/app-gone.log").unlink(missing_ok=True)
+        return rows_of(summaries(lines), "source_file", "reason", "total")
+
+    assert folder.run(folder.listing(), job) == [(keys[0], None, 1), (keys[1], "unreadable", 0), (keys[2], None, 1)]
+
+
+def test_files_are_read_directly_where_spark_cannot_list_their_folder(spark, tmp_path):
+    folder = LogFolder(spark, write_files(tmp_path, {"logs/app.log": b"a\nb"}))
+    with mock.patch.object(DataFrameReader, "text", side_effect=PySparkException("permission denied")):
+        assert lines_by_file(folder.lines()) == {"logs/app.log": ["a", "b"]}
+
+
+def test_entries_that_cannot_be_looked_at_are_listed_with_a_problem(spark, tmp_path):
+    write_files(tmp_path, {"logs/app.log": b"{}", "logs/locked/app.log": b"{}"})
+    os.symlink("nowhere", tmp_path / "logs/dangling.log")
+    os.mkfifo(tmp_path / "logs/pipe.log")
+    scandir = os.scandir
+
+    def unless_locked(path):
+        if b"locked" in path:
+            raise PermissionError(path)
+        return scandir(path)
+
+    with mock.patch("os.scandir", unless_locked):
+        entries = list(Files.at(Location(spark, tmp_path)).below([{"name": "logs/"}]))
+    problems = {entry["name"]: entry.get("problem") for entry in entries}
+    assert problems == {"logs/app.log": None, "logs/dangling.log": "unreadable", "logs/locked/*.log": "unreadable"}
+
+
+def test_a_store_reached_through_arrow_is_listed_like_a_disk(tmp_path):
+    write_files(tmp_path, {"bucket/logs/_a/app.log": b"{}", "bucket/logs/b.log": b"", "bucket/other.log": b""})
+    disk = Files(fs.LocalFileSystem(), f"{tmp_path}/bucket")
+    store = Files(fs.SubTreeFileSystem(str(tmp_path), disk.system), "bucket")
+    on_disk, in_store = ({one["name"]: one for one in files.below([{"name": "logs/"}])} for files in (disk, store))
+    assert len(in_store) == 2 and in_store == {name: entry | {"change_tag": 0} for name, entry in on_disk.items()}

@@ -1,6 +1,8 @@
 """Batch jobs, above all what happens when they stop halfway or run twice. All inputs are made up."""
 
 import json
+import os
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -46,6 +48,7 @@ def uploads_of(spark, *uploads):
 
 def test_a_folder_run_writes_documents_and_reports_every_file(spark, tmp_path, destination):
     others = {"logs/app-bytes.log": b"{}\n\xff", "logs/app-42.log": b"42", "logs/system.log": b"x", "app.txt": b"{}"}
+    others |= {"logs/app.txt": b"{}", os.fsdecode(b"logs/\xff/app.log"): b"{}", os.fsdecode(b"\xff"): b""}
     run = summarise.process_logs(spark, write_files(tmp_path / "access", FOLDER | others), destination, CLOCK)
     stamp = '"processed_at":"2025-03-03T00:00:03.500000"'
     assert documents_on_disk(destination) == [
@@ -56,13 +59,16 @@ def test_a_folder_run_writes_documents_and_reports_every_file(spark, tmp_path, d
         f'"log_type":"app","source_file":"logs/app.log",{stamp}}}',
     ]
     assert rows_of(run.report.read(), "source_file", "outcome", "reason") == [
-        ("app.txt", "ignored", None),
+        (r"logs/\xff/*.log", "failed", "unreadable"),
         (ACCESS_FILE, "processed", None),
         ("logs/app-42.log", "failed", "not_an_object"),
         ("logs/app-bytes.log", "failed", "invalid_utf8"),
         (APP_FILE, "processed", None),
+        ("logs/app.txt", "ignored", None),
         ("logs/system.log", "skipped", None),
     ]
+    located = summarise.locate_fatal_lines(LogFolder(spark, tmp_path / "access"), run.report.read())
+    assert rows_of(located, "source_file", "pos") == [("logs/app-42.log", 0), ("logs/app-bytes.log", 3)]
 
 
 def test_a_strict_run_fails_before_it_writes_a_document(spark, tmp_path, destination):
@@ -243,8 +249,24 @@ def test_versions_age_separately_and_a_stopped_run_is_completed(spark, destinati
         (at(30 * DAY), 1, 1, 4, 1, 1, 1),
         (at(31 * DAY), 0, 1, 1, 0, 0, 0),
     ]
-    remaining = [str(folder) for folder in Path(destination).glob("versions/*/day=*")]
-    assert remaining == [path for path, _ in rows_of(store.held.read())] and len(remaining) == (step == "/versions/")
+    remaining = sorted(str(folder) for folder in Path(destination).glob("versions/*/day=*"))
+    assert remaining == [path for path, _ in rows_of(store.held.read())]
+
+
+def test_after_each_separate_run_the_bytes_on_disk_are_kept_or_reported_as_held(spark, destination):
+    def bytes_on_disk():
+        return sum(file.stat().st_size for file in Path(destination, "versions").rglob("*.parquet"))
+
+    size = 100_000
+    uploads = table(spark, "log_uploads", [(day, APP_FILE, at(day * DAY), os.urandom(size)) for day in (0, 10, 20)])
+    for day, kept, expired in [(10, 2, 0), (30, 2, 1), (40, 1, 1), (50, 0, 1)]:
+        store = VersionedStore(spark, destination)
+        store.run(listing_of(spark, []), lines_of(spark, {}), uploads, at(day * DAY))
+        held = dict(rows_of(store.held.read()))
+        assert (bytes_on_disk() // size, sum(held.values()) // size) == (kept + expired, expired)
+        for path in held:
+            shutil.rmtree(path)
+        assert bytes_on_disk() // size == store.contents.read().count() == kept
 
 
 def test_an_archive_restores_every_line_and_keeps_files_that_left_the_store(spark, destination):

@@ -6,17 +6,20 @@ import re
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from logkiln.analytics import search
 from logkiln.operators import graphs
 from logkiln.operators.grouping import lookup
+from logkiln.operators.membership import KeyFilter
 from logkiln.operators.summaries import summaries
-from logkiln.queries import files, reliability, traffic
+from logkiln.queries import files, jobs, quality, reliability, traffic
 from logkiln.session import settings, tune, tuning
-from logkiln.sources.store import read_lines
+from logkiln.sources.folder import lines_of_files
+from logkiln.sources.store import SCHEMAS, read_lines
 from tests import crowded_store
-from tests.support import APP_FILE, START, app_line
+from tests.support import APP_FILE, START, app_line, notification
 
 
 def plan_of(result, capsys):
@@ -78,6 +81,66 @@ def test_the_text_of_errors_is_shuffled_once(spark, tmp_path, capsys, query):
         assert 0.9 < shuffled_bytes(result._jdf.queryExecution().executedPlan()) / sum(map(len, messages)) < 1.2
 
 
+@pytest.fixture(scope="module")
+def few_wanted_files(tmp_path_factory):
+    """A store of 300 files, of which the first, a middle and the last one are due, notified and hold a phrase."""
+    keys = [f"logs/app-{number:03d}.log" for number in range(300)]
+    wanted = [keys[0], keys[150], keys[-1]]
+    tables = {
+        "log_lines": [(key, pos, app_line(message="/pay/done" * (key in wanted))) for key in keys for pos in range(5)],
+        "log_files": [(key, 1, START) for key in keys],
+        "seen_files": [(key, 1, START, START) for key in keys if key not in wanted],
+        "upload_notifications": [(1, START, notification(*wanted))],
+    }
+    folder = tmp_path_factory.mktemp("wanted")
+    crowded_store.write(folder, dict.fromkeys(SCHEMAS, []) | tables)
+    return str(folder)
+
+
+def plans_without_broadcast(spark, capsys, query, store):
+    """The plan of everything that a query writes on its way, and that of its result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df, capsys))
+        write(writer, *arguments, **options)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with mock.patch.object(DataFrameWriter, "parquet", explain_and_write):
+            result = query(spark, store)
+        assert result.select("source_file").distinct().count() == 3
+        return [*plans, plan_of(result, capsys)]
+
+
+@pytest.mark.parametrize("query", [jobs.reprocess_changed_files, jobs.process_notifications])
+def test_summarising_some_files_shuffles_no_text_even_without_broadcasts(spark, few_wanted_files, capsys, query):
+    plans = plans_without_broadcast(spark, capsys, query, few_wanted_files)
+    [parsing] = [plan for plan in plans if "line:string" in plan]
+    assert not [columns for columns in shuffled_columns(parsing) if re.search(r"\bline#", columns)]
+    assert re.search(r"Input \[3\]: .*line#\d+\]\nCondition : .*xxhash64\(source_file", parsing)
+
+
+def test_a_search_filters_text_before_it_is_shuffled_even_without_broadcasts(spark, few_wanted_files, capsys):
+    *earlier, last = plans_without_broadcast(spark, capsys, quality.log_search_context, few_wanted_files)
+    assert not re.search(r"\bline#", str([shuffled_columns(plan) for plan in earlier]))
+    assert re.search(r"Condition : .*xxhash64\(struct\(source_file.*\n\n\(\d+\) Exchange\nInput.*line#", last)
+
+
+def test_only_the_lines_of_wanted_files_leave_the_scan(spark, few_wanted_files):
+    lines = read_lines(spark, few_wanted_files)
+    wanted = lines.where("line like '%/pay/done%'").select("source_file").distinct()
+    assert (lines_of_files(lines, wanted).count(), lines_of_files(lines, wanted.limit(0)).count()) == (15, 0)
+
+
+@pytest.mark.parametrize(("max_bytes", "most_others"), [(1 << 20, 0.002), (8000, 0.08), (2000, 0.5), (1000, 1)])
+def test_a_key_filter_that_fills_up_lets_more_through_but_never_loses_a_key(spark, max_bytes, most_others):
+    keys = KeyFilter(spark.range(8000), 8000, max_bytes)
+    for as_literal in (False, True):
+        passed = spark.range(108_000).where(keys.may_hold(F.col("id"), as_literal))
+        found, others = passed.agg(F.count_if(F.col("id") < 8000), F.count_if(F.col("id") >= 8000)).first()
+        assert found == 8000 and others <= most_others * 100_000
+
+
 def test_a_search_orders_only_the_surroundings_of_its_hits(spark, capsys):
     lines = spark.range(200_000).selectExpr("'logs/a.log' as source_file", "id as pos", "string(id) || ';' as line")
     with mock.patch.object(search, "with_neighbours", wraps=search.with_neighbours) as ordering:

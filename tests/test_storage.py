@@ -1,7 +1,9 @@
-"""Tables that change in single steps, and scratch folders."""
+"""Tables that change in single steps, tables that grow by batches, and scratch folders."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logkiln.paths import Location
 from logkiln.scratch import materialize, shared_folder, temporary_tables
+from logkiln.sinks.batches import BatchTable
 from logkiln.sinks.table import Table
 from tests.support import rows_of, stopped_at
 
@@ -58,7 +61,6 @@ def test_files_left_by_a_killed_writer_are_ignored(spark, filled, destination):
     reopened = Table(spark, destination)
     assert rows_of(reopened.read()) == ROWS
     assert rows_of(reopened.merge(add=frame(spark, [("e", 1, "y")])).read()) == [*ROWS, ("e", 1, "y")]
-    assert len(reopened.held()) == 1
 
 
 def test_a_replayed_batch_changes_nothing(spark, filled):
@@ -81,15 +83,47 @@ def test_a_table_remembers_its_layout_for_later_writers(spark, destination):
     assert all("/value=" in path for path in reopened.read().inputFiles())
 
 
-def test_only_data_written_by_this_run_is_ever_deleted(spark, filled, destination):
-    filled.merge(remove=keys(spark, "c"))
-    later_run = Table(spark, destination)
-    later_run.free_space()
-    [superseded] = later_run.held()
-    assert Path(superseded).exists()
-    filled.free_space()
-    assert filled.held() == {} and not Path(superseded).exists()
-    assert rows_of(filled.read(), "key") == [("a",), ("b",), ("d",)]
+def test_a_change_deletes_no_file(spark, filled, destination):
+    before = set(Path(destination).rglob("*"))
+    Table(spark, destination).merge(remove=keys(spark, "c")).replace(frame(spark, []))
+    assert before < set(Path(destination).rglob("*"))
+
+
+def test_each_batch_gets_one_folder_whatever_is_stopped_or_replayed(spark, destination):
+    table = BatchTable(spark, destination, columns="key string")
+    assert (table.last_batch(), rows_of(table.read())) == (-1, [])
+    table.append(keys(spark, "a"), 0)
+    with stopped_at("batch=000000001"):
+        table.append(keys(spark, "half done"), 1)
+    assert (table.last_batch(), rows_of(table.read())) == (0, [("a",)])
+    for name in ("b", "replayed"):
+        BatchTable(spark, destination).append(keys(spark, name), 1)
+    assert (table.last_batch(), rows_of(table.read())) == (1, [("a",), ("b",)])
+    assert table.root.names() == ["batch=000000000", "batch=000000001"]
+    for out_of_turn in (0, 3):
+        with pytest.raises(ValueError, match="checkpoint"):
+            table.append(keys(spark, "c"), out_of_turn)
+
+
+def totals(rows):
+    return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+
+@pytest.mark.parametrize("combine", [None, totals])
+def test_what_compaction_names_can_be_deleted_and_no_write_looks_at_old_batches(spark, destination, combine):
+    table = BatchTable(spark, destination, combine)
+    for batch in range(7):
+        with mock.patch.object(Location, "names", autospec=True, side_effect=Location.names) as listed:
+            table.append(spark.sql(f"select 'k' as key, {2**batch}L as n"), batch)
+        allowed = {"compacted", *(f"batch={near:09d}" for near in range(batch - 1, batch + 2))}
+        assert {Path(call.args[0].path).name for call in listed.call_args_list} <= allowed
+        if batch % 3 == 2:
+            for folder in table.compact():
+                shutil.rmtree(folder)
+            assert table.compact() == []
+    assert table.last_batch() == 6
+    assert rows_of(table.read(), "n") == ([(127,)] if combine else [(2**batch,) for batch in range(7)])
+    assert len(table.read().inputFiles()) == (2 if combine else 3)
 
 
 def test_publishing_never_replaces_a_folder(spark, tmp_path):

@@ -2,14 +2,18 @@
 
 import json
 import random
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest import mock
 
-import pyarrow.parquet as pq
 import pytest
 
 from logkiln.queries import duckdb_sql, streams
-from logkiln.sinks.table import MAX_SMALL_FOLDERS
+from logkiln.session import settings
+from logkiln.sinks.batches import BatchTable
 from logkiln.sources.store import SCHEMAS, stream_table
+from logkiln.streaming.arrivals import NewFiles, NotifiedKeys
 from logkiln.streaming.failures import ErrorRegistry, FailurePairs
 from logkiln.streaming.windows import StatusWindows
 from tests import crowded_store
@@ -22,6 +26,7 @@ from tests.support import (
     at,
     documents_on_disk,
     duckdb_over,
+    notification,
     rows_of,
     stopped_at,
 )
@@ -30,12 +35,12 @@ from tests.support import (
 STREAMS = [
     (streams.stream_new_files, "log_uploads", "/report/"),
     (streams.stream_record_ingest, "log_lines", "/quarantine/"),
-    (streams.stream_notified_keys, "upload_notifications", "/messages/"),
+    (streams.stream_notified_keys, "upload_notifications", "/keys/"),
     (streams.stream_status_windows, "log_lines", "/windows/"),
     (streams.stream_error_alerts, "log_lines", "/alerts/"),
     (streams.stream_user_activity, "log_lines", "/spells/"),
     (streams.stream_error_registry, "log_lines", "/registry/"),
-    (streams.stream_failure_pairs, "log_lines", "/failures/"),
+    (streams.stream_failure_pairs, "log_lines", "/pairs/"),
 ]
 
 
@@ -64,29 +69,45 @@ def arrive(store, part, lines):
     crowded_store.write(store, {"log_lines": [(f"{APP_FILE}/{part}.log", *line) for line in enumerate(lines)]}, part)
 
 
-@pytest.mark.parametrize("job", [StatusWindows, ErrorRegistry, FailurePairs])
-def test_after_many_batches_a_stream_holds_little_more_than_its_live_rows(spark, tmp_path, job):
-    # Every batch brings new times and late records for the very first ones.
-    batches, failure = 24, {"level": "ERROR", "error": {}, "metadata": {"ip": "10.0.0.1", "endpoint": "/"}}
-    for batch in range(batches):
-        seconds = [600 * batch, 600 * batch + 300, 60]
-        lines = [(ACCESS_FILE, access_line(second, status=500)) for second in seconds]
-        lines += [(APP_FILE, app_line(second, user_id=batch % 5, **failure)) for second in seconds[:2]]
-        rows = [(key, 10 * batch + n, line) for n, (key, line) in enumerate(lines)]
-        crowded_store.write(tmp_path, dict.fromkeys(SCHEMAS, []) | {"log_lines": rows}, f"part-{batch}")
-    running = job(spark, str(tmp_path / "out"))
-    query = running.start(stream_table(spark, tmp_path, "log_lines", files_per_batch=1))
-    query.awaitTermination()
-
-    expected = duckdb_over(tmp_path).sql(duckdb_sql(f"stream_{job.name}")).to_arrow_table()
-    assert_same_rows(running.read().toArrow(), expected)
-    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) <= 5
-    for table in running.tables:
-        root, live = Path(table.root.path), table.read()
-        assert table.last_batch() == batches - 1
-        assert len({Path(file).parent for file in live.inputFiles()}) <= MAX_SMALL_FOLDERS + 1
-        assert len(list(root.glob("version=*"))) <= MAX_SMALL_FOLDERS + 3
-        assert sum(pq.read_metadata(file).num_rows for file in root.rglob("*.parquet")) <= 2 * live.count()
+def small_batch(batch):
+    """Every batch brings new times, late records for the very first ones, and a message that was delivered before."""
+    failure = {"level": "ERROR", "error": {}, "metadata": {"ip": "10.0.0.1", "endpoint": "/"}}
+    seconds = [600 * batch, 600 * batch + 300, 5]
+    lines = [(ACCESS_FILE, access_line(second, status=500)) for second in seconds]
+    lines += [(APP_FILE, app_line(second, user_id=batch % 5, **failure)) for second in seconds[:2]]
+    return dict.fromkeys(SCHEMAS, []) | {
+        "log_lines": [(key, 10 * batch + n, line) for n, (key, line) in enumerate(lines)],
+        "log_uploads": [(batch, APP_FILE, at(-batch), b"{}\n" * batch)],
+        "upload_notifications": [(number, at(number), notification(APP_FILE)) for number in (batch, batch // 2)],
+    }
+
+
+def test_twenty_batches_with_a_restart_after_each_never_read_or_rewrite_earlier_results(spark, tmp_path):
+    jobs, destination = [NewFiles, NotifiedKeys, StatusWindows, ErrorRegistry, FailurePairs], str(tmp_path / "out")
+
+    def run(job):
+        job(spark, destination).start(stream_table(spark, tmp_path, job.source)).awaitTermination()
+
+    def assert_results():
+        for job in jobs:
+            expected = duckdb_over(tmp_path).sql(duckdb_sql(f"stream_{job.name}")).to_arrow_table()
+            assert_same_rows(job(spark, destination).read().toArrow(), expected)
+
+    never_read = mock.patch.object(BatchTable, "_folders", side_effect=AssertionError)
+    with never_read, settings(spark, {"spark.sql.shuffle.partitions": "2"}), ThreadPoolExecutor(len(jobs)) as pool:
+        for batch in range(20):
+            crowded_store.write(tmp_path, small_batch(batch), f"part-{batch}")
+            list(pool.map(run, jobs))
+    assert_results()
+
+    for job in (job(spark, destination) for job in jobs):
+        assert all(table.root.names() == [f"batch={batch:09d}" for batch in range(20)] for table in job.tables)
+        for folder in job.compact():
+            shutil.rmtree(folder)
+        for table in job.tables:
+            [file] = Path(table.root.path).rglob("*.parquet")
+            assert (table.last_batch(), table.read().count()) == (19, spark.read.parquet(str(file)).count())
+    assert_results()
 
 
 def test_late_events_withdraw_an_alert(spark, tmp_path):

@@ -1,6 +1,8 @@
 """Watching a folder of made-up files, some of which hold invalid bytes on purpose."""
 
 import json
+import os
+import shutil
 from pathlib import Path
 
 import pytest
@@ -54,9 +56,32 @@ def test_created_rewritten_and_emptied_files_are_each_summarised_once(look, dest
     assert summarised(destination) == [row[:2] for row in expected if row[3] == "processed"]
 
 
-@pytest.mark.parametrize("step", ["processed/app", "watch/seen_files"])
+@pytest.mark.parametrize("step", ["processed/app", "watch/report"])
 def test_a_stopped_look_is_completed_before_the_next_begins(look, destination, step):
     with stopped_at(step):
         look({ACCESS_FILE: b"", APP_FILE: b"{}"})
     expected = [(0, ACCESS_FILE), (0, APP_FILE), (1, "logs/later-app.log")]
     assert [row[:2] for row in look({"logs/later-app.log": b"{}"})] == summarised(destination) == expected
+
+
+def test_an_overwrite_that_keeps_size_and_time_is_summarised_also_after_compaction(spark, look, tmp_path, destination):
+    look({APP_FILE: b"{}\n{}"})
+    look({ACCESS_FILE: b""})
+    for folder in FolderWatch(LogFolder(spark, tmp_path / "in"), destination).compact():
+        shutil.rmtree(folder)
+    file = tmp_path / "in" / APP_FILE
+    before = file.stat()
+    file.write_bytes(b"{   }")
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert [(row[0], row[1], row[-1]) for row in look({})] == [(0, APP_FILE, 2), (1, ACCESS_FILE, 0), (2, APP_FILE, 1)]
+
+
+def test_bad_entries_are_reported_once_and_stop_nothing(look):
+    latin_1 = os.fsdecode(b"caf\xe9")
+    files = dict.fromkeys([APP_FILE, f"{latin_1}.txt", f"logs/{latin_1}-app.log", f"logs/{latin_1}/app.log"], b"{}")
+    expected = [
+        (0, APP_FILE, "created", "processed", None, 1),
+        (0, r"logs/caf\xe9-app.log", "created", "failed", "unreadable", None),
+        (0, r"logs/caf\xe9/*.log", "created", "failed", "unreadable", None),
+    ]
+    assert look(files) == look({}) == expected
