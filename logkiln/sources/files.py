@@ -10,6 +10,7 @@ from __future__ import annotations
 import codecs
 import io
 import os
+import time
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -23,8 +24,6 @@ from logkiln.operators.records import UNREADABLE
 from logkiln.paths import Location
 from logkiln.sources.uploads import WHITE_SPACE
 
-# A task lists this many folders beyond those it was given, and hands the rest back to be shared out.
-FOLDERS_PER_TASK = 256
 _EDGE_BYTES = 4096
 
 
@@ -44,13 +43,12 @@ class Files:
         system, path = fs.FileSystem.from_uri(f"{scheme}://{address.netloc}{quote(root.absolute_path())}")
         return cls(system, path.rstrip("/"))
 
-    def below(self, folders: Iterable[dict]) -> Iterator[dict]:
-        """The files in and below some folders, and without a size the folders that are still to be listed."""
+    def below(self, folders: Iterable[dict], seconds: float) -> Iterator[dict]:
+        """The files in some folders and, for so many ``seconds``, below them; without a size, the folders left over."""
         waiting = deque(folder["name"] for folder in folders)
-        for _ in range(len(waiting) + FOLDERS_PER_TASK):
-            if not waiting:
-                return
-            folder = waiting.popleft()
+        given, deadline = len(waiting), time.monotonic() + seconds
+        while waiting and (given > 0 or time.monotonic() < deadline):
+            folder, given = waiting.popleft(), given - 1
             try:
                 for entry in self._entries(folder):
                     if "size_bytes" in entry:

@@ -26,10 +26,12 @@ from logkiln.operators.ordered import with_running
 from logkiln.paths import Location, literal_path
 from logkiln.scratch import materialize_measured
 from logkiln.session import tune
-from logkiln.sources.files import FOLDERS_PER_TASK, Files
+from logkiln.sources.files import Files
 from logkiln.workers import map_rows
 
 BLOCK_BYTES, TASK_BYTES, FILES_PER_TASK = 16 << 20, 128 << 20, 2000
+# A task goes on into further folders for this long, and hands the rest back to be shared out.
+LISTING_SECONDS, FOLDERS_PER_TASK = 5.0, 256
 # A filter of file names is part of the plan. This size holds a million of them at full precision.
 NAME_FILTER_BYTES = 4 << 20
 
@@ -74,7 +76,7 @@ class LogFolder:
         folders, found = self.spark.range(1, numPartitions=1).select(F.lit(prefix).alias("name")), None
         is_folder = F.isnull("size_bytes")
         while True:
-            entries = map_rows(folders, self._files.below, _ENTRY)
+            entries = map_rows(folders, partial(self._files.below, seconds=LISTING_SECONDS), _ENTRY)
             entries, unlisted = materialize_measured(entries, F.count_if(is_folder))
             found = entries if found is None else found.union(entries)
             if not unlisted:

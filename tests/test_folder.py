@@ -13,8 +13,8 @@ from pyspark.sql import DataFrameReader
 from logkiln.operators.summaries import figures, summaries
 from logkiln.paths import Location
 from logkiln.session import settings
-from logkiln.sources.files import FOLDERS_PER_TASK, Files
-from logkiln.sources.folder import LogFolder
+from logkiln.sources.files import Files
+from logkiln.sources.folder import FOLDERS_PER_TASK, LogFolder
 from logkiln.sources.uploads import WHITE_SPACE
 from tests.support import rows_of, write_files
 
@@ -39,7 +39,8 @@ def test_keys_are_relative_undecoded_and_include_empty_and_hidden_files(spark, t
     assert lines_by_file(folder.lines()) == dict.fromkeys(logs, ["x"])
 
 
-def test_a_tree_too_large_for_one_task_is_listed_whole(spark, tmp_path):
+def test_a_tree_too_large_for_one_task_is_listed_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("logkiln.sources.folder.LISTING_SECONDS", 0)
     files = {f"logs/{n % 300}/{n}/app.log": b"" for n in range(3 * FOLDERS_PER_TASK)}
     listing = LogFolder(spark, write_files(tmp_path, files)).listing()
     assert rows_of(listing, "source_file") == [(key,) for key in sorted(files)]
@@ -140,7 +141,7 @@ def test_entries_that_cannot_be_looked_at_are_listed_with_a_problem(spark, tmp_p
         return scandir(path)
 
     with mock.patch("os.scandir", unless_locked):
-        entries = list(Files.at(Location(spark, tmp_path)).below([{"name": "logs/"}]))
+        entries = list(Files.at(Location(spark, tmp_path)).below([{"name": "logs/"}], 60))
     problems = {entry["name"]: entry.get("problem") for entry in entries}
     assert problems == {"logs/app.log": None, "logs/dangling.log": "unreadable", "logs/locked/*.log": "unreadable"}
 
@@ -149,5 +150,5 @@ def test_a_store_reached_through_arrow_is_listed_like_a_disk(tmp_path):
     write_files(tmp_path, {"bucket/logs/_a/app.log": b"{}", "bucket/logs/b.log": b"", "bucket/other.log": b""})
     disk = Files(fs.LocalFileSystem(), f"{tmp_path}/bucket")
     store = Files(fs.SubTreeFileSystem(str(tmp_path), disk.system), "bucket")
-    on_disk, in_store = ({one["name"]: one for one in files.below([{"name": "logs/"}])} for files in (disk, store))
+    on_disk, in_store = ({one["name"]: one for one in files.below([{"name": "logs/"}], 60)} for files in (disk, store))
     assert len(in_store) == 2 and in_store == {name: entry | {"change_tag": 0} for name, entry in on_disk.items()}
