@@ -1,7 +1,8 @@
 """Each operator as a ready-made query: a function of ``(spark, folder)`` over all of the folder's documents.
 
 The folder holds the Parquet tables ``documents`` (``doc_id``, ``text``, ``lang``), and for some queries ``labels``
-(``doc_id``, ``quality``) or ``benchmark`` (``item_id``, ``text``). Tokenizers are looked up in ``$TOKENIZER_DIR``.
+(``doc_id``, ``quality``), ``benchmark`` (``item_id``, ``text``) or ``pages`` (``page_id``, ``url``). Tokenizers are
+looked up in ``$TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logkiln.llm import language, personal_data, quality, secret_scan
+from logkiln.llm import language, personal_data, quality, secret_scan, url_filters
 from logkiln.llm.decontamination import find_contamination
 from logkiln.llm.encoders import TokenizerFile
 from logkiln.llm.labelers import KINDS
@@ -27,6 +28,14 @@ from logkiln.session import tune
 PACKING_TOKENIZER, END_OF_DOCUMENT = "byte_bpe_50k.json", 1
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 
+# The default site rules: action, host and the start of the path.
+SITE_RULES = [
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+]
+
 
 def read_table(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     return tune(spark).read.parquet(literal_path(f"{folder}/{table}.parquet"))
@@ -117,3 +126,15 @@ def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the passages of 50 words or more that an earlier place in the corpus has too."""
     return remove_repeated_passages(read_table(spark, folder).select("doc_id", "text"))
+
+
+def page_verdicts(
+    spark: SparkSession,
+    folder: str,
+    sites: Sequence[tuple[str, str, str]] = SITE_RULES,
+    patterns: Sequence[str] = url_filters.STARTER_PATTERNS,
+) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which site rule or pattern."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    judged = url_filters.judge_urls(pages, url_filters.listed_rules(spark, sites, patterns))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
