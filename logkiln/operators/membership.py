@@ -20,19 +20,24 @@ BITS_PER_KEY, MARKS_PER_KEY = 32, 4
 MIN_FILTER_BYTES, MAX_FILTER_BYTES = 2 << 10, 32 << 20
 
 
+def gathered_words(marks: DataFrame, size: int) -> np.ndarray:
+    """An array of ``size`` 64-bit words, from rows of a word's index and some of its bits. Executors combine them."""
+    filled = marks.toDF("word", "bits").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    words = np.zeros(size, np.int64)
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return words
+
+
 class KeyFilter:
     """A Bloom filter of the one column of ``keys``, which has ``count`` rows. Each key marks bits of a single word."""
 
-    def __init__(self, keys: DataFrame, count: int, max_bytes: int = MAX_FILTER_BYTES):
+    def __init__(self, keys: DataFrame, count: int, max_bytes: int):
         self._spark, self._count, self._words = keys.sparkSession, count, None
         if not 0 < count < 8 * max_bytes:
             return
-        self._size = min(max(count * BITS_PER_KEY // 8, MIN_FILTER_BYTES), max_bytes) // 8
+        self._size = min(max(count * BITS_PER_KEY // 8, MIN_FILTER_BYTES), max(max_bytes, 8)) // 8
         self._marks = min(max(32 * self._size // count, 1), MARKS_PER_KEY)
-        marked = keys.select(*self._word_and_marks(keys.columns[0])).toDF("word", "marks")
-        filled = marked.groupBy("word").agg(F.bit_or("marks").alias("marks")).toArrow()
-        self._words = np.zeros(self._size, np.int64)
-        self._words[filled["word"].to_numpy()] = filled["marks"].to_numpy()
+        self._words = gathered_words(keys.select(*self._word_and_marks(keys.columns[0])), self._size)
 
     def may_hold(self, value: Column, as_literal: bool = False) -> Column:
         """True for every key, and for few other values.
@@ -58,4 +63,4 @@ class KeyFilter:
 
 def may_be_among(value: Column, keys: DataFrame, count: int) -> Column:
     """True for every value in the one column of ``keys``, which has ``count`` rows, and for few others."""
-    return KeyFilter(keys, count).may_hold(value)
+    return KeyFilter(keys, count, MAX_FILTER_BYTES).may_hold(value)
