@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +16,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from logkiln.functions.columns import ColumnOrName, let, once
-from logkiln.llm.texts import BATCH_BYTES, Texts, as_lists, release_memory, small_batches
+from logkiln.llm.texts import BATCH_BYTES, Texts, release_memory, small_batches
+from logkiln.operators.membership import may_be_among
 from logkiln.scratch import materialize_counted, materialize_measured
 from logkiln.workers import ship_library
 
-BITMAP_BITS_PER_KEY = 32
-MAX_BITMAP_BYTES = 32 << 20
-
 
 def doc_key() -> Column:
     """What tells documents apart. It is never null, and the smallest key is that of the first document."""
@@ -73,29 +70,6 @@ def annotate(
     return with_fields(docs, F.arrow_udf(from_texts, schema)(text))
 
 
-def may_be_among(value: Column, keys: DataFrame, count: int) -> Column:
-    """True for every value in the one column of ``keys``, which has ``count`` rows, and for few others.
-
-    The test is a bitmap of hashes that never exceeds ``MAX_BITMAP_BYTES``. More keys only let more other values
-    through, so it can spare rows an exact join but never stands in for one.
-    """
-    if not 0 < count < 8 * MAX_BITMAP_BYTES:
-        return F.lit(count > 0)
-    size = min(count * BITMAP_BITS_PER_KEY // 64 + 1, MAX_BITMAP_BYTES // 8)
-
-    def word_and_bit(key: ColumnOrName) -> tuple[Column, Column]:
-        hashed = F.xxhash64(key)
-        return F.pmod(hashed, F.lit(size)).cast("int"), F.shiftrightunsigned(hashed, 58).cast("int")
-
-    filled = keys.select(*word_and_bit(keys.columns[0])).toDF("word", "bit")
-    filled = filled.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit)) as bits")).toArrow()
-    words = np.zeros(size, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    bitmap = keys.sparkSession.createDataFrame(pa.table({"words": as_lists(np.array([0, size]), words)})).scalar()
-    word, bit = word_and_bit(value)
-    return F.bit_get(F.get(bitmap, word), bit) == 1
-
-
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``wanted``, one for each ``doc_key``, with that document's ``text``."""
     wanted, count = materialize_counted(wanted)

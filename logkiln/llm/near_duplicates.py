@@ -25,9 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.llm import superminhash
-from logkiln.llm.corpus import annotate, doc_key, kept_once, may_be_among, texts_of
+from logkiln.llm.corpus import annotate, doc_key, kept_once, texts_of
 from logkiln.llm.texts import Texts, as_lists, bounds_of, ranges
 from logkiln.operators.graphs import connected_components
+from logkiln.operators.membership import may_be_among
 from logkiln.scratch import materialize, materialize_counted
 
 

@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.llm import binomial
-from logkiln.llm.corpus import annotate, may_be_among, spare_name, unchanged_where
+from logkiln.llm.corpus import annotate, spare_name, unchanged_where
 from logkiln.llm.texts import Texts, byte_class, rolling_hashes
 from logkiln.operators.grouping import lookup
+from logkiln.operators.membership import may_be_among
 from logkiln.scratch import materialize, materialize_counted
 
 MIN_WORDS = 50

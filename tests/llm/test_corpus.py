@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 
 from logkiln.llm import corpus as helpers
 from logkiln.llm import spans
+from logkiln.operators import membership
 from tests.llm.support import corpus, records
 from tests.support import rows_of
 
 
 def test_the_bitmap_passes_every_key_and_few_others(spark):
     keys = spark.range(0, 20_000, 20)
-    passed = {row.id for row in spark.range(20_000).where(helpers.may_be_among(F.col("id"), keys, 1000)).collect()}
+    passed = {row.id for row in spark.range(20_000).where(membership.may_be_among(F.col("id"), keys, 1000)).collect()}
     assert passed >= set(range(0, 20_000, 20)) and len(passed) < 2000
 
 
-@pytest.mark.parametrize("bitmap_bytes", [1, 16, helpers.MAX_BITMAP_BYTES])
+@pytest.mark.parametrize("bitmap_bytes", [1, 16, membership.MAX_FILTER_BYTES])
 def test_decisions_do_not_depend_on_the_size_of_the_bitmap(spark, monkeypatch, bitmap_bytes):
-    monkeypatch.setattr(helpers, "MAX_BITMAP_BYTES", bitmap_bytes)
+    monkeypatch.setattr(membership, "MAX_FILTER_BYTES", bitmap_bytes)
     rows = [(number, f"text {number}") for number in range(100)] + [(3, "text 3"), (None, None), (None, None)]
     docs = corpus(spark, rows, clashing=True)
     verdicts = docs.select(helpers.doc_key(), F.expr("coalesce(doc_id % 3 = 0, true) as kept"))
