@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -24,8 +25,8 @@ from logkiln.workers import ship_library
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
-BUCKET_BITS = 18
-MAX_LANGUAGES = 256
+# N-grams are hashed into 2^bits buckets. Beyond 128 languages there are fewer, so that the model stays this small.
+MAX_BUCKET_BITS, MAX_MODEL_BYTES = 18, 128 << 20
 # As rows, a language's totals take up to 6 MB. Those of all languages could exceed Spark's limit on one result.
 LANGUAGES_PER_FETCH = 16
 # The weight, in each language's n-gram frequencies, of the mean over all languages.
@@ -43,6 +44,10 @@ class LanguageModel:
     languages: list[str]
     log_frequencies: np.ndarray
 
+    @property
+    def bucket_bits(self) -> int:
+        return len(self.log_frequencies).bit_length() - 1
+
 
 class _Vocabulary:
     """The distinct words of a batch, and the buckets of their n-grams in lower case."""
@@ -53,32 +58,33 @@ class _Vocabulary:
         self.words_per_text, self.index = words.counts, distinct.indices.to_numpy()
         self.spelled = Texts(pc.utf8_lower(distinct.dictionary.cast(pa.large_string())))
 
-    def buckets(self) -> Iterator[np.ndarray]:
+    def buckets(self, bits: int) -> Iterator[np.ndarray]:
         """For each length, the bucket of the n-gram that ends at each byte. A line feed marks both ends of a word."""
         last = self.spelled.bytes.astype(np.uint64)
         gram = last
         for length in range(LONGEST_NGRAM):
             if length:
                 gram = np.roll(np.where(last == ord("\n"), last, gram), 1) << 8 | last
-            yield ((gram | length << 56) * GOLDEN >> (64 - BUCKET_BITS)).view(np.int64)
+            yield ((gram | length << 56) * GOLDEN >> (64 - bits)).view(np.int64)
 
 
-def train(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
+def train(docs: DataFrame) -> LanguageModel:
     """Count the n-grams of every whole ``text`` by its ``lang``. Rows that lack either are ignored.
 
-    The model takes a megabyte for each language, however large the corpus. More than ``max_languages`` are refused.
+    The model takes a megabyte for each language, however large the corpus, and never more than ``MAX_MODEL_BYTES``.
+    Texts count at any length and repeated rows each time, other columns are ignored, and no rows give no languages.
     """
     labelled = docs.where("lang is not null and text is not null")
     labelled = labelled.selectExpr("string(lang) as lang", "make_valid_utf8(text) as text")
-    if docs.select("lang").dropna().distinct().limit(max_languages + 1).count() > max_languages:
-        raise ValueError(f"lang has more than {max_languages} values")
+    buckets_each = MAX_MODEL_BYTES // np.float32().itemsize // max(docs.select("lang").dropna().distinct().count(), 1)
+    bits = min(max(buckets_each.bit_length() - 1, 1), MAX_BUCKET_BITS)
 
     ship_library(docs.sparkSession)
-    partial = labelled.mapInArrow(_count_ngrams, "lang string, bucket bigint, count bigint")
-    totals = partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
+    by_task = labelled.mapInArrow(partial(_count_ngrams, bits=bits), "lang string, bucket bigint, count bigint")
+    totals = by_task.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
     totals, seen = materialize_measured(totals, F.collect_set("lang"))
     languages = sorted(seen)
-    counts = np.zeros((1 << BUCKET_BITS, len(languages)), np.float32)
+    counts = np.zeros((1 << bits, len(languages)), np.float32)
     if not languages:
         return LanguageModel(languages, counts)
     for some in batched(languages, LANGUAGES_PER_FETCH):
@@ -91,16 +97,16 @@ def train(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
     return LanguageModel(languages, np.log(np.where(smoothed > 0, smoothed, 1)))
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
         for language in batch["lang"].unique().to_pylist():
             column = batch["text"].filter(pc.equal(batch["lang"], language))
-            total = totals.setdefault(language, np.zeros(1 << BUCKET_BITS))
+            total = totals.setdefault(language, np.zeros(1 << bits))
             for rows in small_batches(column):
                 words = _Vocabulary(Texts(column[rows]))
                 uses = np.repeat(np.bincount(words.index), np.diff(words.spelled.offsets))
-                for buckets in words.buckets():
+                for buckets in words.buckets(bits):
                     total += np.bincount(buckets, uses, len(total))
     for language, total in totals.items():
         seen = np.flatnonzero(total)
@@ -157,7 +163,7 @@ def _word_log_likelihoods(words: _Vocabulary, model: LanguageModel) -> np.ndarra
 
     Every length of n-gram tells the same bytes again, so their evidence is averaged.
     """
-    per_byte = sum(model.log_frequencies.take(buckets, axis=0) for buckets in words.buckets())
+    per_byte = sum(model.log_frequencies.take(buckets, axis=0) for buckets in words.buckets(model.bucket_bits))
     logs = _sums(np.ascontiguousarray(per_byte.T), np.diff(words.spelled.offsets)) / LONGEST_NGRAM
     return np.maximum(logs - logs.max(axis=0), np.log(_LEAST_LIKELIHOOD)).astype(np.float32)
 

@@ -1,5 +1,10 @@
 """Language identification on held-out documents and on planted mixtures."""
 
+import math
+import random
+import string
+
+import numpy as np
 import pytest
 
 from logkiln.llm import language, queries
@@ -55,9 +60,53 @@ def test_nothing_to_learn_from_or_to_identify(spark, model):
     assert language.identify(corpus(spark, [(1, "text")]), language.train(empty)).first().lang_pred == "und"
 
 
-def test_too_many_languages_are_refused(spark):
-    with pytest.raises(ValueError, match="more than 2"):
-        language.train(corpus(spark, [(1, "text", name) for name in "abc"], ", lang string"), max_languages=2)
+def test_three_hundred_languages_are_told_apart_by_a_model_of_bounded_size(spark):
+    draw = random.Random(3)
+    made_up = {f"l{n}": ["".join(draw.choices(string.ascii_lowercase, k=3)) for _ in range(6)] for n in range(300)}
+    docs, unseen = (
+        corpus(spark, [(0, prose(seed, 60, own), name) for name, own in made_up.items()], ", lang string").coalesce(2)
+        for seed in (1, 2)
+    )
+    model = language.train(docs)
+    assert len(model.languages) == 300 and model.log_frequencies.nbytes <= language.MAX_MODEL_BYTES
+    assert language.identify(unseen, model).where("lang_pred = lang").count() == 300
+
+
+def test_training_takes_odd_rows_and_a_tie_goes_to_the_first_name(spark):
+    rows = [(*row, name) for row in odd_rows() for name in ("zz", "yy", None)]
+    twins = language.train(corpus(spark, rows, ", lang string", clashing=True))
+    [found] = records(language.identify(corpus(spark, [(1, prose(1, 50))]), twins))
+    assert twins.languages == ["yy", "zz"] and (found["lang_pred"], found["score"]) == ("yy", 0.5)
+
+
+def plain_mixture(words, penalty):
+    """The best shares for one text, whose words are given as their likelihood in each language."""
+
+    def fitted(shares):
+        shares = [share / sum(shares) for share in shares]
+        while True:
+            totals = [sum(map(math.prod, zip(shares, word))) for word in words]
+            updated = [
+                sum(share * word[index] / total for word, total in zip(words, totals)) / len(words)
+                for index, share in enumerate(shares)
+            ]
+            if max(abs(new - old) for new, old in zip(updated, shares)) <= language.SHARE_TOLERANCE:
+                return sum(map(math.log, totals)) - sum(map(bool, shares)) * penalty * math.log(2 + len(words)), updated
+            shares = updated
+
+    _, everything = fitted([1] * len(words[0]))
+    starts = [[(share + language.SHARE_TOLERANCE) * (share >= least) for share in everything] for least in everything]
+    return max(map(fitted, starts))[1]
+
+
+def test_mixture_inference_equals_a_plain_loop_over_each_text():
+    draw = np.random.default_rng(4)
+    counts = draw.integers(1, 120, 40)
+    spoken = np.concatenate([draw.choice(4, count, p=draw.dirichlet([0.4] * 4)) for count in counts])
+    likelihoods = np.maximum(np.eye(4)[spoken], draw.random((len(spoken), 4)) ** 8).astype(np.float32)
+    expected = [plain_mixture(text.tolist(), 1.0) for text in np.split(likelihoods, counts.cumsum()[:-1])]
+    assert language._select(likelihoods.T, counts, 1.0).T == pytest.approx(np.array(expected), abs=2e-3)
+    assert {sum(map(bool, shares)) for shares in expected} >= {1, 2, 3}
 
 
 def test_the_model_is_the_same_however_many_languages_are_fetched_at_once(spark, monkeypatch):
