@@ -35,9 +35,12 @@ RULES = [
     Rule("hex", r"[0-9a-f]{32,}", 32),
 ]
 RANDOM = "random"
+MIN_LENGTH = 16
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 _TOKEN = "[A-Za-z0-9+/_-]"
+# A whole token that is too short to be scored, and has the form of a word or a number.
+_PLAIN_WORD = rf"(?<!{_TOKEN})(?!{_TOKEN}{{{MIN_LENGTH}}})(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)(?!{_TOKEN})"
 _IN_TOKEN = byte_class(_TOKEN.encode())
 _CHARACTER_START = byte_class(rb"[^\x80-\xBF]")
 # Symbol 0 stands for what lies before a token's first character.
@@ -87,16 +90,20 @@ def train(samples: DataFrame) -> SecretModel:
 def labelled_samples(docs: DataFrame, max_documents: int = 2000, random_strings: int = 10_000) -> DataFrame:
     """Samples for ``train``, for a corpus that comes without any.
 
-    Ordinary ones are the distinct tokens that no rule matches in up to ``max_documents`` documents, picked by hash,
-    and identifiers in the usual styles made from neighbouring tokens. Random ones are ``random_strings`` digests, in
-    each of the encodings that keys are issued in.
+    Ordinary ones are the distinct short words and numbers that no rule matches in up to ``max_documents`` documents,
+    picked by hash, and identifiers in the usual styles made from neighbouring ones. The corpus's long tokens are never
+    samples, since some are keys. So no token is scored by a model that has seen it, and no key hides those of its
+    kind. Random samples are ``random_strings`` digests, in each of the encodings that keys are issued in.
+
+    Texts are read whole at any length, null ones give nothing, and a repeated row counts once. Other columns are
+    ignored, and an empty table gives only the random samples.
     """
     share = 2 * max_documents / max(docs.count(), 1)
     drawn = docs.selectExpr("text", "pmod(xxhash64(doc_id, text), 1000000000000L) / 1e12 as draw")
     drawn = materialize(drawn.where(F.col("draw") < share).dropDuplicates(["draw"]))
     picked = drawn.join(drawn.select("draw").orderBy("draw").limit(max_documents), "draw", "left_semi")
     unmatched = F.regexp_replace("text", "|".join(rule.pattern for rule in RULES), " ")
-    runs = F.regexp_extract_all(unmatched, F.lit(f"{_TOKEN}+(?: {_TOKEN}+){{0,2}}"), 0)
+    runs = F.regexp_extract_all(unmatched, F.lit(f"{_PLAIN_WORD}(?: {_PLAIN_WORD}){{0,2}}"), 0)
     words = picked.select(F.explode(runs).alias("run")).select(F.split("run", " ").alias("words"))
     ordinary = words.select(F.explode(F.array_append("words", _identifier(F.col("words")))).alias("value")).distinct()
 
@@ -129,7 +136,9 @@ def _encodings(digest: Column) -> Column:
     return F.array(*cases, base64, F.translate(base64, "+/", "-_"), F.translate(F.reverse(base64), "+/", ""))
 
 
-def find_secrets(docs: DataFrame, model: SecretModel, min_length: int = 16, min_score: float = 15.0) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: SecretModel, min_length: int = MIN_LENGTH, min_score: float = 15.0
+) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` (in code points) of each, by start and then by rule.
 
     Each of the ``RULES`` gives its leftmost matches that do not overlap each other, whole. A token of ``min_length``

@@ -1,14 +1,18 @@
 """Secret scans against plain regular expressions and on held-out strings. All credentials here are made up."""
 
 import hashlib
+import math
 import random
 import re
 import string
+from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from logkiln.llm import queries, secret_scan
-from tests.llm.support import corpus, odd_rows, records, sample_table
+from tests.llm.support import corpus, odd_rows, prose, records, sample_table
 from tests.support import data_folder
 
 PLAIN_RULES = [
@@ -64,6 +68,63 @@ def test_the_models_tell_unseen_keys_from_unseen_identifiers(spark, model):
     assert sum(bool(found[identifier]) for identifier in identifiers) <= 0.01 * len(identifiers)
 
 
+@pytest.mark.parametrize("size", [1000, 6000], ids=["all_in_the_sample", "most_outside_it"])
+def test_keys_are_found_in_the_very_table_that_the_models_learn_from(spark, tmp_path, record_property, size):
+    draw, docs = random.Random(4), sample_table(scale="sf0.1")[:size]
+    letters, digits = string.ascii_letters, string.digits
+    alphabets = [letters + digits, letters + digits + "+/", letters[:26] + digits, letters[26:] + digits, letters]
+    keys = ["".join(draw.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(60)]
+    words = sorted(set(re.findall(r"\b[a-z]{6,}\b", " ".join(doc["text"] for doc in docs[:200]))))
+    identifiers = [joint.join(draw.sample(words, 3)) for joint in "_-/" for _ in range(100)]
+    identifiers += ["".join(word.title() for word in draw.sample(words, 3)) for _ in range(100)]
+    planted = {}
+    for doc, value in zip(draw.sample(docs, len(keys + identifiers)), keys + identifiers):
+        doc["text"], planted[doc["doc_id"]] = f"{value} {doc['text']}", value
+    pq.write_table(pa.Table.from_pylist(docs), tmp_path / "documents.parquet")
+
+    spans = {row["doc_id"]: row["spans"].split(",") for row in records(queries.document_secrets(spark, tmp_path))}
+    flagged = {value for doc_id, value in planted.items() if f"random:0:{len(value)}" in spans[doc_id]}
+    found, mistaken = (len(flagged.intersection(values)) / len(values) for values in (keys, identifiers))
+    elsewhere = sum(span.startswith("random:") for own in spans.values() for span in own) - len(flagged)
+    record_property("rates", (found, mistaken, elsewhere))
+    assert found >= 0.98 and mistaken <= 0.01 and elsewhere <= 0.002 * size
+
+
+def test_scores_equal_those_of_two_plain_markov_models(spark):
+    draw = random.Random(6)
+    keys = ["".join(draw.choices(secret_scan.ALPHABET, k=20)) for _ in range(60)]
+    samples = [(key, True) for key in keys[:50]]
+    samples += [(word, False) for word in prose(1, 300, ["ba", "Lo", "_t"]).split()]
+    seen = Counter(
+        (is_random, f"  {value}"[end - order : end], following)
+        for value, is_random in samples
+        for end in range(2, len(value) + 2)
+        for order in range(3)
+        for following in (value[end - 2], None)
+    )
+
+    def chance(is_random, context, symbol):
+        shorter = chance(is_random, context[1:], symbol) if context else 1 / len(secret_scan.ALPHABET)
+        return (seen[is_random, context, symbol] + 20 * shorter) / (seen[is_random, context, None] + 20)
+
+    def score(token):
+        steps = [(f"  {token}"[place : place + 2], symbol) for place, symbol in enumerate(token)]
+        return sum(math.log(chance(True, *step) / chance(False, *step)) for step in steps)
+
+    model = secret_scan.train(spark.createDataFrame(samples, "value string, is_random boolean"))
+    tokens = [*keys[50:], "baLo_tbabaLoLo_tba"]
+    [row] = records(secret_scan.find_secrets(corpus(spark, [(1, " ".join(tokens))]), model, min_score=-math.inf))
+    assert [span["score"] for span in row["secrets"]] == pytest.approx(list(map(score, tokens)), abs=1e-3)
+
+
+def test_samples_from_odd_rows_hold_no_token_that_could_be_scored(spark):
+    rows = [*odd_rows(), (1, "plain aB3dE5 qwertzuiopasdfghjkl token=lowercase")]
+    samples = secret_scan.labelled_samples(corpus(spark, rows, clashing=True), random_strings=2)
+    ordinary = [row["value"] for row in records(samples.where("not is_random"))]
+    assert "plain" in ordinary and len(set(ordinary)) == len(ordinary)
+    assert not re.search("(?i)ab3de5|qwertz|lowercase|xxx", " ".join(ordinary))
+
+
 def test_the_report_counts_and_digests_the_fixed_spans(spark):
     texts = {row["doc_id"]: row["text"] for row in sample_table()}
     report = records(queries.document_secrets(spark, data_folder("sf0.01")))
