@@ -1,77 +1,110 @@
 """Finding documents that quote a benchmark, by Wu-Manber search for the windows of its items.
 
-The benchmark is dealt into shards of bounded size. Each shard's tables are broadcast for one pass over the corpus,
-so with a single shard nothing is shuffled. The hits of further shards are stored and joined in.
+Executors fill the search tables, whose size is bounded. One pass over the corpus then gives the few runs of words that
+may be windows. These are joined to the benchmark's windows by bucket, and their words are compared there. So the corpus
+is searched once for a benchmark of any size, and the benchmark never passes through Spark's driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from fractions import Fraction
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.llm.corpus import annotate, doc_key, spare_name, unchanged_where, with_fact
-from logkiln.llm.texts import Spans, Texts, as_lists, bounds_of, byte_class, ranges
-from logkiln.llm.wu_manber import WuManber
-from logkiln.operators.ordered import with_running
+from logkiln.llm.corpus import annotate, doc_key, spare_name, with_fact
+from logkiln.llm.texts import Spans, Texts, as_lists, byte_class, ranges
+from logkiln.llm.wu_manber import MAX_CELL_BITS, WuManber
+from logkiln.operators.grouping import lookup
+from logkiln.operators.membership import gathered_words
 from logkiln.scratch import materialize, materialize_measured
 
 WINDOW_WORDS = 13
 CONTAMINATED_SHARE = 0.05
-SHARD_BYTES = 8 << 20
 
 _WORD = byte_class(rb"[0-9a-z\x80-\xFF]")
-_HITS = "n_words bigint, hit_words array<int>, item_ids array<string>"
+_BYTES_PER_WORD = 6
+_RUNS = "runs array<struct<first int, length int, bucket bigint, words binary>>"
+_WINDOW = ["bucket", "words"]
 
 
 def _words(texts: Texts) -> Spans:
     return texts.lower().words(_WORD)
 
 
-class BenchmarkIndex:
-    """The distinct windows of some items: a searcher for each length, and the items that each window is from."""
-
-    def __init__(self, items: pa.Table, window_words: int):
-        self._searchers: list[tuple[WuManber, np.ndarray, np.ndarray]] = []
-        self._item_ids = items["item_id"].combine_chunks()
-        if not items.num_rows:
-            return
-        words = _words(Texts(items["text"].combine_chunks()))
-        numbered = words.strings().dictionary_encode()
-        numbers, hashes = numbered.indices.to_numpy(), np.empty(len(numbered.dictionary), np.uint64)
-        hashes[numbers] = words.hashes()
-        lengths = np.minimum(words.counts, window_words)
+def _runs(words: Spans, hashes: np.ndarray, searcher: WuManber, ends: Mapping[int, np.ndarray]) -> pa.Array:
+    """Each text's runs of words, given for each length the indexes of their last words."""
+    nothing = np.empty(0, np.int64)
+    last = np.concatenate([nothing, *ends.values()])
+    length = np.repeat(np.array(list(ends), np.int64), np.array([len(some) for some in ends.values()], np.int64))
+    buckets = [searcher.buckets(hashes, some, size).view(np.int64) for size, some in ends.items()]
+    order = np.argsort(last)
+    first, length = (last - length + 1)[order], length[order]
+    each_word = as_lists(np.append(0, np.cumsum(length)), words.strings(ranges(first, length)))
+    fields = {
+        "first": first - words.bounds[words.owner[first]],
+        "length": length,
+        "bucket": np.concatenate([nothing, *buckets])[order],
+        "words": pc.binary_join(each_word, pa.scalar(b" ", pa.large_binary())),
+    }
+    return as_lists(np.searchsorted(last[order], words.bounds), fields)
+
+
+def _indexed(items: DataFrame, searcher: WuManber, window_words: int) -> DataFrame:
+    """Add each item's windows as ``runs``. The first item of each batch also has all its ``entries`` in the tables."""
+
+    def index(texts: Texts) -> dict:
+        words = _words(texts)
+        hashes, lengths, ends = words.hashes(), np.minimum(words.counts, window_words), {}
+        cells, bits = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
         for length in np.unique(lengths[lengths > 0]).tolist():
-            first = ranges(words.bounds[:-1], np.where(lengths == length, words.counts - length + 1, 0))
-            windows = numbers[first[:, None] + np.arange(length)]
-            whole_rows = windows.view(f"S{windows.itemsize * length}")[:, 0]
-            _, example, pattern = np.unique(whole_rows, return_index=True, return_inverse=True)
-            searcher = WuManber(windows[example], numbered.dictionary, hashes)
-            self._searchers.append((searcher, bounds_of(np.bincount(pattern)), words.owner[first][np.argsort(pattern)]))
-
-    def hits(self, texts: Texts) -> dict:
-        """Each text's number of words, the indexes of those inside an occurrence, and the items that occur."""
+            ends[length] = ranges(words.bounds[:-1] + length - 1, (lengths == length) * (words.counts - length + 1))
+            for whole, part in zip((cells, bits), searcher.entries(hashes, ends[length], length)):
+                whole.append(part)
+        entries = {"cell": np.concatenate(cells), "bits": np.concatenate(bits).view(np.int64)}
+        bounds = np.minimum(np.arange(len(texts) + 1), 1) * len(entries["cell"])
+        return {"runs": _runs(words, hashes, searcher, ends), "entries": as_lists(bounds, entries)}
+
+    return annotate(items, index, f"{_RUNS}, entries array<struct<cell int, bits bigint>>").drop("text")
+
+
+def _quotes(docs: DataFrame, benchmark: DataFrame, window_words: int, max_cell_bits: int) -> DataFrame:
+    """``doc_key``, ``n_words``, ``hit_words`` and ``item_ids`` of the documents in which a window occurs."""
+    items = benchmark.selectExpr("string(item_id) as item_id", "text")
+    size = items.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    searcher = WuManber.for_patterns(size // _BYTES_PER_WORD, max_cell_bits)
+    own_length = F.get("runs.length", 0)
+    items, lengths = materialize_measured(_indexed(items, searcher, window_words), F.collect_set(own_length))
+    cells = gathered_words(items.select(F.inline("entries")), searcher.size).view(np.uint64)
+    shared = docs.sparkSession.sparkContext.broadcast(cells)
+
+    def search(texts: Texts) -> dict:
         words = _words(texts)
-        hashes, is_hit, quoted = words.hashes(), np.zeros(len(words), bool), [np.empty(0, np.int64)]
-        for searcher, bounds, items in self._searchers:
-            first, pattern = searcher.search(words, hashes)
-            for step in range(searcher.length):
-                is_hit[first + step] = True
-            text, pattern = np.divmod(np.unique(words.owner[first] << 32 | pattern), 2**32)
-            counts = bounds[pattern + 1] - bounds[pattern]
-            quoted.append(np.repeat(text, counts) << 32 | items[ranges(bounds[pattern], counts)])
-        hit = np.flatnonzero(is_hit)
-        text, item = np.divmod(np.unique(np.concatenate(quoted)), 2**32)
-        return {
-            "n_words": words.counts,
-            "hit_words": as_lists(np.searchsorted(hit, words.bounds), hit - words.bounds[words.owner[hit]]),
-            "item_ids": as_lists(np.searchsorted(text, np.arange(len(texts) + 1)), self._item_ids.take(item)),
-        }
+        hashes = words.hashes()
+        ends = {length: searcher.search(shared.value, words, hashes, length) for length in lengths}
+        return {"n_words": words.counts, "runs": _runs(words, hashes, searcher, ends)}
+
+    found = annotate(docs.select(doc_key(), "text"), search, f"n_words bigint, {_RUNS}")
+    found = materialize(found.select("doc_key", "n_words", F.inline("runs")))
+    shared.unpersist()
+
+    # A window is looked up once for each document, however often it occurs there.
+    found = found.groupBy("doc_key", "n_words", "length", *_WINDOW).agg(F.collect_set("first").alias("firsts"))
+    windows = items.select("item_id", F.inline("runs")).groupBy(*_WINDOW)
+    windows = windows.agg(F.collect_set("item_id").alias("item_ids"))
+    hit = F.flatten(F.transform("firsts", lambda first: F.sequence(first, first + F.col("length") - 1)))
+    lists = {"hit_words": F.collect_set(hit), "item_ids": F.collect_set("item_ids")}
+    united = [F.sort_array(F.array_distinct(F.flatten(parts))).alias(name) for name, parts in lists.items()]
+    return lookup(found, windows, _WINDOW).groupBy("doc_key", "n_words").agg(*united)
+
+
+def _is_contaminated(share: float) -> Column:
+    least, hit = Fraction(share).limit_denominator(), F.size("hit_words").cast("bigint")
+    return (hit > 0) & (hit * least.denominator >= F.col("n_words") * least.numerator)
 
 
 def find_contamination(
@@ -79,57 +112,31 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
     share: float = CONTAMINATED_SHARE,
-    shard_bytes: int = SHARD_BYTES,
+    max_cell_bits: int = MAX_CELL_BITS,
 ) -> DataFrame:
     """Add ``n_words``, ``hit_words`` (their indexes), ``n_hit``, the sorted ``item_ids`` and ``contaminated``.
 
     Words are runs of ASCII letters and digits and of all other scripts; A to Z count as lower case. A window is
     ``window_words`` consecutive words of the ``text`` of a ``benchmark`` item, or all of them if it has fewer. A word
     is hit if it lies in an occurrence of a window. A document is contaminated if some of its words are hit, and at
-    least ``share`` of them.
+    least ``share`` of them. ``max_cell_bits`` bounds the search tables, and changes no result.
 
     A null or empty text has no words, on either side, and an empty benchmark hits nothing. Each ``item_id`` is listed
-    once, as text; an item without one hits words but is not listed. No shard holds more of the benchmark than
-    ``shard_bytes`` and one item. Texts are searched whole at any length. Every row stays, also a repeated one; an
-    empty table stays empty. Other columns pass through, unless they have the name of a result.
+    once, as text; an item without one hits words but is not listed. Texts are searched whole at any length. Every row
+    stays, also a repeated one; an empty table stays empty. Other columns pass through, unless they have the name of a
+    result.
     """
-    items = benchmark.selectExpr("string(item_id) as item_id", "text").where("text is not null").distinct()
-    items = items.withColumn("size", F.expr("octet_length(text) + zeroifnull(octet_length(item_id)) + 1"))
-    items = with_running(items, [], ["item_id", "text"], {"end": (F.sum, "size")})
-    items, shards = materialize_measured(
-        items.selectExpr("item_id", "text", f"(end - size) div {shard_bytes} as shard"), F.collect_set("shard")
-    )
-
-    def index_of(shard: int) -> Broadcast:
-        index = BenchmarkIndex(items.where(F.col("shard") == shard).toArrow(), window_words)
-        return docs.sparkSession.sparkContext.broadcast(index)
-
-    def search(rows: DataFrame, index: Broadcast) -> DataFrame:
-        return annotate(rows, lambda texts: index.value.hits(texts), _HITS)
-
-    def stored_hits(shard: int) -> DataFrame:
-        index = index_of(shard)
-        hits = materialize(search(docs.select(doc_key(), "text"), index).where("size(hit_words) > 0").drop("text"))
-        index.unpersist()
-        return hits
-
-    lists = ("hit_words", "item_ids")
-    if further := [stored_hits(shard) for shard in sorted(shards)[1:]]:
-        united = F.struct(*(F.flatten(F.collect_set(name)).alias(name) for name in lists))
-        more = spare_name(docs, "more_hits")
-        joined = with_fact(docs, reduce(DataFrame.union, further).groupBy("doc_key").agg(united.alias(more)), more)
-        both = {name: F.concat(name, F.coalesce(F.col(more)[name], F.array())) for name in lists}
-        found = search(joined, index_of(0)).withColumns(both).drop(more)
-    else:
-        found = search(docs, index_of(0))
+    lists, name = ("hit_words", "item_ids"), spare_name(docs, "quotes")
+    quotes = _quotes(docs, benchmark, window_words, max_cell_bits).select("doc_key", F.struct(*lists))
+    counted = annotate(with_fact(docs, quotes, name), lambda texts: {"n_words": _words(texts).counts}, "n_words bigint")
+    found = counted.withColumns({one: F.coalesce(F.col(name)[one], F.array()) for one in lists}).drop(name)
+    return found.withColumns({"n_hit": F.size("hit_words").cast("bigint"), "contaminated": _is_contaminated(share)})
 
-    least, hit = Fraction(share).limit_denominator(), F.size("hit_words").cast("bigint")
-    found = found.withColumns({name: F.sort_array(F.array_distinct(F.array_compact(name))) for name in lists})
-    return found.withColumns(
-        {"n_hit": hit, "contaminated": (hit > 0) & (hit * least.denominator >= F.col("n_words") * least.numerator)}
-    )
 
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows that ``find_contamination`` with these ``options`` does not call contaminated, unchanged."""
-    return unchanged_where(docs, lambda rows: find_contamination(rows, benchmark, **options).where("not contaminated"))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, share: float = CONTAMINATED_SHARE
+) -> DataFrame:
+    """The rows that ``find_contamination`` does not call contaminated, unchanged."""
+    contaminated = _quotes(docs, benchmark, window_words, MAX_CELL_BITS).where(_is_contaminated(share))
+    name = spare_name(docs, "contaminated")
+    return with_fact(docs, contaminated.select("doc_key", "n_words"), name).where(F.isnull(name)).drop(name)

@@ -1,80 +1,95 @@
-"""Wu-Manber search (1994) for many patterns of one length, with words as its alphabet."""
+"""Wu-Manber search (1994) for any number of patterns, with words as its alphabet.
+
+The *shift table* tells, for a block of words, how far the search may move before a pattern could end. Where it may not
+move, a hash of that last block and of the words before it names a *bucket* of patterns. The tables hold only which
+buckets are filled, not the patterns, so their size is bounded. More patterns only make shifts shorter and stops more
+frequent; the caller compares the words at each stop with the patterns of its bucket.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from logkiln.llm.texts import GOLDEN, Spans, mix, ranges
+from logkiln.llm.texts import GOLDEN, Spans, mix
 
 BLOCK_WORDS = 2
 LANE_WORDS = 128
-_SLOTS_PER_BLOCK = 8
-_CANDIDATES_AT_ONCE = 1 << 16
+# Each table has 2^bits cells of eight bytes, so both together take at most 64 MB.
+MIN_CELL_BITS, MAX_CELL_BITS = 14, 22
+
+# A cell of the shift table has four slots, with a bit for each distance from a pattern's end at which a block occurs.
+_DISTANCES = 16
+_MARKS_PER_BUCKET = 4
 
 
+@dataclass(frozen=True)
 class WuManber:
-    """The tables for some distinct ``patterns``: rows of indexes into a ``vocabulary``, whose words have ``hashes``.
-
-    The shift table tells, for a block of words, how far the search may move before a pattern could end. The
-    patterns are kept in buckets by the hash of their last block, and within those by a hash of the words before it.
-    """
-
-    def __init__(self, patterns: np.ndarray, vocabulary: pa.Array, hashes: np.ndarray):
-        self._patterns, self._vocabulary = patterns, vocabulary
-        self.length = patterns.shape[1]
-        self._block = min(BLOCK_WORDS, self.length)
-        self._slot_bits = max((_SLOTS_PER_BLOCK * len(patterns)).bit_length(), 16)
-
-        symbols, last = hashes[patterns].reshape(-1), np.arange(self.length - 1, patterns.size, self.length)
-        longest = self.length - self._block + 1
-        self._shift = np.full(1 << self._slot_bits, longest, np.min_scalar_type(longest))
-        for distance in reversed(range(longest)):
-            self._shift[self._slots(symbols, last - distance)] = distance
-        keys = self._bucket_keys(symbols, last)
-        self._in_buckets = np.argsort(keys)
-        self._keys = keys[self._in_buckets]
-
-    def search(self, words: Spans, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and the pattern of every occurrence that lies within one text."""
-        stops = self.stops(hashes)
-        stops = stops[words.owner[stops] == words.owner[stops - self.length + 1]]
-        parts = np.array_split(stops, len(stops) // _CANDIDATES_AT_ONCE + 1)
-        first, pattern = np.concatenate([self._confirm(words, hashes, some) for some in parts], axis=1)
-        return first, pattern
-
-    def stops(self, hashes: np.ndarray) -> np.ndarray:
+    """The layout of both tables in one array of cells. Patterns only set bits, so tasks can fill it side by side."""
+
+    cell_bits: int
+
+    @classmethod
+    def for_patterns(cls, count: int, max_cell_bits: int = MAX_CELL_BITS) -> WuManber:
+        return cls(min(max(count.bit_length() + 1, MIN_CELL_BITS), max_cell_bits))
+
+    @property
+    def size(self) -> int:
+        return 2 << self.cell_bits
+
+    def buckets(self, hashes: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
+        """The bucket of the ``length`` words up to each ``last``."""
+        block = min(BLOCK_WORDS, length)
+        return self._suffixes(hashes, last, length) ^ mix(_hash_up_to(hashes, last - block, length - block) + GOLDEN)
+
+    def entries(self, hashes: np.ndarray, last: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The cells, and the bits in them, that the patterns of ``length`` words up to each ``last`` set."""
+        nearest = np.full(len(hashes), _DISTANCES, np.uint64)
+        for distance in reversed(range(self._longest_shift(length))):
+            nearest[last - distance] = distance
+        ends = np.flatnonzero(nearest < _DISTANCES)
+        slot_cells, offsets = self._slots(hashes, ends, length)
+        bucket_cells, marks = self._marks(self.buckets(hashes, last, length))
+        return np.concatenate([slot_cells, bucket_cells]), np.concatenate([1 << (offsets + nearest[ends]), marks])
+
+    def search(self, cells: np.ndarray, words: Spans, hashes: np.ndarray, length: int) -> np.ndarray:
+        """The last word of every occurrence of a pattern of this ``length`` within one text, and of few other runs."""
+        last = self.stops(cells, hashes, length)
+        last = last[words.owner[last] == words.owner[last - length + 1]]
+        cell, marks = self._marks(self.buckets(hashes, last, length))
+        return last[cells[cell] & marks == marks]
+
+    def stops(self, cells: np.ndarray, hashes: np.ndarray, length: int) -> np.ndarray:
         """The words at which the shift table lets a pattern end. One cursor for each lane of words moves in step."""
-        cursor = np.arange(self.length - 1, len(hashes), LANE_WORDS)
+        cursor = np.arange(length - 1, len(hashes), LANE_WORDS)
         limit = np.minimum(cursor + LANE_WORDS, len(hashes))
         stops = [cursor[:0]]
         while len(cursor):
-            shift = self._shift[self._slots(hashes, cursor)]
+            cell, offset = self._slots(hashes, cursor, length)
+            distances = cells[cell] >> offset | 1 << self._longest_shift(length)
+            shift = np.bitwise_count(~distances & (distances - 1))
             stops.append(cursor[shift == 0])
             cursor = cursor + np.maximum(shift, 1)
             in_lane = cursor < limit
             cursor, limit = cursor[in_lane], limit[in_lane]
         return np.concatenate(stops)
 
-    def _confirm(self, words: Spans, hashes: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """Compare the bytes of the words up to each ``last`` with those of the patterns that its bucket offers."""
-        keys = self._bucket_keys(hashes, last)
-        start = np.searchsorted(self._keys, keys)
-        offered = np.searchsorted(self._keys, keys, "right") - start
-        first, pattern = np.repeat(last - self.length + 1, offered), self._in_buckets[ranges(start, offered)]
-        if not len(first):
-            return np.empty((2, 0), np.int64)
-        found = words.strings((first[:, None] + np.arange(self.length)).reshape(-1))
-        equal = pc.equal(found, self._vocabulary.take(self._patterns[pattern].reshape(-1)))
-        return np.stack([first, pattern])[:, equal.to_numpy(zero_copy_only=False).reshape(-1, self.length).all(axis=1)]
-
-    def _slots(self, hashes: np.ndarray, last: np.ndarray) -> np.ndarray:
-        return (_hash_up_to(hashes, last, self._block) >> (64 - self._slot_bits)).view(np.int64)
-
-    def _bucket_keys(self, hashes: np.ndarray, last: np.ndarray) -> np.ndarray:
-        prefix = mix(_hash_up_to(hashes, last - self._block, self.length - self._block))
-        return (self._slots(hashes, last).view(np.uint64) << (64 - self._slot_bits)) | (prefix >> self._slot_bits)
+    @staticmethod
+    def _longest_shift(length: int) -> int:
+        return min(max(length - BLOCK_WORDS, 0) + 1, _DISTANCES)
+
+    @staticmethod
+    def _suffixes(hashes: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
+        return mix(_hash_up_to(hashes, last, min(BLOCK_WORDS, length)) + length)
+
+    def _slots(self, hashes: np.ndarray, last: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        suffixes = self._suffixes(hashes, last, length)
+        return (suffixes >> (64 - self.cell_bits)).view(np.int64), (suffixes & 3) * _DISTANCES
+
+    def _marks(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        marks = np.bitwise_or.reduce([1 << (buckets >> 6 * mark & 63) for mark in range(_MARKS_PER_BUCKET)])
+        return (buckets >> (64 - self.cell_bits) | 1 << self.cell_bits).view(np.int64), marks
 
 
 def _hash_up_to(hashes: np.ndarray, last: np.ndarray, count: int) -> np.ndarray:
