@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logkiln.llm import quality
+from logkiln.llm.corpus import doc_key, kept_once, texts_of
 from logkiln.llm.decontamination import drop_contaminated
 from logkiln.llm.encoders import TokenizerFile
 from logkiln.llm.line_chunks import remove_repeated_chunks
-from logkiln.llm.near_duplicates import drop_near_duplicates
+from logkiln.llm.near_duplicates import near_duplicate_groups
 from logkiln.llm.packing import pack
 from logkiln.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, read_table
 from logkiln.paths import OwnFolder
@@ -27,14 +28,18 @@ from logkiln.session import get_session, tune
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and short texts among it. Cutoffs are calibrated for each language."""
+    """Drop what the quality rules reject, null and short texts among it. Cutoffs are calibrated for each language.
+
+    Texts are measured whole at any length, one right at a cutoff stays, and repeated rows stay or go together.
+    """
     return quality.drop_low_quality(docs, quality.calibrate(docs, read_table(spark, sf_dir, "labels"), "lang"))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated chunks of lines, keep ``n_chars`` true, and drop the documents of which that leaves nothing.
 
-    Rows from which nothing is cut stay as they are, also null and empty texts and repeated rows.
+    Rows from which nothing is cut stay as they are, also null and empty texts and repeated rows. Texts are searched
+    whole at any length, and the document with the smallest id keeps a chunk.
     """
     tune(spark)
     cut = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").alias("original")))
@@ -47,18 +52,48 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates, and one of repeated rows. Blank texts form no group."""
-    tune(spark)
-    return drop_near_duplicates(docs)
+    """Keep the first document of each group of near duplicates, and one of repeated rows. Blank texts form no group.
+
+    Cutting the lines that two near copies share leaves a remnant that no longer resembles its original. So a document
+    that has lost lines takes part both as it is and as it was, and goes if either is a copy of an earlier document.
+    Texts count whole at any length, and a pair right at the threshold is a copy.
+    """
+    uncut = materialize(_uncut_texts(docs, read_table(spark, sf_dir)))
+    groups = materialize(near_duplicate_groups(docs.select("doc_id", "text").union(uncut)))
+    both_forms = groups.join(uncut.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id")
+    both_forms = both_forms.agg(F.expr("bool_and(component_id = doc_id) as is_first"))
+    verdicts = groups.join(both_forms, "doc_id", "left").select("doc_key", F.coalesce("is_first", "kept").alias("kept"))
+    return kept_once(docs, verdicts)
+
+
+def _uncut_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of each original of which ``docs`` holds only some lines. Its id must be its own."""
+
+    def outline(rows: DataFrame, name: str) -> DataFrame:
+        lines = F.transform(F.array_remove(F.split("text", "\n"), ""), lambda line: F.xxhash64(line)).alias("lines")
+        return rows.select("doc_id", F.struct(doc_key(), lines).alias(name))
+
+    forms = outline(docs, "cut").unionByName(outline(originals, "whole"), allowMissingColumns=True)
+    if_alone = [F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in ("cut", "whole")]
+    pairs = forms.where("doc_id is not null").groupBy("doc_id").agg(*if_alone)
+    is_shorter = F.size("cut.lines").between(1, F.size("whole.lines") - 1)
+    cut = pairs.where(is_shorter & (F.size(F.array_except("cut.lines", "whole.lines")) == 0))
+    return texts_of(originals, cut.select("whole.doc_key")).select("doc_key.doc_id", "text")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more quotes the benchmark. Null and empty texts stay."""
+    """Drop the documents of which a twentieth or more quotes the benchmark, also exactly a twentieth.
+
+    Texts are searched whole at any length, null and empty ones stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces, with their token ids, of sequences of 2048 tokens. A null or empty text is its end token alone."""
+    """The pieces, with their token ids, of sequences of 2048 tokens. A null or empty text is its end token alone.
+
+    A long text runs on over as many sequences as it needs. Rows are packed in the order read, repeated ones each time.
+    """
     tune(spark)
     return pack(docs, TokenizerFile.load(PACKING_TOKENIZER), END_OF_DOCUMENT)
 

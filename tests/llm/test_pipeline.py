@@ -4,13 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from logkiln.llm.near_duplicates import near_duplicate_groups
+from logkiln.llm.queries import read_table
 from logkiln.scratch import application_folder, materialize
 from logkiln.workers import ship_library
 from tests.llm.support import corpus, odd_rows, prose, records
-from tests.support import rows_of
+from tests.support import data_folder, rows_of
 
 FOOTER = "\n".join(prose(500 + line, 8) for line in range(20))
 ITEM = prose(600, 30)
+VERSES = [prose(700 + line, 60) for line in range(10)]
 CLEAN = range(200)
 JUNK = range(200, 260)
 PLANTED = {
@@ -20,6 +23,8 @@ PLANTED = {
     303: prose(303, 200),
     304: prose(303, 200) + " and a little more",
     305: f"{prose(305, 100)} {ITEM}",
+    306: "\n".join(VERSES),
+    307: "\n".join([*VERSES[:5], VERSES[5] + " changed", *VERSES[6:]]),
 }
 
 
@@ -49,7 +54,7 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, folder):
     assert dropped == {
         "quality_rules": [None, *JUNK, *range(9000, 9007)],
         "line_dedup": [302],
-        "near_dedup": [304, 9020],
+        "near_dedup": [304, 307, 9020],
         "decontamination": [305],
     }
     remaining = {row["doc_id"]: row for row in records(docs)}
@@ -63,10 +68,37 @@ def test_a_run_packs_what_remains_and_keeps_no_other_table(spark, folder):
     pieces = corpus_pipeline.run(spark, folder)
     assert [name.split("-")[0] for name in set(application_folder(spark).names("")) - before] == ["packing"]
     first_pieces = [doc_id for (doc_id,) in rows_of(pieces.where("start = 0"), "doc_id")]
-    assert first_pieces == [None, *CLEAN, 300, 301, 303, 9007, 9020, 9020]
+    assert first_pieces == [None, *CLEAN, 300, 301, 303, 306, 9007, 9020, 9020]
     assert pieces.where("length(ids) != 4 * length").isEmpty()
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_an_empty_table_stays_empty(spark, folder, stage):
     assert stage(spark, spark.read.parquet(f"{folder}/documents.parquet").where("doc_id < 0"), folder).collect() == []
+
+
+# The ids that each stage takes out of the odd rows.
+ODD_ROWS_DROPPED = {"quality_rules": [None, *range(9000, 9007)], "near_dedup": [9020]}
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_directly(spark, folder, name, stage):
+    # The last two have the ids of near copies in the folder, but texts of their own.
+    rows = [*odd_rows(), (303, prose(1, 60)), (304, prose(2, 60))]
+    docs = corpus(spark, rows, clashing=True).withColumn("lang", F.lit(None).cast("string"))
+    result = materialize(stage(spark, docs, folder))
+    if name == "packing":
+        assert rows_of(result.where("start = 0"), "doc_id") == rows_of(docs, "doc_id")
+    else:
+        assert result.dtypes == docs.dtypes and result.count() == len(rows) - len(ODD_ROWS_DROPPED.get(name, []))
+        assert rows_of(docs.exceptAll(result), "doc_id") == [(one,) for one in ODD_ROWS_DROPPED.get(name, [])]
+
+
+def test_no_near_copy_in_the_sample_survives_as_a_remnant(spark):
+    folder = data_folder("sf0.1")
+    docs = read_table(spark, folder)
+    copies = set(rows_of(near_duplicate_groups(docs).where("not kept"), "doc_id"))
+    cut = materialize(corpus_pipeline.deduplicate_lines(spark, docs, folder))
+    kept = corpus_pipeline.deduplicate_documents(spark, cut, folder)
+    before, after = set(rows_of(cut, "doc_id")), set(rows_of(kept, "doc_id"))
+    assert len(copies & before) > 30 and not copies & after and len(before - after - copies) <= 0.001 * len(before)

@@ -103,8 +103,9 @@ def test_broken_rules_fit_nothing_and_empty_tables_are_taken(spark):
 
 def test_each_rule_is_filed_under_its_rarest_whole_token(spark):
     urls = spark.range(2000).selectExpr("concat('https://site', id, '.example.com/news/', id % 2) as url")
-    sites = spark.range(5000).selectExpr("'block' as action", "concat('site', id, '.example.com') as host", "'/' as path")
-    index = rule_index(site_rules(sites).union(listed_rules(spark, [], ["/news/1|", "te7.example.c", "mple*ews"])), urls)
+    sites = spark.range(5000).selectExpr("'block' action", "concat('site', id, '.example.com') host", "'/' path")
+    patterns = listed_rules(spark, [], ["/news/1|", "te7.example.c", "mple*ews"])
+    index = rule_index(site_rules(sites).union(patterns), urls)
     filed = rows_of(index.where("not is_site"), "rule", "token", "urls")
     assert filed == [("/news/1|", "1", 1000), ("mple*ews", "", 2000), ("te7.example.c", "example", 2000)]
     # One expression is run for each URL, where trying all rules would run 5,000.
