@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logkiln.analytics import clients, estimates, latency, traffic
+from logkiln.analytics import caching, clients, estimates, latency, traffic
 from logkiln.plans.tables import update_daily_sketches
 from logkiln.queries.inputs import or_scratch, read_requests
 from logkiln.sources.store import read_lines
@@ -79,3 +79,8 @@ def approx_heavy_urls(spark: SparkSession, store: str, **options) -> DataFrame:
 def request_sample(spark: SparkSession, store: str, **options) -> DataFrame:
     """Every server error and a weighted, repeatable tenth of the other requests."""
     return estimates.request_sample(read_requests(spark, store), **options)
+
+
+def response_cache_savings(spark: SparkSession, store: str, **options) -> DataFrame:
+    """The requests, bytes and server time that a response cache would have saved on each route."""
+    return caching.response_cache_savings(read_requests(spark, store), **options)
