@@ -19,7 +19,6 @@ from logkiln.functions import keys
 from logkiln.functions.columns import reused
 from logkiln.functions.times import instant
 from logkiln.operators.grouping import lookup
-from logkiln.operators.records import no_text_reason
 from logkiln.operators.summaries import COLLECTION_TYPES, FIGURES, figures, summaries
 from logkiln.scratch import materialize
 from logkiln.sources.folder import LogFolder, run_on_lines

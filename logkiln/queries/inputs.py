@@ -15,6 +15,8 @@ from logkiln.sources.store import read_lines, read_notifications
 RUN_CLOCK = datetime(2025, 4, 10, 3, 4, 5, 678901, tzinfo=timezone.utc)
 EXPIRY_CLOCK = datetime(2025, 4, 10, tzinfo=timezone.utc)
 LIFECYCLE_CLOCKS = [datetime(2025, *day, tzinfo=timezone.utc) for day in ((4, 1), (4, 8), (4, 15), (5, 8))]
+SECOND_LOAD_FROM = datetime(2025, 3, 24, tzinfo=timezone.utc)
+INACTIVE_SINCE = datetime(2025, 3, 17, tzinfo=timezone.utc)
 TRAINING_CUTOFF = datetime(2025, 3, 31, tzinfo=timezone.utc)
 
 SITE_NAME, ORDER_PATH = "shop.example", "/pay/done"

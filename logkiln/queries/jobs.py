@@ -8,11 +8,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from logkiln.analytics import inventory
+from logkiln.functions.times import instant
 from logkiln.operators.records import EVENT_COLUMNS, REQUEST_COLUMNS
 from logkiln.operators.summaries import FIGURES
-from logkiln.plans import lifecycle, summarise, tables
+from logkiln.plans import erasure, lifecycle, summarise, tables
+from logkiln.plans.mart import RequestMart
 from logkiln.plans.versions import VersionedStore
-from logkiln.queries.inputs import EXPIRY_CLOCK, LIFECYCLE_CLOCKS, RUN_CLOCK, or_scratch
+from logkiln.queries.inputs import (
+    EXPIRY_CLOCK,
+    INACTIVE_SINCE,
+    LIFECYCLE_CLOCKS,
+    RUN_CLOCK,
+    SECOND_LOAD_FROM,
+    or_scratch,
+    read_events,
+)
 from logkiln.sources.store import read_files, read_lines, read_notifications, read_seen_files, read_uploads
 
 
@@ -114,3 +124,27 @@ def log_archive_compaction(spark: SparkSession, store: str, destination: str | N
     archive = lifecycle.Archive(spark, or_scratch(spark, destination))
     archive.add(read_files(spark, store), read_lines(spark, store), **options)
     return archive.contents()
+
+
+def dashboard_mart_load(
+    spark: SparkSession, store: str, destination: str | None = None, second_from: datetime = SECOND_LOAD_FROM
+) -> DataFrame:
+    """Load the earlier files and then all others into a star schema, and show how often each member is used."""
+    files, lines, destination = read_files(spark, store), read_lines(spark, store), or_scratch(spark, destination)
+    earlier = files.where(files["modified_at"] < instant(second_from)).select("source_file")
+    for number, loaded in enumerate([earlier, lines.select("source_file").distinct().subtract(earlier)], start=1):
+        RequestMart(spark, destination).load(lines, loaded, number)
+    return RequestMart(spark, destination).usage()
+
+
+def user_data_erasure(
+    spark: SparkSession,
+    store: str,
+    destination: str | None = None,
+    inactive_since: datetime = INACTIVE_SINCE,
+    clock: datetime = RUN_CLOCK,
+) -> DataFrame:
+    """Copy the store without any trace of the users who have been inactive, and restate the summaries concerned."""
+    users = erasure.inactive_users(read_events(spark, store), inactive_since)
+    job = erasure.Erasure(spark, or_scratch(spark, destination))
+    return job.run(read_files(spark, store), read_lines(spark, store), users, clock)

@@ -30,7 +30,8 @@ def lines_by_file(lines):
 
 def test_keys_are_relative_undecoded_and_include_empty_and_hidden_files(spark, tmp_path):
     logs = ["logs/a b+c%20%/記録-app.log", "logs/_app.log", "logs/_old/app.log", "logs/.app.log", "logs/app-10:00.log"]
-    logs += ["logs/day=1/app.log", "logs/_a=1/app.log", "logs/x._COPYING_/app.log", "logs/e\u0301\n?#\\*\u3000 /app.log"]
+    logs += ["logs/day=1/app.log", "logs/_a=1/app.log", "logs/x._COPYING_/app.log"]
+    logs += ["logs/e\u0301\n?#\\*\u3000 /app.log"]
     files = dict.fromkeys(logs, b"x") | {"logs/day=1/[empty].log": b"", "notes.txt": b"12345"}
     folder = LogFolder(spark, write_files(tmp_path / "access é {root}", files))
     listed = rows_of(folder.listing(prefix="").drop("problem").dropna(), "source_file", "size_bytes")
