@@ -60,3 +60,13 @@ def fit_classifier(features: np.ndarray, positive: np.ndarray, counts: np.ndarra
         if np.abs(step).max() < _TOLERANCE:
             break
     return weights
+
+
+def chances_by_cue(found: np.ndarray, silent: np.ndarray, recall: float) -> np.ndarray:
+    """For each cue, the chance that a candidate on which all labelers are ``silent`` is positive all the same.
+
+    Labelers that look only at a value find the same share of the positives, their ``recall``, after every cue. So what
+    they ``found`` after one tells how many they missed there (Elkan and Noto, 2008). A rare cue proves little.
+    """
+    missed = found * (1 - recall) / recall
+    return np.minimum(np.minimum(missed, silent) / (silent + PRIOR_VOTES / 2), MAX_ACCURACY)

@@ -32,6 +32,8 @@ IMPERSONAL_WORDS = """agreement association avenue bank city college commons com
     republic road school service software states street the united university version"""
 STREET_WORDS = "avenue boulevard drive lane road street"
 LOOSE_STREET_WORDS = "ave blvd court place rd square st way"
+STREET_ENDINGS = "allee gasse gatan laan platz straat strasse straße vej weg"
+STREET_OPENINGS = "avenida calle corso piazza plaza rua rue via"
 IBAN_COUNTRIES = "at be ch cz de dk es fi fr gb gr hu ie it lu nl no pl pt ro se"
 
 
@@ -133,6 +135,7 @@ _IS_EMBEDDED = Labeler(
     | candidate["after"].rlike(r"^(?:[A-Za-z_]|\.[0-9])"),
 )
 _DIGIT = "[0-9]"
+_HOME_CUE = _context("home_cue", 1, "address adresse deliver dirección lives? living moved resides? ship wohnt")
 
 KINDS = [
     Kind(
@@ -241,9 +244,34 @@ KINDS = [
         [
             _gazetteer("street_word", 1, r"(?<= )\w++$", STREET_WORDS),
             _regex("starts_with_a_year", -1, "^(?:19|20)[0-9]{2} "),
-            _context("home_cue", 1, "address deliver lives? living moved resides? ship"),
+            _HOME_CUE,
         ],
     ),
+    Kind(
+        "european_address",
+        r"\p{Ll} [0-9]",
+        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?= [0-9\p{{Lu}}d])(?:(?<={_either(STREET_ENDINGS)})"
+        rf"|(?<=\b{_either(STREET_OPENINGS.title())})(?: d\p{{Ll}}{{1,4}})?(?: \p{{Lu}}\p{{Ll}}++){{1,3}})"
+        r" [0-9]{1,4}[a-z]?(?!\w)(?:, [0-9]{4,5} \p{Lu}\p{Ll}++)?",
+        [
+            _regex("postcode_and_town", 1, r", [0-9]{4,5} "),
+            _regex("plain_street_word", 1, r"stra(?:ß|ss)e |^(?:Calle|Rua|Rue) "),
+            _regex("ends_with_a_year", -1, " (?:19|20)[0-9]{2}$"),
+            _HOME_CUE,
+        ],
+    ),
+    Kind(
+        "national_phone",
+        _DIGIT,
+        r"0(?<![\w+(./-].)(?<![0-9)] .)[1-9][0-9]{0,3}(?:[ /.-][0-9]{2,8}){1,4}(?![\w-]| [0-9])",
+        [
+            _regex("usual_groups", 1, r"^[0-9]{3,5} [0-9]{3,4} ?[0-9]{3,4}$|^0[0-9]([ .])[0-9]{2}(?:\1[0-9]{2}){3}$"),
+            _regex("starts_with_a_date", -1, r"^0[0-9]([/.-])[0-9]{2}\1(?:19|20)[0-9]{2}"),
+            _PHONE_CUE,
+            _ARTICLE_CUE,
+        ],
+        plausible=_has_digits(10, 12),
+    ),
     Kind(
         "name",
         " ",

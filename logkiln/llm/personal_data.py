@@ -2,9 +2,10 @@
 
 Patterns propose candidates, and regex, gazetteer and context labelers vote on each (see ``labelers``). From how the
 votes agree across the whole corpus, expectation-maximisation estimates how reliable each labeler is. The labels that
-follow train a span classifier, which also weighs traits that no labeler looks at.
+follow train a span classifier, which also weighs traits that no labeler looks at. And it learns *cues*: the words
+after which the labelers often find something. These carry over to values that no gazetteer lists.
 
-Training is one aggregation, whose rows are bounded by the number of possible ballots. Finding shuffles nothing.
+Training is one aggregation, whose rows are bounded by the possible ballots and cues. Finding shuffles nothing.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from logkiln.llm.labelers import KINDS, TRAITS, Kind
 from logkiln.llm.spans import running
 
 CONTEXT_CHARACTERS = 48
+# The word before a candidate is hashed to one of so many cues.
+CUES = 2048
 
 
 @dataclass(frozen=True)
@@ -32,17 +35,25 @@ class PersonalDataModel:
 
     reliability: Mapping[str, Mapping[str, float]]
     weights: Mapping[str, list[float]]
+    cue_chances: Mapping[str, list[float]]
+    """For each cue, the chance of a candidate without any vote."""
 
 
 def train(docs: DataFrame) -> PersonalDataModel:
-    """Learn from every candidate in the corpus. For a kind without any, all labelers count alike."""
+    """Learn from every candidate in the corpus. For a kind without any, all labelers count alike.
+
+    Texts are read whole at any length, null ones give nothing, and a repeated row counts each time. Other columns are
+    ignored, and an empty table gives the untrained model.
+    """
     candidates = _with_candidates(docs.select("text"), "candidates").select(F.inline("candidates"))
-    ballots = candidates.groupBy("rank", "evidence").count().collect()
-    reliability, weights = {}, {}
+    tallies = candidates.groupBy("rank", "evidence", "cue").count().groupBy("rank", "evidence")
+    ballots = tallies.agg(F.map_from_entries(F.collect_list(F.struct("cue", "count"))).alias("counts")).collect()
+    reliability, weights, cue_chances = {}, {}, {}
     for rank, kind in enumerate(KINDS):
-        own = sorted((row.evidence, row["count"]) for row in ballots if row.rank == rank)
+        own = sorted((row.evidence, row.counts) for row in ballots if row.rank == rank)
         evidence = np.array([row for row, _ in own], float).reshape(-1, len(kind.labelers) + len(TRAITS))
-        counts = np.array([count for _, count in own], float)
+        by_cue = np.array([[counts.get(cue, 0) for cue in range(CUES)] for _, counts in own], float).reshape(-1, CUES)
+        counts = by_cue.sum(axis=1)
         votes = evidence[:, : len(kind.labelers)]
         accuracy, positive = label_model.estimate_reliability(votes, counts)
         start = np.append(label_model.log_odds(accuracy), np.zeros(len(TRAITS)))
@@ -51,7 +62,17 @@ def train(docs: DataFrame) -> PersonalDataModel:
         with_bias = np.column_stack([evidence, np.ones(len(evidence))])
         reliability[kind.name] = {labeler.name: value for labeler, value in zip(kind.labelers, accuracy.tolist())}
         weights[kind.name] = label_model.fit_classifier(with_bias, positive, counts, np.append(start, 0)).tolist()
-    return PersonalDataModel(reliability, weights)
+        cue_chances[kind.name] = _cue_chances(kind, votes, positive, by_cue).tolist()
+    return PersonalDataModel(reliability, weights, cue_chances)
+
+
+def _cue_chances(kind: Kind, votes: np.ndarray, positive: np.ndarray, by_cue: np.ndarray) -> np.ndarray:
+    """The recall of the labelers that look at a value is measured on the spans that the context labelers find."""
+    is_context = np.array([labeler.name.startswith("context:") for labeler in kind.labelers])
+    by_value, by_context = (votes[:, ~is_context] > 0).any(axis=1), (votes[:, is_context] > 0).any(axis=1)
+    known = by_cue.sum(axis=1) * positive * by_context
+    recall = (known @ by_value + label_model.PRIOR_VOTES / 2) / (known.sum() + label_model.PRIOR_VOTES)
+    return label_model.chances_by_cue((positive * ~by_context) @ by_cue, ~votes.any(axis=1) @ by_cue, recall)
 
 
 def find_personal_data(docs: DataFrame, model: PersonalDataModel, min_chance: float = 0.6) -> DataFrame:
@@ -67,15 +88,20 @@ def find_personal_data(docs: DataFrame, model: PersonalDataModel, min_chance: fl
     weights = F.array(*(F.array(*map(F.lit, model.weights[kind.name])) for kind in KINDS))
     names = F.array(*(F.lit(kind.name) for kind in KINDS))
     uncertain_names = F.array(*(F.lit(f"{kind.name}_like" if kind.certain else kind.name) for kind in KINDS))
+    listed = ",".join(f"{chance:.3g}" for kind in KINDS for chance in model.cue_chances[kind.name])
+    cue_chances = F.split(F.lit(listed), ",").cast("array<double>")
+    labelers = F.lit([len(kind.labelers) for kind in KINDS])
 
     def classified(candidate: Column) -> Column:
         rank = candidate["rank"]
         terms = F.zip_with(F.array_append(candidate["evidence"], 1), weights[rank], lambda seen, weight: seen * weight)
         odds = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+        is_silent = F.forall(F.slice(candidate["evidence"], 1, labelers[rank]), lambda vote: vote == 0)
+        by_cue = F.when(is_silent, cue_chances[rank * CUES + candidate["cue"]])
         return F.struct(
             F.when(candidate["certain"], names[rank]).otherwise(uncertain_names[rank]).alias("kind"),
             *(candidate[field].alias(field) for field in ("start", "end", "certain")),
-            (1 / (1 + F.exp(-odds))).alias("chance"),
+            F.greatest(1 / (1 + F.exp(-odds)), by_cue).alias("chance"),
         )
 
     spans = F.transform(F.sort_array("personal_data"), classified)
@@ -89,7 +115,7 @@ def _with_candidates(docs: DataFrame, name: str) -> DataFrame:
 
 @reused
 def _all_candidates() -> Column:
-    """The candidates in ``text``: ``start``, the ``rank`` of the kind, ``end``, ``certain`` and the ``evidence``."""
+    """The candidates in ``text``: ``start``, the ``rank`` of the kind, ``end``, ``certain``, ``evidence``, ``cue``."""
     text, hints = F.col("text"), {kind.hint: [] for kind in KINDS}
     for rank, kind in enumerate(KINDS):
         hints[kind.hint].append(_candidates(text, rank, kind))
@@ -106,6 +132,7 @@ def _candidates(text: Column, rank: int, kind: Kind) -> Column:
             match["end"].alias("end"),
             (kind.certain(match["value"]) if kind.certain else F.lit(False)).alias("certain"),
             F.array(*votes, *(trait(match).cast("int") for trait in TRAITS.values())).alias("evidence"),
+            F.pmod(F.hash(F.lower(F.substring_index(F.rtrim(match["before"]), " ", -1))), F.lit(CUES)).alias("cue"),
         )
 
     matches = _matches(text, kind.pattern)

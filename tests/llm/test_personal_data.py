@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from logkiln.llm import label_model, personal_data, queries
-from tests.llm.support import corpus, odd_rows, plan_of, records, sample_table
-from tests.support import data_folder
+from tests.llm.support import corpus, odd_rows, plan_of, prose, records, sample_table
+from tests.support import data_folder, rows_of
 
 
 def digits_of(value):
@@ -81,6 +81,66 @@ def test_the_classifier_adds_planted_spans_and_leaves_lookalikes(spark, model):
     assert personal_data.find_personal_data(corpus(spark, []), untaught).collect() == []
 
 
+def found_values(spark, texts, model):
+    found = records(personal_data.find_personal_data(corpus(spark, enumerate(texts)), model))
+    return {(one["kind"], row["text"][one["start"] : one["end"]]) for row in found for one in row["personal_data"]}
+
+
+def test_training_finds_held_out_names_that_no_gazetteer_lists(spark, record_property):
+    draw = random.Random(3)
+    # Places for a name, each with the chance that it is a person's. Only "Dear" is known to a labeler.
+    places = {"was written by": 0.95, "we thank": 0.95, "as told to": 0.9, "Dear": 1, "made in": 0, "they like": 0.1}
+
+    def sentences(count, listed_share):
+        texts, people = [], set()
+        for place in draw.choices(list(places), k=count):
+            given, family = (word.title() for word in prose(draw.random(), 2, ["pri", "ya", "rag", "hav"]).split())
+            if draw.random() < places[place] and given != family:
+                given = draw.choice(["Anna", "Peter", "Yuki"]) if draw.random() < listed_share else given
+                people.add(("name", f"{given} {family}"))
+            texts.append(f"{prose(len(texts), 3)} {place} {given} {family} today.")
+        return texts, people
+
+    taught, (texts, people), scores = [*enumerate(sentences(3000, 0.25)[0]), *odd_rows()], sentences(600, 0), []
+    for rows in ([], taught):
+        found = found_values(spark, texts, personal_data.train(corpus(spark, rows, clashing=True)))
+        scores.append((len(found & people) / len(found), len(found & people) / len(people)))
+    record_property("rates", scores)
+    (_, untrained_recall), (precision, recall) = scores
+    assert untrained_recall < 0.35 and precision > 0.9 and recall > 0.9
+
+
+def test_european_addresses_and_national_phone_numbers_are_found(spark, model):
+    addresses = ["Hauptstraße 12, 10115 Berlin", "Calle de Alcalá 5", "Lindenweg 3a"]
+    phones = ["020 7946 0958", "01 99 00 12 34", "030/23125123"]
+    texts = [f"wohnt: {address}." for address in addresses] + [f"Telefon {phone}." for phone in phones]
+    texts += ["on 01.02.2025 10", "order 020 7946 0959", "Holzweg 2019", "Via Email 2"]
+    expected = {("european_address", one) for one in addresses} | {("national_phone", one) for one in phones}
+    assert found_values(spark, texts, model) == expected
+
+
+def test_votes_on_addresses_equal_plain_python(spark):
+    draw, cues = random.Random(2), ["Server", "the host is", "ip, or else at last", "version", "v", "x", ""]
+    numbers = [".".join(draw.choices(["0", "10", "127", "255", "256", "8"], k=4)) for _ in range(300)]
+    joints, ends = [" ", ": ", ""], ["", " x", "x", "."]
+    parts = [(draw.choice(cues) + draw.choice(joints), one, draw.choice(ends)) for one in numbers]
+
+    def votes(before, value, after):
+        words, octets = re.findall("[a-z]+", before.lower()), list(map(int, value.split(".")))
+        return [
+            max(octets) < 256,
+            -(max(octets) > 255),
+            -(octets[0] in (0, 10, 127, 255)),
+            bool({"server", "host", "ip"} & set(words[-4:])),
+            -(words[-1:] in (["version"], ["v"])),
+            -(before[-1:].isalpha() or after[:1].isalpha()),
+        ]
+
+    found = personal_data._with_candidates(corpus(spark, enumerate(map("".join, parts))), "found")
+    ballots = rows_of(found.selectExpr("doc_id", "slice(filter(found, one -> one.rank = 1)[0].evidence, 1, 6)"))
+    assert ballots == [(number, votes(*one)) for number, one in enumerate(parts)]
+
+
 def test_expectation_maximisation_recovers_reliabilities_and_beats_a_majority():
     draw = np.random.default_rng(1)
     accuracy, truth = np.array([0.95, 0.9, 0.6, 0.6, 0.55]), draw.choice([-1, 1], 20_000)
