@@ -62,7 +62,7 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), piece_turns:
     long, count = materialize_counted(sizes.select(F.struct("conv_id").alias("conversation")))
 
     short = lookup(turns, long, ["conversation"], "left_anti", count) if count else turns
-    short = _gathered(short.withColumns({"piece": F.lit(0).cast("bigint"), "was_seen": F.lit(False)}))
+    short = _gathered(short.withColumn("was_seen", F.lit(False)), ["conversation"]).withColumn("piece", F.expr("0L"))
     alone = {"first": F.lit(START), "last": F.lit(END), "before": F.slice("turns", 1, 0), "is_whole": F.lit(True)}
     repaired = _repaired(short.withColumns(alone), costs)
     if count:
@@ -71,7 +71,7 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), piece_turns:
     return repaired
 
 
-def _gathered(turns: DataFrame) -> DataFrame:
+def _gathered(turns: DataFrame, by: list[str]) -> DataFrame:
     """One row for each piece, with its ``turns`` in order and their ``faults``."""
 
     def fault(turn: Column, index: Column) -> Column:
@@ -84,9 +84,9 @@ def _gathered(turns: DataFrame) -> DataFrame:
 
     turn = F.struct("turn", F.struct("role", "text").alias("said"), "was_seen")
     # Lists do not shrink before the shuffle, so they are built after it.
-    pieces = turns.repartition(*_PIECE).groupBy(*_PIECE).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    pieces = turns.repartition(*by).groupBy(*by).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     pieces = pieces.withColumn("said", once("turns.said"))
-    return pieces.select(*_PIECE, "turns", once(F.transform("turns", fault)).alias("faults"))
+    return pieces.select(*by, "turns", once(F.transform("turns", fault)).alias("faults"))
 
 
 def _initial(turn: Column) -> Column:
@@ -118,7 +118,7 @@ def _in_pieces(turns: DataFrame, costs: Costs, piece_turns: int) -> DataFrame:
     turns = turns.withColumn("content", F.struct("conversation", "role", F.sha2("text", 256).alias("digest")))
     turns = lookup(turns, turns.groupBy("content").agg(F.min("place").alias("first_place")), ["content"])
     placed = {"piece": F.expr(f"(place - 1) div {piece_turns}"), "was_seen": F.expr("place > first_place")}
-    pieces = materialize(_gathered(turns.withColumns(placed)))
+    pieces = materialize(_gathered(turns.withColumns(placed), _PIECE))
 
     crossings = _by_shape(partial(turn_grammar.crossings, costs=costs), _CROSSINGS)
     in_order = pieces.select(*_PIECE, crossings.alias("crossings")).repartition("conversation")
