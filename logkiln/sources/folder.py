@@ -132,7 +132,8 @@ class LogFolder:
 
     def _is_visible(self) -> Column:
         takes_any_text = self.spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
-        return ~F.col("name").rlike(_BEYOND_SPARK if takes_any_text else rf"{_BEYOND_SPARK}|\P{{ASCII}}")
+        is_hidden = F.col("name").rlike(_BEYOND_SPARK if takes_any_text else rf"{_BEYOND_SPARK}|\P{{ASCII}}")
+        return F.col("name").endswith(keys.LOG_SUFFIX) & ~is_hidden
 
     def _text_source(self, within: str | None, lenient: bool = False) -> DataFrame | None:
         """Spark's lines of all log files in a folder; None without a folder, or if Spark cannot list it."""

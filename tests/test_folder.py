@@ -9,6 +9,7 @@ import pytest
 from pyarrow import fs
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from logkiln.operators.summaries import figures, summaries
 from logkiln.paths import Location
@@ -153,3 +154,9 @@ def test_a_store_reached_through_arrow_is_listed_like_a_disk(tmp_path):
     store = Files(fs.SubTreeFileSystem(str(tmp_path), disk.system), "bucket")
     on_disk, in_store = ({one["name"]: one for one in files.below([{"name": "logs/"}], 60)} for files in (disk, store))
     assert len(in_store) == 2 and in_store == {name: entry | {"change_tag": 0} for name, entry in on_disk.items()}
+
+
+def test_a_log_whose_stored_name_has_another_ending_is_still_read(spark, tmp_path):
+    root = write_files(tmp_path, {"logs/app%2Elog": b"a", "logs/app-2.log": b"b"})
+    lines = LogFolder(spark, root, name_to_key=F.url_decode).lines()
+    assert lines_by_file(lines) == {"logs/app.log": ["a"], "logs/app-2.log": ["b"]}
