@@ -3,6 +3,9 @@
 Trying every rule on every URL would be a cross join. But a rule's text holds whole *tokens*, runs of ASCII letters and
 digits, that each URL which fits it must hold too. A rule is filed under the one that is rarest among the URLs. Each
 URL's tokens then fetch its few candidates by an equi-join, and only those run their regular expressions.
+
+A rule such as ``banner*ads`` may match in the middle of words, and so has no whole token. It is filed under the
+rarest *fragment* of its literal text instead, and URLs are cut into fragments of just the lengths that rules use.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from logkiln.functions.columns import ColumnOrName
 from logkiln.operators.grouping import first_of_each, lookup
-from logkiln.scratch import materialize
+from logkiln.scratch import materialize, materialize_measured
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -30,7 +33,9 @@ STARTER_PATTERNS = [
     "@@||adult-education.",
 ]
 
-# Every URL has this token, so that a rule without any whole one is still found.
+# A fragment has this many characters, or fewer if the rule has no such stretch. Its mark sets it apart from tokens.
+FRAGMENT_CHARS, _FRAGMENT_MARK = 4, "*"
+# Every URL has this token, so that a rule without any literal text is still found.
 _ANY_URL = ""
 _UP_TO_A_LABEL = r"(?>.*?://)(?:[^/?#]*?\.)??"
 _SEPARATOR = r"(?:[^\w.%-]|\z)"
@@ -55,14 +60,34 @@ def path_of(url: ColumnOrName) -> Column:
     return _part(url, 2)
 
 
-def _url_tokens(url: ColumnOrName) -> Column:
-    return F.array_append(F.array_distinct(F.regexp_extract_all(_lower(url), F.lit("[a-z0-9]+"), 0)), _ANY_URL)
+def _fragments(text: ColumnOrName, length: int, character: str = ".") -> Column:
+    found = F.regexp_extract_all(_lower(text), F.lit(f"(?s)(?=({character}{{{length}}}))."), 1)
+    return F.transform(found, lambda fragment: F.concat(F.lit(_FRAGMENT_MARK), fragment))
+
+
+def _url_tokens(url: ColumnOrName, fragment_lengths: Sequence[int]) -> Column:
+    whole = F.regexp_extract_all(_lower(url), F.lit("[a-z0-9]+"), 0)
+    fragments = (_fragments(url, length) for length in sorted(fragment_lengths))
+    return F.array_distinct(F.concat(whole, *fragments, F.lit([_ANY_URL])))
 
 
 def _whole_tokens(pattern: ColumnOrName) -> Column:
     """A token at an open end or beside a wildcard may be only part of a URL's token, and is left out."""
-    tokens = F.regexp_extract_all(_lower(pattern), F.lit("(?<=[^a-z0-9*])[a-z0-9]++(?=[^*])"), 0)
-    return F.when(F.size(tokens) > 0, F.array_distinct(tokens)).otherwise(F.lit([_ANY_URL])).alias("tokens")
+    return F.regexp_extract_all(_lower(pattern), F.lit("(?<=[^a-z0-9*])[a-z0-9]++(?=[^*])"), 0)
+
+
+def _rule_tokens(anchored: Column, literal: Column) -> Column:
+    """The whole tokens of a rule's ``anchored`` text, or else the longest fragments of its ``literal`` part."""
+    fragments = (_fragments(literal, length, "[^*^]") for length in range(FRAGMENT_CHARS, 0, -1))
+    kinds = (F.when(F.size(tokens) > 0, tokens) for tokens in (_whole_tokens(anchored), *fragments))
+    return F.array_distinct(F.coalesce(*kinds, F.lit([_ANY_URL]))).alias("tokens")
+
+
+def _stored(filed: DataFrame) -> tuple[DataFrame, int, Column]:
+    """Rules with a ``token`` as a stored table, their number, and the tokens by which a ``url`` can fetch them."""
+    length = F.when(F.col("token").startswith(_FRAGMENT_MARK), F.length("token") - len(_FRAGMENT_MARK))
+    filed, (count, lengths) = materialize_measured(filed, F.struct(F.count("*"), F.collect_set(length)))
+    return filed, count, _url_tokens("url", lengths)
 
 
 def _escaped(text: ColumnOrName, but: str = "") -> Column:
@@ -82,7 +107,7 @@ def site_rules(rules: DataFrame) -> DataFrame:
         F.concat(host, path).alias("rule"),
         "action",
         F.concat(*regex).alias("regex"),
-        _whole_tokens(F.concat(F.lit("||"), host, F.lit("^"), path)),
+        _rule_tokens(F.concat(F.lit("||"), host, F.lit("^"), path), F.concat(host, path)),
     )
 
 
@@ -106,7 +131,7 @@ def pattern_rules(rules: DataFrame) -> DataFrame:
         rule.alias("rule"),
         F.when(mark == "@@", ALLOW).otherwise(BLOCK).alias("action"),
         F.concat(F.lit("(?is)^(?>"), opening, stretches, closing).alias("regex"),
-        _whole_tokens(F.concat(start, body, end)),
+        _rule_tokens(F.concat(start, body, end), body),
     )
 
 
@@ -121,8 +146,8 @@ def listed_rules(spark: SparkSession, sites: Sequence[tuple[str, str, str]], pat
 
 def rule_index(rules: DataFrame, urls: DataFrame) -> DataFrame:
     """Each compiled rule once, with the ``token`` that the fewest ``urls`` hold, and then the fewest rules."""
-    choices = materialize(rules.select(*_RULE, F.explode("tokens").alias("token")))
-    in_urls = urls.select(F.explode(_url_tokens("url")).alias("token"))
+    choices, _, url_tokens = _stored(rules.select(*_RULE, F.explode("tokens").alias("token")))
+    in_urls = urls.select(F.explode(url_tokens).alias("token"))
     in_urls = lookup(in_urls, choices.select("token").distinct(), ["token"], "left_semi")
     uses = in_urls.selectExpr("token", "1 as urls", "0 as rules").union(choices.selectExpr("token", "0", "1"))
     counts = uses.groupBy("token").agg(F.sum("urls").alias("urls"), F.sum("rules").alias("rules"))
@@ -141,8 +166,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     have the name of a result.
     """
     urls = materialize(pages.select("url").dropna().distinct())
-    tokens = urls.withColumn("token", F.explode(_url_tokens("url")))
-    fitting = lookup(tokens, rule_index(rules, urls), ["token"]).where(F.regexp_like("url", "regex"))
+    index, count, url_tokens = _stored(rule_index(rules, urls))
+    tokens = urls.withColumn("token", F.explode(url_tokens))
+    fitting = lookup(tokens, index, ["token"], size=count).where(F.regexp_like("url", "regex"))
     is_site, length, blocks = F.col("is_site"), F.length("rule"), F.col("action") == BLOCK
     best = fitting.groupBy("url").agg(
         F.max(F.when(is_site, F.struct(length, blocks, "rule", "action"))).alias("site"),

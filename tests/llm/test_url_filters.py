@@ -107,11 +107,36 @@ def test_each_rule_is_filed_under_its_rarest_whole_token(spark):
     patterns = listed_rules(spark, [], ["/news/1|", "te7.example.c", "mple*ews"])
     index = rule_index(site_rules(sites).union(patterns), urls)
     filed = rows_of(index.where("not is_site"), "rule", "token", "urls")
-    assert filed == [("/news/1|", "1", 1000), ("mple*ews", "", 2000), ("te7.example.c", "example", 2000)]
+    assert filed == [("/news/1|", "1", 1000), ("mple*ews", "*mple", 2000), ("te7.example.c", "example", 2000)]
     # One expression is run for each URL, where trying all rules would run 5,000.
     assert index.where("is_site").agg(F.count("*"), F.sum("urls")).first() == (5000, 2000)
 
 
+def test_rules_without_a_whole_token_are_not_tried_on_every_url(spark):
+    name = "substr(sha2(string(id), 256), 1, 12)"
+    pages = spark.range(2000).selectExpr("id as page_id", f"concat('https://example.com/x', {name}, 'y/z') as url")
+    rules = pattern_rules(spark.range(1000, 6000).selectExpr(f"concat({name}, '*z') as pattern"))
+    # Trying all rules would run ten million expressions, and a thousand of them match.
+    assert rule_index(rules, pages).agg(F.sum("urls")).first()[0] < 1100
+    assert rows_of(drop_blocked(pages, rules), "page_id") == [(number,) for number in range(1000)]
+
+
+def test_fragments_lose_no_match_however_little_literal_text_a_rule_has(spark):
+    draw, characters = random.Random(8), "abAB1/.-|éÉ\N{GRINNING FACE}"
+    urls = ["".join(draw.choices(f"{characters}*^\n", k=draw.randint(0, 40))) for _ in range(1500)]
+    urls += ["http://пример.рф/", "http://рф.example/", *ODD_URLS]
+    bodies = ["".join(draw.choices(characters.replace("|", "**^"), k=draw.randint(1, 7))) for _ in range(200)]
+    # Two wildcards would take the plain search too long on the very long URL.
+    patterns = [body for body in bodies if body.count("*") < 2 and not re.search(r"^\*|[aA.^]\*", body)] + ["^^", "a|b"]
+    sites = [("block", "рф", "/")]
+    rules, pages = listed_rules(spark, sites, patterns), pages_of(spark, urls)
+    filed = {token for (token,) in rows_of(rule_index(rules, pages), "token")}
+    assert {len(token) - 1 for token in filed if token.startswith("*")} == {1, 2, 3, 4} and "" in filed
+    judged = rows_of(judge_urls(pages, rules), *RESULT)
+    assert judged == [(number, *plain_judgement(url, sites, patterns)) for number, url in enumerate(urls)]
+    assert len({row[4] for row in judged}) > 50
+
+
 def test_the_query_judges_every_page_without_python_or_a_cross_join(spark):
     plans, write = [], DataFrameWriter.parquet
 
