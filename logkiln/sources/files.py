@@ -14,6 +14,7 @@ import time
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from pathlib import Path
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -128,10 +129,17 @@ def _disk_entry(folder: str, entry: os.DirEntry) -> dict | None:
     except (OSError, UnicodeError):
         return _bad_entry(name)
     if entry.is_dir():
-        return {"name": name}
+        return _bad_entry(name) if entry.is_symlink() and _leads_back(entry.path) else {"name": name}
     return _file_entry(name, status.st_size, status.st_mtime_ns, status.st_ctime_ns) if entry.is_file() else None
 
 
+def _leads_back(link: bytes) -> bool:
+    """Whether a link's folder holds one on the way to the link, so that following it would repeat files for ever."""
+    path = Path(os.fsdecode(link))
+    target = path.resolve()
+    return any(passed.resolve().is_relative_to(target) for passed in path.parents)
+
+
 def _without_white_space(file: pa.NativeFile, size: int) -> tuple[int, int]:
     def blank(start: int, end: int, strip: Callable[[str, str], str]) -> int:
         edge = file.read_at(end - start, start)

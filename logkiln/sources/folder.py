@@ -1,7 +1,8 @@
 """A folder of plain log files, read by Spark's text source.
 
 The executors list the folder, and look at the first three bytes of each file that is asked for. Only a file that
-Spark would hide, fail on or read differently is read through ``files.Files``.
+Spark would hide, fail on or read differently is read through ``files.Files``. Spark itself is pointed at the wanted
+files or their nearest folders, so reading a day's arrivals does not make its driver list all the other days.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ BLOCK_BYTES, TASK_BYTES, FILES_PER_TASK = 16 << 20, 128 << 20, 2000
 LISTING_SECONDS, FOLDERS_PER_TASK = 5.0, 256
 # A filter of file names is part of the plan. This size holds a million of them at full precision.
 NAME_FILTER_BYTES = 4 << 20
+# Spark is given at most this many files and folders. It starts a task to list each.
+MAX_PATHS = 128
 
 # Spark hides these names, or cannot make a path of them.
 _BEYOND_SPARK = r"(?:^|/)[_./]|:|\._COPYING_/"
@@ -100,8 +103,9 @@ class LogFolder:
         files = files.select("source_file", "name", "size_bytes")
         visible = F.when(self._is_visible(), F.col("name"))
         count, lowest, highest = files.agg(F.count("*"), F.min(visible), F.max(visible)).first()
+        common = lowest and os.path.dirname(os.path.commonprefix([lowest, highest]))
+        within = [] if common is None else _covering_paths(files.where(self._is_visible()), count, common)
         # Spark lists before the probes, so a file that it no longer found cannot pass for an empty one.
-        within = lowest and os.path.dirname(os.path.commonprefix([lowest, highest]))
         text = self._text_source(within)
         probed = files.repartition(self._tasks(count / FILES_PER_TASK), "name")
         probed = map_rows(probed, partial(self._files.probed, trim=trim), _PROBED)
@@ -135,17 +139,17 @@ class LogFolder:
         is_hidden = F.col("name").rlike(_BEYOND_SPARK if takes_any_text else rf"{_BEYOND_SPARK}|\P{{ASCII}}")
         return F.col("name").endswith(keys.LOG_SUFFIX) & ~is_hidden
 
-    def _text_source(self, within: str | None, lenient: bool = False) -> DataFrame | None:
-        """Spark's lines of all log files in a folder; None without a folder, or if Spark cannot list it."""
-        if within is None:
-            return None
+    def _text_source(self, within: list[str], lenient: bool = False) -> DataFrame | None:
+        """Spark's lines of all log files at or below some paths; None if none is left, or Spark cannot list them."""
         reader = self.spark.read.options(ignoreMissingFiles=lenient, ignoreCorruptFiles=lenient, lineSep="\n")
         try:
-            path = literal_path((self._root / within).path)
-            return reader.text(path, recursiveFileLookup=True, pathGlobFilter=f"*{keys.LOG_SUFFIX}")
+            # Spark refuses all paths if one has vanished.
+            paths = [literal_path(place.path) for name in within if (place := self._root / name).exists()]
+            if paths:
+                return reader.text(paths, recursiveFileLookup=True, pathGlobFilter=f"*{keys.LOG_SUFFIX}")
         except (Py4JJavaError, PySparkException) as error:
-            _log.warning("Spark cannot list %s/%s, so its files are read directly: %s", self._root.path, within, error)
-            return None
+            _log.warning("Spark cannot list the logs of %s, so they are read directly: %s", self._root.path, error)
+        return None
 
     def _divided(self, probed: DataFrame) -> tuple[DataFrame, Callable[[Column], Column], int]:
         """The stored rows, a test of which names Spark is to scan, and how many tasks the other files need."""
@@ -161,7 +165,7 @@ class LogFolder:
 
         return probed, is_scanned, other_count and self._tasks(other_bytes / TASK_BYTES + other_count / FILES_PER_TASK)
 
-    def _tried(self, probed: DataFrame, within: str) -> DataFrame:
+    def _tried(self, probed: DataFrame, within: list[str]) -> DataFrame:
         """The same rows, in which a file is ordinary only if Spark's lines of it add up to its size."""
         probed, is_scanned, _ = self._divided(probed)
         if (text := self._text_source(within, lenient=True)) is None:
@@ -198,6 +202,23 @@ class LogFolder:
         return max(self.spark.sparkContext.defaultParallelism, math.ceil(needed))
 
 
+def _covering_paths(files: DataFrame, count: int, common: str) -> list[str]:
+    """At most ``MAX_PATHS`` paths, none within another, that hold ``count`` files of the folder ``common``.
+
+    They are the files' names, cut after as many levels as that number allows.
+    """
+    if count <= MAX_PATHS:
+        return sorted({name for (name,) in files.select("name").collect()})
+    paths, depth = [common], common.count("/") + bool(common)
+    while True:
+        depth += 1
+        cut = files.select(F.substring_index("name", "/", depth)).distinct()
+        finer = sorted(path for (path,) in cut.take(MAX_PATHS + 1))
+        if len(finer) > MAX_PATHS or finer == paths:
+            return paths
+        paths = finer
+
+
 def lines_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The rows of a table of ``lines`` that belong to these files, and those of about one other file in a thousand.
 

@@ -15,7 +15,7 @@ from logkiln.operators.summaries import figures, summaries
 from logkiln.paths import Location
 from logkiln.session import settings
 from logkiln.sources.files import Files
-from logkiln.sources.folder import FOLDERS_PER_TASK, LogFolder
+from logkiln.sources.folder import FOLDERS_PER_TASK, MAX_PATHS, LogFolder
 from logkiln.sources.uploads import WHITE_SPACE
 from tests.support import rows_of, write_files
 
@@ -29,7 +29,12 @@ def lines_by_file(lines):
     return files
 
 
-def test_keys_are_relative_undecoded_and_include_empty_and_hidden_files(spark, tmp_path):
+@pytest.fixture(params=[MAX_PATHS, 1], ids=["named files", "whole folders"])
+def either_way(request, monkeypatch):
+    monkeypatch.setattr("logkiln.sources.folder.MAX_PATHS", request.param)
+
+
+def test_keys_are_relative_undecoded_and_include_empty_and_hidden_files(spark, tmp_path, either_way):
     logs = ["logs/a b+c%20%/記録-app.log", "logs/_app.log", "logs/_old/app.log", "logs/.app.log", "logs/app-10:00.log"]
     logs += ["logs/day=1/app.log", "logs/_a=1/app.log", "logs/x._COPYING_/app.log"]
     logs += ["logs/e\u0301\n?#\\*\u3000 /app.log"]
@@ -94,7 +99,18 @@ def test_files_that_are_not_asked_for_are_not_opened_however_many_are(spark, tmp
     assert rows_of(lines.groupBy("line").count()) == [("a", len(files))]
 
 
-def test_a_file_that_cannot_be_opened_fails_alone(spark, tmp_path):
+@pytest.mark.parametrize(("max_paths", "known_to_spark"), [(13, 13), (12, 17), (4, 21), (1, 101)])
+def test_spark_lists_only_the_wanted_files_or_the_nearest_folders(spark, tmp_path, max_paths, known_to_spark):
+    names = [f"logs/day-{day}/web-{host}/app-{n}.log" for day in range(5) for host in range(5) for n in range(4)]
+    folder = LogFolder(spark, write_files(tmp_path, {name: name.encode() for name in [*names, "logs/edge-app.log"]}))
+    wanted = folder.listing().where(F.col("name").rlike("day-4/web-[0-3]/app-[0-2]|edge"))
+    with mock.patch("logkiln.sources.folder.MAX_PATHS", max_paths):
+        lines = folder.lines(wanted)
+    assert len(lines.inputFiles()) == known_to_spark
+    assert lines_by_file(lines) == {name: [name] for (name,) in rows_of(wanted, "name")}
+
+
+def test_a_file_that_cannot_be_opened_fails_alone(spark, tmp_path, either_way):
     folder = LogFolder(spark, write_files(tmp_path, {"logs/app-here.log": b"{}", "logs/app-gone.log": b"{}"}))
     listing = folder.listing()
     (tmp_path / "logs/app-gone.log").unlink()
@@ -112,7 +128,7 @@ def test_the_text_of_ordinary_files_never_enters_python(spark, tmp_path, capsys)
         assert lines.count() == 3
 
 
-def test_files_that_vanish_or_break_while_spark_reads_them_fail_no_other(spark, tmp_path):
+def test_files_that_vanish_or_break_while_spark_reads_them_fail_no_other(spark, tmp_path, either_way):
     # Hadoop keeps a checksum beside what it writes, and refuses the file once another program has changed it.
     Location(spark, tmp_path / "logs/app-changed.log").write_bytes(b"[]")
     keys = ["logs/app-changed.log", "logs/app-gone.log", "logs/app-here.log"]
@@ -148,6 +164,17 @@ def test_entries_that_cannot_be_looked_at_are_listed_with_a_problem(spark, tmp_p
     assert problems == {"logs/app.log": None, "logs/dangling.log": "unreadable", "logs/locked/*.log": "unreadable"}
 
 
+def test_links_to_folders_are_followed_unless_they_lead_in_a_circle(spark, tmp_path):
+    write_files(tmp_path, {"logs/a/app.log": b"a", "mounted/app.log": b"b"})
+    for link, target in {"logs/a/here": ".", "logs/a/up": "..", "logs/b": "../mounted", "mounted/c": "../logs"}.items():
+        os.symlink(target, tmp_path / link)
+    folder = LogFolder(spark, tmp_path)
+    listing = folder.listing()
+    circles = rows_of(listing.where("problem is not null"), "source_file")
+    assert circles == [("logs/a/here/*.log",), ("logs/a/up/*.log",), ("logs/b/c/*.log",)]
+    assert lines_by_file(folder.lines()) == {"logs/a/app.log": ["a"], "logs/b/app.log": ["b"]}
+
+
 def test_a_store_reached_through_arrow_is_listed_like_a_disk(tmp_path):
     write_files(tmp_path, {"bucket/logs/_a/app.log": b"{}", "bucket/logs/b.log": b"", "bucket/other.log": b""})
     disk = Files(fs.LocalFileSystem(), f"{tmp_path}/bucket")
