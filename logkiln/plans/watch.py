@@ -63,8 +63,11 @@ class FolderWatch:
             time.sleep(every.total_seconds())
 
     def compact(self) -> list[str]:
-        """``BatchTable.compact`` for the report and for the record of delivered files, which each look reads."""
-        return self.report.compact() + self._delivered.compact()
+        """Merge the batches of the documents, the report and the record of delivered files, which each look reads.
+
+        The result is the folders that may then be deleted.
+        """
+        return self.documents.compact() + self.report.compact() + self._delivered.compact()
 
     def _summarise(self, due: DataFrame, batch: int, clock: datetime) -> None:
         results = self._folder.run(due, lambda lines: materialize(outcomes.arrival_outcomes(due, lines)), trim=True)

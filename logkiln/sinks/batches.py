@@ -23,21 +23,45 @@ class BatchFolders:
 
     def __init__(self, root: Location):
         self.root = root
+        self._compacted = root / "compacted"
+
+    def has(self, batch: int) -> bool:
+        """Whether the batch is complete, or so old that it was compacted."""
+        return bool(self.find(batch)) or batch <= self.compactions()[1]
 
     def find(self, batch: int) -> str | None:
         """The path of the batch's files; None unless it is complete."""
         folder = self._folder(batch)
         return next((f"{folder.path}/{name}" for name in folder.published()), None)
 
-    def complete(self) -> dict[int, str]:
-        """The path of every complete batch, in order."""
+    def complete(self, after: int) -> dict[int, str]:
+        """The path of every complete batch with a higher number, in order."""
         attempts = (re.search(r"batch=(\d+)/_([^/]+)\.done$", path) for path in self.root.glob("batch=*/_*.done"))
-        return {int(one[1]): f"{self.root.path}/batch={one[1]}/{one[2]}" for one in attempts}
+        return {int(one[1]): f"{self.root.path}/batch={one[1]}/{one[2]}" for one in attempts if int(one[1]) > after}
 
     def writing(self, batch: int) -> AbstractContextManager[OwnFolder]:
         """A new folder to fill, which is the batch's once the block has ended."""
         return self._folder(batch).publishing("attempt")
 
+    def compacting(self, first: int, last: int) -> AbstractContextManager[OwnFolder]:
+        """A new folder to fill, which stands for these batches and those between them once the block has ended."""
+        return self._compacted.publishing(f"to-{last:09d}-from-{first:09d}")
+
+    def compactions(self) -> tuple[list[str], int]:
+        """The compacted folders that together hold each batch once, and the last of those batches."""
+        spans: list[tuple[int, int, str]] = []
+        for name in reversed(self._compacted.published()):
+            last, first = map(int, name.split("-")[1:4:2])
+            if not spans or last < spans[-1][0]:
+                spans.append((first, last, f"{self._compacted.path}/{name}"))
+        return [path for *_, path in spans], spans[0][1] if spans else -1
+
+    def unneeded(self) -> list[str]:
+        """The folders, with all their attempts, that are still there although their batches were compacted."""
+        last = self.compactions()[1]
+        batches = (int(name.removeprefix("batch=")) for name in self.root.names("batch="))
+        return [self._folder(batch).path for batch in batches if batch <= last]
+
     def _folder(self, batch: int) -> Location:
         return self.root / f"batch={batch:09d}"
 
@@ -54,12 +78,11 @@ class BatchTable:
         self.spark = spark
         self.root = Location(spark, root)
         self._batches = BatchFolders(self.root)
-        self._compacted = self.root / "compacted"
         self._combine = combine
         self._columns = columns
 
     def has(self, batch: int) -> bool:
-        return bool(self._batches.find(batch)) or batch <= self._compactions()[1]
+        return self._batches.has(batch)
 
     def last_batch(self) -> int:
         """The number of the latest batch; -1 if there is none."""
@@ -93,22 +116,13 @@ class BatchTable:
         merged, first = (compacted + recent, 0) if self._combine else (recent, last_compacted + 1)
         if len(merged) < 2:
             return []
-        with self._compacted.publishing(f"to-{last_compacted + len(recent):09d}-from-{first:09d}") as folder:
+        with self._batches.compacting(first, last_compacted + len(recent)) as folder:
             self._scan(merged).hint("rebalance").write.parquet(folder.path, compression="zstd")
         return merged
 
-    def _compactions(self) -> tuple[list[str], int]:
-        """The compacted folders that together hold each batch once, and the last of those batches."""
-        spans: list[tuple[int, int, str]] = []
-        for name in reversed(self._compacted.published()):
-            last, first = map(int, name.split("-")[1:4:2])
-            if not spans or last < spans[-1][0]:
-                spans.append((first, last, f"{self._compacted.path}/{name}"))
-        return [path for *_, path in spans], spans[0][1] if spans else -1
-
     def _folders(self) -> tuple[list[str], int, list[str]]:
-        """``_compactions``, and the folders of the batches since. Older batches are not even listed."""
-        compacted, last = self._compactions()
+        """The ``compactions``, and the folders of the batches since. Older batches are not even listed."""
+        compacted, last = self._batches.compactions()
         return compacted, last, list(takewhile(bool, map(self._batches.find, count(last + 1))))
 
     def _scan(self, folders: list[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Summaries as JSON documents, one per line, in batches under ``<destination>/processed/<log_type>/<job>/``.
 
 A batch is a folder that is complete only once its marker exists (see ``batches``), and never changes after that.
+A long-running job leaves many small batches, which a separate job merges into folders below ``compacted/``.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from logkiln.sinks.batches import BatchFolders
 METADATA = ["log_type", "source_file", "processed_at"]
 
 _COLUMN_TYPES = {"total": "bigint", "errors": "bigint", "mean": "double", **COLLECTION_TYPES}
+_BATCH_IN_PATH = r"/(?:batch=|compacted/to-)(\d+)[/-][^/]*/[^/]*$"
 
 
 def with_metadata(summaries: DataFrame, clock: Column) -> DataFrame:
@@ -49,31 +51,48 @@ class SummaryDocuments:
     def write_batch(self, summaries: DataFrame, batch: int) -> None:
         """Write stamped summaries as a numbered batch. What an earlier attempt completed is left as it is."""
         for log_type, folders in self._folders.items():
-            if not folders.find(batch) and not summaries.where(F.col("log_type") == log_type).isEmpty():
+            if not folders.has(batch) and not summaries.where(F.col("log_type") == log_type).isEmpty():
                 self._publish(summaries, log_type, batch)
 
     def write_changes(self, summaries: DataFrame) -> None:
         """Write the stamped summaries that have no document yet, or whose latest document says otherwise."""
-        for log_type, folders in self._folders.items():
-            earlier = folders.complete()
+        for log_type in self._folders:
+            earlier, last_batch = self._stored(log_type)
             if not earlier:
                 self._publish(summaries, log_type, 0)
                 continue
             content = F.sha2(compact_json(F.struct(*published_fields(log_type))), 256)
             key = ["source_file", *self.identity, "content"]
-            stored = self._latest(log_type).withColumn("content", content).select(*key)
+            stored = self._latest(log_type, earlier).withColumn("content", content).select(*key)
             offered = summaries.where(F.col("log_type") == log_type).withColumn("content", content)
             changes, count = materialize_counted(offered.join(stored, key, "left_anti"))
             if count:
-                self._publish(changes, log_type, max(earlier) + 1)
+                self._publish(changes, log_type, last_batch + 1)
 
     def read(self) -> DataFrame:
-        """Every stored ``document``, with the columns of a stamped summary and the ``batch`` that wrote it."""
-        return reduce(DataFrame.unionByName, map(self._read, self._folders))
+        """Every stored ``document``, with the columns of a stamped summary and the ``batch`` that wrote it.
+
+        Documents that were compacted together all count as the last of their batches.
+        """
+        return reduce(DataFrame.unionByName, (self._read(kind, self._stored(kind)[0]) for kind in self._folders))
 
     def latest(self) -> DataFrame:
         """As ``read``, without the documents that a later one has superseded."""
-        return reduce(DataFrame.unionByName, map(self._latest, self._folders))
+        return reduce(DataFrame.unionByName, (self._latest(kind, self._stored(kind)[0]) for kind in self._folders))
+
+    def compact(self) -> list[str]:
+        """Write the recent batches again as a few large files, and return the folders that readers no longer need.
+
+        Each document is copied byte for byte, unless a later one among them has superseded it. This is a job of its
+        own, which may run beside the writer. The folders are left for the owner of the storage to delete.
+        """
+        for log_type, folders in self._folders.items():
+            last_compacted = folders.compactions()[1]
+            if len(recent := folders.complete(after=last_compacted)) > 1:
+                documents = self._latest(log_type, list(recent.values())).select("document")
+                with folders.compacting(last_compacted + 1, max(recent)) as folder:
+                    documents.hint("rebalance").write.text(folder.path)
+        return [path for folders in self._folders.values() for path in folders.unneeded()]
 
     def _publish(self, summaries: DataFrame, log_type: str, batch: int) -> None:
         of_type = summaries.where(F.col("log_type") == log_type)
@@ -81,24 +100,30 @@ class SummaryDocuments:
         with self._folders[log_type].writing(batch) as folder:
             documents.write.json(folder.path, ignoreNullFields=False)
 
-    def _latest(self, log_type: str) -> DataFrame:
-        documents = self._read(log_type)
-        if len(self._folders[log_type].complete()) <= 1:
+    def _stored(self, log_type: str) -> tuple[list[str], int]:
+        """The folders that together hold each batch once, and the last of those batches."""
+        compacted, last_compacted = self._folders[log_type].compactions()
+        recent = self._folders[log_type].complete(after=last_compacted)
+        return [*compacted, *recent.values()], max(recent, default=last_compacted)
+
+    def _latest(self, log_type: str, folders: list[str]) -> DataFrame:
+        documents = self._read(log_type, folders)
+        if len(folders) <= 1:
             return documents
         return first_of_each(documents, ["source_file", *self.identity], [F.desc("batch")])
 
-    def _read(self, log_type: str) -> DataFrame:
+    def _read(self, log_type: str, folders: list[str]) -> DataFrame:
         fields = SUMMARY_FIELDS[log_type]
         types = {name: _COLUMN_TYPES[column] for name, column in fields.items()}
         types |= dict.fromkeys(METADATA, "string") | self.identity
         schema = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
         maps = [name for name, data_type in types.items() if data_type.startswith("map")]
 
-        paths = [literal_path(path) for path in self._folders[log_type].complete().values()]
+        paths = [literal_path(path) for path in folders]
         parsed = self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
             F.col("value").alias("document"),
             once(from_json_with_counts("value", schema, maps)).alias("members"),
-            F.regexp_extract("_metadata.file_path", r"batch=(\d+)/[^/]*/[^/]*$", 1).cast("bigint").alias("batch"),
+            F.regexp_extract("_metadata.file_path", _BATCH_IN_PATH, 1).cast("bigint").alias("batch"),
         )
         columns = {column: f"cast(null as {data_type})" for column, data_type in _COLUMN_TYPES.items()}
         columns |= {column: f"members.{name}" for name, column in fields.items()}

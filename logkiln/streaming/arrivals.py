@@ -46,6 +46,10 @@ class NewFiles(StreamJob):
     def read(self) -> DataFrame:
         return self.report.read()
 
+    def compact(self) -> list[str]:
+        """Merge the batches of the report, and those of the documents."""
+        return super().compact() + self.documents.compact()
+
 
 class RecordIngest(StreamJob):
     """Parses a ``log_lines`` stream into the tables ``requests``, ``events`` and ``quarantine``, each line once."""
