@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from logkiln.functions.columns import ColumnOrName
 from logkiln.llm.merkle_blocks import Block
+from logkiln.operators.grouping import lookup
 from logkiln.operators.ordered import with_running
 from logkiln.paths import Location, literal_path
 from logkiln.scratch import materialize, materialize_measured, scratch_folder
@@ -148,9 +149,9 @@ class Manifest:
 
         A row is matched with an entry that equals it, or else with the first that has its key. Without either, as for
         a changed row with a null key, it has no proof and is not verified. No rows give no rows, and other columns
-        are ignored.
+        are ignored. To find rows that a copy has lost, build its manifest and ask for its ``changes_since`` this one.
         """
-        entries = self._place.spark.read.parquet(literal_path((self._place / "entries").path))
+        entries = self._entries()
         first_entry = F.min(F.struct("tree", "position", "digest"))
         equal = entries.groupBy(F.struct("key", "digest").alias("row")).agg(first_entry.alias("equal"))
         same_key = entries.groupBy("key").agg(first_entry.alias("same_key"))
@@ -172,6 +173,35 @@ class Manifest:
         )
         return proven.withColumn("verified", F.coalesce(F.col("folded_root") == root, F.lit(False)))
 
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Each key whose rows differ from those of an ``earlier`` manifest of the same scheme. No dataset is read.
+
+        The result has the numbers of its ``rows_added`` and ``rows_removed``, and the ``change``: added, removed or,
+        with both, changed. A repeated row counts each time, and all rows with a null key count under it. Either
+        manifest may be that of an empty table.
+
+        Blocks with the same root in both hold the same rows, so only the entries of the other blocks are compared.
+        """
+        if self.scheme != earlier.scheme:
+            raise ValueError(f"the manifests have different schemes: {earlier.scheme} and {self.scheme}")
+        now, then = self._entries_unlike(earlier), earlier._entries_unlike(self)
+        signed = now.withColumn("rows", F.lit(1)).union(then.withColumn("rows", F.lit(-1)))
+        net = signed.groupBy("key", "digest").agg(F.sum("rows").alias("rows")).where("rows != 0")
+        counts = ["sum(greatest(rows, 0)) as rows_added", "sum(greatest(-rows, 0)) as rows_removed"]
+        change = "case when rows_removed = 0 then 'added' when rows_added = 0 then 'removed' else 'changed' end"
+        by_key = net.groupBy("key").agg(*map(F.expr, counts)).withColumn("change", F.expr(change))
+        return by_key.withColumnRenamed("key", self.scheme.key)
+
+    def _entries(self) -> DataFrame:
+        return self._place.spark.read.parquet(literal_path((self._place / "entries").path))
+
+    def _entries_unlike(self, other: Manifest) -> DataFrame:
+        """``key`` and ``digest`` of the entries in those blocks of leaves that the ``other`` manifest does not have."""
+        own, others = (manifest._blocks(0).select("tree", "block", "root") for manifest in (self, other))
+        entries = self._entries().withColumn("block", F.expr(f"position div {self.scheme.block_width}"))
+        unlike = own.join(others, own.columns, "left_anti").drop("root")
+        return lookup(entries, unlike, ["tree", "block"], "left_semi").select("key", "digest")
+
     def _blocks(self, tier: int) -> DataFrame:
         return self._place.spark.read.schema(_BLOCKS).parquet(literal_path((self._place / f"tier-{tier}").path))
 

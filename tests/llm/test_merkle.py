@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -129,3 +130,27 @@ def test_a_lone_row_is_its_own_root_and_an_empty_table_has_none(spark):
     empty = build_manifest(nothing)
     assert (empty.root, records(empty.verify(nothing))) == (None, [])
     assert rows_of(empty.verify(lone), "root", "verified") == [(None, False)]
+
+
+def plain_changes(before, after):
+    added, removed = (
+        Counter(row[0] for row in (Counter(more) - Counter(less)).elements())
+        for more, less in ((after, before), (before, after))
+    )
+    names = {(True, False): "added", (False, True): "removed", (True, True): "changed"}
+    return {(key, added[key], removed[key], names[key in added, key in removed]) for key in added | removed}
+
+
+def test_changes_between_manifests_equal_a_comparison_of_all_rows(spark):
+    before, scheme = made_up_rows(), Scheme(arity=3, block_height=3)
+    # Rows are lost, edited, moved to another source, repeated and added, also without a key.
+    after = [row for number, row in enumerate(before) if number % 300 > 2]
+    after += [(before[1][0], "edited", *before[1][2:]), (*before[2][:2], "moved", *before[2][3:]), before[5], before[5]]
+    after += [(10**6, None, None, None, None), (None, "no key", "hot", "en", 1)]
+    old, new, empty = (build_manifest(corpus(spark, rows, MORE), scheme=scheme) for rows in (before, after, []))
+    changes = rows_of(new.changes_since(old), "doc_id", "rows_added", "rows_removed", "change")
+    assert set(changes) == plain_changes(before, after) and len({row[-1] for row in changes}) == 3
+    assert set(rows_of(empty.changes_since(old))) == plain_changes(before, [])
+    assert rows_of(old.changes_since(old)) == []
+    with pytest.raises(ValueError, match="different schemes"):
+        build_manifest(corpus(spark, [], MORE)).changes_since(old)
