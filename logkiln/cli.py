@@ -63,9 +63,14 @@ def _print_outcomes(report: DataFrame) -> None:
 
 def _summarise(args: argparse.Namespace) -> None:
     """Write one JSON summary for each log file in a folder."""
+    if args.compact:
+        print(*summarise.compact_documents(get_session(), args.destination), sep="\n")
+        return
     folder = LogFolder(get_session(), args.folder)
     if args.changed_only:
-        run = summarise.process_changed_files(folder.listing(), folder, args.destination, args.clock)
+        run = summarise.process_changed_files(
+            folder.listing(), folder, args.destination, args.clock, retry_unreadable=args.retry_unreadable
+        )
     else:
         run = summarise.process_logs(folder.spark, folder, args.destination, args.clock, args.strict)
     _print_outcomes(run.report.read())
@@ -73,7 +78,7 @@ def _summarise(args: argparse.Namespace) -> None:
 
 def _watch(args: argparse.Namespace) -> None:
     """Summarise each log file that is created or written again in a folder."""
-    watch = FolderWatch(LogFolder(get_session(), args.folder), args.destination)
+    watch = FolderWatch(LogFolder(get_session(), args.folder), args.destination, args.retry_unreadable)
     if args.compact:
         print(*watch.compact(), sep="\n")
     elif args.every:
@@ -144,6 +149,9 @@ def _parser() -> argparse.ArgumentParser:
     mode = summarise_command.add_mutually_exclusive_group()
     mode.add_argument("--strict", action="store_true", help="fail the run if any file fails")
     mode.add_argument("--changed-only", action="store_true", help="parse only new and changed files")
+    mode.add_argument("--compact", action="store_true", help="merge the documents of earlier runs instead")
+    for sub in (summarise_command, watch_command):
+        sub.add_argument("--retry-unreadable", action="store_true", help="try a file again until it can be read")
     run_command.add_argument("--output", help="write all rows to this new folder instead of showing a few")
     run_command.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
     run_command.add_argument("--rows", type=int, default=20, help="how many rows to show")

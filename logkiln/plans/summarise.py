@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 from logkiln.analytics.quality import fatal_lines
 from logkiln.functions.times import instant
 from logkiln.operators import outcomes
+from logkiln.operators.records import UNREADABLE
 from logkiln.operators.summaries import FIGURES
 from logkiln.scratch import materialize, materialize_measured
 from logkiln.sinks.documents import SummaryDocuments, with_metadata
+from logkiln.sinks.pending import PendingResults
 from logkiln.sinks.table import Table
 from logkiln.sources.folder import LogFolder, run_on_lines
 from logkiln.sources.notifications import manifest
 from logkiln.sources.store import SCHEMAS
 
+_FILES, _CHANGES = "files", "changes"
+
 
 class FatalLogError(ValueError):
     """A strict run met a file that cannot be summarised."""
@@ -53,7 +57,7 @@ def process_files(files: DataFrame, lines: DataFrame, destination: str, clock: d
     missing or has changed.
     """
     spark = files.sparkSession
-    run = Run(SummaryDocuments(spark, destination, "files"), Table(spark, f"{destination}/reports/files"))
+    run = Run(SummaryDocuments(spark, destination, _FILES), Table(spark, f"{destination}/reports/files"))
     failure = F.when(F.col("outcome") == outcomes.FAILED, F.concat_ws(": ", "source_file", "reason"))
     results, failures = materialize_measured(
         outcomes.file_outcomes(files, lines),
@@ -103,14 +107,21 @@ def process_notifications(
 
 
 def process_changed_files(
-    files: DataFrame, lines: DataFrame | LogFolder, destination: str, clock: datetime, seen: DataFrame | None = None
+    files: DataFrame,
+    lines: DataFrame | LogFolder,
+    destination: str,
+    clock: datetime,
+    seen: DataFrame | None = None,
+    retry_unreadable: bool = False,
 ) -> Run:
     """Summarise only the files that are new or were uploaded again. The report covers this run's files.
 
     Other files are left out at the scan, and no file's text is shuffled, however many are due.
 
-    ``seen`` starts the job's own record of what it has taken up. A run first stores its list of due files and
-    last adds them to that record, so a restart in between resumes the same list and the same batch of documents.
+    ``seen`` starts the job's own record of what it has taken up. A run first stores its list of due files, then
+    their results, and last adds them to that record. A restart in between goes on from what is stored.
+    With ``retry_unreadable``, a file that could not be read stays out of the record, so that an outage of the store
+    only delays its summary. A file that failed for its content is never due again until it changes.
     """
     spark = files.sparkSession
     seen_files, due_files = Table(spark, f"{destination}/seen_files"), Table(spark, f"{destination}/due_files")
@@ -121,15 +132,27 @@ def process_changed_files(
         due_files.replace(outcomes.due_files(files, seen_files.read()), batch)
     due = due_files.read()
 
-    run = Run(SummaryDocuments(spark, destination, "changes"), Table(spark, f"{destination}/reports/changes"))
-    results = run_on_lines(lines, due, lambda due_lines: materialize(outcomes.file_outcomes(due, due_lines)))
+    run = Run(SummaryDocuments(spark, destination, _CHANGES), Table(spark, f"{destination}/reports/changes"))
+    pending = PendingResults(spark, f"{destination}/pending/changes", batch)
+    if pending.exists():
+        results = pending.read()
+    else:
+        results = run_on_lines(lines, due, lambda due_lines: pending.write(outcomes.file_outcomes(due, due_lines)))
     run.documents.write_batch(_stamped(results, clock), batch)
     run.report.replace(results.select("source_file", "log_type", "change", "outcome", "reason", *FIGURES))
+    if retry_unreadable:
+        due = due.join(results.where(F.col("reason") == UNREADABLE), "source_file", "left_anti")
     taken_up = due.select(*outcomes.version_columns(due), instant(clock).alias("run_at"))
     seen_files.merge(add=taken_up, batch=batch)
+    pending.release()
     return run
 
 
+def compact_documents(spark: SparkSession, destination: str) -> list[str]:
+    """``SummaryDocuments.compact`` for the runs of ``process_files`` and of ``process_changed_files``."""
+    return [folder for job in (_FILES, _CHANGES) for folder in SummaryDocuments(spark, destination, job).compact()]
+
+
 def write_run_report(files: DataFrame, lines: DataFrame, destination: str, clock: datetime) -> Table:
     """Store ``outcomes.run_report``, which accounts for every line of every listed file."""
     report = Table(files.sparkSession, f"{destination}/reports/lines")

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from logkiln.functions.times import instant
 from logkiln.operators import outcomes
 from logkiln.operators.grouping import first_of_each
+from logkiln.operators.records import UNREADABLE
 from logkiln.operators.summaries import FIGURES
-from logkiln.scratch import materialize, materialize_counted, temporary_tables
+from logkiln.scratch import materialize_counted, temporary_tables
 from logkiln.sinks.batches import BatchTable
 from logkiln.sinks.documents import SummaryDocuments, with_metadata
+from logkiln.sinks.pending import PendingResults
 from logkiln.sources.folder import LogFolder
 
 _REPORT = """delivery int, source_file string, change string, log_type string, outcome string, reason string,
@@ -30,10 +32,15 @@ class FolderWatch:
 
     What one look finds is a *delivery*. Its files are judged like uploads, their summaries go to
     ``<destination>/processed/<log_type>/``, and the ``report`` gains a row for each. Earlier ones stay.
+
+    With ``retry_unreadable``, a file that could not be read is taken up again by every look until it can, with the
+    change ``retried``. So an outage of the store only delays its summary.
     """
 
-    def __init__(self, folder: LogFolder, destination: str):
+    def __init__(self, folder: LogFolder, destination: str, retry_unreadable: bool = False):
         self._folder = folder
+        self._retry_unreadable = retry_unreadable
+        self._pending = f"{destination}/pending/watch"
         self.documents = SummaryDocuments(folder.spark, destination, "watch", {"delivery": "int"})
         self.report = BatchTable(folder.spark, f"{destination}/watch/report", columns=_REPORT)
         self._delivered = BatchTable(folder.spark, f"{destination}/watch/delivered_files", _latest_versions)
@@ -41,8 +48,8 @@ class FolderWatch:
     def look(self, clock: datetime, delivery: int | None = None) -> None:
         """Take up what has changed. Deliveries count from 0 unless they are given a number.
 
-        A delivery's files are stored first and reported last. So a look that was stopped is completed by the
-        next, with the same files and the same batch of documents. A look that finds nothing writes nothing.
+        A delivery's files are stored first, then their results, and they are reported last. So a look that was stopped
+        is completed by the next, whatever has become of its files since. A look that finds nothing writes nothing.
         """
         with temporary_tables():
             last = self._delivered.last_batch()
@@ -50,6 +57,8 @@ class FolderWatch:
                 self._summarise(self._delivered.read().where(F.col("batch") == last), last, clock)
             listing, batch = self._folder.listing(), last + 1
             due = outcomes.due_files(listing, self._delivered.read() if batch else listing.limit(0))
+            if batch and self._retry_unreadable:
+                due = due.unionByName(self._unread(listing).join(due, "source_file", "left_anti"))
             numbers = {"batch": F.lit(batch), "delivery": F.lit(batch if delivery is None else delivery)}
             due, count = materialize_counted(due.withColumns(numbers))
             if count:
@@ -69,9 +78,20 @@ class FolderWatch:
         """
         return self.documents.compact() + self.report.compact() + self._delivered.compact()
 
+    def _unread(self, listing: DataFrame) -> DataFrame:
+        """The files that were unreadable when last delivered. A bad entry is due anyway once it has been mended."""
+        failures = self.report.read().where(F.col("reason") == UNREADABLE)
+        unread = self._delivered.read().join(failures, ["source_file", "delivery"], "left_semi")
+        files = listing.where(F.isnull("problem")).join(unread, "source_file", "left_semi")
+        return files.withColumn("change", F.lit("retried"))
+
     def _summarise(self, due: DataFrame, batch: int, clock: datetime) -> None:
-        results = self._folder.run(due, lambda lines: materialize(outcomes.arrival_outcomes(due, lines)), trim=True)
+        def judge(lines: DataFrame) -> DataFrame:
+            return pending.write(outcomes.arrival_outcomes(due, lines))
+
+        pending = PendingResults(self._folder.spark, self._pending, batch)
+        results = pending.read() if pending.exists() else self._folder.run(due, judge, trim=True)
         self.documents.write_batch(with_metadata(results.where(outcomes.is_processed()), instant(clock)), batch)
-        change = F.when(F.col("change") == "new", "created").otherwise("overwritten").alias("change")
-        rows = results.select("delivery", "source_file", change, "log_type", "outcome", "reason", *FIGURES)
-        self.report.append(rows, batch)
+        rows = results.select("delivery", "source_file", "change", "log_type", "outcome", "reason", *FIGURES)
+        self.report.append(rows.replace({"new": "created", "changed": "overwritten"}, subset="change"), batch)
+        pending.release()
