@@ -22,7 +22,7 @@ from logkiln.session import get_session
 from logkiln.sources.folder import LogFolder
 from logkiln.sources.store import stream_table
 from logkiln.streaming.activity import UserActivity
-from logkiln.streaming.arrivals import NewFiles, NotifiedKeys, RecordIngest
+from logkiln.streaming.arrivals import NewFiles, NotifiedFiles, NotifiedKeys, RecordIngest
 from logkiln.streaming.failures import ErrorRegistry, FailurePairs
 from logkiln.streaming.windows import ErrorAlerts, StatusWindows
 
@@ -30,6 +30,7 @@ STREAM_JOBS = {
     job.name: job
     for job in (
         NewFiles,
+        NotifiedFiles,
         RecordIngest,
         NotifiedKeys,
         StatusWindows,

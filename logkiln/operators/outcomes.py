@@ -28,6 +28,10 @@ IGNORED, SKIPPED, FAILED, ABANDONED, PROCESSED = "ignored", "skipped", "failed",
 
 FILE_VERSION = ["source_file", "size_bytes", "modified_at"]
 
+# What tells notified records apart, and what is reported of each.
+RECORD_IDENTITY = {"message_id": "bigint", "record_no": "int"}
+RECORD_REPORT = [*RECORD_IDENTITY, "source_file", "outcome", "reason", *FIGURES]
+
 Measure = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
@@ -85,13 +89,13 @@ def arrival_outcomes(files: DataFrame, lines: DataFrame) -> DataFrame:
     return _settle(files.join(measured.withColumnRenamed("key", "source_file"), "source_file", "left"), _outcome())
 
 
-def notification_outcomes(manifest: DataFrame, files: DataFrame, lines: DataFrame | LogFolder) -> DataFrame:
+def notification_outcomes(manifest: DataFrame, files: DataFrame | None, lines: DataFrame | LogFolder) -> DataFrame:
     """One row per notified record. A message stops at its first failure, and its later records are abandoned.
 
-    Only notified files are parsed, and each of them once, however many records name it.
+    Only notified files are parsed, and each of them once, however many records name it. A folder needs no listing as
+    ``files``: without one, just the notified keys are looked up in it. The ``manifest`` is read twice.
     """
-    manifest = materialize(manifest)
-    notified = materialize(files.join(manifest, "source_file", "left_semi"))
+    notified = lines.find(manifest) if files is None else materialize(files.join(manifest, "source_file", "left_semi"))
 
     def with_summaries(some_lines: DataFrame) -> DataFrame:
         found = notified.selectExpr("source_file", "true as found").join(summaries(some_lines), "source_file", "left")

@@ -89,19 +89,19 @@ def locate_fatal_lines(folder: LogFolder, report: DataFrame) -> DataFrame:
 
 
 def process_notifications(
-    notifications: DataFrame, files: DataFrame, lines: DataFrame | LogFolder, destination: str, clock: datetime
+    notifications: DataFrame, files: DataFrame | None, lines: DataFrame | LogFolder, destination: str, clock: datetime
 ) -> Run:
     """Write one document for every notified record that is processed.
 
     A message stops at its first failure, and the documents of its earlier records stay. The report gains a row
-    for every record; a message that is handled again replaces its own rows and doubles no document.
+    for every record; a message that is handled again replaces its own rows and doubles no document. For a folder,
+    leave ``files`` out as None, and it is not listed.
     """
     spark = notifications.sparkSession
-    identity = {"message_id": "bigint", "record_no": "int"}
-    documents = SummaryDocuments(spark, destination, "notifications", identity)
-    results = materialize(outcomes.notification_outcomes(manifest(notifications), files, lines))
+    documents = SummaryDocuments(spark, destination, "notifications", outcomes.RECORD_IDENTITY)
+    results = materialize(outcomes.notification_outcomes(materialize(manifest(notifications)), files, lines))
     documents.write_changes(_stamped(results, clock))
-    handled = results.select(*identity, "source_file", "outcome", "reason", *FIGURES)
+    handled = results.select(*outcomes.RECORD_REPORT)
     report = Table(spark, f"{destination}/reports/notifications")
     return Run(documents, report.merge(add=handled, remove=handled.select("message_id")))
 

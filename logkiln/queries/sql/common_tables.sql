@@ -179,4 +179,22 @@ manifest AS (
     FROM (SELECT *, generate_subscripts(items, 1) AS record_no, unnest(items) AS item
           FROM (SELECT DISTINCT *, json_extract(if(json_valid(body), body, NULL), '$.Records[*]') AS items
                 FROM upload_notifications))
+),
+notified_alone AS (
+    SELECT message_id, record_no, source_file, total, errors, mean,
+           CASE WHEN source_file NOT LIKE 'logs/%.log' THEN 'ignored'
+                WHEN bucket IS NULL OR outcome IS NULL THEN 'failed' ELSE outcome END AS own_outcome,
+           CASE WHEN bucket IS NULL OR source_file IS NULL THEN 'malformed_record'
+                WHEN outcome IS NULL THEN 'missing_file' ELSE reason END AS own_reason
+    FROM manifest LEFT JOIN file_outcomes USING (source_file)
+),
+notification_outcomes AS (
+    SELECT message_id, record_no, source_file,
+           if(own_outcome <> 'ignored' AND record_no > stop, 'abandoned', own_outcome) AS outcome,
+           if(outcome = 'failed', own_reason, NULL) AS reason,
+           if(outcome = 'processed', total, NULL) AS total,
+           if(outcome = 'processed', errors, NULL) AS errors,
+           if(outcome = 'processed', mean, NULL) AS mean
+    FROM (SELECT *, min(record_no) FILTER (own_outcome = 'failed') OVER (PARTITION BY message_id) AS stop
+          FROM notified_alone)
 )

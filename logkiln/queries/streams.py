@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logkiln.queries.inputs import or_scratch
 from logkiln.sources.store import stream_table
 from logkiln.streaming.activity import UserActivity
-from logkiln.streaming.arrivals import NewFiles, NotifiedKeys, RecordIngest
+from logkiln.streaming.arrivals import NewFiles, NotifiedFiles, NotifiedKeys, RecordIngest
 from logkiln.streaming.failures import ErrorRegistry, FailurePairs
 from logkiln.streaming.windows import ErrorAlerts, StatusWindows
 
@@ -18,6 +18,13 @@ def stream_new_files(spark: SparkSession, store: str, destination: str | None =
     return job.catch_up(stream_table(spark, store, job.source))
 
 
+def stream_notified_files(spark: SparkSession, store: str, destination: str | None = None, **options) -> DataFrame:
+    """Fetch and summarise the files that each notification names, as the notifications arrive."""
+    files_from = {} if "folder" in options else {"store": store}
+    job = NotifiedFiles(spark, or_scratch(spark, destination), **files_from, **options)
+    return job.catch_up(stream_table(spark, store, job.source))
+
+
 def stream_record_ingest(spark: SparkSession, store: str, destination: str | None = None) -> DataFrame:
     """Parse arriving lines into request, event and quarantine tables."""
     job = RecordIngest(spark, or_scratch(spark, destination))

@@ -8,8 +8,10 @@ HDFS, S3, Google Cloud Storage or Azure, with the credentials of the executors'
 from __future__ import annotations
 
 import codecs
+import errno
 import io
 import os
+import stat
 import time
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
@@ -26,6 +28,7 @@ from logkiln.paths import Location
 from logkiln.sources.uploads import WHITE_SPACE
 
 _EDGE_BYTES = 4096
+_ABSENT = (errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG)
 
 
 @dataclass(frozen=True)
@@ -74,6 +77,30 @@ class Files:
         with entries:
             yield from filter(None, (_disk_entry(folder, entry) for entry in entries))
 
+    def looked_up(self, files: Iterable[dict]) -> Iterator[dict]:
+        """What ``below`` gives for the files with these names, without listing a folder. An absent one has no row."""
+        for file in files:
+            try:
+                entry = self._entry(file["name"])
+            except OSError:
+                entry = _bad_entry(file["name"])
+            if entry:
+                yield entry
+
+    def _entry(self, name: str) -> dict | None:
+        path = f"{self.root}/{name}"
+        if not isinstance(self.system, fs.LocalFileSystem):
+            info = self.system.get_file_info(path)
+            return _file_entry(name, info.size, info.mtime_ns, 0) if info.is_file else None
+        try:
+            status = os.stat(path.encode())
+        except OSError as error:
+            if error.errno in _ABSENT and not os.path.islink(path.encode()):
+                return None
+            raise
+        is_file = stat.S_ISREG(status.st_mode)
+        return _file_entry(name, status.st_size, status.st_mtime_ns, status.st_ctime_ns) if is_file else None
+
     def probed(self, files: Iterable[dict], trim: bool) -> Iterator[dict]:
         """Add the range of bytes from ``first`` to ``last`` that is text, and whether the file ``has_plain_ends``.
 

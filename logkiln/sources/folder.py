@@ -25,7 +25,7 @@ from logkiln.functions.numbers import sum_where
 from logkiln.operators.membership import KeyFilter, may_be_among
 from logkiln.operators.ordered import with_running
 from logkiln.paths import Location, literal_path
-from logkiln.scratch import materialize_measured
+from logkiln.scratch import materialize, materialize_counted, materialize_measured
 from logkiln.session import tune
 from logkiln.sources.files import Files
 from logkiln.workers import map_rows
@@ -40,6 +40,8 @@ MAX_PATHS = 128
 
 # Spark hides these names, or cannot make a path of them.
 _BEYOND_SPARK = r"(?:^|/)[_./]|:|\._COPYING_/"
+# No listing gives such a name, and as a path it may lead to another file, even outside the root.
+_NO_NAME = r"/\.{0,2}/|\x00"
 _ENTRY = "name string, size_bytes bigint, modified_at timestamp, change_tag bigint, problem string"
 _PROBED = "source_file string, name string, size_bytes bigint, first bigint, last bigint, has_plain_ends boolean"
 
@@ -59,13 +61,14 @@ class LogFolder:
         spark: SparkSession,
         root: str,
         split_bytes: int = BLOCK_BYTES,
-        name_to_key: Callable[[Column], Column] = lambda name: name,
+        name_to_key: Callable[[Column], Column] | None = None,
     ):
         self.spark = tune(spark)
         self._root = Location(spark, root)
         self._files = Files.at(self._root)
         self._split_bytes = split_bytes
-        self._name_to_key = name_to_key
+        self._escapes_names = name_to_key is not None
+        self._name_to_key = name_to_key or (lambda name: name)
 
     def listing(self, prefix: str = keys.LOG_PREFIX) -> DataFrame:
         """Every file in the folder ``prefix`` as it is now. Nothing else below the root is looked at.
@@ -74,8 +77,7 @@ class LogFolder:
         differs after any write to a file on a mounted disk, even one that keeps its size and time. An entry that
         cannot be looked at, or whose name is not UTF-8, has a ``problem``; a folder's key then ends in ``/*.log``.
         """
-        if not self._root.exists():
-            raise FileNotFoundError(f"no folder at {self._root.path}")
+        self._require_root()
         folders, found = self.spark.range(1, numPartitions=1).select(F.lit(prefix).alias("name")), None
         is_folder = F.isnull("size_bytes")
         while True:
@@ -86,6 +88,20 @@ class LogFolder:
                 return found.where(~is_folder).select(self._name_to_key(F.col("name")).alias("source_file"), "*")
             folders = entries.where(is_folder).select("name").repartition(self._tasks(unlisted / FOLDERS_PER_TASK))
 
+    def find(self, wanted: DataFrame) -> DataFrame:
+        """The rows of the ``listing`` for the log files that ``wanted`` names as ``source_file``, each of them once.
+
+        Executors look up each key, so the cost follows their number and not the size of the store. Only a store that
+        escapes its names is listed. Keys may come from outside: one with an empty, ``.`` or ``..`` part finds nothing.
+        """
+        wanted = wanted.where(keys.is_selected()).select("source_file").distinct()
+        if self._escapes_names:
+            return materialize(self.listing().join(wanted, "source_file", "left_semi"))
+        self._require_root()
+        names, count = materialize_counted(wanted.toDF("name").where(~F.col("name").rlike(_NO_NAME)))
+        names = names.repartition(self._tasks(count / FILES_PER_TASK), "name")
+        return materialize(map_rows(names, self._files.looked_up, _ENTRY)).selectExpr("name as source_file", "*")
+
     def lines(
         self, files: DataFrame | None = None, trim: bool = False, byte_offsets: bool = False, careful: bool = False
     ) -> DataFrame:
@@ -134,6 +150,11 @@ class LogFolder:
             _log.warning("a file below %s could not be read; trying each before the next attempt", self._root.path)
         return job(self.lines(files, careful=True, **options))
 
+    def _require_root(self) -> None:
+        """A disk that is not mounted must not pass for a store without files."""
+        if not self._root.exists():
+            raise FileNotFoundError(f"no folder at {self._root.path}")
+
     def _is_visible(self) -> Column:
         takes_any_text = self.spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
         is_hidden = F.col("name").rlike(_BEYOND_SPARK if takes_any_text else rf"{_BEYOND_SPARK}|\P{{ASCII}}")

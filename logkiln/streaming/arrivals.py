@@ -7,17 +7,27 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logkiln.analytics.quality import QUARANTINE_COLUMNS
 from logkiln.functions import keys
 from logkiln.functions.times import instant
 from logkiln.operators import records
-from logkiln.operators.outcomes import is_processed, upload_outcomes
+from logkiln.operators.outcomes import (
+    RECORD_IDENTITY,
+    RECORD_REPORT,
+    is_processed,
+    notification_outcomes,
+    upload_outcomes,
+)
 from logkiln.operators.summaries import FIGURES
 from logkiln.plans.tables import by_day
 from logkiln.scratch import materialize
 from logkiln.sinks.documents import SummaryDocuments, with_metadata
+from logkiln.sinks.pending import PendingResults
+from logkiln.sources.folder import LogFolder
 from logkiln.sources.notifications import manifest
+from logkiln.sources.store import read_files, read_lines
 from logkiln.streaming.job import StreamJob
 
 
@@ -51,6 +61,74 @@ class NewFiles(StreamJob):
         return super().compact() + self.documents.compact()
 
 
+class NotifiedFiles(StreamJob):
+    """Fetches and summarises the files that each message of an ``upload_notifications`` stream names.
+
+    They are taken, as they are at that time, from a ``folder`` of text files or from the tables of a ``store``. Unlike
+    a watch this looks up only the notified keys, and unlike an upload a file is read in splits, at any size. A message
+    stops at its first failure, and a redelivery is ignored however late it comes. Documents are stamped with ``clock``
+    or else the current time.
+
+    A file that is there but cannot be read fails like any other. With ``stop_if_unreadable`` it stops the stream before
+    anything of its batch is written, so that a restart after an outage of the store loses no summary.
+    """
+
+    name = "notified_files"
+    source = "upload_notifications"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        destination: str,
+        folder: str | None = None,
+        store: str | None = None,
+        clock: datetime | None = None,
+        stop_if_unreadable: bool = False,
+    ):
+        super().__init__(spark, destination)
+        self.documents = SummaryDocuments(spark, destination, "notified", RECORD_IDENTITY)
+        self.report = self._table("report")
+        self._log_folder, self._store = folder, store
+        self._clock = clock
+        self._stop_if_unreadable = stop_if_unreadable
+
+    def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
+        if (self._log_folder is None) == (self._store is None):
+            raise ValueError("say where the notified files are: give either folder or store")
+        return super().start(source, every)
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return source.dropDuplicates(["message_id"])
+
+    def apply_batch(self, rows: DataFrame, batch: int) -> None:
+        # Also a batch whose results are stored computes its rows, or Spark would not commit their message ids.
+        notified = materialize(manifest(rows))
+        pending = PendingResults(rows.sparkSession, f"{self.folder}/pending", batch)
+        results = pending.read() if pending.exists() else pending.write(self._outcomes(notified))
+        clock = instant(self._clock) if self._clock else F.current_timestamp()
+        self.documents.write_batch(with_metadata(results.where(is_processed()), clock), batch)
+        self.report.append(results.select(*RECORD_REPORT), batch)
+        pending.release()
+
+    def read(self) -> DataFrame:
+        return self.report.read()
+
+    def compact(self) -> list[str]:
+        """Merge the batches of the report, and those of the documents."""
+        return super().compact() + self.documents.compact()
+
+    def _outcomes(self, notified: DataFrame) -> DataFrame:
+        spark = notified.sparkSession
+        if self._store is None:
+            results = notification_outcomes(notified, None, LogFolder(spark, self._log_folder))
+        else:
+            results = notification_outcomes(notified, read_files(spark, self._store), read_lines(spark, self._store))
+        if not self._stop_if_unreadable:
+            return results
+        reason, stop = F.col("reason"), F.raise_error(F.concat(F.lit("cannot read "), "source_file"))
+        return results.withColumn("reason", F.when(reason == records.UNREADABLE, stop).otherwise(reason))
+
+
 class RecordIngest(StreamJob):
     """Parses a ``log_lines`` stream into the tables ``requests``, ``events`` and ``quarantine``, each line once."""
 
