@@ -65,7 +65,7 @@ def _print_outcomes(report: DataFrame) -> None:
 def _summarise(args: argparse.Namespace) -> None:
     """Write one JSON summary for each log file in a folder."""
     if args.compact:
-        print(*summarise.compact_documents(get_session(), args.destination), sep="\n")
+        print(*summarise.compact(get_session(), args.destination), sep="\n")
         return
     folder = LogFolder(get_session(), args.folder)
     if args.changed_only:
@@ -150,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     mode = summarise_command.add_mutually_exclusive_group()
     mode.add_argument("--strict", action="store_true", help="fail the run if any file fails")
     mode.add_argument("--changed-only", action="store_true", help="parse only new and changed files")
-    mode.add_argument("--compact", action="store_true", help="merge the documents of earlier runs instead")
+    mode.add_argument("--compact", action="store_true", help="merge the batches of earlier runs instead")
     for sub in (summarise_command, watch_command):
         sub.add_argument("--retry-unreadable", action="store_true", help="try a file again until it can be read")
     run_command.add_argument("--output", help="write all rows to this new folder instead of showing a few")

@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logkiln.analytics.quality import fatal_lines
 from logkiln.functions.times import instant
@@ -18,6 +19,7 @@ from logkiln.operators import outcomes
 from logkiln.operators.records import UNREADABLE
 from logkiln.operators.summaries import FIGURES
 from logkiln.scratch import materialize, materialize_measured
+from logkiln.sinks.batches import BatchTable
 from logkiln.sinks.documents import SummaryDocuments, with_metadata
 from logkiln.sinks.pending import PendingResults
 from logkiln.sinks.table import Table
@@ -26,6 +28,10 @@ from logkiln.sources.notifications import manifest
 from logkiln.sources.store import SCHEMAS
 
 _FILES, _CHANGES = "files", "changes"
+_STEPS = ("due", "results")
+_SEEN = f"{SCHEMAS['seen_files']}, change_tag bigint"
+_CHANGE_REPORT = """source_file string, log_type string, change string, outcome string, reason string,
+    total bigint, errors bigint, mean double"""
 
 
 class FatalLogError(ValueError):
@@ -118,39 +124,66 @@ def process_changed_files(
 
     Other files are left out at the scan, and no file's text is shuffled, however many are due.
 
-    ``seen`` starts the job's own record of what it has taken up. A run first stores its list of due files, then
-    their results, and last adds them to that record. A restart in between goes on from what is stored.
+    ``seen`` starts the job's own record of what it has taken up, ``seen_files``. A run first stores its list of due
+    files, then their results, and last adds them to that record. A restart in between goes on from what is stored.
+    A run that finds nothing due only empties the report, so the job can run as often as is wanted.
+
     With ``retry_unreadable``, a file that could not be read stays out of the record, so that an outage of the store
     only delays its summary. A file that failed for its content is never due again until it changes.
     """
     spark = files.sparkSession
-    seen_files, due_files = Table(spark, f"{destination}/seen_files"), Table(spark, f"{destination}/due_files")
-    if not seen_files.exists():
-        seen_files.replace(spark.createDataFrame([], SCHEMAS["seen_files"]) if seen is None else seen)
-    batch = seen_files.last_batch() + 1
-    if due_files.last_batch() < batch:
-        due_files.replace(outcomes.due_files(files, seen_files.read()), batch)
-    due = due_files.read()
-
     run = Run(SummaryDocuments(spark, destination, _CHANGES), Table(spark, f"{destination}/reports/changes"))
-    pending = PendingResults(spark, f"{destination}/pending/changes", batch)
-    if pending.exists():
-        results = pending.read()
+    record = seen_files(spark, destination)
+    if (batch := record.last_batch()) < 0:
+        # New summaries would get the numbers of batches that exist, and never be written.
+        if run.documents.last_batch() >= 0:
+            raise FileNotFoundError(f"no record of the earlier runs at {record.root.path}; use a new destination")
+        record.append(_as_recorded(_no_rows(spark, SCHEMAS["seen_files"]) if seen is None else seen), batch := 0)
+
+    listed, judged = (PendingResults(spark, f"{destination}/pending/changes", batch, step) for step in _STEPS)
+    if listed.exists():
+        due = listed.read()
+    elif (due := listed.write(outcomes.due_files(files, record.read()))).isEmpty():
+        listed.release()
+        if not (run.report.exists() and run.report.read().isEmpty()):
+            run.report.replace(_no_rows(spark, _CHANGE_REPORT))
+        return run
+
+    if judged.exists():
+        results = judged.read()
     else:
-        results = run_on_lines(lines, due, lambda due_lines: pending.write(outcomes.file_outcomes(due, due_lines)))
+        results = run_on_lines(lines, due, lambda due_lines: judged.write(outcomes.file_outcomes(due, due_lines)))
     run.documents.write_batch(_stamped(results, clock), batch)
-    run.report.replace(results.select("source_file", "log_type", "change", "outcome", "reason", *FIGURES))
+    run.report.replace(results.to(StructType.fromDDL(_CHANGE_REPORT)))
     if retry_unreadable:
-        due = due.join(results.where(F.col("reason") == UNREADABLE), "source_file", "left_anti")
-    taken_up = due.select(*outcomes.version_columns(due), instant(clock).alias("run_at"))
-    seen_files.merge(add=taken_up, batch=batch)
-    pending.release()
+        results = results.where(~F.col("reason").eqNullSafe(UNREADABLE))
+    record.append(_as_recorded(results.withColumn("run_at", instant(clock))), batch + 1)
+    judged.release()
+    listed.release()
     return run
 
 
-def compact_documents(spark: SparkSession, destination: str) -> list[str]:
-    """``SummaryDocuments.compact`` for the runs of ``process_files`` and of ``process_changed_files``."""
-    return [folder for job in (_FILES, _CHANGES) for folder in SummaryDocuments(spark, destination, job).compact()]
+def seen_files(spark: SparkSession, destination: str) -> BatchTable:
+    """The versions that ``process_changed_files`` has taken up: those that it started with, then those of each run."""
+    return BatchTable(spark, f"{destination}/seen_files", columns=_SEEN)
+
+
+def _as_recorded(files: DataFrame) -> DataFrame:
+    """All batches have the same columns, whether or not their listing had a ``change_tag``."""
+    return files.to(StructType.fromDDL(_SEEN))
+
+
+def _no_rows(spark: SparkSession, columns: str) -> DataFrame:
+    return spark.range(0).to(StructType.fromDDL(columns))
+
+
+def compact(spark: SparkSession, destination: str) -> list[str]:
+    """Merge the batches that ``process_files`` and ``process_changed_files`` have left: documents and ``seen_files``.
+
+    This may run beside them. The result is the folders that may then be deleted.
+    """
+    parts = [*(SummaryDocuments(spark, destination, job) for job in (_FILES, _CHANGES)), seen_files(spark, destination)]
+    return [folder for part in parts for folder in part.compact()]
 
 
 def write_run_report(files: DataFrame, lines: DataFrame, destination: str, clock: datetime) -> Table:

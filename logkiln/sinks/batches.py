@@ -71,7 +71,7 @@ class BatchTable:
 
     A table of running results stores each batch's partial results, and is given the function that ``combine``s any
     number of them into rows of the same columns. Readers then see every key's row as if it had been updated in place.
-    ``columns`` (in DDL) lets a table be read before its first batch.
+    ``columns`` (in DDL) lets a table be read before its first batch, and spares each read the job that finds them.
     """
 
     def __init__(self, spark: SparkSession, root: str, combine: Combine | None = None, columns: str | None = None):
@@ -126,5 +126,6 @@ class BatchTable:
         return compacted, last, list(takewhile(bool, map(self._batches.find, count(last + 1))))
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        rows = self.spark.read.parquet(*map(literal_path, folders), recursiveFileLookup=True)
+        reader = self.spark.read.schema(self._columns) if self._columns else self.spark.read
+        rows = reader.parquet(*map(literal_path, folders), recursiveFileLookup=True)
         return self._combine(rows) if self._combine and len(folders) > 1 else rows

@@ -69,6 +69,10 @@ class SummaryDocuments:
             if count:
                 self._publish(changes, log_type, last_batch + 1)
 
+    def last_batch(self) -> int:
+        """The number of the latest batch that has documents; -1 if there is none."""
+        return max(self._stored(log_type)[1] for log_type in self._folders)
+
     def read(self) -> DataFrame:
         """Every stored ``document``, with the columns of a stamped summary and the ``batch`` that wrote it.
 

@@ -13,11 +13,11 @@ from logkiln.scratch import materialize
 
 
 class PendingResults:
-    """One numbered ``batch`` in the folder ``root``, which must outlive the application."""
+    """One ``step`` of a numbered ``batch`` in the folder ``root``, which must outlive the application."""
 
-    def __init__(self, spark: SparkSession, root: str, batch: int):
+    def __init__(self, spark: SparkSession, root: str, batch: int, step: str = "results"):
         self._root = Location(spark, root)
-        self._name = f"results-{batch:09d}"
+        self._name = f"{step}-{batch:09d}"
         self._written: OwnFolder | None = None
 
     def exists(self) -> bool:

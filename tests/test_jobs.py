@@ -148,7 +148,7 @@ def test_a_message_stops_at_its_first_failure_and_keeps_earlier_documents(spark,
     assert sorted((document["message_id"], document["record_no"]) for document in documents) == [(1, 1), (1, 3), (2, 1)]
 
 
-@pytest.mark.parametrize("step", ["processed/app", "seen_files/version=000000002"])
+@pytest.mark.parametrize("step", ["pending/changes/results", "processed/app", "seen_files/batch=000000001"])
 def test_an_incremental_run_resumes_its_own_list_of_files(spark, destination, step):
     later_key = "logs/app-later.log"
     lines, grown = lines_of(spark, TEXTS), listing_of(spark, [*TEXTS, later_key])

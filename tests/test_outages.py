@@ -51,7 +51,8 @@ def test_an_incremental_run_tries_again_only_what_it_could_not_read(spark, root,
         assert run(*retrying) == "failed: 2\nprocessed: 1\n"
     assert [run(*retrying), run(*retrying)] == ["processed: 1\n", ""]
     assert totals(destination) == [(AWAY, 2), (GOOD, 1)]
-    assert run("--compact").count("/batch=") == 2
+    unneeded = run("--compact")
+    assert [unneeded.count(f"{folder}/batch=") for folder in ("/changes", "/seen_files", "")] == [2, 3, 5]
 
 
 def test_a_watch_tries_again_only_if_asked_and_only_until_it_succeeds(spark, root, destination):
