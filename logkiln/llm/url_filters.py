@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logkiln.functions.columns import ColumnOrName
+from logkiln.llm.block_lists import IMPORTANT, MATCH_CASE, read_block_list
 from logkiln.operators.grouping import first_of_each, lookup
 from logkiln.scratch import materialize, materialize_measured
 
@@ -39,7 +40,7 @@ FRAGMENT_CHARS, _FRAGMENT_MARK = 4, "*"
 _ANY_URL = ""
 _UP_TO_A_LABEL = r"(?>.*?://)(?:[^/?#]*?\.)??"
 _SEPARATOR = r"(?:[^\w.%-]|\z)"
-_RULE = ["is_site", "rule", "action", "regex"]
+_RULE = ["is_site", "is_important", "rule", "action", "regex"]
 
 
 def _lower(text: ColumnOrName) -> Column:
@@ -104,6 +105,7 @@ def site_rules(rules: DataFrame) -> DataFrame:
     regex = [F.lit(f"(?s)^{_UP_TO_A_LABEL}(?i:"), _escaped(host), F.lit(r")(?=[/?#]|\z)"), _escaped(path)]
     return rules.where(F.col("action").isin(ALLOW, BLOCK) & host.rlike(r"^[^/?#]+\z") & ~path.rlike("[?#]")).select(
         F.lit(True).alias("is_site"),
+        F.lit(False).alias("is_important"),
         F.concat(host, path).alias("rule"),
         "action",
         F.concat(*regex).alias("regex"),
@@ -112,29 +114,50 @@ def site_rules(rules: DataFrame) -> DataFrame:
 
 
 def pattern_rules(rules: DataFrame) -> DataFrame:
-    """Compile rows of a ``pattern`` in the basic form of ad blockers' lists. A to Z match in either case.
+    """Compile rows of a ``pattern`` from a block list, less those that ``read_block_list`` skips.
 
     A pattern may match anywhere in a URL. ``*`` is any text, and ``^`` is the end or any character but an ASCII letter,
     a digit and ``_.%-``. A ``|`` ties the pattern to the URL's start or end, and a leading ``||`` to the start of the
-    host or of one of its labels. A pattern blocks, unless ``@@`` before it makes it an exception. Null and blank rows
-    are skipped, and so are comments, which start with ``!``.
+    host or of one of its labels. A pattern blocks, unless ``@@`` before it makes it an exception.
+
+    Options follow a ``$``. Without ``match-case``, A to Z match in either case. An ``important`` pattern beats all that
+    are not. ``domain=a.example|~b.a.example`` limits it to some hosts and their subdomains, and the longest name that
+    fits decides.
     """
-    rule = F.btrim("pattern", F.lit(" \t\r\n"))
-    mark, start, body, end = (F.regexp_extract(rule, r"(?s)^(@@)?(\|{0,2})(.*?)(\|?)\z", part) for part in range(1, 5))
+    usable = read_block_list(rules).where(F.isnull("skipped"))
+    # A rule is compiled once for each of its domains, so that it can be filed under a token of that name.
+    domain, start, body, end = map(F.col, ("domain", "start", "body", "end"))
+    usable = usable.withColumn("domain", F.explode_outer(F.filter("domains", lambda name: ~name.startswith("~"))))
     # Each stretch between wildcards keeps its first match. No later one is better, so nothing backtracks.
     stretches = F.replace(_escaped(body, but="*^"), F.lit("*"), F.lit(")(?>.*?"))
     stretches = F.replace(stretches, F.lit("^"), F.lit(_SEPARATOR))
+    flags = F.when(F.array_contains("options", MATCH_CASE), "(?s)^").otherwise("(?is)^")
     opening = F.when(start == "||", _UP_TO_A_LABEL).when(start == "|", "").otherwise(".*?")
     closing = F.when(end == "|", r"\z)").otherwise(")")
-    return rules.where((body != "") & ~rule.startswith("!")).select(
+    return usable.select(
         F.lit(False).alias("is_site"),
-        rule.alias("rule"),
-        F.when(mark == "@@", ALLOW).otherwise(BLOCK).alias("action"),
-        F.concat(F.lit("(?is)^(?>"), opening, stretches, closing).alias("regex"),
-        _rule_tokens(F.concat(start, body, end), body),
+        F.array_contains("options", IMPORTANT).alias("is_important"),
+        "rule",
+        F.when(F.col("is_exception"), ALLOW).otherwise(BLOCK).alias("action"),
+        F.concat(flags, _host_test(domain, "domains"), F.lit("(?>"), opening, stretches, closing).alias("regex"),
+        _rule_tokens(F.concat_ws("*", F.concat(start, body, end), F.concat(F.lit("||"), domain, F.lit("^"))), body),
     )
 
 
+def _host_test(domain: Column, domains: ColumnOrName) -> Column:
+    """Look-aheads for a host in the ``domain``, or in any if that is null, and in none that is excluded within it."""
+
+    def look_ahead(sign: str, names: Column) -> Column:
+        return F.concat(F.lit(f"(?{sign}{_UP_TO_A_LABEL}(?i:"), _escaped(names, but="|"), F.lit(r")(?:[/?#:]|\z))"))
+
+    def is_excluded_within(name: Column) -> Column:
+        is_within = F.translate(name, "~", ".").endswith(F.concat(F.lit("."), domain))
+        return name.startswith("~") & (domain.isNull() | is_within)
+
+    excluded = F.translate(F.array_join(F.filter(domains, is_excluded_within), "|"), "~", "")
+    return F.concat_ws("", look_ahead("=", domain), F.when(excluded != "", look_ahead("!", excluded)))
+
+
 def listed_rules(spark: SparkSession, sites: Sequence[tuple[str, str, str]], patterns: Sequence[str]) -> DataFrame:
     """``site_rules`` and ``pattern_rules`` for short lists. Long ones should be read as tables."""
     one_row = spark.range(1, numPartitions=1)
@@ -158,8 +181,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Add to each ``url`` its ``host``, ``path``, best site ``rule``, best ``pattern`` and the ``verdict``.
 
     The longest site rule that fits decides; of two that are alike, the one that blocks. Without one, an exception
-    beats a blocking pattern, and a URL that nothing fits is allowed. The longest such pattern is named, and ties go to
-    the one that sorts last.
+    beats a blocking pattern that is no more important, and a URL that nothing fits is allowed. The longest such pattern
+    is named, and ties go to the one that sorts last.
 
     URLs are matched whole at any length, and each distinct one once. A null URL has an empty host and path and is
     allowed. Every row stays, also a repeated one; an empty table stays empty. Other columns pass through, unless they
@@ -172,7 +195,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     is_site, length, blocks = F.col("is_site"), F.length("rule"), F.col("action") == BLOCK
     best = fitting.groupBy("url").agg(
         F.max(F.when(is_site, F.struct(length, blocks, "rule", "action"))).alias("site"),
-        F.max(F.when(~is_site, F.struct(~blocks, length, "rule", "action"))).alias("other"),
+        F.max(F.when(~is_site, F.struct("is_important", ~blocks, length, "rule", "action"))).alias("other"),
     )
     verdict = "coalesce(site.action, other.action) as verdict"
     best = best.selectExpr("url", "site.rule", "other.rule as pattern", verdict)
