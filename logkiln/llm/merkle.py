@@ -76,10 +76,17 @@ def build_manifest(rows: DataFrame, folder: str | None = None, scheme: Scheme =
     a repeated row is a leaf each time. A null field differs from an empty one, and texts are hashed whole at any
     length. A lone leaf is its tree's top, and an empty table has no root. Other columns are ignored.
     """
-    spark = rows.sparkSession
-    place = Location(spark, folder or scratch_folder(spark, "manifest"))
+    return _manifest_of(_leaves(rows, scheme), folder, scheme)
+
+
+def _leaves(rows: DataFrame, scheme: Scheme) -> DataFrame:
     tree = F.coalesce(F.concat(F.lit("="), F.col(scheme.source).cast("string")), F.lit("-"))
-    leaves = rows.select(tree.alias("tree"), F.col(scheme.key).alias("key"), scheme.leaf().alias("digest"))
+    return rows.select(tree.alias("tree"), F.col(scheme.key).alias("key"), scheme.leaf().alias("digest"))
+
+
+def _manifest_of(leaves: DataFrame, folder: str | None, scheme: Scheme) -> Manifest:
+    spark = leaves.sparkSession
+    place = Location(spark, folder or scratch_folder(spark, "manifest"))
     entries = materialize(_numbered(leaves, ["key", "digest"]), (place / "entries").path)
 
     tiers: list[DataFrame] = []
@@ -173,6 +180,21 @@ class Manifest:
         )
         return proven.withColumn("verified", F.coalesce(F.col("folded_root") == root, F.lit(False)))
 
+    def updated(self, rows: DataFrame, removed: DataFrame | None = None, folder: str | None = None) -> Manifest:
+        """The manifest, in a new ``folder``, after the ``removed`` keys are gone and ``rows`` have taken their keys.
+
+        It equals ``build_manifest`` of the whole new dataset, but only ``rows`` are read and hashed; the other leaves
+        come from this manifest, which stays as it is. All rows with one key, null too, are replaced or removed as one.
+        A key in both tables has its new rows, and an unknown one removes nothing. Either table may be empty or repeat
+        rows, and other columns are ignored.
+        """
+        added = materialize(_leaves(rows, self.scheme))
+        gone = added.select("key") if removed is None else added.select("key").union(removed.select(self.scheme.key))
+        # As a struct, a null key joins like any other.
+        row = F.struct("key").alias("row")
+        staying = lookup(self._entries().select("*", row), gone.select(row).distinct(), ["row"], "left_anti")
+        return _manifest_of(staying.select(*added.columns).union(added), folder, self.scheme)
+
     def changes_since(self, earlier: Manifest) -> DataFrame:
         """Each key whose rows differ from those of an ``earlier`` manifest of the same scheme. No dataset is read.
 

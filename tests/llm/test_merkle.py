@@ -154,3 +154,20 @@ def test_changes_between_manifests_equal_a_comparison_of_all_rows(spark):
     assert rows_of(old.changes_since(old)) == []
     with pytest.raises(ValueError, match="different schemes"):
         build_manifest(corpus(spark, [], MORE)).changes_since(old)
+
+
+def test_an_updated_manifest_is_that_of_the_whole_new_dataset(spark, destination):
+    before, scheme = made_up_rows(), Scheme(arity=8)
+    # Rows are edited, moved to a new source, added twice, and given for the null key. One source loses all its rows.
+    written = [(before[1][0], "edited", *before[1][2:]), (*before[2][:2], "moved", *before[2][3:])]
+    written += [(10**6, None, None, None, None)] * 2 + [(None, "no key", "hot", "en", 1)]
+    removed = [row for row in before if row[2] == "z"] * 2 + [before[1], (-7777, "unknown", None, None, None)]
+    gone = {row[0] for row in written + removed}
+    after = [row for row in before if row[0] not in gone] + written
+
+    old = build_manifest(corpus(spark, before, MORE), scheme=scheme)
+    clashing = dict.fromkeys(["key", "row"], F.lit(0))
+    new = old.updated(*(corpus(spark, rows, MORE).withColumns(clashing) for rows in (written, removed)), destination)
+    assert new.root == Manifest(spark, destination).root == plain_manifest(after, scheme.arity)[0]
+    assert set(rows_of(new.changes_since(old))) == plain_changes(before, after)
+    assert old.updated(corpus(spark, [], MORE)).root == old.root
