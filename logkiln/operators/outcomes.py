@@ -108,7 +108,7 @@ def notification_outcomes(manifest: DataFrame, files: DataFrame | None, lines: D
         .when(F.isnull("found"), "missing_file")
         .otherwise(F.col("reason"))
     )
-    attempts = run_on_lines(lines, notified, with_summaries).withColumn("reason", own_reason)
+    attempts = run_on_lines(lines, notified, with_summaries, by_name=True).withColumn("reason", own_reason)
 
     # This window holds the records of a single message body.
     earlier = Window.partitionBy("message_id").orderBy("record_no").rowsBetween(Window.unboundedPreceding, -1)

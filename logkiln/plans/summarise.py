@@ -149,10 +149,10 @@ def process_changed_files(
             run.report.replace(_no_rows(spark, _CHANGE_REPORT))
         return run
 
-    if judged.exists():
-        results = judged.read()
-    else:
-        results = run_on_lines(lines, due, lambda due_lines: judged.write(outcomes.file_outcomes(due, due_lines)))
+    def judge(due_lines: DataFrame) -> DataFrame:
+        return judged.write(outcomes.file_outcomes(due, due_lines))
+
+    results = judged.read() if judged.exists() else run_on_lines(lines, due, judge, by_name=True)
     run.documents.write_batch(_stamped(results, clock), batch)
     run.report.replace(results.to(StructType.fromDDL(_CHANGE_REPORT)))
     if retry_unreadable:

@@ -11,11 +11,12 @@ import logging
 import math
 import os
 from collections.abc import Callable
+from contextlib import suppress
 from functools import partial, reduce
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from logkiln.operators.membership import KeyFilter, may_be_among
 from logkiln.operators.ordered import with_running
 from logkiln.paths import Location, literal_path
 from logkiln.scratch import materialize, materialize_counted, materialize_measured
-from logkiln.session import tune
+from logkiln.session import settings, tune
 from logkiln.sources.files import Files
 from logkiln.workers import map_rows
 
@@ -35,8 +36,9 @@ BLOCK_BYTES, TASK_BYTES, FILES_PER_TASK = 16 << 20, 128 << 20, 2000
 LISTING_SECONDS, FOLDERS_PER_TASK = 5.0, 256
 # A filter of file names is part of the plan. This size holds a million of them at full precision.
 NAME_FILTER_BYTES = 4 << 20
-# Spark is given at most this many files and folders. It starts a task to list each.
-MAX_PATHS = 128
+# Spark is given at most this many files and folders, or this many files if they are to be read by name.
+MAX_PATHS, MAX_NAMED_FILES = 128, 10_000
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Spark hides these names, or cannot make a path of them.
 _BEYOND_SPARK = r"(?:^|/)[_./]|:|\._COPYING_/"
@@ -103,7 +105,12 @@ class LogFolder:
         return materialize(map_rows(names, self._files.looked_up, _ENTRY)).selectExpr("name as source_file", "*")
 
     def lines(
-        self, files: DataFrame | None = None, trim: bool = False, byte_offsets: bool = False, careful: bool = False
+        self,
+        files: DataFrame | None = None,
+        trim: bool = False,
+        byte_offsets: bool = False,
+        careful: bool = False,
+        by_name: bool = False,
     ) -> DataFrame:
         """``source_file``, ``pos`` and ``line`` of some log files of the ``listing``: by default those of a known type.
 
@@ -114,13 +121,15 @@ class LogFolder:
 
         A line that is not UTF-8 is null. A file that cannot be opened gives a null line at a negative position. Both
         fail their file, and no other. So does a file that breaks off halfway if the read is ``careful``; see ``run``.
+
+        Read files ``by_name`` if they are few among many. For up to ``MAX_NAMED_FILES`` Spark then lists no folder.
         """
         files = self.listing().where(keys.is_routed()) if files is None else files
         files = files.select("source_file", "name", "size_bytes")
         visible = F.when(self._is_visible(), F.col("name"))
         count, lowest, highest = files.agg(F.count("*"), F.min(visible), F.max(visible)).first()
         common = lowest and os.path.dirname(os.path.commonprefix([lowest, highest]))
-        within = [] if common is None else _covering_paths(files.where(self._is_visible()), count, common)
+        within = [] if common is None else _covering_paths(files.where(self._is_visible()), count, common, by_name)
         # Spark lists before the probes, so a file that it no longer found cannot pass for an empty one.
         text = self._text_source(within)
         probed = files.repartition(self._tasks(count / FILES_PER_TASK), "name")
@@ -163,11 +172,18 @@ class LogFolder:
     def _text_source(self, within: list[str], lenient: bool = False) -> DataFrame | None:
         """Spark's lines of all log files at or below some paths; None if none is left, or Spark cannot list them."""
         reader = self.spark.read.options(ignoreMissingFiles=lenient, ignoreCorruptFiles=lenient, lineSep="\n")
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{keys.LOG_SUFFIX}")
+
+        def text_of(names: list[str]) -> DataFrame | None:
+            # By default Spark starts a task for each path.
+            with settings(self.spark, {_LISTING_TASKS: str(self._tasks(len(names) / FOLDERS_PER_TASK))}):
+                return reader.text([literal_path(f"{self._root.path}/{name}") for name in names]) if names else None
+
         try:
             # Spark refuses all paths if one has vanished.
-            paths = [literal_path(place.path) for name in within if (place := self._root / name).exists()]
-            if paths:
-                return reader.text(paths, recursiveFileLookup=True, pathGlobFilter=f"*{keys.LOG_SUFFIX}")
+            with suppress(AnalysisException):
+                return text_of(within)
+            return text_of([name for name in within if (self._root / name).exists()])
         except (Py4JJavaError, PySparkException) as error:
             _log.warning("Spark cannot list the logs of %s, so they are read directly: %s", self._root.path, error)
         return None
@@ -223,12 +239,12 @@ class LogFolder:
         return max(self.spark.sparkContext.defaultParallelism, math.ceil(needed))
 
 
-def _covering_paths(files: DataFrame, count: int, common: str) -> list[str]:
-    """At most ``MAX_PATHS`` paths, none within another, that hold ``count`` files of the folder ``common``.
+def _covering_paths(files: DataFrame, count: int, common: str, by_name: bool) -> list[str]:
+    """A bounded number of paths, none within another, that hold ``count`` files of the folder ``common``.
 
-    They are the files' names, cut after as many levels as that number allows.
+    They are the files' names, cut after as many levels as that bound allows.
     """
-    if count <= MAX_PATHS:
+    if count <= (MAX_NAMED_FILES if by_name else MAX_PATHS):
         return sorted({name for (name,) in files.select("name").collect()})
     paths, depth = [common], common.count("/") + bool(common)
     while True:
@@ -250,7 +266,11 @@ def lines_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.where(key.between(lowest, highest) & may_be_among(key, files.select(key), count))
 
 
-def run_on_lines(source: DataFrame | LogFolder, files: DataFrame, job: Callable[[DataFrame], Result]) -> Result:
+def run_on_lines(
+    source: DataFrame | LogFolder, files: DataFrame, job: Callable[[DataFrame], Result], by_name: bool = False
+) -> Result:
     """``job`` of the lines to parse for these rows of a listing, from a table or from the folder that was listed."""
     routed = files.where(keys.is_routed())
-    return source.run(routed, job) if isinstance(source, LogFolder) else job(lines_of_files(source, routed))
+    if isinstance(source, LogFolder):
+        return source.run(routed, job, by_name=by_name)
+    return job(lines_of_files(source, routed))

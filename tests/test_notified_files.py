@@ -4,6 +4,7 @@ import json
 import os
 from pathlib import Path
 from unittest import mock
+from urllib.parse import unquote
 
 import pytest
 from pyarrow import fs
@@ -92,6 +93,17 @@ def test_a_look_up_in_an_object_store_agrees_with_its_listing(root):
     assert list(store.looked_up({"name": name} for name in names)) == [listed[names[0]], listed[names[-1]]]
 
 
+def test_spark_learns_only_of_the_named_files_of_a_large_flat_folder(spark, tmp_path):
+    keys = [f"logs/app [{number}].log" if number % 100 == 0 else f"logs/app-{number}.log" for number in range(1500)]
+    folder = LogFolder(spark, write_files(tmp_path, dict.fromkeys(keys, b"{}")))
+    found = folder.find(spark.createDataFrame([(key,) for key in keys[::3]], "source_file string"))
+    (tmp_path / keys[3]).rename(tmp_path / "logs/app-3.rotated")
+    lines = folder.lines(found, by_name=True)
+    known_to_spark = [unquote(path[path.index("/logs/") + 1 :]) for path in lines.inputFiles() if "/logs/" in path]
+    assert sorted(known_to_spark) == sorted(set(keys[::3]) - {keys[3]})
+    assert dict(rows_of(lines, "source_file", "line")) == dict.fromkeys(keys[::3], "{}") | {keys[3]: None}
+
+
 def test_stream_and_batch_job_agree_and_neither_lists_the_folder(spark, root, destination, without_listing):
     first = [(1, ACCESS_FILE, "logs/system.log", "logs/bad-app.log", APP_FILE), (2, "logs/../outside-app.log")]
     second = [(3, "logs/_old/app+10%3A00%2B%C3%A9.log", "logs/empty-app.log", "x.txt"), (4, "logs/broken-app.log")]
