@@ -65,12 +65,17 @@ def _settle(rows: DataFrame, outcome: Column) -> DataFrame:
     return rows.withColumn("log_type", keys.log_type()).withColumn("outcome", outcome).withColumns(summary)
 
 
+def _with_measured(files: DataFrame, measured: DataFrame) -> DataFrame:
+    """Summaries are never broadcast: of files that tasks read directly, Spark knows only the size of the listing."""
+    return files.join(measured.hint("merge"), "source_file", "left")
+
+
 def file_outcomes(files: DataFrame, lines: DataFrame, measure: Measure = summaries) -> DataFrame:
     """The rows of ``files`` with their ``log_type``, ``outcome`` and summary. Other files' lines are left out.
 
     A file fails for the ``problem`` that its listing gives, if there is such a column.
     """
-    return _settle(files.join(measure(lines, ["source_file"]), "source_file", "left"), _outcome())
+    return _settle(_with_measured(files, measure(lines, ["source_file"])), _outcome())
 
 
 def upload_outcomes(uploads: DataFrame, measure: Measure = summaries) -> DataFrame:
@@ -86,7 +91,7 @@ def arrival_outcomes(files: DataFrame, lines: DataFrame) -> DataFrame:
     # Only a key of a known type gets its lines judged, and a line that is no text fails both types alike.
     judged_as = F.when(keys.is_routed(), F.col("source_file")).when(F.isnull("line"), f"logs/{keys.APP}.log")
     measured = summaries(lines.withColumns({"key": F.col("source_file"), "source_file": judged_as}), ["key"])
-    return _settle(files.join(measured.withColumnRenamed("key", "source_file"), "source_file", "left"), _outcome())
+    return _settle(_with_measured(files, measured.withColumnRenamed("key", "source_file")), _outcome())
 
 
 def notification_outcomes(manifest: DataFrame, files: DataFrame | None, lines: DataFrame | LogFolder) -> DataFrame:
@@ -98,7 +103,7 @@ def notification_outcomes(manifest: DataFrame, files: DataFrame | None, lines: D
     notified = lines.find(manifest) if files is None else materialize(files.join(manifest, "source_file", "left_semi"))
 
     def with_summaries(some_lines: DataFrame) -> DataFrame:
-        found = notified.selectExpr("source_file", "true as found").join(summaries(some_lines), "source_file", "left")
+        found = _with_measured(notified.selectExpr("source_file", "true as found"), summaries(some_lines))
         return lookup(manifest, found, ["source_file"], "left")
 
     selected = keys.is_selected()

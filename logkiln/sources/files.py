@@ -1,8 +1,9 @@
 """What tasks do with a folder's files where Spark's file sources cannot.
 
 Those hide empty files and names that start with ``_`` or ``.``, drop a byte-order mark unseen, and fail the whole job
-on one bad entry. Here tasks reach the files directly: on a disk that every executor has mounted, or through Arrow on
-HDFS, S3, Google Cloud Storage or Azure, with the credentials of the executors' environment.
+on one bad entry. They also keep an entry for every file in the driver. Here tasks reach the files directly: on a disk
+that every executor has mounted, or through Arrow on HDFS, S3, Google Cloud Storage or Azure, with the credentials of
+the executors' environment.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from dataclasses import dataclass
 from pathlib import Path
 from urllib.parse import quote, urlsplit
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 
 from logkiln.functions.keys import LOG_SUFFIX
@@ -27,9 +30,15 @@ from logkiln.operators.records import UNREADABLE
 from logkiln.paths import Location
 from logkiln.sources.uploads import WHITE_SPACE
 
+# Text is split into lines, and handed to Spark, about this much at a time.
+BATCH_BYTES = 1 << 20
+
 _EDGE_BYTES = 4096
 _ABSENT = (errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG)
 
+# A file's key, an offset, and the whole lines from there on without the last line feed: None if they cannot be read.
+_Passage = tuple[str, int, bytes | None]
+
 
 @dataclass(frozen=True)
 class Files:
@@ -110,6 +119,8 @@ class Files:
             first, last = 0, row["size_bytes"]
             try:
                 with self._open(row) as file:
+                    # The file may have been written to since it was listed.
+                    last = file.size()
                     is_plain = file.read_at(3, 0) != codecs.BOM_UTF8
                     if trim:
                         first, last = _without_white_space(file, last)
@@ -118,25 +129,59 @@ class Files:
                 is_plain = False
             yield row | {"first": first, "last": last, "has_plain_ends": is_plain}
 
-    def lines(self, blocks: Iterable[dict]) -> Iterator[dict]:
-        """The lines that begin from each block's ``start`` on and before its ``end``, with their byte offsets."""
+    def lines(self, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The lines that begin from each block's ``start`` on and before its ``end``, with their byte offsets.
+
+        Arrow splits the text of many files at once, so Python does no work for a single line.
+        """
+        waiting, size = [], 0
+        for key, pos, text in self._passages(block for batch in blocks for block in batch.to_pylist()):
+            waiting.append((key, pos, text))
+            size += len(key) + len(text or b"")
+            if size >= BATCH_BYTES:
+                yield from _split(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield from _split(waiting)
+
+    def _passages(self, blocks: Iterable[dict]) -> Iterator[_Passage]:
         for block in blocks:
             key, pos = block["source_file"], block["start"]
             try:
-                with io.BufferedReader(self._open(block), 1 << 20) as file:
+                with io.BufferedReader(self._open(block), 1 << 16) as file:
                     is_inside = pos > block["first"]
                     file.seek(pos - is_inside)
                     pos += len(file.readline()) - 1 if is_inside else 0
-                    while pos < block["end"] and (line := file.readline(block["last"] - pos)):
-                        yield {"source_file": key, "pos": pos, "line": line.removesuffix(b"\n")}
-                        pos += len(line)
+                    while pos < block["end"] and (text := file.read(min(BATCH_BYTES, block["end"] - pos))):
+                        if not text.endswith(b"\n"):
+                            text += file.readline(block["last"] - pos - len(text))
+                        yield key, pos, text.removesuffix(b"\n")
+                        pos += len(text)
             except OSError:
-                yield {"source_file": key, "pos": -1 - block["start"]}
+                yield key, -1 - block["start"], None
 
     def _open(self, file: dict) -> pa.NativeFile:
         return self.system.open_input_file(f"{self.root}/{file['name']}")
 
 
+def _split(passages: list[_Passage]) -> Iterator[pa.RecordBatch]:
+    """``source_file``, ``pos`` and ``line`` of every line. A passage that could not be read is one null line."""
+    keys, starts, texts = zip(*passages)
+    keys, texts = pa.array(keys, pa.string()), pa.array(texts, pa.binary())
+    pieces = pc.split_pattern(texts.fill_null(b""), b"\n")
+    lines, passage = pieces.flatten(), pieces.value_parent_indices().to_numpy()
+    sizes = pc.binary_length(lines).to_numpy().astype(np.int64) + 1
+    before = np.cumsum(sizes) - sizes
+    pos = before + (np.array(starts) - before[pieces.offsets.to_numpy()[:-1]])[passage]
+    if texts.null_count:
+        lines = pc.if_else(texts.is_valid().take(passage), lines, None)
+    # Each line gets a copy of its key, which may be far longer than the line.
+    step = max(BATCH_BYTES // (pc.max(pc.binary_length(keys)).as_py() + 1), 1)
+    for start in range(0, len(lines), step):
+        some = slice(start, start + step)
+        yield pa.record_batch({"source_file": keys.take(passage[some]), "pos": pos[some], "line": lines[some]})
+
+
 def _file_entry(name: str, size: int, modified_ns: int, changed_ns: int) -> dict:
     return {"name": name, "size_bytes": size, "modified_at": modified_ns // 1000, "change_tag": changed_ns}
 

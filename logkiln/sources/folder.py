@@ -3,6 +3,9 @@
 The executors list the folder, and look at the first three bytes of each file that is asked for. Only a file that
 Spark would hide, fail on or read differently is read through ``files.Files``. Spark itself is pointed at the wanted
 files or their nearest folders, so reading a day's arrivals does not make its driver list all the other days.
+
+Spark's text source holds an entry for each of its files in the driver. So when more than ``MAX_NAMED_FILES`` are asked
+for, the listing stays a table, Spark shares out its rows, and all of them are read through ``files.Files``.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from logkiln.paths import Location, literal_path
 from logkiln.scratch import materialize, materialize_counted, materialize_measured
 from logkiln.session import settings, tune
 from logkiln.sources.files import Files
-from logkiln.workers import map_rows
+from logkiln.workers import map_rows, ship_library
 
 BLOCK_BYTES, TASK_BYTES, FILES_PER_TASK = 16 << 20, 128 << 20, 2000
 # A task goes on into further folders for this long, and hands the rest back to be shared out.
@@ -122,14 +125,17 @@ class LogFolder:
         A line that is not UTF-8 is null. A file that cannot be opened gives a null line at a negative position. Both
         fail their file, and no other. So does a file that breaks off halfway if the read is ``careful``; see ``run``.
 
-        Read files ``by_name`` if they are few among many. For up to ``MAX_NAMED_FILES`` Spark then lists no folder.
+        Read files ``by_name`` if they are few among many: Spark then lists no folder. Of more than ``MAX_NAMED_FILES``
+        the driver learns only the number and the total size.
         """
         files = self.listing().where(keys.is_routed()) if files is None else files
         files = files.select("source_file", "name", "size_bytes")
         visible = F.when(self._is_visible(), F.col("name"))
         count, lowest, highest = files.agg(F.count("*"), F.min(visible), F.max(visible)).first()
-        common = lowest and os.path.dirname(os.path.commonprefix([lowest, highest]))
-        within = [] if common is None else _covering_paths(files.where(self._is_visible()), count, common, by_name)
+        within = []
+        if lowest and count <= MAX_NAMED_FILES:
+            common = os.path.dirname(os.path.commonprefix([lowest, highest]))
+            within = _covering_paths(files.where(self._is_visible()), count, common, by_name)
         # Spark lists before the probes, so a file that it no longer found cannot pass for an empty one.
         text = self._text_source(within)
         probed = files.repartition(self._tasks(count / FILES_PER_TASK), "name")
@@ -194,7 +200,7 @@ class LogFolder:
         counts = F.array(F.count_if(is_ordinary), F.count_if(~is_ordinary), sum_where(~is_ordinary, "size_bytes"))
         probed, (ordinary_count, other_count, other_bytes) = materialize_measured(probed, counts)
         ordinary = KeyFilter(probed.where(is_ordinary).select("name"), ordinary_count, NAME_FILTER_BYTES)
-        other = KeyFilter(probed.where(~is_ordinary).select("name"), other_count, NAME_FILTER_BYTES)
+        other = KeyFilter(probed.where(~is_ordinary).select("name"), ordinary_count and other_count, NAME_FILTER_BYTES)
 
         def is_scanned(name: Column) -> Column:
             # An ordinary file that is mistaken for another kind is read directly, which is never wrong.
@@ -232,7 +238,8 @@ class LogFolder:
         blocks = probed.withColumn("start", F.explode(starts))
         blocks = blocks.withColumn("end", F.least(F.col("start") + self._split_bytes, "last"))
         blocks = blocks.repartition(tasks, "name", "start")
-        lines = map_rows(blocks, self._files.lines, "source_file string, pos bigint, line binary")
+        ship_library(self.spark)
+        lines = blocks.mapInArrow(self._files.lines, "source_file string, pos bigint, line binary")
         return lines.withColumn("line", F.col("line").cast("string"))
 
     def _tasks(self, needed: float) -> int:

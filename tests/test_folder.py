@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
+from logkiln.operators.outcomes import arrival_outcomes, file_outcomes
 from logkiln.operators.summaries import figures, summaries
 from logkiln.paths import Location
 from logkiln.session import settings
@@ -110,6 +111,22 @@ def test_spark_lists_only_the_wanted_files_or_the_nearest_folders(spark, tmp_pat
     assert lines_by_file(lines) == {name: [name] for (name,) in rows_of(wanted, "name")}
 
 
+@pytest.mark.parametrize("by_name", [False, True])
+def test_the_driver_gets_no_entry_for_any_of_very_many_files(spark, tmp_path, monkeypatch, capsys, by_name):
+    monkeypatch.setattr("logkiln.sources.folder.MAX_NAMED_FILES", 5)
+    gone, grown, *others = keys = [f"logs/day-{n % 2}/app-{n}.log" for n in range(6)]
+    folder = LogFolder(spark, write_files(tmp_path, dict.fromkeys(keys, b"a\nb")))
+    listing = folder.listing()
+    (tmp_path / gone).unlink()
+    (tmp_path / grown).write_bytes(b"a\nbc\n")
+    lines = folder.lines(listing, trim=True, by_name=by_name)
+    assert lines_by_file(lines) == dict.fromkeys(others, ["a", "b"]) | {gone: [None], grown: ["a", "bc"]}
+    assert not [path for path in lines.inputFiles() if path.endswith(".log")]
+    for outcomes in (file_outcomes, arrival_outcomes):
+        outcomes(listing, lines).explain()
+        assert "BroadcastExchange" not in capsys.readouterr().out
+
+
 def test_a_file_that_cannot_be_opened_fails_alone(spark, tmp_path, either_way):
     folder = LogFolder(spark, write_files(tmp_path, {"logs/app-here.log": b"{}", "logs/app-gone.log": b"{}"}))
     listing = folder.listing()
