@@ -12,9 +12,11 @@ from logkiln.functions import keys
 from logkiln.functions.numbers import sum_or_zero
 from logkiln.functions.times import instant, utc_day
 from logkiln.operators.grouping import lookup
+from logkiln.operators.membership import may_be_among
 from logkiln.plans.lifecycle import KEEP, report_held_space
-from logkiln.scratch import materialize
+from logkiln.scratch import materialize, materialize_counted
 from logkiln.sinks.table import Table
+from logkiln.sources.folder import lines_of_files
 
 _VERSION = "struct(source_file, upload_id, stored_at) as stored"
 _LEDGER = """stored struct<source_file string, upload_id bigint, stored_at timestamp>,
@@ -52,15 +54,21 @@ class VersionedStore:
         ledger = self._ledger.read()
 
         is_expired = F.col("stored.stored_at") <= instant(clock - keep)
-        new = lookup(arrived, arrived.select("stored").subtract(ledger.select("stored")), ["stored"], "left_semi")
+        size = F.length("content").alias("bytes")
+        new, count = materialize_counted(arrived.select("stored", size).join(ledger, "stored", "left_anti"))
         listed = new.where("stored.upload_id is null").select("stored.source_file", "stored")
-        rows = lookup(lines, listed, ["source_file"]).selectExpr("stored", r"binary(line || '\n') as content", "pos")
-        rows = rows.unionByName(new, allowMissingColumns=True)
-        entries = rows.groupBy("stored").agg(F.sum(F.length("content")).alias("bytes"), now.alias("added_at"))
+        # Other versions' content is left out at the scan, and sizes are added up before they meet their versions.
+        text = lines_of_files(lines, listed).selectExpr("source_file", r"binary(line || '\n') as content", "pos")
+        whole = arrived.where(may_be_among(F.col("stored"), new.select("stored"), count))
+        sizes = text.select("source_file", size).groupBy("source_file").agg(F.sum("bytes").alias("bytes"))
+        sizes = new.unionByName(sizes.join(listed, "source_file").drop("source_file"))
+        entries = sizes.groupBy("stored").agg(F.sum("bytes").alias("bytes"), now.alias("added_at"))
         entries = entries.unionByName(ledger.where(is_expired & F.isnull("expired_at")).select(*entries.columns))
         month = F.trunc(utc_day("stored.stored_at"), "month")
         entries = materialize(entries.withColumns({"expired_at": F.when(is_expired, now), "month": month}))
 
+        rows = lookup(text, listed, ["source_file"], size=count).select("stored", "content", "pos")
+        rows = rows.unionByName(lookup(whole, new, ["stored"], "left_semi", count), allowMissingColumns=True)
         touched = entries.select("stored")
         self.contents.merge(rows.where(~is_expired).withColumn("day", utc_day("stored.stored_at")), remove=touched)
         self._ledger.merge(entries, remove=touched)

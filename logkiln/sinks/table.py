@@ -117,9 +117,9 @@ class Table:
         stored = self._scan(self.root, manifest.folders, manifest.schema)
         depth = len(manifest.partition_by) + 1
         folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -depth - 1), "/", depth)
-        located = stored.select(folder.alias("_folder"), *remove.columns)
+        located = stored.groupBy(folder.alias("_folder"), *remove.columns).agg(F.count("*").alias("_rows"))
         marked = located.join(remove.withColumn("_removed", F.lit(True)), remove.columns, "left")
-        counts = marked.groupBy("_folder").agg(F.count("_removed").alias("removed"), F.count("*").alias("rows"))
+        counts = marked.groupBy("_folder").agg(F.expr("sum(if(_removed, _rows, 0)) as removed"), F.sum("_rows"))
         return {unquote(name): rows - removed for name, removed, rows in counts.where("removed > 0").collect()}
 
     def _partitions(self, version: Location) -> list[str]:
