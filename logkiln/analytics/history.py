@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logkiln.operators.grouping import lookup
 from logkiln.operators.ordered import with_neighbours, with_row_number
 from logkiln.scratch import materialize
+from logkiln.sources.folder import lines_of_files
 
 # This character set has one character for each byte, so it lets any bytes be split as text.
 _BYTES = "ISO-8859-1"
@@ -28,29 +29,30 @@ def version_history(files: DataFrame, lines: DataFrame, uploads: DataFrame) -> D
 
     Lines are compared as bytes, and empty ones do not count. A version's ``change`` is ``first``, ``unchanged``,
     ``emptied``, ``appended`` (it begins with all of the previous one) or ``rewritten``. Only digests are shuffled,
-    and no version has to fit into one task.
+    and only for keys that have several versions. No version has to fit into one task.
     """
 
     def next_one(in_order: WindowSpec) -> dict[str, Column]:
-        return {"replaced_at": F.lead("stored_at").over(in_order)}
+        return {"replaced_at": F.lead("stored_at").over(in_order), "next_no": F.lead("version_no").over(in_order)}
 
     version = ["source_file", "version_no"]
     stored = versions(files, uploads).drop("content").withColumn("is_upload", F.isnotnull("upload_id"))
     numbered = with_row_number(stored, ["source_file"], ["is_upload", "stored_at", "upload_id"], "version_no")
     numbered = materialize(with_neighbours(numbered, ["source_file"], ["version_no"], next_one, after=1))
 
-    # Each line counts for its own version, and against the next.
-    both_sides = F.expr("stack(2, version_no, 1, version_no + 1, -1) as (version_no, gain)")
+    # Each line counts for its own version unless that is the first, and against the next if there is one.
+    both_sides = F.expr("stack(2, version_no, 1, next_no, -1) as (version_no, gain)")
+    digests = _line_digests(numbered.where("version_no > 1 or next_no is not null"), lines, uploads)
     differences = (
-        with_row_number(_line_digests(numbered, lines, uploads), version, ["pos"], "line_no")
+        with_row_number(digests, version, ["pos"], "line_no")
         .select("source_file", "digest", "line_no", both_sides)
+        .where("version_no > 1")
         .groupBy(*version, "digest", "line_no")
         .agg(F.expr("count_if(gain > 0) as now"), F.expr("count_if(gain < 0) as before"))
         .groupBy(*version, "digest")
         .agg(F.expr("sum(now) as now"), F.expr("sum(before) as before"), F.expr("sum(now * before) as in_place"))
         .groupBy(*version)
         .agg(
-            F.expr("sum(now) as lines"),
             F.expr("sum(before - in_place) as displaced"),
             F.expr("sum(greatest(now - before, 0)) as added_lines"),
             F.expr("sum(greatest(before - now, 0)) as lost_lines"),
@@ -63,16 +65,27 @@ def version_history(files: DataFrame, lines: DataFrame, uploads: DataFrame) -> D
         .when(F.expr("displaced = 0"), "appended")
         .otherwise("rewritten")
     )
-    compared = numbered.join(differences, version, "left").fillna(0, differences.columns)
+    added = F.expr("if(version_no = 1, lines, added_lines) as added_lines")
+    counts = _filled_lines(lines, uploads).groupBy("which").agg(F.count("*").alias("lines"))
+    compared = numbered.select("*", _which()).join(counts, "which", "left").join(differences, version, "left")
+    compared = compared.fillna(0, ["lines", *differences.columns])
     times = ["upload_id", "stored_at", "replaced_at"]
-    return compared.select(*version, *times, "lines", change.alias("change"), "added_lines", "lost_lines")
+    return compared.select(*version, *times, "lines", change.alias("change"), added, "lost_lines")
 
 
-def _line_digests(numbered: DataFrame, lines: DataFrame, uploads: DataFrame) -> DataFrame:
+def _which() -> Column:
+    """What tells versions apart before they are numbered. Within a struct, a listed file's null id joins as well."""
+    return F.struct("source_file", "upload_id").alias("which")
+
+
+def _filled_lines(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     pieces = F.posexplode(F.split(F.decode("file_content", _BYTES), "\n")).alias("pos", "line")
     uploaded = uploads.select("source_file", "upload_id", pieces).withColumn("line", F.encode("line", _BYTES))
     listed = lines.selectExpr("source_file", "bigint(null) as upload_id", "pos", "binary(line) as line")
-    which = F.struct("source_file", "upload_id").alias("which")
-    filled = listed.union(uploaded).where("length(line) > 0")
-    digests = filled.select(which, "pos", F.unhex(F.sha2("line", 256)).alias("digest"))
-    return lookup(digests, numbered.select(which, "source_file", "version_no"), ["which"]).drop("which")
+    return listed.union(uploaded).where("length(line) > 0").select(_which(), "pos", "line")
+
+
+def _line_digests(numbered: DataFrame, lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    filled = _filled_lines(lines_of_files(lines, numbered.where("upload_id is null")), uploads)
+    digests = filled.select("which", "pos", F.unhex(F.sha2("line", 256)).alias("digest"))
+    return lookup(digests, numbered.select(_which(), "source_file", "version_no", "next_no"), ["which"]).drop("which")
