@@ -5,6 +5,7 @@ import random
 from itertools import accumulate
 from unittest import mock
 
+import pyarrow as pa
 import pytest
 from pyarrow import fs
 from pyspark.errors import PySparkException
@@ -127,6 +128,18 @@ def test_the_driver_gets_no_entry_for_any_of_very_many_files(spark, tmp_path, mo
         assert "BroadcastExchange" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("batch_bytes", "batches"), [(1 << 20, 1), (1, 4001)])
+def test_the_lines_of_many_files_are_split_together_in_bounded_batches(tmp_path, monkeypatch, batch_bytes, batches):
+    monkeypatch.setattr("logkiln.sources.files.BATCH_BYTES", batch_bytes)
+    keys = [f"logs/app-{n}.log" for n in range(1000)]
+    files = Files(fs.LocalFileSystem(), write_files(tmp_path, dict.fromkeys(keys, b"ab\r\n\n\xff\nc")))
+    blocks = [{"source_file": key, "name": key, "first": 0, "start": 0, "end": 8, "last": 8} for key in ["gone", *keys]]
+    read = list(files.lines([pa.RecordBatch.from_pylist(blocks)]))
+    expected = [(key, *line) for key in keys for line in [(0, b"ab\r"), (4, b""), (5, b"\xff"), (7, b"c")]]
+    assert [tuple(row.values()) for batch in read for row in batch.to_pylist()] == [("gone", -1, None), *expected]
+    assert len(read) == batches
+
+
 def test_a_file_that_cannot_be_opened_fails_alone(spark, tmp_path, either_way):
     folder = LogFolder(spark, write_files(tmp_path, {"logs/app-here.log": b"{}", "logs/app-gone.log": b"{}"}))
     listing = folder.listing()
