@@ -7,14 +7,17 @@ where they are read, so a file of any size is summarised by many tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logkiln.functions import keys, urls
 from logkiln.functions.columns import reused
 from logkiln.functions.keys import ACCESS, APP
-from logkiln.functions.numbers import rounded_mean, sum_where, summands
+from logkiln.functions.numbers import EXACT, rounded_mean, sum_where, summands
 from logkiln.operators import records
+from logkiln.operators.tallies import MILLION
 
 TOP_URLS = 5
 
@@ -172,22 +175,45 @@ def summaries(
     * ``top_urls``: a map, most requested first, ties going to the URL seen first;
     * ``error_records``: all of them, in line order, or none without ``list_errors``. This is the one value that
       grows with its file; ``metrics.numbered_errors`` gives the same as one row per record.
+
+    Lines that have a column ``facet`` were partly added up as they were read; see ``tallies``.
     """
-    classified = records.classify(lines, only).where(F.col("verdict") != records.DROPPED)
-    tallies = (
-        classified.select(*by, "log_type", "pos", F.inline(_tallies(list_errors)))
-        .groupBy(*by, "log_type", "facet", "name", "record")
-        .agg(
-            F.count("*").alias("hits"),
-            F.min("pos").alias("first_pos"),
-            F.count_if("is_error").alias("errors"),
-            *_latency_sums(),
-        )
+    if "facet" not in lines.columns:
+        entries = _line_entries(lines, by, only, list_errors)
+    elif top_urls > TOP_URLS:
+        raise ValueError(f"tallied lines keep only the {TOP_URLS} busiest URLs of a file")
+    else:
+        is_line = F.isnull("facet")
+        entries = _line_entries(lines.where(is_line), by, only, list_errors)
+        entries = entries.unionByName(_tallied_entries(lines.where(~is_line), by, only), allowMissingColumns=True)
+    tallies = entries.groupBy(*by, "log_type", "facet", "name", "record").agg(
+        F.sum("hits").alias("hits"),
+        F.min("pos").alias("first_pos"),
+        F.sum(F.when(F.col("is_error"), F.col("hits")).otherwise(0)).alias("errors"),
+        *_latency_sums(),
     )
     tallies = tallies.withColumn("rank", F.lit(1)) if only == APP else _without_rarer_urls(tallies, by, top_urls)
     return _finish(tallies.groupBy(*by, "log_type").agg(*_summary_aggregates()))
 
 
+def _line_entries(lines: DataFrame, by: Sequence[str], only: str | None, list_errors: bool) -> DataFrame:
+    classified = records.classify(lines, only).where(F.col("verdict") != records.DROPPED)
+    return classified.select(*by, "log_type", "pos", F.lit(1).alias("hits"), F.inline(_tallies(list_errors)))
+
+
+def _tallied_entries(tallies: DataFrame, by: Sequence[str], only: str | None) -> DataFrame:
+    """The same columns for rows that stand for several ``hits``. None of them is an error record."""
+    typed = tallies.withColumn("log_type", keys.log_type())
+    is_status = records.is_request() & (F.col("facet") == "counts")
+    latency = (F.lit(0.0), (F.col("millionths") * F.lit(Decimal(1) / MILLION)).cast(EXACT))
+    return (typed.where(F.col("log_type") == only) if only else typed).select(
+        *by,
+        *("log_type", "pos", "hits", "facet", "name"),
+        F.when(is_status, urls.is_error("name")).alias("is_error"),
+        *(value.alias(part) for part, value in zip(_LATENCY_PARTS, latency)),
+    )
+
+
 def _without_rarer_urls(tallies: DataFrame, by: Sequence[str], top_urls: int) -> DataFrame:
     """Add a ``rank`` within the file, in which all other entries tie for first place and the URLs follow.
 
@@ -218,7 +244,8 @@ def app_summaries(lines: DataFrame, by: Sequence[str] = ("source_file",)) -> Dat
     A second scan parses only the lines that mention an error, and sends those straight to their file.
     """
     counts = summaries(lines, by, only=APP, list_errors=False).drop("error_records")
-    errors = records.error_records(records.events(lines)).groupBy(*by).agg(_error_list())
+    # A merge join leaves the lists partitioned by file, so a later join to the listing does not shuffle them again.
+    errors = records.error_records(records.events(lines)).groupBy(*by).agg(_error_list()).hint("merge")
     return counts.join(errors, list(by), "left").withColumn("error_records", F.coalesce("error_records", F.array()))
 
 

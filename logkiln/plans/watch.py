@@ -90,7 +90,8 @@ class FolderWatch:
             return pending.write(outcomes.arrival_outcomes(due, lines))
 
         pending = PendingResults(self._folder.spark, self._pending, batch)
-        results = pending.read() if pending.exists() else self._folder.run(due, judge, trim=True, by_name=batch > 0)
+        reading = {"trim": True, "by_name": batch > 0, "tallied": True}
+        results = pending.read() if pending.exists() else self._folder.run(due, judge, **reading)
         self.documents.write_batch(with_metadata(results.where(outcomes.is_processed()), instant(clock)), batch)
         rows = results.select("delivery", "source_file", "change", "log_type", "outcome", "reason", *FIGURES)
         self.report.append(rows.replace({"new": "created", "changed": "overwritten"}, subset="change"), batch)

@@ -27,17 +27,20 @@ from pyarrow import fs
 
 from logkiln.functions.keys import LOG_SUFFIX
 from logkiln.operators.records import UNREADABLE
+from logkiln.operators.tallies import tallied
 from logkiln.paths import Location
 from logkiln.sources.uploads import WHITE_SPACE
 
 # Text is split into lines, and handed to Spark, about this much at a time.
 BATCH_BYTES = 1 << 20
+# It is tallied in larger lots, since Arrow compiles its patterns anew for each.
+TALLY_BYTES = 4 << 20
 
 _EDGE_BYTES = 4096
 _ABSENT = (errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG)
 
-# A file's key, an offset, and the whole lines from there on without the last line feed: None if they cannot be read.
-_Passage = tuple[str, int, bytes | None]
+# A file's block, an offset, and the whole lines from there on without the last line feed: None if they cannot be read.
+_Passage = tuple[dict, int, bytes | None]
 
 
 @dataclass(frozen=True)
@@ -134,40 +137,58 @@ class Files:
 
         Arrow splits the text of many files at once, so Python does no work for a single line.
         """
+        for passages in self._lots(blocks, BATCH_BYTES):
+            yield from _with_keys(_split(passages), passages)
+
+    def tallied_lines(self, blocks: Iterable[pa.RecordBatch], top_urls: int) -> Iterator[pa.RecordBatch]:
+        """The ``lines`` of blocks that have a ``log_type``, as text, with ``tallies`` in place of the ordinary ones."""
+        for passages in self._lots(blocks, TALLY_BYTES):
+            lines = _split(passages)
+            lines = lines.drop_columns("line").append_column("line", _decoded(lines["line"].combine_chunks()))
+            log_types = pa.array([block["log_type"] for block, _, _ in passages], pa.string())
+            described = pa.table({"log_type": log_types, "is_whole": list(map(_is_whole_file, passages))})
+            yield from _with_keys(tallied(described, lines, top_urls), passages)
+
+    def _lots(self, blocks: Iterable[pa.RecordBatch], lot_bytes: int) -> Iterator[list[_Passage]]:
         waiting, size = [], 0
-        for key, pos, text in self._passages(block for batch in blocks for block in batch.to_pylist()):
-            waiting.append((key, pos, text))
-            size += len(key) + len(text or b"")
-            if size >= BATCH_BYTES:
-                yield from _split(waiting)
+        for block, pos, text in self._passages((block for batch in blocks for block in batch.to_pylist()), lot_bytes):
+            waiting.append((block, pos, text))
+            size += len(block["source_file"]) + len(text or b"")
+            if size >= lot_bytes:
+                yield waiting
                 waiting, size = [], 0
         if waiting:
-            yield from _split(waiting)
+            yield waiting
 
-    def _passages(self, blocks: Iterable[dict]) -> Iterator[_Passage]:
+    def _passages(self, blocks: Iterable[dict], most_bytes: int) -> Iterator[_Passage]:
         for block in blocks:
-            key, pos = block["source_file"], block["start"]
+            pos = block["start"]
             try:
                 with io.BufferedReader(self._open(block), 1 << 16) as file:
                     is_inside = pos > block["first"]
                     file.seek(pos - is_inside)
                     pos += len(file.readline()) - 1 if is_inside else 0
-                    while pos < block["end"] and (text := file.read(min(BATCH_BYTES, block["end"] - pos))):
+                    while pos < block["end"] and (text := file.read(min(most_bytes, block["end"] - pos))):
                         if not text.endswith(b"\n"):
                             text += file.readline(block["last"] - pos - len(text))
-                        yield key, pos, text.removesuffix(b"\n")
+                        yield block, pos, text.removesuffix(b"\n")
                         pos += len(text)
             except OSError:
-                yield key, -1 - block["start"], None
+                yield block, -1 - block["start"], None
 
     def _open(self, file: dict) -> pa.NativeFile:
         return self.system.open_input_file(f"{self.root}/{file['name']}")
 
 
-def _split(passages: list[_Passage]) -> Iterator[pa.RecordBatch]:
-    """``source_file``, ``pos`` and ``line`` of every line. A passage that could not be read is one null line."""
-    keys, starts, texts = zip(*passages)
-    keys, texts = pa.array(keys, pa.string()), pa.array(texts, pa.binary())
+def _is_whole_file(passage: _Passage) -> bool:
+    block, pos, text = passage
+    return text is not None and pos == block["first"] and pos + len(text) + 1 >= block["last"]
+
+
+def _split(passages: list[_Passage]) -> pa.Table:
+    """Every ``line`` with its ``pos`` and the index of its ``passage``. One that could not be read is one null line."""
+    _, starts, texts = zip(*passages)
+    texts = pa.array(texts, pa.binary())
     pieces = pc.split_pattern(texts.fill_null(b""), b"\n")
     lines, passage = pieces.flatten(), pieces.value_parent_indices().to_numpy()
     sizes = pc.binary_length(lines).to_numpy().astype(np.int64) + 1
@@ -175,11 +196,25 @@ def _split(passages: list[_Passage]) -> Iterator[pa.RecordBatch]:
     pos = before + (np.array(starts) - before[pieces.offsets.to_numpy()[:-1]])[passage]
     if texts.null_count:
         lines = pc.if_else(texts.is_valid().take(passage), lines, None)
+    return pa.table({"passage": passage.astype(np.int64), "pos": pos, "line": lines})
+
+
+def _decoded(lines: pa.Array) -> pa.Array:
+    """The lines as text. Those that are not UTF-8 are found by halving, and become null."""
+    try:
+        return lines.cast(pa.string())
+    except pa.ArrowInvalid:
+        half = len(lines) // 2
+    return pa.concat_arrays([_decoded(lines[:half]), _decoded(lines[half:])]) if half else pa.nulls(1, pa.string())
+
+
+def _with_keys(rows: pa.Table, passages: list[_Passage]) -> Iterator[pa.RecordBatch]:
+    """The rows with the ``source_file`` of their ``passage`` in its place."""
+    keys = pa.array([block["source_file"] for block, _, _ in passages], pa.string())
     # Each line gets a copy of its key, which may be far longer than the line.
     step = max(BATCH_BYTES // (pc.max(pc.binary_length(keys)).as_py() + 1), 1)
-    for start in range(0, len(lines), step):
-        some = slice(start, start + step)
-        yield pa.record_batch({"source_file": keys.take(passage[some]), "pos": pos[some], "line": lines[some]})
+    for batch in filter(len, rows.to_batches(step)):
+        yield batch.drop_columns("passage").add_column(0, "source_file", keys.take(batch["passage"]))
 
 
 def _file_entry(name: str, size: int, modified_ns: int, changed_ns: int) -> dict:

@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from logkiln.functions import keys
 from logkiln.functions.columns import let
 from logkiln.functions.numbers import sum_where
+from logkiln.operators import tallies
 from logkiln.operators.membership import KeyFilter, may_be_among
 from logkiln.operators.ordered import with_running
+from logkiln.operators.summaries import TOP_URLS
 from logkiln.paths import Location, literal_path
 from logkiln.scratch import materialize, materialize_counted, materialize_measured
 from logkiln.session import settings, tune
@@ -87,10 +89,11 @@ class LogFolder:
         is_folder = F.isnull("size_bytes")
         while True:
             entries = map_rows(folders, partial(self._files.below, seconds=LISTING_SECONDS), _ENTRY)
+            entries = entries.select(self._name_to_key(F.col("name")).alias("source_file"), "*")
             entries, unlisted = materialize_measured(entries, F.count_if(is_folder))
             found = entries if found is None else found.union(entries)
             if not unlisted:
-                return found.where(~is_folder).select(self._name_to_key(F.col("name")).alias("source_file"), "*")
+                return found.where(~is_folder)
             folders = entries.where(is_folder).select("name").repartition(self._tasks(unlisted / FOLDERS_PER_TASK))
 
     def find(self, wanted: DataFrame) -> DataFrame:
@@ -114,6 +117,7 @@ class LogFolder:
         byte_offsets: bool = False,
         careful: bool = False,
         by_name: bool = False,
+        tallied: bool = False,
     ) -> DataFrame:
         """``source_file``, ``pos`` and ``line`` of some log files of the ``listing``: by default those of a known type.
 
@@ -126,7 +130,8 @@ class LogFolder:
         fail their file, and no other. So does a file that breaks off halfway if the read is ``careful``; see ``run``.
 
         Read files ``by_name`` if they are few among many: Spark then lists no folder. Of more than ``MAX_NAMED_FILES``
-        the driver learns only the number and the total size.
+        the driver learns only the number and the total size. If so many are read just for their ``summaries``, ask for
+        them ``tallied``: they are then read at once, and ``tallies`` take the place of their ordinary lines.
         """
         files = self.listing().where(keys.is_routed()) if files is None else files
         files = files.select("source_file", "name", "size_bytes")
@@ -140,6 +145,8 @@ class LogFolder:
         text = self._text_source(within)
         probed = files.repartition(self._tasks(count / FILES_PER_TASK), "name")
         probed = map_rows(probed, partial(self._files.probed, trim=trim), _PROBED)
+        if tallied and count > MAX_NAMED_FILES:
+            return self._read_tallied(probed, count)
         is_ordinary = F.col("has_plain_ends") & self._is_visible() & F.lit(text is not None)
         probed = probed.withColumn("is_ordinary", is_ordinary)
         if careful and text is not None:
@@ -234,13 +241,22 @@ class LogFolder:
         return ended.select("source_file", (F.col("end") - size).alias("pos"), "line")
 
     def _read_directly(self, probed: DataFrame, tasks: int) -> DataFrame:
+        lines = self._blocks(probed, tasks).mapInArrow(self._files.lines, "source_file string, pos bigint, line binary")
+        return lines.withColumn("line", F.col("line").cast("string"))
+
+    def _read_tallied(self, probed: DataFrame, count: int) -> DataFrame:
+        """The result is stored, since its tallies and its lines go on by different ways."""
+        probed = probed.withColumn("log_type", F.when(keys.is_selected(), keys.log_type()))
+        probed, size = materialize_measured(probed, F.sum("last"))
+        blocks = self._blocks(probed, self._tasks(size / TASK_BYTES + count / FILES_PER_TASK))
+        return materialize(blocks.mapInArrow(partial(self._files.tallied_lines, top_urls=TOP_URLS), tallies.COLUMNS))
+
+    def _blocks(self, probed: DataFrame, tasks: int) -> DataFrame:
         starts = F.sequence("first", F.expr("greatest(last - 1, first)"), F.lit(self._split_bytes))
         blocks = probed.withColumn("start", F.explode(starts))
         blocks = blocks.withColumn("end", F.least(F.col("start") + self._split_bytes, "last"))
-        blocks = blocks.repartition(tasks, "name", "start")
         ship_library(self.spark)
-        lines = blocks.mapInArrow(self._files.lines, "source_file string, pos bigint, line binary")
-        return lines.withColumn("line", F.col("line").cast("string"))
+        return blocks.repartition(tasks, "name", "start")
 
     def _tasks(self, needed: float) -> int:
         return max(self.spark.sparkContext.defaultParallelism, math.ceil(needed))
@@ -276,8 +292,11 @@ def lines_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
 def run_on_lines(
     source: DataFrame | LogFolder, files: DataFrame, job: Callable[[DataFrame], Result], by_name: bool = False
 ) -> Result:
-    """``job`` of the lines to parse for these rows of a listing, from a table or from the folder that was listed."""
+    """``job`` of the lines to summarise for these rows of a listing, from a table or from the folder that was listed.
+
+    Those of a folder may come ``tallied``, so the job must hand them to ``summaries``.
+    """
     routed = files.where(keys.is_routed())
     if isinstance(source, LogFolder):
-        return source.run(routed, job, by_name=by_name)
+        return source.run(routed, job, by_name=by_name, tallied=True)
     return job(lines_of_files(source, routed))
